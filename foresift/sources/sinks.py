@@ -1,0 +1,29 @@
+"""Writers that replace their earlier output, and hand back what they stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# RFC 4180: a header line, quotes doubled inside quoted fields, and white space that belongs to the value.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_json(frame: DataFrame, path: str) -> DataFrame:
+    """One JSON document per row; structs and arrays become nested objects and lists."""
+    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return frame.sparkSession.read.schema(frame.schema).json(path)
+
+
+def write_csv(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).options(**CSV_DIALECT).csv(path, multiLine=True)
