@@ -56,9 +56,15 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(100.0 * as_column(part), whole)
 
 
+def rounded(value: Column | str, places: int) -> Column:
+    """Round as NumPy does. This is many times faster than ``bround``, which goes through decimal digits."""
+    scale = 10.0**places
+    return F.rint(as_column(value) * scale) / scale
+
+
 def comparable(score: Column | str) -> Column:
     """A score rounded so that rankings do not depend on the order in which it was summed."""
-    return F.round(score, COMPARISON_PLACES)
+    return rounded(score, COMPARISON_PLACES)
 
 
 def weighted_sum(intercept: float, weights: Sequence[float], columns: Sequence[str]) -> Column:

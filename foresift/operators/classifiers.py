@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import DEFAULT_SEED, array_of
 from foresift.operators.linear import LinearModel
-from foresift.operators.sampling import with_class_weights
+from foresift.operators.sampling import class_sizes, class_weight
 from foresift.operators.trees import TreeEnsemble
 from foresift.sources.storage import materialize, new_folder
 
 Classifier = LinearModel | TreeEnsemble
 
-# Fitting takes thousands of short jobs, so a task must have enough rows to be worth scheduling.
-_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# A forest does much work per row in a few jobs. The other models run hundreds of light jobs, so their tasks
+# need many more rows to be worth scheduling.
+_MIN_ROWS_PER_FOREST_TASK = 1_500
+_MIN_ROWS_PER_LIGHT_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,19 @@ class TrainingSet:
 
 def training_set(frame: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
     """Weight the classes evenly, and lay rows out by their content so that seeded sampling is repeatable."""
-    stored = materialize(frame.select(*features, label))
-    size, cores = stored.count(), frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
-    hashed = with_class_weights(stored, label, "weight").withColumn("_content", F.xxhash64(*features, label))
-    laid_out = hashed.repartition(tasks, "_content").sortWithinPartitions("_content")
-    rows = laid_out.select(array_to_vector(array_of(features)).alias("features"), F.col(label).alias("label"), "weight")
-    return TrainingSet(materialize(rows), size, tuple(features))
+    sizes, cores = class_sizes(frame, label), frame.sparkSession.sparkContext.defaultParallelism
+    size = sum(sizes)
+    tasks = max(min(cores, math.ceil(size / _MIN_ROWS_PER_FOREST_TASK)), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
+    hashed = frame.select(array_of(features).alias("values"), label).withColumn("content", F.xxhash64("values", label))
+    laid_out = hashed.repartition(tasks, "content").sortWithinPartitions("content")
+    rows = laid_out.select(array_to_vector(F.col("values")), label, class_weight(label, sizes))
+    return TrainingSet(materialize(rows.toDF("features", "label", "weight")), size, tuple(features))
 
 
 def logistic_regression(rows: int, max_iterations: int = 1000) -> Estimator:
     """Summed log loss plus half the squared weights. MLlib averages the loss, hence the penalty of ``1 / rows``."""
     return LogisticRegression(
-        weightCol="weight", regParam=1 / rows, standardization=False, maxIter=max_iterations, tol=1e-9, family="binomial"
+        weightCol="weight", regParam=1 / rows, standardization=False, maxIter=max_iterations, tol=1e-9
     )
 
 
@@ -71,7 +73,12 @@ def decision_tree(max_depth: int = 8, seed: int = DEFAULT_SEED) -> Estimator:
 
 def random_forest(trees: int = 200, max_depth: int = 12, seed: int = DEFAULT_SEED) -> Estimator:
     return RandomForestClassifier(
-        weightCol="weight", numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
+        weightCol="weight",
+        numTrees=trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=seed,
     )
 
 
@@ -89,7 +96,10 @@ class FittedClassifier:
     @classmethod
     def fit(cls, estimator: Estimator, training: TrainingSet) -> FittedClassifier:
         """Fit any probabilistic MLlib classifier."""
-        return cls(estimator.fit(training.rows), training.features)
+        rows = training.rows
+        if not isinstance(estimator, RandomForestClassifier):
+            rows = rows.coalesce(math.ceil(training.size / _MIN_ROWS_PER_LIGHT_TASK))
+        return cls(estimator.fit(rows), training.features)
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the probability of the positive class."""

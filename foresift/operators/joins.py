@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from foresift.sources.storage import materialize, shuffle_width
+from foresift.sources.storage import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.foresift.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+_BUCKETS_PER_PARTITION = 16
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -39,7 +42,7 @@ def _bytes_of(value: str, kind: DataType) -> str:
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join that broadcasts ``lookup`` if it is measured to be small, and salts otherwise.
+    """Inner, left, semi or anti join that broadcasts ``lookup`` if it measures small, and salts hot keys if not.
 
     Measuring reads the lookup once more, so pass one that is stored or materialised.
     """
@@ -50,14 +53,20 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that cuts each key larger than a fair partition into pieces, and copies its lookup rows to each."""
-    keys = list(keys)
-    facts = materialize(facts.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id())))
-    fair_share = max(facts.count() // shuffle_width(facts.sparkSession), 1)
-    # No more keys can exceed a fair share than there are partitions, which bounds this broadcast.
-    hot = facts.groupBy(*keys).agg(F.ceil(F.count("*") / fair_share).alias("_pieces")).where("_pieces > 1")
-    hot = F.broadcast(materialize(hot))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    cut = facts.join(hot, keys, "left").withColumn("_salt", F.pmod("_salt", pieces))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    """Shuffle join that cuts each key larger than a fair partition into pieces, and copies its lookup rows to each.
+
+    Hot keys are found by counting rows per hash bucket, which shuffles next to nothing. The other keys of a hot
+    bucket are cut up too, and that adds at most an eighth to the lookup. The rows of ``facts`` should differ.
+    """
+    keys, partitions = list(keys), shuffle_width(facts.sparkSession)
+    same_types = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*same_types), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(facts.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / partitions
+    hot = [f"{number}L, {math.ceil(size / fair_share)}" for number, size in sizes.items() if size > fair_share]
+    if not hot:
+        return facts.join(lookup, keys, how)
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
+    cut = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return cut.join(copied, [*keys, "_salt"], how).drop("_salt")

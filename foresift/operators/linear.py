@@ -95,7 +95,7 @@ def fit_logistic_descent(
     Standardised features need about six scans. Each full scan makes at least one more step exact, so there is
     an end in any case.
     """
-    rows = materialize(spread(materialize(train.select(*features, F.col(label).cast("double")))))
+    rows = materialize(spread(train.select(*features, F.col(label).cast("double"))))
     path = np.zeros((epochs + 1, len(features) + 1))
     for stride, settled, scans in ((_ROUGH_STRIDE, _ROUGHLY_SETTLED, 5), (1, _SETTLED, epochs + 1)):
         for _ in range(scans):
@@ -104,7 +104,8 @@ def fit_logistic_descent(
             previous, path = path, np.zeros_like(path)
             for epoch in range(epochs):
                 near = epoch // stride
-                path[epoch + 1] = path[epoch] - rate * (gradients[near] + curvatures[near] @ (path[epoch] - anchors[near]))
+                gradient = gradients[near] + curvatures[near] @ (path[epoch] - anchors[near])
+                path[epoch + 1] = path[epoch] - rate * gradient
             if np.abs(path - previous).max() <= settled:
                 break
     losses += ((path - previous)[:-1] * gradients).sum(axis=1)

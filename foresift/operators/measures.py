@@ -63,28 +63,29 @@ class Euclidean(Measure):
 class SparseCosine(Measure):
     """Cosine of unit-length sparse vectors, given as the arrays ``terms`` and ``weights``."""
 
-    block_rows = 1024
-
     def __init__(self, candidates: pa.Table):
-        self.terms, slots = np.unique(flat_values(candidates["terms"]), return_inverse=True)
-        owners = np.repeat(np.arange(candidates.num_rows), list_lengths(candidates["terms"]))
-        self.postings = np.zeros((len(self.terms), candidates.num_rows))
-        self.postings[slots, owners] = flat_values(candidates["weights"])
-
-    def _shared(self, rows: pa.Table):
-        """Per row, its weights and the candidates' weights for the terms that occur in this block."""
-        terms = flat_values(rows["terms"])
-        known = np.flatnonzero(np.isin(terms, self.terms))
-        cuts = np.searchsorted(known, np.cumsum(list_lengths(rows["terms"]))[:-1])
-        slots = np.split(np.searchsorted(self.terms, terms[known]), cuts)
-        weights = np.split(flat_values(rows["weights"])[known], cuts)
-        return ((own, self.postings[slot]) for own, slot in zip(weights, slots))
+        terms, self.size = flat_values(candidates["terms"]), candidates.num_rows
+        by_term = np.argsort(terms, kind="stable")
+        self.terms, self.weights = terms[by_term], flat_values(candidates["weights"])[by_term]
+        self.owners = np.repeat(np.arange(self.size), list_lengths(candidates["terms"]))[by_term]
+
+    def _postings(self, terms: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        """Where the block's entries for these terms are, and how many there are for each."""
+        starts, ends = (np.searchsorted(self.terms, terms.values.to_numpy(), side) for side in ("left", "right"))
+        counts = ends - starts
+        return np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum()), counts
 
     def scores(self, rows: pa.Table, wanted: int | None = None) -> np.ndarray:
-        return np.stack([own @ theirs for own, theirs in self._shared(rows)])
+        cosines = np.empty((rows.num_rows, self.size))
+        for row, (terms, weights) in enumerate(zip(rows["terms"], rows["weights"])):
+            entries, counts = self._postings(terms)
+            products = self.weights.take(entries) * np.repeat(weights.values.to_numpy(), counts)
+            cosines[row] = np.bincount(self.owners.take(entries), products, self.size)
+        return cosines
 
     def overlaps(self, rows: pa.Table) -> np.ndarray:
-        return np.stack([np.count_nonzero(theirs, axis=0) for _, theirs in self._shared(rows)])
+        owners = (self.owners.take(self._postings(terms)[0]) for terms in rows["terms"])
+        return np.stack([np.bincount(sharing, minlength=self.size) for sharing in owners])
 
 
 class CoRatedCosine(Measure):

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import COMPARISON_PLACES, ratio_or_zero
@@ -34,8 +34,9 @@ def score_tallies(scored: DataFrame, by: Sequence[str], score: str, label: str)
 
     A tally may stand for any number of rows. One with a null score and no rows only announces its group.
     """
-    counts = [(F.col(label) == value).cast("bigint").alias(name) for name, value in (("positives", 1), ("negatives", 0))]
-    return scored.select(*by, F.col(score).alias("score"), *counts)
+    return scored.selectExpr(
+        *by, f"`{score}` AS score", f"bigint(`{label}` = 1) AS positives", f"bigint(`{label}` = 0) AS negatives"
+    )
 
 
 def with_classification_ratios(confusion: DataFrame) -> DataFrame:
@@ -118,17 +119,14 @@ def operating_points(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``point_no`` 0 flags nothing and has a null score. Both curves and both areas are read from this table.
     """
-    distinct = tallies.groupBy(*by, "score").agg(*_summed_tallies()).withColumn("points", F.isnotnull("score").cast("int"))
+    is_point = F.isnotnull("score").cast("int").alias("points")
+    distinct = tallies.groupBy(*by, "score").agg(*_summed_tallies(), is_point)
     counted = with_running_totals(distinct, by, [F.desc_nulls_first("score")], ["positives", "negatives", "points"])
-    point = F.expr(
-        "struct(running_points AS point_no, score, positives, negatives, running_positives AS tp, running_negatives AS fp)"
-    )
-    origin = F.expr(
-        "struct(0L AS point_no, CAST(NULL AS double) AS score, 0L AS positives, 0L AS negatives, 0L AS tp, 0L AS fp)"
-    )
-    opens_group = F.col("running_points") == F.least("total_points", F.lit(1))
-    both = F.array_compact(F.array(F.when(opens_group, origin), F.when(F.isnotnull("score"), point)))
-    return counted.select(*by, "total_positives", "total_negatives", F.inline(both))
+    point = "struct(running_points point_no, score, positives, negatives, running_positives tp, running_negatives fp)"
+    origin = "struct(0L point_no, double(NULL) score, 0L positives, 0L negatives, 0L tp, 0L fp)"
+    opens_group = "running_points = least(total_points, 1)"
+    both = f"array_compact(array(if({opens_group}, {origin}, NULL), if(points = 1, {point}, NULL)))"
+    return counted.selectExpr(*by, "total_positives", "total_negatives", f"inline({both})")
 
 
 def roc_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:

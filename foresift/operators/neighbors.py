@@ -105,16 +105,18 @@ def approximately_nearest(
     A few hundred probes are also searched exactly. Until the sum of their scores is met within ``tolerance``,
     more orderings are added, with larger blocks; the exact search takes over once it would cost no more.
     """
-    size = vectors.count()
-    probes = materialize(vectors.where(seeded_uniform("id", "probe") * size < _PROBES))
-    exact_total = _total_score(nearest(vectors, measure, k, probes))
-    block_rows, orderings, compared, best = max(block_rows, 2 * (k + 1)), 0, 0, None
-    while compared < size and block_rows < size:
+    size, block_rows = vectors.count(), max(block_rows, 2 * (k + 1))
+    if size <= block_rows:
+        return nearest(vectors, measure, k)
+    is_probe = seeded_uniform("id", "probe") * size < _PROBES
+    exact_total = _total_score(nearest(vectors, measure, k, vectors.where(is_probe)))
+    orderings, compared, best = 0, 0, None
+    while compared < size:
         numbers = range(orderings, orderings + _ORDERINGS_PER_PASS)
         found = _search_orderings(vectors, size, measure, k, sort_key, numbers, block_rows)
         both = found if best is None else found.unionByName(best)
         best = materialize(_merge(both.repartition("id").dropDuplicates(["id", "neighbor_id"]), k))
-        if abs(_total_score(best.join(probes, "id", "left_semi")) - exact_total) <= tolerance * exact_total:
+        if abs(_total_score(best.where(is_probe)) - exact_total) <= tolerance * exact_total:
             return best.select(*_RESULT)
         orderings, compared = numbers.stop, compared + len(numbers) * block_rows
         block_rows = min(2 * block_rows, max(measure.block_rows, block_rows))
@@ -133,8 +135,10 @@ def _search_orderings(
     placed = with_row_numbers(materialize(copies.withColumns(keys)), ["ordering", *keys, "id"], "position", start=0)
     blocks = math.ceil(size / block_rows)
     # Each ordering takes up exactly ``size`` positions, so no block straddles two of them.
-    sides = [placed.selectExpr(*vectors.columns, f"CAST(position * {blocks} DIV {size} AS int) AS {TILE}") for _ in "ab"]
-    return Tiling(len(numbers), blocks).apply(*sides, partial(_nearest_in_tile, measure, k), _FOUND)
+    tiled = placed.selectExpr(
+        *vectors.columns, f"CAST(CAST(position AS decimal(18)) * {blocks} DIV {size} AS int) AS {TILE}"
+    )
+    return Tiling(len(numbers), blocks).apply(tiled, tiled, partial(_nearest_in_tile, measure, k), _FOUND)
 
 
 def heavy_term_key(ordering: Column) -> Column:

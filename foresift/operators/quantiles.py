@@ -16,26 +16,38 @@ from pyspark.sql import functions as F
 from foresift.functions.numeric import nan_to_null
 from foresift.operators.ordering import with_running_totals
 
-_CELLS = 250
-_SKETCH_ACCURACY = 8 * _CELLS
 MAX_COLLECTED_VALUES = 50_000
 
+_CELLS = 200
+_SKETCH_ACCURACY = 8 * _CELLS
+_SKETCH_LEVELS = f"CAST(split('{' '.join(str(cell / _CELLS) for cell in range(_CELLS + 1))}', ' ') AS array<double>)"
+
 
 @dataclass
 class _Bracket:
-    """A closed range that is known to hold the value at ``position``, with at most ``inside`` rows strictly within."""
+    """A closed range that holds the value at ``position`` of a series, with at most ``inside`` rows strictly within."""
 
-    value: Column
+    series: int
     position: int = 0
     low: float = -math.inf
     high: float = math.inf
     inside: float = math.inf
 
-    def tally(self) -> Column:
-        key = self.value.cast("double")
-        within = F.when((key > self.low) & (key < self.high), key)
-        levels = F.expr(f"array({', '.join(f'{cell / _CELLS}D' for cell in range(_CELLS + 1))})")
-        return F.struct(F.count_if(key <= self.low), F.count(within), F.percentile_approx(within, levels, _SKETCH_ACCURACY))
+    def _terms(self) -> tuple[str, str, str]:
+        return f"double(series_{self.series})", f"double('{self.low}')", f"double('{self.high}')"
+
+    def tally(self) -> str:
+        """SQL for the number of rows up to the range, the number within it, and a sketch of those."""
+        key, low, high = self._terms()
+        within = f"if({key} > {low} AND {key} < {high}, {key}, NULL)"
+        sketch = f"percentile_approx({within}, {_SKETCH_LEVELS}, {_SKETCH_ACCURACY})"
+        return f"struct(count_if({key} <= {low}), count({within}), {sketch}) AS tally"
+
+    def entry(self) -> str:
+        """SQL for a row's value if it is in the range, for a blank if it is below, and for null if above."""
+        key, low, high = self._terms()
+        value = f"if({key} >= {low}, series_{self.series}, NULL)"
+        return f"if({key} <= {high}, struct({key} >= {low} AS reached, {value} AS value), NULL)"
 
     def narrow(self, tally: Row) -> None:
         """Shrink to the cell of the sketch that holds the position, and one more on each side for its error."""
@@ -62,42 +74,33 @@ def order_statistics(
     ``series`` are numeric expressions of one type, whose nulls are skipped. ``positions`` gets their sizes and
     names the wanted places of each, counted from 0. Returns the sizes, and per series the value at each place.
 
-    Each scan shrinks a range around every wanted value about eightyfold, by a mergeable sketch. Once a range
+    Each scan shrinks a range around every wanted value about sixtyfold, by a mergeable sketch. Once a range
     holds few rows, the counts of its values settle the answer exactly.
     """
-    tallies = frame.agg(*(_Bracket(value).tally() for value in series)).collect()[0]
-    sizes = [tally[1] for tally in tallies]
-    owners, brackets = [], []
-    for owner, places in enumerate(positions(sizes)):
-        for place in set(places):
-            owners.append(owner)
-            brackets.append(_Bracket(series[owner], place))
-            brackets[-1].narrow(tallies[owner])
+    values = frame.select(*(value.alias(f"series_{number}") for number, value in enumerate(series)))
+    tallies = values.selectExpr(*(_Bracket(number).tally() for number in range(len(series)))).collect()[0]
+    sizes = [size for _, size, _ in tallies]
+    brackets = [_Bracket(number, place) for number, places in enumerate(positions(sizes)) for place in set(places)]
+    for bracket in brackets:
+        bracket.narrow(tallies[bracket.series])
     while wide := [bracket for bracket in brackets if bracket.inside > max_collected]:
-        for bracket, tally in zip(wide, frame.agg(*(bracket.tally() for bracket in wide)).collect()[0]):
+        for bracket, tally in zip(wide, values.selectExpr(*(bracket.tally() for bracket in wide)).collect()[0]):
             bracket.narrow(tally)
 
     found: list[dict[int, float]] = [{} for _ in series]
     passed = [0] * len(brackets)
-    for number, _, value, rows in _value_counts(frame, brackets) if brackets else []:
-        if passed[number] <= brackets[number].position < passed[number] + rows:
-            found[owners[number]][brackets[number].position] = value
+    for number, (_, value), rows in _value_counts(values, brackets) if brackets else []:
+        bracket = brackets[number]
+        if passed[number] <= bracket.position < passed[number] + rows:
+            found[bracket.series][bracket.position] = value
         passed[number] += rows
     return sizes, found
 
 
-def _value_counts(frame: DataFrame, brackets: Sequence[_Bracket]) -> list[Row]:
+def _value_counts(values: DataFrame, brackets: Sequence[_Bracket]) -> list[Row]:
     """Per bracket, in ascending order: one count for everything below it, then one per value in it."""
-    entries = []
-    for number, bracket in enumerate(brackets):
-        key = bracket.value.cast("double")
-        reached = key >= bracket.low
-        entry = F.struct(
-            F.lit(number).alias("bracket"), reached.alias("reached"), F.when(reached, bracket.value).alias("value")
-        )
-        entries.append(F.when(key <= bracket.high, entry))
-    rows = frame.select(F.inline(F.array(*entries))).where("bracket IS NOT NULL")
-    return sorted(rows.groupBy("bracket", "reached", "value").count().collect())
+    entries = values.selectExpr(f"posexplode(array({', '.join(one.entry() for one in brackets)})) AS (bracket, entry)")
+    return sorted(entries.where("entry IS NOT NULL").groupBy("bracket", "entry").count().collect())
 
 
 def exact_quantiles(frame: DataFrame, column: str, levels: Sequence[float]) -> list[float] | None:
@@ -125,7 +128,7 @@ def quantile_aggregates(levels: Mapping[str, float]) -> list[Column]:
     """Named, linearly interpolated quantiles, as aggregates over the groups of :func:`ranked_values`."""
     aggregates = []
     for name, level in levels.items():
-        place = level * (F.col("total_rows") - 1)
-        below, above = (F.min(F.when(F.col("running_rows") > side(place), F.col("value"))) for side in (F.floor, F.ceil))
-        aggregates.append((below + F.min(place % 1) * (above - below)).alias(name))
+        place = f"{level!r}D * (total_rows - 1)"
+        below, above = (f"min(if(running_rows > {side}({place}), value, NULL))" for side in ("floor", "ceil"))
+        aggregates.append(F.expr(f"{below} + min({place} % 1) * ({above} - {below}) AS {name}"))
     return aggregates

@@ -79,12 +79,11 @@ def sample_entities(frame: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED
 
 def class_sizes(frame: DataFrame, label: str) -> tuple[int, int]:
     """The numbers of rows labelled 0 and 1."""
-    return tuple(frame.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).collect()[0])
+    return tuple(frame.selectExpr(f"count_if(`{label}` = 0)", f"count_if(`{label}` = 1)").collect()[0])
 
 
-def with_class_weights(frame: DataFrame, label: str, name: str = "class_weight") -> DataFrame:
-    """Weight the rows labelled 0 or 1 so that each class has the same total, and all sum to the row count."""
-    sizes = class_sizes(frame, label)
+def class_weight(label: str, sizes: tuple[int, int]) -> Column:
+    """The row weight that gives each class of :func:`class_sizes` the same total, and has the mean 1."""
     classes = sum(size > 0 for size in sizes)
     negative, positive = (sum(sizes) / (classes * size) if size else 0.0 for size in sizes)
-    return labelled(frame, label).withColumn(name, F.when(F.col(label) == 1, positive).otherwise(negative))
+    return F.when(F.col(label) == 1, positive).when(F.col(label) == 0, negative)

@@ -36,7 +36,9 @@ def _without_stop_words(words: DataFrame, document: str, stop_words: DataFrame)
         return words.withColumn("words", F.filter("words", lambda word: ~word.isin(listed)))
     single = words.select(document, "passage_no", F.posexplode("words").alias("place", "word"))
     kept = join_lookup(single, stop_words.select("word"), "word", "left_anti")
-    return kept.groupBy(document, "passage_no").agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
+    return kept.groupBy(document, "passage_no").agg(
+        F.expr("sort_array(collect_list(struct(place, word))).word AS words")
+    )
 
 
 def vocabulary(counts: DataFrame, documents: int, min_documents: int = 3, max_terms: int = 10_000) -> DataFrame:
@@ -65,5 +67,7 @@ def tfidf_weights(counts: DataFrame, terms: DataFrame, document: str) -> DataFra
 
 def sparse_vectors(weights: DataFrame, document: str) -> DataFrame:
     """Pack :func:`tfidf_weights` into the arrays ``terms`` and ``weights``, no longer than the vocabulary."""
-    entries = weights.groupBy(document).agg(F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entries"))
+    entries = weights.groupBy(document).agg(
+        F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entries")
+    )
     return entries.selectExpr(document, "entries.term_no AS terms", "entries.weight AS weights")

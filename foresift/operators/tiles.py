@@ -23,7 +23,6 @@ TILE = "tile"
 
 # A tile is worked through in strips of about this many cells, which fit the processor's cache.
 _STRIP_CELLS = 2**18
-_TASKS_PER_PARTITION = 8
 
 
 def strips(rows: int, columns: int) -> Iterator[slice]:
@@ -42,7 +41,8 @@ class Tiling:
     def covering(cls, spark: SparkSession, left_rows: int, right_rows: int, block_rows: int) -> Tiling:
         """Blocks of about ``block_rows`` at most, the left ones smaller if cores would otherwise idle."""
         right = max(math.ceil(right_rows / block_rows), 1)
-        return cls(max(math.ceil(left_rows / block_rows), math.ceil(spark.sparkContext.defaultParallelism / right)), right)
+        left = math.ceil(max(left_rows / block_rows, spark.sparkContext.defaultParallelism / right))
+        return cls(left, right)
 
     def tile_of(self, left_key: str, right_key: str) -> Column:
         return _block(left_key, self.left_blocks) * self.right_blocks + _block(right_key, self.right_blocks)
@@ -69,10 +69,12 @@ class Tiling:
 
         def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
             pieces = kernel(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else []
-            return pa.Table.from_batches([pa.record_batch(piece, schema=arrow_schema) for piece in pieces], arrow_schema)
+            return pa.Table.from_batches(
+                [pa.record_batch(piece, schema=arrow_schema) for piece in pieces], arrow_schema
+            )
 
         # Tiles are small in bytes but costly, so they are dealt out in turn and not merged by size.
-        tasks = min(self.left_blocks * self.right_blocks, _TASKS_PER_PARTITION * shuffle_width(left.sparkSession))
+        tasks = min(self.left_blocks * self.right_blocks, 2 * shuffle_width(left.sparkSession))
         # Fresh aliases keep Spark from pruning the right side's columns when both sides come from one table.
         right = right.select(*(F.col(name).alias(name) for name in right.columns))
         left_tiles, right_tiles = (side.repartitionById(tasks, TILE).groupBy(TILE) for side in (left, right))

@@ -36,7 +36,9 @@ class TreeEnsemble:
     intercept: float = 0.0
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, features: Sequence[str], boosted: bool, intercept: float = 0.0) -> TreeEnsemble:
+    def from_nodes(
+        cls, nodes: pa.Table, features: Sequence[str], boosted: bool, intercept: float = 0.0
+    ) -> TreeEnsemble:
         """Build from a node table, in which each tree starts at its ``node_no`` 0 and a leaf has no feature."""
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree, number = (nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no"))
@@ -126,4 +128,6 @@ def gini_importances(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     gains = splits.groupBy(*tree, "feature").agg(F.expr("sum(impurity - left_impurity - right_impurity) AS gain"))
     useful = gains.withColumn("tree_gain", F.sum("gain").over(Window.partitionBy(*tree))).where("tree_gain > 0")
     shares = useful.groupBy(*by, "feature").agg(F.expr("sum(gain / tree_gain) AS share"))
-    return shares.select(*by, "feature", (F.col("share") / F.sum("share").over(Window.partitionBy(*by))).alias("importance"))
+    return shares.select(
+        *by, "feature", (F.col("share") / F.sum("share").over(Window.partitionBy(*by))).alias("importance")
+    )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foresift.functions.numeric import comparable
+from foresift.functions.numeric import comparable, rounded
 from foresift.operators.joins import join_lookup
 from foresift.operators.ordering import top_k_per_group
 from foresift.sources.storage import materialize, shuffle_width
@@ -32,11 +32,12 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
 
     With ``proven_share`` below 1, the search ends once that share of the rows is proven as good as the exact ones.
     """
-    audiences = materialize(ratings.groupBy("movie_id").agg(F.count("*").alias("audience")))
     pending, depth, finished, proven_rows = ratings, 2 * k + 2, [], 0
     while True:
         found = materialize(_search_heads(pending, ratings, k, depth))
-        counts = found.selectExpr("count_if(settled)", "count_if(NOT settled)", "count_if(NOT settled AND similarity < 1)")
+        counts = found.selectExpr(
+            "count_if(settled)", "count_if(NOT settled)", "count_if(NOT settled AND similarity < 1)"
+        )
         settled_rows, open_rows, doubtful_rows = counts.collect()[0]
         proven_rows += settled_rows
         if doubtful_rows <= (1 - proven_share) * (proven_rows + open_rows):
@@ -46,7 +47,7 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
         unsettled = found.where("NOT settled AND neighbor_rank = 1").select("user_id")
         pending = materialize(join_lookup(pending, unsettled, "user_id", "left_semi"))
         depth *= _DEEPENING
-        if _worth_finishing(pending, audiences, depth):
+        if _worth_finishing(pending, ratings, depth):
             finished.append(_most_similar(join_lookup(_as_neighbors(ratings), pending, "movie_id"), k))
             break
     return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in finished))
@@ -57,7 +58,8 @@ def _as_neighbors(ratings: DataFrame) -> DataFrame:
 
 
 def _most_similar(meetings: DataFrame, k: int, *carried: str) -> DataFrame:
-    cosine = "try_divide(sum(rating * neighbor_rating), sqrt(sum(rating * rating)) * sqrt(sum(pow(neighbor_rating, 2))))"
+    norms = "sqrt(sum(rating * rating)) * sqrt(sum(neighbor_rating * neighbor_rating))"
+    cosine = f"try_divide(sum(rating * neighbor_rating), {norms})"
     pairs = meetings.where("user_id != neighbor_id").groupBy("user_id", "neighbor_id", *carried)
     scored = pairs.agg(F.count("*").alias("shared_movies"), comparable(F.expr(cosine)).alias("similarity"))
     return top_k_per_group(scored, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], k, "neighbor_rank")
@@ -78,8 +80,9 @@ def _search_heads(pending: DataFrame, ratings: DataFrame, k: int, depth: int) ->
     return best.withColumn("settled", F.isnull("horizon") | (F.min("similarity").over(user) >= 1))
 
 
-def _worth_finishing(pending: DataFrame, audiences: DataFrame, depth: int) -> bool:
+def _worth_finishing(pending: DataFrame, ratings: DataFrame, depth: int) -> bool:
     """Whether meeting everybody costs little more than another pass, which also has to read all ratings."""
+    audiences = ratings.groupBy("movie_id").agg(F.count("*").alias("audience"))
     waiting = audiences.join(pending.groupBy("movie_id").count(), "movie_id", "left").fillna(0)
     costs = waiting.selectExpr("sum(1D * count * audience)", f"sum(1D * count * least(audience, {depth}) + audience)")
     everybody, next_pass = costs.collect()[0]
@@ -95,16 +98,15 @@ def predict_from_neighbors(ratings: DataFrame, neighbors: DataFrame) -> DataFram
     neighbors = materialize(neighbors.select("user_id", "neighbor_id", "similarity"))
     chosen = materialize(neighbors.select("neighbor_id").distinct())
     opinions = materialize(join_lookup(_as_neighbors(ratings), chosen, "neighbor_id", "left_semi"))
-    votes = join_lookup(neighbors, opinions, "neighbor_id").repartition("user_id")
-    scores = votes.groupBy("user_id", "movie_id").agg(
-        F.count("*").cast("int").alias("voters"),
-        F.expr(f"bround(try_divide(sum(similarity * neighbor_rating), sum(similarity)), {SCORE_PLACES}) AS score"),
+    votes = join_lookup(neighbors, opinions, "neighbor_id").drop("neighbor_id")
+    # A user's own ratings take part as rows without a vote, so that one shuffle serves to score, exclude and rank.
+    ballots = votes.unionByName(ratings.select("user_id", "movie_id"), allowMissingColumns=True).repartition("user_id")
+    scores = ballots.groupBy("user_id", "movie_id").agg(
+        F.count("similarity").cast("int").alias("voters"),
+        rounded(F.expr("try_divide(sum(similarity * neighbor_rating), sum(similarity))"), SCORE_PLACES).alias("score"),
+        F.bool_or(F.isnull("similarity")).alias("seen"),
     )
-    return exclude_seen(scores.where("score IS NOT NULL"), ratings)
-
-
-def exclude_seen(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
-    return candidates.join(ratings, ["user_id", "movie_id"], "left_anti")
+    return scores.where("NOT seen AND score IS NOT NULL").drop("seen")
 
 
 def top_scored(predictions: DataFrame, n: int) -> DataFrame:

@@ -1 +1,89 @@
 """Card fraud: explore labelled payments, train and compare classifiers, then score and explain new payments."""
+
+from foresift.plans.fraud.evaluation import (
+    best_threshold,
+    business_value,
+    model_leaderboard,
+    pr_curve_points,
+    roc_curve_points,
+    threshold_sweep,
+)
+from foresift.plans.fraud.explanation import (
+    flagged_reasons,
+    fraud_explain_best_model,
+    shap_beeswarm,
+    shap_linear,
+    shap_summary,
+    shap_tree,
+    tree_importance,
+)
+from foresift.plans.fraud.exploration import (
+    amount_boxplot,
+    amount_stats_by_class,
+    feature_correlations,
+    feature_quantiles_approx,
+    fraud_eda_report,
+    fraud_histograms,
+    hourly_fraud_rate,
+    tail_risk_lift,
+    transaction_column_profile,
+)
+from foresift.plans.fraud.features import fraud_features
+from foresift.plans.fraud.rebalancing import (
+    balanced_class_weights,
+    fraud_neighbors_approx,
+    smote_oversample,
+    stratified_split,
+)
+from foresift.plans.fraud.scoring import fraud_batch_score, fraud_review_queue, risk_band_summary
+from foresift.plans.fraud.training import (
+    fraud_boosted_fit,
+    fraud_bundle_round_trip,
+    fraud_forest_fit,
+    fraud_logistic_fit,
+    fraud_train_and_publish,
+    fraud_tree_fit,
+)
+from foresift.plans.fraud.uploads import fraud_upload_scoring, upload_score_summary, upload_validation
+
+__all__ = [
+    "amount_boxplot",
+    "amount_stats_by_class",
+    "balanced_class_weights",
+    "best_threshold",
+    "business_value",
+    "feature_correlations",
+    "feature_quantiles_approx",
+    "flagged_reasons",
+    "fraud_batch_score",
+    "fraud_boosted_fit",
+    "fraud_bundle_round_trip",
+    "fraud_eda_report",
+    "fraud_explain_best_model",
+    "fraud_features",
+    "fraud_forest_fit",
+    "fraud_histograms",
+    "fraud_logistic_fit",
+    "fraud_neighbors_approx",
+    "fraud_review_queue",
+    "fraud_train_and_publish",
+    "fraud_tree_fit",
+    "fraud_upload_scoring",
+    "hourly_fraud_rate",
+    "model_leaderboard",
+    "pr_curve_points",
+    "risk_band_summary",
+    "roc_curve_points",
+    "shap_beeswarm",
+    "shap_linear",
+    "shap_summary",
+    "shap_tree",
+    "smote_oversample",
+    "stratified_split",
+    "tail_risk_lift",
+    "threshold_sweep",
+    "transaction_column_profile",
+    "tree_importance",
+    "upload_score_summary",
+    "upload_validation",
+]

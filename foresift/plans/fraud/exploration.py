@@ -68,7 +68,9 @@ def distributions(payments: DataFrame) -> DataFrame:
 
 def amount_boxes(payments: DataFrame) -> DataFrame:
     boxes = profile.boxplot_stats(labelled(payments, LABEL), [LABEL], clip("amount", high=BOXPLOT_CAP))
-    return boxes.selectExpr(LABEL, "count AS amount_count", "q1", "q2", "q3", "whisker_lo", "whisker_hi", "outlier_count")
+    return boxes.selectExpr(
+        LABEL, "count AS amount_count", "q1", "q2", "q3", "whisker_lo", "whisker_hi", "outlier_count"
+    )
 
 
 def fraud_eda_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

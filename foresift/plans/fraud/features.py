@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +32,9 @@ def complete_payments(payments: DataFrame) -> DataFrame:
     return labelled(drop_incomplete(payments), LABEL)
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Complete payments as ``row_id``, the features and the label, and the scaling that went into them."""
-
-    rows: DataFrame
-    amount_scaling: Scaling
-
-    @classmethod
-    def of(cls, payments: DataFrame) -> Examples:
-        scaling = fit_amount_scaling(payments)
-        return cls(with_features(complete_payments(payments), scaling).select("row_id", *FEATURES, LABEL), scaling)
+def examples(payments: DataFrame) -> DataFrame:
+    """The complete payments as ``row_id``, the features and the label."""
+    return with_features(complete_payments(payments), fit_amount_scaling(payments)).select("row_id", *FEATURES, LABEL)
 
 
 def fraud_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +44,9 @@ def fraud_features(spark: SparkSession, data_dir: str, output: str | None = None
     """
     payments, workspace = read_table(spark, data_dir, "card_transactions"), Workspace.at(spark, output)
     scaling = fit_amount_scaling(payments)
-    workspace.save_json("amount_scaling", small_table(spark, [(scaling.center, scaling.scale)], "median double, iqr double"))
+    workspace.save_json(
+        "amount_scaling", small_table(spark, [(scaling.center, scaling.scale)], "median double, iqr double")
+    )
     derived = with_features(payments, scaling).withColumn("amount_log", F.log1p(nan_to_null("amount")))
     saved = workspace.save("features", derived.select("row_id", *FEATURES, "amount_log", LABEL))
     return saved.select("row_id", "hour_of_day", "amount_log", "amount_scaled", LABEL)

@@ -20,9 +20,8 @@ from foresift.operators.classifiers import Classifier
 from foresift.operators.linear import LinearModel
 from foresift.operators.scaling import Scaling
 from foresift.operators.trees import TreeEnsemble
-from foresift.sources.sinks import write_parquet
-from foresift.sources.storage import path_exists
 from foresift.sources.tables import SCHEMAS, read_table
+from foresift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +33,7 @@ DEPLOYED_AMOUNT_SCALING = Scaling(50.0, 100.0)
 # A model is sent to every task. This allows 200 full trees of depth 12, at about 50 bytes a node.
 MAX_NODES = 2_000_000
 
+BUNDLE = "bundle"
 BUNDLE_SCHEMA = (
     f"{SCHEMAS['deployed_models']}, amount_center double, amount_scale double, roc_auc double, trained_at timestamp"
 )
@@ -54,13 +54,17 @@ def parse_models(table: DataFrame) -> list[FraudModel]:
     too_large = F.raise_error(F.concat("model_name", F.lit(f" has more than {MAX_NODES} nodes")))
     checked = table.withColumn("nodes", F.when(F.size("nodes") <= MAX_NODES, F.col("nodes")).otherwise(too_large))
     rows = checked.toArrow().sort_by("list_order")
-    return [_parse_model(row, nodes.values) for row, nodes in zip(rows.drop_columns("nodes").to_pylist(), rows["nodes"])]
+    return [
+        _parse_model(row, nodes.values) for row, nodes in zip(rows.drop_columns("nodes").to_pylist(), rows["nodes"])
+    ]
 
 
 def _parse_model(row: dict, nodes: pa.StructArray) -> FraudModel:
     name, features = row["model_name"], tuple(row["features"])
     if len(nodes):
-        classifier = TreeEnsemble.from_nodes(pa.Table.from_struct_array(nodes), features, name == BOOSTED, row["intercept"])
+        classifier = TreeEnsemble.from_nodes(
+            pa.Table.from_struct_array(nodes), features, name == BOOSTED, row["intercept"]
+        )
     else:
         classifier = LinearModel(features, row["intercept"], tuple(row["weights"]))
     scaling = Scaling(row["amount_center"], row["amount_scale"]) if "amount_center" in row else DEPLOYED_AMOUNT_SCALING
@@ -74,9 +78,9 @@ def deployed_models(spark: SparkSession, data_dir: str) -> list[FraudModel]:
 def scoring_model(
     spark: SparkSession, data_dir: str, name: str = FOREST, bundle: str | None = None, threshold: float | None = None
 ) -> FraudModel | None:
-    """The bundle if one is given, else the deployed model ``name``, with ``threshold`` in place of its own.
+    """The model saved in the folder ``bundle``, or else the deployed model ``name``.
 
-    A model that is absent is reported in the log, and gives ``None``.
+    ``threshold`` replaces its own. A model that is absent is reported in the log, and gives ``None``.
     """
     if threshold is not None and not 0 <= threshold <= 1:
         raise ValueError(f"a threshold is a probability, not {threshold}")
@@ -84,15 +88,15 @@ def scoring_model(
         named = read_table(spark, data_dir, "deployed_models").where(F.col("model_name") == name)
         model = next(iter(parse_models(named)), None)
     else:
-        model = load_bundle(spark, bundle)
+        model = load_bundle(Workspace(spark, bundle))
     if model is None:
         log.warning("the fraud model %s is absent, so nothing is scored", bundle or name)
         return None
     return model if threshold is None else replace(model, threshold=threshold)
 
 
-def save_bundle(spark: SparkSession, model: FraudModel, path: str) -> None:
-    """Write the model to ``path``, replacing any bundle there."""
+def save_bundle(workspace: Workspace, model: FraudModel) -> None:
+    """Make the model the workspace's bundle, in place of any earlier one."""
     classifier, schema = model.classifier, StructType.fromDDL(BUNDLE_SCHEMA)
     row = {
         "model_name": [model.name],
@@ -112,11 +116,9 @@ def save_bundle(spark: SparkSession, model: FraudModel, path: str) -> None:
     else:
         nodes = classifier.to_nodes().to_struct_array().combine_chunks()
         row["nodes"] = pa.ListArray.from_arrays([0, len(nodes)], nodes)
-    write_parquet(spark.createDataFrame(pa.table(row, to_arrow_schema(schema)), schema), path)
+    workspace.save(BUNDLE, workspace.spark.createDataFrame(pa.table(row, to_arrow_schema(schema)), schema))
 
 
-def load_bundle(spark: SparkSession, path: str) -> FraudModel | None:
-    """The model saved at ``path``, or ``None`` if there is none."""
-    if not path_exists(spark, path):
-        return None
-    return next(iter(parse_models(spark.read.schema(BUNDLE_SCHEMA).parquet(path))), None)
+def load_bundle(workspace: Workspace) -> FraudModel | None:
+    """The model saved in the workspace, or ``None`` if there is none."""
+    return next(iter(parse_models(workspace.load_or_empty(BUNDLE, StructType.fromDDL(BUNDLE_SCHEMA)))), None)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import array_of
 from foresift.operators import sampling
+from foresift.operators.cleaning import labelled
 from foresift.operators.smote import euclidean_neighbors, oversample
-from foresift.plans.fraud.features import FEATURES, LABEL, Examples, complete_payments
+from foresift.plans.fraud.features import FEATURES, LABEL, complete_payments, examples
 from foresift.sources.storage import materialize
 from foresift.sources.tables import read_table
 from foresift.sources.workspace import Workspace
@@ -22,24 +23,30 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each labelled payment so that both classes count equally."""
-    return sampling.with_class_weights(read_table(spark, data_dir, "card_transactions").select("row_id", LABEL), LABEL)
+    payments = labelled(read_table(spark, data_dir, "card_transactions"), LABEL)
+    weight = sampling.class_weight(LABEL, sampling.class_sizes(payments, LABEL))
+    return payments.select("row_id", LABEL, weight.alias("class_weight"))
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, output: str | None = None, approximate: bool = False) -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, output: str | None = None, approximate: bool = False
+) -> DataFrame:
     """Even the classes with synthetic rows between near minority rows, and return those rows.
 
     Writes them together with the original rows as ``balanced_training_set``. ``approximate`` trades the exact
     nearest neighbours for a search that stays affordable with many millions of frauds.
     """
-    examples = Examples.of(read_table(spark, data_dir, "card_transactions"))
-    balanced = oversample(materialize(examples.rows), "row_id", FEATURES, LABEL, approximate=approximate)
+    rows = examples(read_table(spark, data_dir, "card_transactions"))
+    balanced = oversample(materialize(rows), "row_id", FEATURES, LABEL, approximate=approximate)
     saved = Workspace.at(spark, output).save("balanced_training_set", balanced)
     return saved.where("row_id IS NULL").select("parent_row_id", "neighbor_row_id", "gap", *FEATURES, LABEL)
 
 
 def fraud_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find near neighbours of every fraud, with their true distances, without comparing all frauds."""
-    frauds = Examples.of(read_table(spark, data_dir, "card_transactions")).rows.where(F.col(LABEL) == 1)
-    points = frauds.select(F.col("row_id").alias("id"), F.col("row_id").alias("tie"), array_of(FEATURES).alias("vector"))
+    frauds = examples(read_table(spark, data_dir, "card_transactions")).where(F.col(LABEL) == 1)
+    points = frauds.select(
+        F.col("row_id").alias("id"), F.col("row_id").alias("tie"), array_of(FEATURES).alias("vector")
+    )
     neighbors = euclidean_neighbors(materialize(points), len(FEATURES), k, approximate=True)
     return neighbors.selectExpr("id AS row_id", "neighbor_rank", "neighbor_id AS neighbor_row_id", "score AS distance")

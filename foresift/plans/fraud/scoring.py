@@ -77,6 +77,13 @@ def fraud_batch_score(
     return Workspace.at(spark, output).save("scored_payments", _scored_incoming(spark, data_dir, bundle, threshold))
 
 
+def risk_band_summary(
+    spark: SparkSession, data_dir: str, bundle: str | None = None, threshold: float | None = None
+) -> DataFrame:
+    """Give the payments, flags and money at risk in each risk band of the incoming payments."""
+    return score_summary(_scored_incoming(spark, data_dir, bundle, threshold), "risk_label")
+
+
 def fraud_review_queue(
     spark: SparkSession, data_dir: str, bundle: str | None = None, threshold: float | None = None
 ) -> DataFrame:

@@ -32,7 +32,7 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id",
         "status",
         F.when(accepted, F.col("record_count")).alias("record_count"),
-        F.when(accepted, F.array_contains("header", TIME_HEADING)).alias("has_time"),
+        F.when(accepted, F.array_contains("optional_columns", TIME_HEADING)).alias("has_time"),
     )
 
 
@@ -49,7 +49,9 @@ def fraud_upload_scoring(
     """
     uploads, workspace = read_table(spark, data_dir, "upload_files"), Workspace.at(spark, output)
     parsed, model = concurrently(
-        spark, lambda: parse_uploads(uploads), lambda: scoring_model(spark, data_dir, bundle=bundle, threshold=threshold)
+        spark,
+        lambda: parse_uploads(uploads),
+        lambda: scoring_model(spark, data_dir, bundle=bundle, threshold=threshold),
     )
     scored = materialize(score_payments(parsed.records, model))
     reasons = parsed.files.where(F.col("status") != OK).selectExpr("upload_id", "status AS reason")

@@ -1 +1,85 @@
 """Movie recommendation: prepare the data, build content and collaborative models, answer requests, evaluate."""
+
+from foresift.plans.movies.collaborative import (
+    svd_model_build,
+    svd_predict,
+    svd_rating_error,
+    svd_recommend,
+    svd_residual_histogram,
+)
+from foresift.plans.movies.content import (
+    content_model_build,
+    content_neighbors,
+    content_neighbors_approx,
+    term_counts,
+    tfidf_vocabulary,
+    tfidf_weights,
+)
+from foresift.plans.movies.evaluation import (
+    catalog_coverage,
+    intra_list_diversity,
+    precision_recall_at_k,
+    recommender_evaluation,
+)
+from foresift.plans.movies.ingest import raw_movie_records
+from foresift.plans.movies.neighborhood import user_cf_recommend, user_neighbors, user_neighbors_approx
+from foresift.plans.movies.preparation import genre_options, movie_catalog_parse, movie_data_prep, movie_tag_text
+from foresift.plans.movies.ratings import (
+    movie_rating_stats,
+    rating_matrix_index,
+    ratings_clean,
+    ratings_cleaning_report,
+    sample_ratings,
+    sample_users,
+)
+from foresift.plans.movies.recommendation import (
+    content_recommend,
+    filtered_content_recommend,
+    filtered_recommend,
+    hybrid_recommend,
+    rec_list_summary,
+    unanswered_requests,
+)
+from foresift.plans.movies.titles import title_lookup, title_search
+from foresift.plans.movies.workflow import recommender_run_all
+
+__all__ = [
+    "catalog_coverage",
+    "content_model_build",
+    "content_neighbors",
+    "content_neighbors_approx",
+    "content_recommend",
+    "filtered_content_recommend",
+    "filtered_recommend",
+    "genre_options",
+    "hybrid_recommend",
+    "intra_list_diversity",
+    "movie_catalog_parse",
+    "movie_data_prep",
+    "movie_rating_stats",
+    "movie_tag_text",
+    "precision_recall_at_k",
+    "rating_matrix_index",
+    "ratings_clean",
+    "ratings_cleaning_report",
+    "raw_movie_records",
+    "rec_list_summary",
+    "recommender_evaluation",
+    "recommender_run_all",
+    "sample_ratings",
+    "sample_users",
+    "svd_model_build",
+    "svd_predict",
+    "svd_rating_error",
+    "svd_recommend",
+    "svd_residual_histogram",
+    "term_counts",
+    "tfidf_vocabulary",
+    "tfidf_weights",
+    "title_lookup",
+    "title_search",
+    "unanswered_requests",
+    "user_cf_recommend",
+    "user_neighbors",
+    "user_neighbors_approx",
+]

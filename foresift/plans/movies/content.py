@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from foresift.operators import tfidf
 from foresift.operators.measures import SparseCosine
 from foresift.operators.neighbors import approximately_nearest, heavy_term_key, nearest, similarity_matrix
-from foresift.plans.movies.preparation import MASTER, PASSAGES, movie_passages, prepare, read_supported_movies, tag_passages
+from foresift.plans.movies.preparation import (
+    MASTER,
+    PASSAGES,
+    movie_passages,
+    prepare,
+    read_supported_movies,
+    tag_passages,
+)
 from foresift.session import concurrently
 from foresift.sources.storage import materialize
 from foresift.sources.tables import read_table
@@ -38,10 +45,10 @@ class Corpus:
         return cls(movies, materialize(tfidf.term_counts(passages, "movie_id", stop_words)))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Corpus:
+    def read(cls, spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> Corpus:
         movies, passages = concurrently(
             spark,
-            lambda: read_supported_movies(spark, data_dir),
+            lambda: read_supported_movies(spark, data_dir, clean),
             lambda: materialize(tag_passages(read_table(spark, data_dir, "movie_tags"))),
         )
         return cls.of(movies, movie_passages(movies, passages), read_table(spark, data_dir, "stop_words"))
@@ -57,12 +64,17 @@ class Corpus:
         """A vector table of all movies, with ties in catalogue order. A movie without terms has an empty vector."""
         packed = tfidf.sparse_vectors(self.weights(vocabulary), "movie_id")
         return self.movies.join(packed, "movie_id", "left").selectExpr(
-            "movie_id AS id", "row_id AS tie", "coalesce(terms, array()) AS terms", "coalesce(weights, array()) AS weights"
+            "movie_id AS id",
+            "row_id AS tie",
+            "coalesce(terms, array()) AS terms",
+            "coalesce(weights, array()) AS weights",
         )
 
 
 def _as_movie_lists(neighbors: DataFrame) -> DataFrame:
-    return neighbors.selectExpr("id AS movie_id", "neighbor_rank", "neighbor_id AS neighbor_movie_id", "score AS similarity")
+    return neighbors.selectExpr(
+        "id AS movie_id", "neighbor_rank", "neighbor_id AS neighbor_movie_id", "score AS similarity"
+    )
 
 
 def similar_movies(vectors: DataFrame, n: int, queries: DataFrame | None = None) -> DataFrame:
@@ -85,7 +97,9 @@ class ContentModel:
             return vectors, workspace.save(NEIGHBORS, similar_movies(vectors, SAVED_NEIGHBORS))
 
         index, saved = concurrently(
-            workspace.spark, lambda: workspace.save(INDEX, corpus.movies.select(*INDEX_COLUMNS)), save_vectors_and_neighbors
+            workspace.spark,
+            lambda: workspace.save(INDEX, corpus.movies.select(*INDEX_COLUMNS)),
+            save_vectors_and_neighbors,
         )
         return cls(index, *saved)
 
@@ -108,10 +122,14 @@ def build_from_saved_master(workspace: Workspace, data_dir: str) -> ContentModel
     return ContentModel.build(workspace, Corpus.of(workspace.load(MASTER), workspace.load(PASSAGES), stop_words))
 
 
-def content_model(spark: SparkSession, data_dir: str, models: str | None) -> ContentModel:
+def content_model(
+    spark: SparkSession, data_dir: str, models: str | None, clean: DataFrame | None = None
+) -> ContentModel:
     """The model saved in the folder ``models``, or else one that is built and saved now."""
     workspace = Workspace.at(spark, models)
-    return ContentModel.load(workspace) if models else ContentModel.build(workspace, Corpus.read(spark, data_dir))
+    if models:
+        return ContentModel.load(workspace)
+    return ContentModel.build(workspace, Corpus.read(spark, data_dir, clean))
 
 
 def content_model_build(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:

@@ -34,4 +34,6 @@ def user_cf_recommend(spark: SparkSession, data_dir: str, n: int = 5, k: int = N
     ratings = _positive_ratings(spark, data_dir)
     lists = top_scored(predict_from_neighbors(ratings, corated_neighbors(ratings, k)), n)
     catalog = materialize(parse_catalog(read_table(spark, data_dir, "movies")).select("movie_id", "title", "genres"))
-    return join_lookup(lists, catalog, "movie_id", "left").select("user_id", "rec_rank", "movie_id", "title", "genres", "score")
+    return join_lookup(lists, catalog, "movie_id", "left").select(
+        "user_id", "rec_rank", "movie_id", "title", "genres", "score"
+    )

@@ -26,18 +26,24 @@ _BEFORE_ALL_TAGS = -(2**63)
 def parse_catalog(movies: DataFrame) -> DataFrame:
     """The first row of each movie, with its ``release_year``, ``title_clean`` and ``genre_list``."""
     return dedup_keep_first(movies, ["movie_id"], "row_id").withColumns(
-        {"release_year": extract_year("title"), "title_clean": clean_title("title"), "genre_list": split_genres("genres")}
+        {
+            "release_year": extract_year("title"),
+            "title_clean": clean_title("title"),
+            "genre_list": split_genres("genres"),
+        }
     )
 
 
 def supported_movies(movies: DataFrame, clean: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The master without its tag text: parsed movies with enough clean ratings, and their rating statistics."""
-    stats = rating_stats(rating_totals(clean)).where(F.col("rating_count") >= min_ratings)
-    return parse_catalog(movies).join(stats, "movie_id")
+    rated = parse_catalog(movies).join(rating_stats(rating_totals(clean)), "movie_id", "left")
+    return fill_defaults(rated, {"rating_count": 0}).where(F.col("rating_count") >= min_ratings)
 
 
-def read_supported_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(supported_movies(read_table(spark, data_dir, "movies"), read_clean_ratings(spark, data_dir)))
+def read_supported_movies(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """:func:`supported_movies`, materialised. ``clean`` spares cleaning the ratings where that is already done."""
+    clean = read_clean_ratings(spark, data_dir) if clean is None else clean
+    return materialize(supported_movies(read_table(spark, data_dir, "movies"), clean))
 
 
 def _joined_in_order(position: str, text: str) -> Column:
@@ -52,7 +58,8 @@ def tag_passages(tags: DataFrame, span: int = PASSAGE_SPAN) -> DataFrame:
     normalised = tags.where("movie_id IS NOT NULL").groupBy("movie_id", normalize_text("tag").alias("tag"))
     distinct = normalised.agg(F.min("row_id").alias("first_use"))
     return distinct.groupBy("movie_id", F.expr(f"first_use DIV {span}").alias("passage_no")).agg(
-        F.when(F.count("tag") > 0, _joined_in_order("first_use", "tag")).alias("text"), F.count("tag").alias("tag_count")
+        F.when(F.count("tag") > 0, _joined_in_order("first_use", "tag")).alias("text"),
+        F.count("tag").alias("tag_count"),
     )
 
 
@@ -65,8 +72,12 @@ def tag_text(passages: DataFrame) -> DataFrame:
 
 def movie_passages(supported: DataFrame, passages: DataFrame) -> DataFrame:
     """The ``content_soup`` of the stored movies ``supported`` in pieces: their genres, then their tag passages."""
-    genres = supported.select("movie_id", F.lit(_BEFORE_ALL_TAGS).alias("passage_no"), genre_words("genres").alias("text"))
-    return genres.unionByName(join_lookup(passages.drop("tag_count"), supported.select("movie_id"), "movie_id", "left_semi"))
+    genres = supported.select(
+        "movie_id", F.lit(_BEFORE_ALL_TAGS).alias("passage_no"), genre_words("genres").alias("text")
+    )
+    return genres.unionByName(
+        join_lookup(passages.drop("tag_count"), supported.select("movie_id"), "movie_id", "left_semi")
+    )
 
 
 def movie_master(supported: DataFrame, passages: DataFrame) -> DataFrame:
@@ -101,7 +112,9 @@ def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS)
     def report_removed() -> None:
         rows_in, rows_out = raw.count(), clean.count()
         counts = [(rows_in, rows_in - rows_out, rows_out)]
-        workspace.save_json(CLEANING_REPORT, small_table(spark, counts, "rows_in bigint, rows_removed bigint, rows_out bigint"))
+        workspace.save_json(
+            CLEANING_REPORT, small_table(spark, counts, "rows_in bigint, rows_removed bigint, rows_out bigint")
+        )
 
     master, *_ = concurrently(
         spark,
@@ -122,7 +135,9 @@ def movie_data_prep(
 def movie_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each movie's year, clean title and genres: one row per genre, or one with ``genre_no`` 0."""
     pieces = parse_catalog(read_table(spark, data_dir, "movies")).select("*", F.posexplode_outer("genre_list"))
-    return pieces.selectExpr("movie_id", "coalesce(pos + 1, 0) AS genre_no", "col AS genre", "release_year", "title_clean")
+    return pieces.selectExpr(
+        "movie_id", "coalesce(pos + 1, 0) AS genre_no", "col AS genre", "release_year", "title_clean"
+    )
 
 
 def movie_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:

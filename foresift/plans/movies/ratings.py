@@ -35,7 +35,9 @@ def rating_totals(ratings: DataFrame, sign: Column | int = 1) -> DataFrame:
     """Per movie, the count, sum and sum of squares of its ratings: figures that can be added and taken back."""
     rating = F.col("rating")
     return ratings.groupBy("movie_id").agg(
-        F.sum(F.lit(sign)).alias("n"), F.sum(sign * rating).alias("total"), F.sum(sign * rating * rating).alias("squares")
+        F.sum(F.lit(sign)).alias("n"),
+        F.sum(sign * rating).alias("total"),
+        F.sum(sign * rating * rating).alias("squares"),
     )
 
 

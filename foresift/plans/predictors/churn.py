@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.numeric import threshold_label
+from foresift.functions.numeric import rounded, threshold_label
 from foresift.operators import metrics
 from foresift.operators.cleaning import drop_incomplete, labelled, round_columns
 from foresift.operators.linear import Descent, fit_logistic_descent
@@ -58,7 +58,8 @@ class ChurnFit:
         return self.descent.model.coefficients() if self.descent else []
 
     def losses(self) -> list[tuple[int, float]]:
-        return [(epoch, round(loss, LOSS_PLACES)) for epoch, loss in self.descent.losses.items()] if self.descent else []
+        recorded = self.descent.losses if self.descent else {}
+        return [(epoch, round(loss, LOSS_PLACES)) for epoch, loss in recorded.items()]
 
     def test_tallies(self) -> DataFrame:
         return metrics.score_tallies(self.data.test.withColumn("score", self.probability()), [], "score", LABEL)
@@ -68,7 +69,7 @@ class ChurnFit:
         scored = apply_scaler(subscribers, self.data.scaler or {}).withColumn("p", self.probability())
         return scored.select(
             "row_id",
-            F.bround("p", PLACES).alias("churn_probability"),
+            rounded("p", PLACES).alias("churn_probability"),
             threshold_label("p", positive="Churn", negative="No Churn").alias("churn_label"),
         )
 
@@ -86,12 +87,15 @@ def _report_row(fit: ChurnFit) -> tuple:
 
 
 def churn_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit churn on the first 80% of the labelled subscribers, measure on the rest, and write ``classification_report``."""
+    """Fit churn on the first 80% of the subscribers, measure on the rest, and write ``classification_report``."""
     fit = ChurnFit.of(read_table(spark, data_dir, "subscribers"))
     report = small_table(spark, [_report_row(fit)] if fit.descent else [], _REPORT_SCHEMA)
     stored = Workspace.at(spark, output).save_json(REPORT, report)
     return stored.selectExpr(
-        "confusion.*", "metrics.*", "class_distribution.churn AS churn_rows", "class_distribution.no_churn AS no_churn_rows"
+        "confusion.*",
+        "metrics.*",
+        "class_distribution.churn AS churn_rows",
+        "class_distribution.no_churn AS no_churn_rows",
     )
 
 
@@ -115,7 +119,9 @@ def churn_gd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the training loss before every tenth epoch."""
-    return small_table(spark, ChurnFit.of(read_table(spark, data_dir, "subscribers")).losses(), "epoch int, log_loss double")
+    return small_table(
+        spark, ChurnFit.of(read_table(spark, data_dir, "subscribers")).losses(), "epoch int, log_loss double"
+    )
 
 
 def churn_roc_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.numeric import nan_to_null
+from foresift.functions.numeric import nan_to_null, rounded
 from foresift.operators.cleaning import drop_incomplete, round_columns
 from foresift.operators.linear import INTERCEPT, LinearModel, fit_least_squares
 from foresift.operators.metrics import regression_metrics
@@ -47,7 +47,7 @@ class PriceFit:
     def predict(self, houses: DataFrame) -> DataFrame:
         """Each house's ``row_id`` and ``price`` with its ``predicted_price``; null where a feature is missing."""
         return apply_scaler(houses, self.data.scaler or {}).select(
-            "row_id", nan_to_null("price").alias("price"), F.bround(self.price(), PRICE_PLACES).alias("predicted_price")
+            "row_id", nan_to_null("price").alias("price"), rounded(self.price(), PRICE_PLACES).alias("predicted_price")
         )
 
 
@@ -58,17 +58,18 @@ def write_report(fit: PriceFit, workspace: Workspace) -> DataFrame:
     figures = round_columns(round_columns(figures, PRICE_PLACES, ["mse", "rmse", "mae"]), FINE_PLACES, ["r2"])
     model = fit.model or LinearModel(FEATURES, 0.0, (0.0,) * len(FEATURES))
     weights = (F.lit(round(weight, FINE_PLACES)).alias(name) for name, weight in zip(FEATURES, model.weights))
-
-    def save_report() -> DataFrame:
-        report = figures.select(
-            F.struct(F.lit(fit.data.train.count()).cast("bigint").alias("train"), F.col("rows").alias("test")).alias("rows"),
-            F.struct("mse", "rmse", "mae", "r2").alias("metrics"),
-            F.lit(round(model.intercept, PRICE_PLACES)).alias("intercept"),
-            F.struct(*weights).alias("weights"),
-        )
-        return workspace.save_json(REPORT, report)
-
-    return concurrently(workspace.spark, save_report, lambda: workspace.save_json(SCATTER, round_columns(tested, PRICE_PLACES)))[0]
+    report = figures.select(
+        F.expr(f"struct({fit.data.train.count()}L AS train, rows AS test) AS rows"),
+        F.struct("mse", "rmse", "mae", "r2").alias("metrics"),
+        F.lit(round(model.intercept, PRICE_PLACES)).alias("intercept"),
+        F.struct(*weights).alias("weights"),
+    )
+    stored, _ = concurrently(
+        workspace.spark,
+        lambda: workspace.save_json(REPORT, report),
+        lambda: workspace.save_json(SCATTER, round_columns(tested, PRICE_PLACES)),
+    )
+    return stored
 
 
 def house_price_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

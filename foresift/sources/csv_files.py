@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from foresift.sources.sinks import CSV_DIALECT
 from foresift.sources.storage import materialize, path_exists, small_table
 
 POSITION_COLUMN = "row_id"
+
+# RFC 4180: a header line, quotes doubled inside quoted fields, and white space that belongs to the value.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # The ways in which a CSV cell says that a number is missing.
 MISSING_MARKERS = ("", "NaN", "NA", "null")
 

@@ -18,6 +18,8 @@ from foresift.sources.storage import materialize, shuffle_width
 
 OK = "ok"
 
+_CHUNK_RECORDS = 256
+
 # A quote is special only at the start of a field. All repeats are possessive, so long text needs no backtracking.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -38,7 +40,8 @@ def split_fields(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+        value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), value).otherwise(field)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
@@ -46,7 +49,7 @@ def split_fields(record: Column) -> Column:
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """``files`` has each file's ``status``, ``header`` and ``record_count``.
+    """``files`` has each file's ``status``, ``record_count`` and the ``optional_columns`` that it holds.
 
     ``records`` has the data records of the files that are 'ok': ``record_no`` from 1, one double per wanted
     column, and ``other_columns``, a JSON list of the names and values of any further ones.
@@ -65,49 +68,60 @@ def parse_numeric_files(
     header), 'bad_value' (text in a wanted column, or an unclosed quote) and 'ok'.
     """
     wanted = [*optional, *required]
-    first = F.nullif(F.regexp_extract(text, _RECORD, 0), F.lit(""))
-    heads = materialize(files.select(key, first.alias("line"))).select(
-        key, split_fields(F.col("line")).alias("header"), F.col("line").rlike(_ENDS_IN_QUOTES).alias("open_header")
-    )
-    places = F.transform(F.lit(wanted), lambda name: F.array_position("header", name).cast("int") - 1)
-    heads = materialize(heads.withColumn("places", places))
-
-    # Records are dealt out before they are parsed, so that one huge file does not fall to one task.
-    lines = files.select(key, F.posexplode(split_records(text)).alias("record_no", "line")).where("record_no > 0")
-    lines = join_lookup(lines.repartition(shuffle_width(files.sparkSession), key, "record_no"), heads, key)
-    cut = lines.withColumn("fields", split_fields(F.col("line")))
-    cut = cut.withColumn("cells", F.expr("transform(places, place -> get(fields, place))"))
-    others = "transform(header, (name, i) -> if(array_contains(places, i), NULL, struct(name, get(fields, i) AS value)))"
-    parsed = materialize(
-        cut.select(
-            key,
-            "record_no",
-            F.expr("size(fields) > size(header) AS is_long"),
-            (F.col("line").rlike(_ENDS_IN_QUOTES) | F.exists("cells", lambda cell: ~cell.rlike(_NUMBER_OR_MISSING))).alias("is_bad"),
-            F.expr("transform(cells, cell -> nanvl(try_cast(cell AS double), NULL)) AS numbers"),
-            F.slice("places", 1, len(optional)).alias("optional_places"),
-            F.expr(f"nullif(to_json(array_compact({others})), '[]') AS other_columns"),
-        )
-    )
-
-    faults = parsed.groupBy(key).agg(
-        F.count("*").alias("records"), F.bool_or("is_long").alias("any_long"), F.bool_or("is_bad").alias("any_bad")
-    )
+    parsed = materialize(_parse_records(_records_with_headers(files, key, text, wanted), key, list(optional)))
     status = (
-        F.when(F.isnull("header"), "empty")
-        .when(F.array_min(F.slice("places", len(optional) + 1, len(required))) < 0, "missing_column")
-        .when(F.col("any_long"), "long_record")
-        .when(F.col("any_bad") | F.col("open_header"), "bad_value")
+        F.when(F.bool_or("no_header"), "empty")
+        .when(F.bool_or("lacks_column"), "missing_column")
+        .when(F.bool_or("is_long"), "long_record")
+        .when(F.bool_or("is_bad"), "bad_value")
         .otherwise(OK)
     )
     verdicts = materialize(
-        heads.join(faults, key, "left").select(
-            key, status.alias("status"), "header", F.coalesce("records", F.lit(0)).alias("record_count")
-        )
+        parsed.groupBy(key, "optional_columns").agg(status.alias("status"), (F.count("*") - 1).alias("record_count"))
     )
 
-    values = [f"if(optional_places[{i}] < 0, {absent!r}D, numbers[{i}])" for i, absent in enumerate(optional.values())]
-    values += [f"numbers[{i}]" for i in range(len(optional), len(wanted))]
-    accepted = join_lookup(parsed, verdicts.where(F.col("status") != OK).select(key), key, "left_anti")
+    values = [f"numbers[{place}]" for place in range(len(wanted))]
+    for place, (name, default) in enumerate(optional.items()):
+        values[place] = f"if(array_contains(optional_columns, '{name}'), {values[place]}, {default!r}D)"
+    rejected = verdicts.where(F.col("status") != OK).select(key)
+    accepted = join_lookup(parsed.where("record_no > 0"), rejected, key, "left_anti")
     named = (f"{value} AS `{name}`" for value, name in zip(values, wanted))
     return ParsedFiles(verdicts, accepted.selectExpr(key, "record_no", *named, "other_columns"))
+
+
+def _records_with_headers(files: DataFrame, key: str, text: str, wanted: list[str]) -> DataFrame:
+    """Every record as a ``line``, with its file's ``header`` and the ``places`` of the wanted columns in that.
+
+    Record 0 is the header, and is there even for an empty file. Files are dealt out in chunks before their
+    records are parsed, so that a huge one does not fall to a single task.
+    """
+    lines = files.select(key, split_records(F.coalesce(text, F.lit(""))).alias("lines"))
+    starts = f"sequence(1, greatest(size(lines), 1), {_CHUNK_RECORDS})"
+    cut = f"transform({starts}, start -> slice(lines, start, {_CHUNK_RECORDS})) AS chunks"
+    chunks = lines.selectExpr(key, "get(lines, 0) AS head", cut).select(key, "head", F.posexplode("chunks"))
+    dealt = chunks.repartition(shuffle_width(files.sparkSession), key, "pos")
+    headed = dealt.withColumn("header", split_fields(F.col("head")))
+    places = f"transform(array({', '.join(map(repr, wanted))}), name -> int(array_position(header, name)) - 1)"
+    records = headed.withColumn("places", F.expr(places)).selectExpr("*", "posexplode_outer(col) AS (offset, line)")
+    number = f"pos * {_CHUNK_RECORDS} + coalesce(offset, 0) AS record_no"
+    return records.selectExpr(key, number, "line", "header", "places")
+
+
+def _parse_records(records: DataFrame, key: str, optional: list[str]) -> DataFrame:
+    """Each record's wanted ``numbers``, its other cells, and the faults that it shows."""
+    cut = records.withColumn("fields", split_fields(F.col("line")))
+    cut = cut.withColumn("cells", F.expr("transform(places, place -> get(fields, place))"))
+    has_text = (F.col("record_no") > 0) & F.exists("cells", lambda cell: ~cell.rlike(_NUMBER_OR_MISSING))
+    has_others = "size(header) > size(array_remove(places, -1))"
+    others = "transform(header, (name, i) -> if(array_contains(places, i), NULL, struct(name, get(fields, i) value)))"
+    return cut.select(
+        key,
+        "record_no",
+        F.isnull("header").alias("no_header"),
+        F.expr(f"array_min(slice(places, {len(optional) + 1}, size(places))) < 0 AS lacks_column"),
+        F.expr("size(fields) > size(header) AS is_long"),
+        (has_text | (F.col("line").contains('"') & F.col("line").rlike(_ENDS_IN_QUOTES))).alias("is_bad"),
+        F.array_intersect(F.lit(optional), "header").alias("optional_columns"),
+        F.expr("transform(cells, cell -> if(cell RLIKE '^ *[-+.0-9]', try_cast(cell AS double), NULL)) AS numbers"),
+        F.expr(f"if({has_others}, to_json(array_compact({others})), NULL) AS other_columns"),
+    )

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foresift.sources.sinks import write_csv, write_json, write_parquet
+from foresift.sources.csv_files import CSV_DIALECT
 from foresift.sources.storage import new_folder, path_exists
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
+    """Saving replaces the table of that name and returns it as stored. Nothing else in the folder is touched."""
+
     spark: SparkSession
     folder: str
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Workspace:
         """The given folder, or else a new one in the cluster's shared folder."""
-        return cls(spark, folder or new_folder(spark, "output"))
+        if folder is None:
+            folder = new_folder(spark, "output")
+            log.info("no folder was given, so tables go to %s", folder)
+        return cls(spark, folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -28,14 +36,17 @@ class Workspace:
         return path_exists(self.spark, self.path(name))
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace the Parquet table ``name``, and return it as stored."""
-        return write_parquet(frame, self.path(name))
+        frame.write.parquet(self.path(name), mode="overwrite")
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def save_json(self, name: str, frame: DataFrame) -> DataFrame:
-        return write_json(frame, self.path(name))
+        """One JSON document per row; structs and arrays become nested objects and lists."""
+        frame.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        return self.spark.read.schema(frame.schema).json(self.path(name))
 
     def save_csv(self, name: str, frame: DataFrame) -> DataFrame:
-        return write_csv(frame, self.path(name))
+        frame.write.options(**CSV_DIALECT).csv(self.path(name), mode="overwrite")
+        return self.spark.read.schema(frame.schema).options(**CSV_DIALECT).csv(self.path(name), multiLine=True)
 
     def load(self, name: str) -> DataFrame:
         if not self.has(name):
@@ -43,6 +54,6 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def load_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        """A table that a stream may not have written to yet."""
+        """A table that may not have been written to yet."""
         paths = [self.path(name)] if self.has(name) else []
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)

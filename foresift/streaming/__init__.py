@@ -3,3 +3,14 @@
 Each job works through the files that have arrived and then stops. Its progress lives beside its output, so
 running it again with the same ``output`` takes up exactly where it left off, even after a crash.
 """
+
+from foresift.streaming.payments import fraud_stream_score, stream_score_summary
+from foresift.streaming.ratings import stream_movie_rating_stats
+from foresift.streaming.requests import stream_content_recommend
+
+__all__ = [
+    "fraud_stream_score",
+    "stream_content_recommend",
+    "stream_movie_rating_stats",
+    "stream_score_summary",
+]

@@ -31,7 +31,9 @@ def fraud_stream_score(
     arrivals = stream_table(spark, data_dir, "incoming_transactions", files_per_batch)
     scored = score_payments(arrivals, model).select("txn_id", "sent_at", *VERDICT)
     if model is not None:
-        run_stream(scored.writeStream.format("parquet").option("path", workspace.path(SCORED)), workspace, SCORED, every)
+        run_stream(
+            scored.writeStream.format("parquet").option("path", workspace.path(SCORED)), workspace, SCORED, every
+        )
     return workspace.load_or_empty(SCORED, scored.schema)
 
 
@@ -52,6 +54,8 @@ def stream_score_summary(
     arrivals = stream_table(spark, data_dir, "incoming_transactions", files_per_batch)
     totals = score_summary(score_payments(arrivals, model), utc_hour_start("sent_at").alias("hour_start"))
     if model is not None:
-        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: workspace.save(HOURLY_TOTALS, rows))
+        writer = totals.writeStream.outputMode("complete").foreachBatch(
+            lambda rows, _: workspace.save(HOURLY_TOTALS, rows)
+        )
         run_stream(writer, workspace, HOURLY_TOTALS, every)
     return workspace.load_or_empty(HOURLY_TOTALS, totals.schema)

@@ -29,7 +29,9 @@ USERS_PER_ENTRY = 64
 
 _CHANGE_SCHEMA = f"{SCHEMAS['ratings']}, change int"
 _STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, rating_std double"
-_STORED_ROW = np.dtype([("row_id", "<i8"), ("user_id", "<i8"), ("movie_id", "<i8"), ("rating", "<f8"), ("rated_at", "<i8")])
+_STORED_ROW = np.dtype(
+    [("row_id", "<i8"), ("user_id", "<i8"), ("movie_id", "<i8"), ("rating", "<f8"), ("rated_at", "<i8")]
+)
 
 
 def _is_first_of_pair(rows: np.ndarray) -> np.ndarray:
@@ -58,7 +60,8 @@ def _merge_into_state(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
         shown = (change != 0) & ~np.isnan(rows["rating"])
         known = rows[counts_now]
         state.update((known.tobytes(),))
-        yield pd.DataFrame({**{name: rows[name][shown] for name in _STORED_ROW.names}, "change": change[shown]})
+        if shown.any():
+            yield pd.DataFrame({**{name: rows[name][shown] for name in _STORED_ROW.names}, "change": change[shown]})
 
 
 def rating_changes(arrivals: DataFrame) -> DataFrame:
@@ -73,7 +76,9 @@ def rating_changes(arrivals: DataFrame) -> DataFrame:
     # Copies of a much-repeated pair collapse before the shuffle.
     thinned = claims.mapInPandas(_drop_later_copies, SCHEMAS["ratings"])
     entries = thinned.withColumn("entry", F.expr(f"user_id DIV {USERS_PER_ENTRY}")).groupBy("entry")
-    return entries.applyInPandasWithState(_merge_into_state, _CHANGE_SCHEMA, "rows binary", "append", GroupStateTimeout.NoTimeout)
+    return entries.applyInPandasWithState(
+        _merge_into_state, _CHANGE_SCHEMA, "rows binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def apply_changes(workspace: Workspace, changes: DataFrame, batch_id: int) -> None:
