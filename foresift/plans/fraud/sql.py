@@ -1,8 +1,9 @@
 """What the fraud jobs return, stated directly in DuckDB SQL over the input tables. The tests compare the two."""
 
+from foresift.plans.sql_fragments import present
 from foresift.sources.tables import COMPONENTS, PAYMENT_COLUMNS
 
-_PRESENT = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in PAYMENT_COLUMNS)
+_PRESENT = ", ".join(f"{present(name)} AS {name}" for name in PAYMENT_COLUMNS)
 _HOUR_OF_DAY = "elapsed_s / 3600 - 24 * floor(elapsed_s / 86400)"
 _PAYMENTS = f"payments AS (SELECT row_id, {_PRESENT}, is_fraud FROM card_transactions)"
 _INCOMING = f"incoming AS (SELECT txn_id, sent_at, {_PRESENT} FROM incoming_transactions)"

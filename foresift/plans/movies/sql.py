@@ -1,5 +1,7 @@
 """What the movie jobs return, stated directly in DuckDB SQL over the input tables. The tests compare the two."""
 
+from foresift.plans.sql_fragments import present
+
 _SPACE = r"[\t-\r\x{85}\pZ]"
 
 
@@ -12,9 +14,9 @@ def _strip(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
-_CLEAN = """clean AS (
+_CLEAN = f"""clean AS (
     SELECT * FROM (SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY row_id) = 1)
-    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating) AND rated_at IS NOT NULL)"""
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {present("rating")} IS NOT NULL AND rated_at IS NOT NULL)"""
 
 _STATS = f"""{_CLEAN},
 stats AS (
@@ -104,8 +106,8 @@ TITLE_SEARCH_SQL = f"WITH {_MASTER}, {_PARTIAL_MATCHES} SELECT * FROM matches"
 UNANSWERED_REQUESTS_SQL = f"""
 WITH {_MASTER}, {_PARTIAL_MATCHES}
 SELECT request_id, title_query,
-       CASE WHEN abs(if(NOT isnan(content_weight), content_weight, 0.5)
-                     + if(NOT isnan(collab_weight), collab_weight, 0.5) - 1) >= 1e-6 THEN 'weights_do_not_sum_to_1'
+       CASE WHEN abs(coalesce({present("content_weight")}, 0.5)
+                     + coalesce({present("collab_weight")}, 0.5) - 1) >= 1e-6 THEN 'weights_do_not_sum_to_1'
             WHEN movie_id IS NULL THEN 'title_not_found'
             WHEN n_recs < 1 THEN 'no_movies_asked_for' END AS reason
 FROM rec_requests LEFT JOIN matches USING (request_id) WHERE reason IS NOT NULL

@@ -1,5 +1,7 @@
 """What the predictor jobs return, stated directly in DuckDB SQL over the input tables. The tests compare the two."""
 
+from foresift.plans.sql_fragments import present
+
 _SPLIT_NAME = "if(row_number() OVER (ORDER BY row_id) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split_name"
 _ON_TRAIN = "FILTER (split_name = 'train') OVER ()"
 
@@ -21,7 +23,8 @@ def _rate(numerator: str, denominator: str) -> str:
 
 
 HOUSE_MINMAX_SCALE_SQL = f"""
-WITH split AS (SELECT *, {_SPLIT_NAME} FROM houses WHERE NOT isnan(size_sqft + bedrooms + age_years + price))
+WITH split AS (
+    SELECT *, {_SPLIT_NAME} FROM houses WHERE {present("size_sqft + bedrooms + age_years + price")} IS NOT NULL)
 SELECT row_id, split_name, {_minmax("size_sqft")} AS size_scaled, {_minmax("bedrooms")} AS bedrooms_scaled,
        {_minmax("age_years")} AS age_scaled
 FROM split QUALIFY size_scaled IS NOT NULL
@@ -29,7 +32,7 @@ FROM split QUALIFY size_scaled IS NOT NULL
 
 _SUBSCRIBERS = f"""split AS (
     SELECT row_id, {_SPLIT_NAME} FROM subscribers
-    WHERE churn IN (0, 1) AND NOT isnan(tenure + monthly_charges + support_calls + contract_len)),
+    WHERE churn IN (0, 1) AND {present("tenure + monthly_charges + support_calls + contract_len")} IS NOT NULL),
 scaled AS MATERIALIZED (
     SELECT row_id, split_name, {_standardised("tenure")} AS tenure_z, {_standardised("monthly_charges")} AS charges_z,
            {_standardised("support_calls")} AS calls_z, {_standardised("contract_len")} AS contract_z, churn
@@ -39,8 +42,7 @@ CHURN_STANDARD_SCALE_SQL = f"""
 WITH {_SUBSCRIBERS} SELECT * EXCLUDE (churn) FROM scaled WHERE split_name IS NOT NULL AND tenure_z IS NOT NULL
 """
 
-_Z = "(w0 + w1 * tenure_z + w2 * charges_z + w3 * calls_z + w4 * contract_z)"
-_P = f"if(isnan({_Z}), NULL, 1 / (1 + exp(-{_Z})))"
+_P = "1 / (1 + exp(-(w0 + w1 * tenure_z + w2 * charges_z + w3 * calls_z + w4 * contract_z)))"
 
 _DESCENT = f"""RECURSIVE {_SUBSCRIBERS},
 descent(epoch, w0, w1, w2, w3, w4) AS (
@@ -50,7 +52,7 @@ descent(epoch, w0, w1, w2, w3, w4) AS (
            w3 - 0.1 * avg(miss * calls_z), w4 - 0.1 * avg(miss * contract_z)
     FROM (SELECT *, {_P} - churn AS miss FROM descent, scaled WHERE split_name = 'train' AND epoch < 500)
     GROUP BY epoch, w0, w1, w2, w3, w4),
-scored AS (SELECT *, {_P} AS p FROM scaled LEFT JOIN (SELECT * FROM descent WHERE epoch = 500) ON true),
+scored AS (SELECT *, {present(_P)} AS p FROM scaled LEFT JOIN (SELECT * FROM descent WHERE epoch = 500) ON true),
 grid AS (
     SELECT step_no::INT AS step_no, step_no / 49 AS threshold,
            {_rate("count(*) FILTER (churn = 0 AND p >= step_no / 49)", "count(*) FILTER (churn = 0)")} AS fpr,
