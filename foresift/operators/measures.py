@@ -38,7 +38,8 @@ class Euclidean(Measure):
     block_rows = 16384
 
     def __init__(self, candidates: pa.Table):
-        self.points = to_matrix(candidates["vector"])
+        # Equal candidates are measured once, so that a crowd of copies does not crowd the shortlist.
+        self.points, self.point_of = np.unique(to_matrix(candidates["vector"]), axis=0, return_inverse=True)
         self.lengths = np.square(self.points).sum(axis=1)
         self.doubled = np.ascontiguousarray(-2 * self.points.T)
 
@@ -53,7 +54,7 @@ class Euclidean(Measure):
         row, column = np.divmod(np.flatnonzero(rough <= bar[:, None]), len(self.points))
         rough.fill(np.inf)
         rough[row, column] = np.linalg.norm(points[row] - self.points[column], axis=1)
-        return rough
+        return rough.take(self.point_of, axis=1)
 
     @staticmethod
     def merit(scores: np.ndarray) -> np.ndarray:

@@ -39,10 +39,10 @@ class Tiling:
 
     @classmethod
     def covering(cls, spark: SparkSession, left_rows: int, right_rows: int, block_rows: int) -> Tiling:
-        """Blocks of about ``block_rows`` at most, the left ones smaller if cores would otherwise idle."""
-        right = max(math.ceil(right_rows / block_rows), 1)
-        left = math.ceil(max(left_rows / block_rows, spark.sparkContext.defaultParallelism / right))
-        return cls(left, right)
+        """Blocks of about ``block_rows`` at most, the left ones smaller if that gives every core an equal share."""
+        cores, right = spark.sparkContext.defaultParallelism, max(math.ceil(right_rows / block_rows), 1)
+        waves = max(math.ceil(math.ceil(left_rows / block_rows) * right / cores), 1)
+        return cls(max(waves * cores // right, 1), right)
 
     def tile_of(self, left_key: str, right_key: str) -> Column:
         return _block(left_key, self.left_blocks) * self.right_blocks + _block(right_key, self.right_blocks)
@@ -74,7 +74,7 @@ class Tiling:
             )
 
         # Tiles are small in bytes but costly, so they are dealt out in turn and not merged by size.
-        tasks = min(self.left_blocks * self.right_blocks, 2 * shuffle_width(left.sparkSession))
+        tasks = min(self.left_blocks * self.right_blocks, shuffle_width(left.sparkSession))
         # Fresh aliases keep Spark from pruning the right side's columns when both sides come from one table.
         right = right.select(*(F.col(name).alias(name) for name in right.columns))
         left_tiles, right_tiles = (side.repartitionById(tasks, TILE).groupBy(TILE) for side in (left, right))

@@ -98,7 +98,8 @@ def _records_with_headers(files: DataFrame, key: str, text: str, wanted: list[st
     lines = files.select(key, split_records(F.coalesce(text, F.lit(""))).alias("lines"))
     starts = f"sequence(1, greatest(size(lines), 1), {_CHUNK_RECORDS})"
     cut = f"transform({starts}, start -> slice(lines, start, {_CHUNK_RECORDS})) AS chunks"
-    chunks = lines.selectExpr(key, "get(lines, 0) AS head", cut).select(key, "head", F.posexplode("chunks"))
+    # From a plain explode Spark would derive a filter that splits the whole file again for every chunk.
+    chunks = lines.selectExpr(key, "get(lines, 0) AS head", cut).select(key, "head", F.posexplode_outer("chunks"))
     dealt = chunks.repartition(shuffle_width(files.sparkSession), key, "pos")
     headed = dealt.withColumn("header", split_fields(F.col("head")))
     places = f"transform(array({', '.join(map(repr, wanted))}), name -> int(array_position(header, name)) - 1)"

@@ -25,7 +25,7 @@ from foresift.streaming.runner import batch_table, run_stream
 CHANGES, TOTALS, STATS = "rating_changes", "rating_totals", "movie_rating_stats"
 
 # One state entry serves this many consecutive user ids, which bounds its size and spares a Python call per pair.
-USERS_PER_ENTRY = 64
+USERS_PER_ENTRY = 256
 
 _CHANGE_SCHEMA = f"{SCHEMAS['ratings']}, change int"
 _STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, rating_std double"

@@ -55,12 +55,12 @@ def nothing_fits_broadcast(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def odd(tiny, tmp_path_factory) -> str:
+def odd(spark, tiny, tmp_path_factory) -> str:
     return write_odd_tables(tiny, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
+def empty(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 

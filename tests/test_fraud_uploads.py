@@ -86,7 +86,7 @@ def status_and_records(text):
 
 
 @pytest.fixture(scope="module")
-def uploads(small, tmp_path_factory):
+def uploads(spark, small, tmp_path_factory):
     """A data folder of uploads, whose valid records are also there as incoming payments, and the files' texts."""
     draw = random.Random(0)
     noise = ("".join(draw.choices(['"', '"', ",", "1", " ", "\n", "\r\n"], k=8)) for _ in range(300))

@@ -197,7 +197,7 @@ def test_top_lists_equal_scoring_everything(spark, monkeypatch, block_rows):
     seen = random.random((60, 1000)) < np.r_[1.0, 0.995, 0.9, np.full(57, 0.02)][:, None]
     users = spark.createDataFrame(pa.table({"user_id": np.arange(60), "user_mean": means, "factors": to_lists(tastes)}))
     movies = spark.createDataFrame(pa.table({"movie_id": np.arange(1000), "factors": to_lists(traits)}))
-    model, ratings = factors.FactorModel(users, movies, None, 3).materialized(), rating_rows(spark, seen * 1.0)
+    model, ratings = factors.FactorModel(users, movies, None).materialized(), rating_rows(spark, seen * 1.0)
 
     by_rating, by_raw_score = [], []
     for user, scores in enumerate(means[:, None] + tastes @ traits.T):
