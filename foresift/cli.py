@@ -20,12 +20,13 @@ OPTION_HELP = {
     "models": "folder that holds the saved recommender tables",
     "bundle": "output folder of a training job, whose model replaces the deployed forest",
     "threshold": "decision threshold in place of the model's own",
-    "approximate": "oversample between approximate neighbours",
+    "exact_up_to": "most frauds for which oversampling finds the exact neighbours",
     "every": "keep running and look for new files at this interval, such as '10 seconds'",
     "files_per_batch": "most files in one micro-batch",
     "stage": "run this stage only",
     "min_ratings": "fewest ratings of a movie in the master",
     "size": "size of the sample",
+    "users": "fit to a random sample of this many users",
     "k": "neighbours per row",
     "n": "length of each list",
 }

@@ -29,11 +29,8 @@ from foresift.sources.storage import materialize, new_folder
 
 Classifier = LinearModel | TreeEnsemble
 
-_MAX_ROWS_PER_TASK = 1_000_000
-# A forest does much work per row in a few jobs. The other models run hundreds of light jobs, so their tasks
-# need many more rows to be worth scheduling.
-_MIN_ROWS_PER_FOREST_TASK = 1_500
-_MIN_ROWS_PER_LIGHT_TASK = 20_000
+# Fitting takes up to thousands of short jobs, so a task must have enough rows to be worth scheduling.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +47,14 @@ class TrainingSet:
 
 
 def training_set(frame: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
-    """Weight the classes evenly, and lay rows out by their content so that seeded sampling is repeatable."""
+    """Weight the classes evenly, and lay rows out by their content so that seeded sampling is repeatable.
+
+    All columns count as content, so a key among them keeps equal feature rows from piling up in one task.
+    """
     sizes, cores = class_sizes(frame, label), frame.sparkSession.sparkContext.defaultParallelism
     size = sum(sizes)
-    tasks = max(min(cores, math.ceil(size / _MIN_ROWS_PER_FOREST_TASK)), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
-    hashed = frame.select(array_of(features).alias("values"), label).withColumn("content", F.xxhash64("values", label))
+    tasks = max(min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
+    hashed = frame.select(array_of(features).alias("values"), label, F.expr("xxhash64(*) AS content"))
     laid_out = hashed.repartition(tasks, "content").sortWithinPartitions("content")
     rows = laid_out.select(array_to_vector(F.col("values")), label, class_weight(label, sizes))
     return TrainingSet(materialize(rows.toDF("features", "label", "weight")), size, tuple(features))
@@ -83,7 +83,9 @@ def random_forest(trees: int = 200, max_depth: int = 12, seed: int = DEFAULT_SEE
 
 
 def boosted_trees(trees: int = 300, max_depth: int = 6, rate: float = 0.05, seed: int = DEFAULT_SEED) -> Estimator:
-    return GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=max_depth, stepSize=rate, seed=seed)
+    return GBTClassifier(
+        weightCol="weight", maxIter=trees, maxDepth=max_depth, stepSize=rate, checkpointInterval=5, seed=seed
+    )
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,7 @@ class FittedClassifier:
     @classmethod
     def fit(cls, estimator: Estimator, training: TrainingSet) -> FittedClassifier:
         """Fit any probabilistic MLlib classifier."""
-        rows = training.rows
-        if not isinstance(estimator, RandomForestClassifier):
-            rows = rows.coalesce(math.ceil(training.size / _MIN_ROWS_PER_LIGHT_TASK))
-        return cls(estimator.fit(rows), training.features)
+        return cls(estimator.fit(training.rows), training.features)
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the probability of the positive class."""

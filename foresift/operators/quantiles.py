@@ -19,7 +19,7 @@ from foresift.operators.ordering import with_running_totals
 MAX_COLLECTED_VALUES = 50_000
 
 _CELLS = 200
-_SKETCH_ACCURACY = 8 * _CELLS
+_SKETCH_ACCURACY = 4 * _CELLS
 _SKETCH_LEVELS = f"CAST(split('{' '.join(str(cell / _CELLS) for cell in range(_CELLS + 1))}', ' ') AS array<double>)"
 
 
@@ -74,7 +74,7 @@ def order_statistics(
     ``series`` are numeric expressions of one type, whose nulls are skipped. ``positions`` gets their sizes and
     names the wanted places of each, counted from 0. Returns the sizes, and per series the value at each place.
 
-    Each scan shrinks a range around every wanted value about sixtyfold, by a mergeable sketch. Once a range
+    Each scan shrinks a range around every wanted value about fiftyfold, by a mergeable sketch. Once a range
     holds few rows, the counts of its values settle the answer exactly.
     """
     values = frame.select(*(value.alias(f"series_{number}") for number, value in enumerate(series)))
@@ -94,6 +94,8 @@ def order_statistics(
         if passed[number] <= bracket.position < passed[number] + rows:
             found[bracket.series][bracket.position] = value
         passed[number] += rows
+    if sum(map(len, found)) != len(brackets):
+        raise RuntimeError("the rows changed between scans; materialise a frame that is not deterministic")
     return sizes, found
 
 

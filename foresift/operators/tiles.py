@@ -23,6 +23,7 @@ TILE = "tile"
 
 # A tile is worked through in strips of about this many cells, which fit the processor's cache.
 _STRIP_CELLS = 2**18
+_MAX_COPIES_IN_PLACE = 16
 
 
 def strips(rows: int, columns: int) -> Iterator[slice]:
@@ -50,12 +51,12 @@ class Tiling:
     def left(self, frame: DataFrame, key: str) -> DataFrame:
         """Copy each row to the tiles of its block's row in the grid."""
         first = _block(key, self.left_blocks) * self.right_blocks
-        return frame.withColumn(TILE, F.explode(F.sequence(first, first + (self.right_blocks - 1))))
+        return _copied(frame, key, F.sequence(first, first + (self.right_blocks - 1)), self.right_blocks)
 
     def right(self, frame: DataFrame, key: str) -> DataFrame:
         """Copy each row to the tiles of its block's column in the grid."""
         last, step = F.lit(self.left_blocks * self.right_blocks - 1), F.lit(self.right_blocks)
-        return frame.withColumn(TILE, F.explode(F.sequence(_block(key, self.right_blocks), last, step)))
+        return _copied(frame, key, F.sequence(_block(key, self.right_blocks), last, step), self.left_blocks)
 
     def apply(
         self,
@@ -81,5 +82,12 @@ class Tiling:
         return left_tiles.cogroup(right_tiles).applyInArrow(run, schema)
 
 
+def _copied(frame: DataFrame, key: str, tiles: Column, copies: int) -> DataFrame:
+    # A small table may sit in a single task, which must not be left to write a great many copies of it.
+    if copies > _MAX_COPIES_IN_PLACE:
+        frame = frame.repartition(shuffle_width(frame.sparkSession), key)
+    return frame.withColumn(TILE, F.explode(tiles))
+
+
 def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(blocks)).cast("int")

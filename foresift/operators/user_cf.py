@@ -32,9 +32,9 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
 
     With ``proven_share`` below 1, the search ends once that share of the rows is proven as good as the exact ones.
     """
-    pending, depth, finished, proven_rows = ratings, 2 * k + 2, [], 0
+    pending, candidates, depth, finished, proven_rows = ratings, ratings, 2 * k + 2, [], 0
     while True:
-        found = materialize(_search_heads(pending, ratings, k, depth))
+        found = materialize(_search_heads(pending, candidates, k, depth))
         counts = found.selectExpr(
             "count_if(settled)", "count_if(NOT settled)", "count_if(NOT settled AND similarity < 1)"
         )
@@ -47,8 +47,11 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
         unsettled = found.where("NOT settled AND neighbor_rank = 1").select("user_id")
         pending = materialize(join_lookup(pending, unsettled, "user_id", "left_semi"))
         depth *= _DEEPENING
-        if _worth_finishing(pending, ratings, depth):
-            finished.append(_most_similar(join_lookup(_as_neighbors(ratings), pending, "movie_id"), k))
+        # A search that is still open after two passes may be wading through a crowd of identical users.
+        if len(finished) == 2:
+            candidates = _without_surplus_copies(ratings, k + 1)
+        if _worth_finishing(pending, candidates, depth):
+            finished.append(_most_similar(join_lookup(_as_neighbors(candidates), pending, "movie_id"), k))
             break
     return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in finished))
 
@@ -80,6 +83,14 @@ def _search_heads(pending: DataFrame, ratings: DataFrame, k: int, depth: int) ->
     return best.withColumn("settled", F.isnull("horizon") | (F.min("similarity").over(user) >= 1))
 
 
+def _without_surplus_copies(ratings: DataFrame, copies: int) -> DataFrame:
+    """Of users with the very same ratings keep the highest ids, since the others lose every tie to them."""
+    sums = (f"bit_xor(xxhash64({salt}, movie_id, rating))" for salt in (1, 2))
+    profiles = ratings.groupBy("user_id").agg(F.expr(f"struct({', '.join(sums)}) AS profile"))
+    kept = top_k_per_group(profiles, ["profile"], [F.desc("user_id")], copies, "place")
+    return materialize(ratings.join(kept, "user_id", "left_semi"))
+
+
 def _worth_finishing(pending: DataFrame, ratings: DataFrame, depth: int) -> bool:
     """Whether meeting everybody costs little more than another pass, which also has to read all ratings."""
     audiences = ratings.groupBy("movie_id").agg(F.count("*").alias("audience"))

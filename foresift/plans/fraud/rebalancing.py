@@ -29,15 +29,15 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(
-    spark: SparkSession, data_dir: str, output: str | None = None, approximate: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, exact_up_to: int | None = None
 ) -> DataFrame:
     """Even the classes with synthetic rows between near minority rows, and return those rows.
 
-    Writes them together with the original rows as ``balanced_training_set``. ``approximate`` trades the exact
-    nearest neighbours for a search that stays affordable with many millions of frauds.
+    Writes them together with the original rows as ``balanced_training_set``. The neighbours are the exact
+    ones, unless ``exact_up_to`` is given and there are more frauds than that.
     """
     rows = examples(read_table(spark, data_dir, "card_transactions"))
-    balanced = oversample(materialize(rows), "row_id", FEATURES, LABEL, approximate=approximate)
+    balanced = oversample(materialize(rows), "row_id", FEATURES, LABEL, exact_up_to=exact_up_to)
     saved = Workspace.at(spark, output).save("balanced_training_set", balanced)
     return saved.where("row_id IS NULL").select("parent_row_id", "neighbor_row_id", "gap", *FEATURES, LABEL)
 

@@ -20,7 +20,7 @@ from foresift.plans.movies.preparation import (
 )
 from foresift.session import concurrently
 from foresift.sources.storage import materialize
-from foresift.sources.tables import read_table
+from foresift.sources.tables import read_stop_words, read_table
 from foresift.sources.workspace import Workspace
 
 INDEX, VOCABULARY, VECTORS, NEIGHBORS = "movies_index", "vocabulary", "content_vectors", "content_neighbors"
@@ -51,7 +51,7 @@ class Corpus:
             lambda: read_supported_movies(spark, data_dir, clean),
             lambda: materialize(tag_passages(read_table(spark, data_dir, "movie_tags"))),
         )
-        return cls.of(movies, movie_passages(movies, passages), read_table(spark, data_dir, "stop_words"))
+        return cls.of(movies, movie_passages(movies, passages), read_stop_words(spark, data_dir))
 
     def vocabulary(self) -> DataFrame:
         return tfidf.vocabulary(self.counts, self.movies.count())
@@ -118,7 +118,7 @@ class ContentModel:
 
 
 def build_from_saved_master(workspace: Workspace, data_dir: str) -> ContentModel:
-    stop_words = read_table(workspace.spark, data_dir, "stop_words")
+    stop_words = read_stop_words(workspace.spark, data_dir)
     return ContentModel.build(workspace, Corpus.of(workspace.load(MASTER), workspace.load(PASSAGES), stop_words))
 
 

@@ -5,11 +5,16 @@ A data folder holds each table as ``NAME.parquet`` or as headed ``NAME.csv``; ei
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foresift.sources.csv_files import read_csv, require_columns
-from foresift.sources.storage import path_exists
+from foresift.sources.storage import path_exists, small_table
+
+log = logging.getLogger(__name__)
 
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 PAYMENT_COLUMNS = ("elapsed_s", *COMPONENTS, "amount")
@@ -74,6 +79,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]), CSV_HEADINGS)
 
 
+def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``stop_words``, or Spark's English list if the folder has none."""
+    try:
+        return read_table(spark, data_dir, "stop_words")
+    except FileNotFoundError:
+        log.warning("%s has no stop_words table, so Spark's English list is used", data_dir)
+        return small_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), SCHEMAS["stop_words"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of a table as they arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # A zone half an hour off UTC shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Any join that degenerates into a cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         # Left on, this would merge every small shuffle into one partition and hide errors between partitions.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -135,6 +135,14 @@ def test_user_neighbours_are_exact(spark, density):
     assert rows_of(found) == best_others(np.where(cosines > 0, cosines, -np.inf), 2)
 
 
+def test_a_crowd_of_identical_users_does_not_hide_the_best_neighbours(spark):
+    matrix = np.random.default_rng(8).integers(1, 11, (1500, 4)) / 2
+    matrix[:1100] = matrix[0]
+    found = user_cf.corated_neighbors(long_ratings(spark, matrix), k=2)
+    cosines = (unit_rows(matrix) @ unit_rows(matrix).T).round(9)
+    assert rows_of(found.selectExpr("-user_id", "neighbor_rank", "-neighbor_id")) == best_others(cosines, 2)
+
+
 def test_early_stop_keeps_its_promise(spark):
     random = np.random.default_rng(6)
     rated = random.random((300, 60)) < np.r_[0.85, np.full(59, 0.04)]
@@ -168,6 +176,14 @@ def test_synthetic_rows_lie_between_near_minority_rows(spark):
     np.testing.assert_allclose(new[["a", "b"]], points[parents] + gaps[:, None] * (points[others] - points[parents]))
 
 
+def test_oversampling_between_approximate_neighbours(spark):
+    points, frame = labelled_points(spark, 2000, 700)
+    new = oversample(frame, "id", ["a", "b"], "y", exact_up_to=100).where("id IS NULL").toPandas()
+    true = distances(points[:700])
+    assert len(new) == 1300 and (new.parent_id != new.neighbor_id).all()
+    assert true[new.parent_id, new.neighbor_id].mean() <= 1.1 * np.sort(true)[new.parent_id, 1:6].mean()
+
+
 @pytest.mark.parametrize(("zeros", "ones", "sizes"), [(9, 1, [9, 1]), (9, 2, [9, 9]), (3, 8, [8, 8]), (4, 4, [4, 4])])
 def test_oversampling_of_tiny_classes(spark, zeros, ones, sizes):
     balanced = oversample(labelled_points(spark, zeros, ones)[1], "id", ["a", "b"], "y")

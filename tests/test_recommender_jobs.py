@@ -53,6 +53,11 @@ def test_saved_factors_and_their_training_error(spark, odd, models, dense):
     assert json.loads(report.read_text()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_quick_model_knows_only_the_sampled_users(spark, odd):
+    spectrum = movies.svd_model_build(spark, odd, users=20).collect()
+    assert len(spectrum) == 19 and {row.n_users for row in spectrum} == {20}
+
+
 def test_predictions_for_tagged_pairs(spark, odd, models, dense):
     found = movies.svd_predict(spark, odd, models).collect()
     pairs = stored(odd, "movie_tags").select(["user_id", "movie_id"]).drop_null().to_pandas().drop_duplicates()

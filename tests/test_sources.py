@@ -5,7 +5,7 @@ import pytest
 from foresift.plans.movies import raw_movie_records
 from foresift.sources.csv_files import read_csv
 from foresift.sources.storage import shared_folder, small_table
-from foresift.sources.tables import COMPONENTS, SCHEMAS, read_table
+from foresift.sources.tables import COMPONENTS, SCHEMAS, read_stop_words, read_table
 from foresift.sources.workspace import Workspace
 from tests.support import rows_of
 
@@ -65,6 +65,10 @@ def test_what_is_absent_is_named(spark, tmp_path):
         Workspace(spark, str(tmp_path)).load("movies_master")
 
 
+def test_stop_words_default_to_english(spark, tmp_path):
+    assert ("the",) in rows_of(read_stop_words(spark, str(tmp_path)))
+
+
 def test_saving_replaces_one_table_and_leaves_the_rest_of_the_folder(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     workspace = Workspace(spark, str(tmp_path))
