@@ -18,7 +18,7 @@ from foresift.sources.workspace import Workspace
 OPTION_HELP = {
     "output": "folder for the tables that the job writes",
     "models": "folder that holds the saved recommender tables",
-    "bundle": "output folder of a training job, whose model replaces the deployed forest",
+    "bundle": "output folder of a training job, whose model is to be used",
     "threshold": "decision threshold in place of the model's own",
     "exact_up_to": "most frauds for which oversampling finds the exact neighbours",
     "every": "keep running and look for new files at this interval, such as '10 seconds'",

@@ -1,4 +1,8 @@
-"""User-based collaborative filtering on a long table of ``user_id``, ``movie_id`` and a positive ``rating``."""
+"""User-based collaborative filtering on a long table of ``user_id``, ``movie_id`` and a positive ``rating``.
+
+The table has one row per pair. So work is grouped by user, whose rows the catalogue bounds, and never by movie,
+whose audience has no bound.
+"""
 
 from __future__ import annotations
 

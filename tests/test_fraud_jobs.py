@@ -11,7 +11,7 @@ from foresift.operators import classifiers
 from foresift.operators.sampling import held_out_rows, train_rows
 from foresift.plans import fraud
 from foresift.plans.fraud import training
-from foresift.plans.fraud.explanation import explain_winner
+from foresift.plans.fraud.explanation import explain_on_test_rows
 from foresift.plans.fraud.features import FEATURES
 from foresift.plans.fraud.models import load_bundle, save_bundle, scoring_model
 from foresift.plans.fraud.sql import FRAUD_BATCH_SCORE_SQL, SHAP_LINEAR_SQL
@@ -73,7 +73,7 @@ def test_the_best_model_is_published_with_its_reports(spark, small, data, contes
 
 def test_the_winner_is_explained_on_every_test_row(spark, data, contest, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    summary = explain_winner(data, contest, workspace).toPandas().sort_values("feature_rank")
+    summary = explain_on_test_rows(data, contest.published, workspace).toPandas().sort_values("feature_rank")
     assert sorted(summary.feature) == sorted(FEATURES) and summary.mean_abs_attribution.is_monotonic_decreasing
     totals = workspace.load("attributions").groupBy("row_id", "base_value").sum("attribution")
     expected = contest.winner.score(held_out_rows(data.split), "p").select("row_id", "p")
@@ -96,6 +96,16 @@ def test_scores_survive_the_bundle(spark, odd, tmp_path):
     assert dict(batch.collect()) == dict(zip(rows.txn_id, rows.fraud_probability))
 
 
+def test_a_saved_linear_winner_is_explained_in_log_odds(spark, tiny, tmp_path):
+    workspace, model = Workspace(spark, str(tmp_path)), scoring_model(spark, tiny, "logistic")
+    save_bundle(workspace, model)
+    assert fraud.fraud_explain_best_model(spark, tiny, workspace.folder, workspace.folder).count() == len(FEATURES)
+    rows = workspace.load("attributions").toPandas()
+    terms = rows.feature_value * rows.feature.map(dict(model.classifier.coefficients()))
+    unexplained = (terms - rows.attribution).groupby(rows.row_id).sum() + model.classifier.intercept
+    np.testing.assert_allclose(unexplained, rows.base_value[0])
+
+
 def test_saving_again_replaces_the_bundle(spark, odd, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     assert load_bundle(workspace) is None
