@@ -98,6 +98,8 @@ def test_evaluation_ranks_held_out_ratings(spark, odd, models, dense):
     figures = dict(Workspace(spark, models).load("metrics").collect())
     ranking = [figures[name] for name in ("precision_at_5", "precision_at_10", "recall_at_5", "recall_at_10")]
     assert ranking == pytest.approx(np.mean(hits, axis=0), rel=0.01)
+    at_5, at_10 = rows_of(movies.precision_recall_at_k(spark, odd))
+    assert (*at_5, *at_10) == pytest.approx((5, len(hits), *ranking[::2], 10, len(hits), *ranking[1::2]))
     assert figures["mae"] == pytest.approx(np.abs(dense.errors()).mean(), rel=1e-5)
     assert figures["coverage"] == run_sql(sql.CATALOG_COVERAGE_SQL, odd)["coverage"][0].as_py()
     assert figures["diversity"] == pytest.approx(np.mean(run_sql(sql.INTRA_LIST_DIVERSITY_SQL, odd)["diversity"]))
@@ -150,6 +152,21 @@ def test_lists_longer_than_the_saved_neighbours_are_whole(spark, odd, monkeypatc
     assert_same(movies.filtered_content_recommend(spark, odd), run_sql(sql.FILTERED_CONTENT_RECOMMEND_SQL, odd))
 
 
+def test_samples_are_unchanged_clean_ratings(spark, odd, dense):
+    ratings, users = (job(spark, odd, size=100).toPandas() for job in (movies.sample_ratings, movies.sample_users))
+    assert ratings.row_id.is_unique and len(ratings.merge(dense.ratings)) == len(ratings) == 100
+    assert users.user_id.nunique() == 100
+    assert len(users) == len(users.merge(dense.ratings)) == dense.ratings.user_id.isin(users.user_id).sum()
+
+
+def test_approximate_jobs_against_the_exact_ones(spark, odd):
+    assert_same(movies.content_neighbors_approx(spark, odd), run_sql(sql.CONTENT_NEIGHBORS_SQL, odd))
+    exact = run_sql(sql.USER_NEIGHBORS_SQL, odd).to_pandas().groupby("user_id").similarity
+    found = movies.user_neighbors_approx(spark, odd).toPandas()
+    assert found.groupby("user_id").similarity.size().equals(exact.size())
+    assert (found.similarity >= found.user_id.map(exact.min())).mean() >= 0.95
+
+
 def test_unrated_movies_stay_without_a_minimum(spark, tmp_path):
     folder = write_tables(
         tmp_path,

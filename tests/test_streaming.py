@@ -65,6 +65,14 @@ def test_a_first_rating_that_comes_late_displaces_its_copy(spark, odd, tmp_path)
     assert_same(current_clean_ratings(workspace), run_sql(RATINGS_CLEAN_SQL, odd))
 
 
+def test_huge_ids_stay_exact_when_most_of_a_batch_changes_nothing(spark, tmp_path):
+    huge = 2**62 + 1
+    ratings = [(huge + n, huge + 1000 * n, -huge, None if n else 4.0, 0) for n in range(60)]
+    data, output = write_tables(tmp_path / "data", ratings=ratings), str(tmp_path / "output")
+    assert streaming.stream_movie_rating_stats(spark, data, output).collect() == [(-huge, 1, 4.0, None)]
+    assert_same(current_clean_ratings(Workspace(spark, output)), run_sql(RATINGS_CLEAN_SQL, data))
+
+
 def test_payments_wait_until_there_is_a_model(spark, odd, tmp_path):
     data = write_tables(
         tmp_path / "data", incoming_transactions=stored(odd, "incoming_transactions"), deployed_models=[]
