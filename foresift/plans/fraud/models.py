@@ -1,7 +1,8 @@
 """Fraud models as scoring jobs receive them, and the bundle through which training hands one over.
 
-A bundle is a one-row Parquet table with the columns of ``deployed_models``, plus the amount scaling, the test
-ROC-AUC and the training date. Reading one runs no stored code and needs neither MLlib nor the training data.
+A bundle is a one-row Parquet table with the columns of ``deployed_models``, plus how its trees combine, the
+amount scaling, the test ROC-AUC and the training date. Reading one runs no stored code and needs neither MLlib nor
+the training data.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ MAX_NODES = 2_000_000
 
 BUNDLE = "bundle"
 BUNDLE_SCHEMA = (
-    f"{SCHEMAS['deployed_models']}, amount_center double, amount_scale double, roc_auc double, trained_at timestamp"
+    f"{SCHEMAS['deployed_models']}, boosted boolean, amount_center double, amount_scale double, "
+    "roc_auc double, trained_at timestamp"
 )
 
 
@@ -62,9 +64,8 @@ def parse_models(table: DataFrame) -> list[FraudModel]:
 def _parse_model(row: dict, nodes: pa.StructArray) -> FraudModel:
     name, features = row["model_name"], tuple(row["features"])
     if len(nodes):
-        classifier = TreeEnsemble.from_nodes(
-            pa.Table.from_struct_array(nodes), features, name == BOOSTED, row["intercept"]
-        )
+        boosted = row.get("boosted", name == BOOSTED)
+        classifier = TreeEnsemble.from_nodes(pa.Table.from_struct_array(nodes), features, boosted, row["intercept"])
     else:
         classifier = LinearModel(features, row["intercept"], tuple(row["weights"]))
     scaling = Scaling(row["amount_center"], row["amount_scale"]) if "amount_center" in row else DEPLOYED_AMOUNT_SCALING
@@ -106,6 +107,7 @@ def save_bundle(workspace: Workspace, model: FraudModel) -> None:
         "intercept": [classifier.intercept],
         "weights": [()],
         "nodes": [()],
+        "boosted": [False],
         "amount_center": [model.amount_scaling.center],
         "amount_scale": [model.amount_scaling.scale],
         "roc_auc": [model.roc_auc],
@@ -116,6 +118,7 @@ def save_bundle(workspace: Workspace, model: FraudModel) -> None:
     else:
         nodes = classifier.to_nodes().to_struct_array().combine_chunks()
         row["nodes"] = pa.ListArray.from_arrays([0, len(nodes)], nodes)
+        row["boosted"] = [classifier.boosted]
     workspace.save(BUNDLE, workspace.spark.createDataFrame(pa.table(row, to_arrow_schema(schema)), schema))
 
 

@@ -171,26 +171,33 @@ SELECT movie_id, count(neighbor_rank)::INT AS list_size, round(1 - coalesce(any_
 FROM master LEFT JOIN lists USING (movie_id) LEFT JOIN alike USING (movie_id) GROUP BY movie_id
 """
 
+_POOLS = """pools AS (
+    SELECT rec_requests.*, neighbor_rank, matches.movie_id AS seed_movie_id, m.*, similarity
+    FROM rec_requests JOIN matches USING (request_id) JOIN neighbors USING (movie_id)
+    JOIN master m ON m.movie_id = neighbor_movie_id
+    WHERE neighbor_rank < 5 * coalesce(n_recs, 10)::BIGINT)"""
+
+# The candidates of each request, which the blending jobs go on to rank with the factor model.
+CANDIDATE_POOLS = f"WITH {_CONTENT}, {_PARTIAL_MATCHES}, {_POOLS} SELECT * FROM pools"
+
+FILTERED_CANDIDATE_POOLS = f"""
+WITH {_CONTENT}, {_EXACT_MATCHES}, {_POOLS}
+SELECT * FROM pools
+WHERE (coalesce(genre, 'All') = 'All' OR list_contains(genre_list, genre))
+  AND release_year >= coalesce(year_from, 1990) AND (year_to IS NULL OR release_year <= year_to)
+"""
+
 CONTENT_RECOMMEND_SQL = f"""
-WITH {_CONTENT}, {_PARTIAL_MATCHES}
-SELECT request_id, neighbor_rank AS rec_rank, matches.movie_id AS seed_movie_id, m.movie_id, m.title_clean,
-       release_year, genres, avg_rating, rating_count, round(similarity, 4) AS similarity
-FROM rec_requests JOIN matches USING (request_id) JOIN neighbors USING (movie_id)
-JOIN master m ON m.movie_id = neighbor_movie_id
-WHERE neighbor_rank <= coalesce(n_recs, 10)
+SELECT request_id, neighbor_rank AS rec_rank, seed_movie_id, movie_id, title_clean, release_year, genres, avg_rating,
+       rating_count, round(similarity, 4) AS similarity
+FROM ({CANDIDATE_POOLS}) WHERE neighbor_rank <= coalesce(n_recs, 10)
 """
 
-_FILTERED = f"""{_CONTENT}, {_EXACT_MATCHES},
-filtered AS (
+_FILTERED = f"""filtered AS (
     SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY neighbor_rank))::INT AS rec_rank,
-           matches.movie_id AS seed_movie_id, m.movie_id, m.title_clean, release_year, genres, avg_rating,
-           similarity AS score, (count(*) OVER (PARTITION BY request_id))::INT AS candidate_count, genre_list
-    FROM rec_requests JOIN matches USING (request_id) JOIN neighbors USING (movie_id)
-    JOIN master m ON m.movie_id = neighbor_movie_id
-    WHERE neighbor_rank < 5 * coalesce(n_recs, 10)::BIGINT
-      AND (coalesce(genre, 'All') = 'All' OR list_contains(genre_list, genre))
-      AND release_year >= coalesce(year_from, 1990) AND (year_to IS NULL OR release_year <= year_to)
-    QUALIFY rec_rank <= coalesce(n_recs, 10))"""
+           seed_movie_id, movie_id, title_clean, release_year, genres, avg_rating, similarity AS score,
+           (count(*) OVER (PARTITION BY request_id))::INT AS candidate_count, genre_list
+    FROM ({FILTERED_CANDIDATE_POOLS}) QUALIFY rec_rank <= coalesce(n_recs, 10))"""
 
 FILTERED_CONTENT_RECOMMEND_SQL = f"WITH {_FILTERED} SELECT * EXCLUDE (candidate_count, genre_list) FROM filtered"
 

@@ -109,8 +109,9 @@ def test_a_saved_linear_winner_is_explained_in_log_odds(spark, tiny, tmp_path):
 def test_saving_again_replaces_the_bundle(spark, odd, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     assert load_bundle(workspace) is None
-    for name in ("boosted", "logistic"):
-        save_bundle(workspace, scoring_model(spark, odd, name))
+    save_bundle(workspace, replace(scoring_model(spark, odd, "boosted"), name="renamed"))
+    assert load_bundle(workspace).classifier.boosted
+    save_bundle(workspace, scoring_model(spark, odd, "logistic"))
     assert load_bundle(workspace) == scoring_model(spark, odd, "logistic")
 
 

@@ -106,32 +106,25 @@ def test_evaluation_ranks_held_out_ratings(spark, odd, models, dense):
 
 
 def pools(odd, statement):
-    """The candidate pools, from the SQL of a content job with its cut to ``n_recs`` widened or taken out."""
-    whole = statement.replace(
-        "neighbor_rank <= coalesce(n_recs, 10)", "neighbor_rank < 5 * coalesce(n_recs, 10)::BIGINT"
-    )
-    whole = whole.replace("QUALIFY rec_rank <= coalesce(n_recs, 10)", "").replace(
-        "round(similarity, 4) AS similarity", "similarity AS score"
-    )
-    return run_sql(
-        f"SELECT * FROM ({whole}) JOIN rec_requests USING (request_id) ORDER BY request_id, rec_rank", odd
-    ).to_pandas()
+    return run_sql(statement, odd).to_pandas().sort_values(["request_id", "neighbor_rank"])
 
 
 def check_blend(found, pool, dense):
     predicted = pd.Series([dense.predict(*pair) for pair in zip(pool.user_id, pool.movie_id)], pool.index, dtype=float)
-    blend = (pool.content_weight * pool.score + pool.collab_weight * (predicted - 0.5) / 4.5).fillna(pool.score)
+    blend = (
+        pool.content_weight * pool.similarity + pool.collab_weight * (predicted - 0.5) / 4.5
+    ).fillna(pool.similarity)
     ranked = pool.assign(predicted=predicted, blend=blend).iloc[np.lexsort((-blend.round(9), pool.request_id))]
     expected = ranked[ranked.groupby("request_id").cumcount() < ranked.n_recs.fillna(10)]
     found = found.toPandas().sort_values(["request_id", "rec_rank"])
     keys = ["request_id", "seed_movie_id", "movie_id"]
     assert expected.predicted.isna().any() and (expected.predicted > 1).any()
     assert found[keys].to_numpy().tolist() == expected[keys].to_numpy().tolist()
-    np.testing.assert_allclose(found.iloc[:, -3:], expected[["score", "predicted", "blend"]], atol=2e-4)
+    np.testing.assert_allclose(found.iloc[:, -3:], expected[["similarity", "predicted", "blend"]], atol=2e-4)
 
 
 def test_hybrid_lists_and_their_rejections(spark, odd, models, dense):
-    pool = pools(odd, sql.CONTENT_RECOMMEND_SQL).fillna({"content_weight": 0.5, "collab_weight": 0.5})
+    pool = pools(odd, sql.CANDIDATE_POOLS).fillna({"content_weight": 0.5, "collab_weight": 0.5})
     saved = Workspace(spark, models)
     check_blend(saved.load("recommendations"), pool.query("abs(content_weight + collab_weight - 1) < 1e-6"), dense)
     assert_same(saved.load("unanswered_requests"), run_sql(sql.UNANSWERED_REQUESTS_SQL, odd))
@@ -139,7 +132,7 @@ def test_hybrid_lists_and_their_rejections(spark, odd, models, dense):
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 def test_filtered_lists_ranked_for_the_user(spark, odd, models, dense):
-    pool = pools(odd, sql.FILTERED_CONTENT_RECOMMEND_SQL).fillna({"content_weight": 0.4})
+    pool = pools(odd, sql.FILTERED_CANDIDATE_POOLS).fillna({"content_weight": 0.4})
     check_blend(
         movies.filtered_recommend(spark, odd, models),
         pool.assign(collab_weight=(1 - pool.content_weight).round(1)),
