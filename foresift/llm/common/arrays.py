@@ -117,3 +117,16 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int =
     for batch in batches:
         for first, last in bounded_spans(np.diff(flat_bytes(batch[column])[1]) + _ROW_BYTES, limit):
             yield batch.slice(first, last - first)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches that are sorted by ``key`` at the first change of key after every ``rows`` rows."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        keys = rest[key].to_numpy()
+        while len(keys) > rows and (cut := np.searchsorted(keys, keys[rows - 1], "right")) < len(keys):
+            yield rest.slice(0, cut)
+            rest, keys = rest.slice(cut), keys[cut:]
+    if rest is not None and len(rest):
+        yield rest

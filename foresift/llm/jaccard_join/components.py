@@ -1,0 +1,47 @@
+"""Connected components: of a few nodes inside a task, and of any number across the cluster."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foresift.llm.common.staging import Staging
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add edges to ``roots``, which maps each node to the smallest node that it is connected with."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((jumped := roots[roots]) != roots).any():
+            roots[:] = jumped
+
+
+def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
+    """From edges ``(node, root)`` with ``root <= node``, each node's smallest connected ``root``, if there is one.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a logarithmic number of
+    rounds in practice and never gather a node's neighbours. Adaptive execution splits the joins on a hub.
+    """
+    links = staging.store(edges.where("root < node").select("node", "root").distinct())
+    while not _is_star_forest(links):
+        above = _lowest_neighbours(links).withColumnRenamed("node", "root")
+        jumped = links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        jumped = staging.store(jumped)
+        staging.discard(links)
+        lowest = _lowest_neighbours(jumped)
+        merged = jumped.join(lowest, "node").where("lowest < root").select("root", "lowest")
+        links = staging.store(lowest.union(merged).toDF("node", "root").distinct())
+        staging.discard(jumped)
+    return links
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every node that points to a root is the end of no other link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+    return ends.groupBy("end").agg(F.expr("max(points) = 1 AND count(*) > 1 AS open")).where("open").count() == 0

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.exact_dedup import exact_duplicates
+from foresift.llm.jaccard_join import jaccard_classes
 from foresift.llm.mixing import Level, mix_sources
 from foresift.llm.packing import pack_documents
 from foresift.llm.token_files import read_token_files, write_token_files
-from foresift.sources.storage import new_folder
+from foresift.llm.toxicity import ToxicityModel, fit_toxicity
+from foresift.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules, url_path
+from foresift.llm.vector_search import build_impact_index, integer_vectors, search_top_k
+from foresift.sources.storage import materialize, new_folder
 
 # The training mix. Sources that no domain lists belong to the web, and sources of one language weigh the same.
 DOMAIN_SOURCES = {
@@ -26,11 +30,39 @@ DOMAIN_WEIGHTS = {"web": 0.4, "reference": 0.25, "books": 0.2, "news": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
+# Sites and paths that are decided by hand: host, path prefix and verdict.
+LISTED_URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+TOXICITY_FOLDS = 3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Marks the one fold of documents that a model does not learn from, so that it can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == 1).alias("held_out")
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted to those ``labels`` that are not held out."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+    return fit_toxicity(documents, labels.where(~held_out(TOXICITY_FOLDS)))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by the abusive clauses in it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scores = toxicity_model(documents, data_dir).score(documents)
+    return scores.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted", "n_clauses", "evidence")
+
+
 def mixture_levels() -> list[Level]:
     """The tree of domain, language and source."""
     listed = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items())
@@ -61,6 +93,31 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near duplicates and its number of links."""
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL.
+
+    Rules are mined from the pages that have a label. A page shows the document whose id ends its path, and should
+    be blocked if that document is toxic or of low quality.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
+    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("bigint")
+    unwanted = labels.selectExpr("doc_id", "int(toxic) = 1 OR int(quality) = 0 AS blocked")
+    mined = mine_url_rules(pages.select("url", shown.alias("doc_id")).join(unwanted, "doc_id"))
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in LISTED_URL_RULES))
+    return filter_urls(pages, spark.range(1).select(F.inline(rules).alias("host", "path", "verdict")), mined)
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best other vectors, by integer inner product, for each vector whose id is divisible by 50."""
+    vectors = materialize(integer_vectors(read_corpus_table(spark, data_dir, "embeddings")))
+    return search_top_k(build_impact_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 4096 tokens."""
     return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
