@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.exact_dedup import exact_duplicates
 from foresift.llm.jaccard_join import jaccard_classes
+from foresift.llm.language_model import train_and_score
 from foresift.llm.mixing import Level, mix_sources
 from foresift.llm.packing import pack_documents
+from foresift.llm.substring_dedup import remove_repeats
 from foresift.llm.token_files import read_token_files, write_token_files
 from foresift.llm.toxicity import ToxicityModel, fit_toxicity
 from foresift.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules, url_path
@@ -39,6 +41,7 @@ LISTED_URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +66,13 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted", "n_clauses", "evidence")
 
 
+def lm_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How probable each document is under a trigram model of the documents that are not held out."""
+    documents, unseen = read_corpus_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    scores = train_and_score(documents, ~unseen, output or new_folder(spark, "language-model"))
+    return scores.select("doc_id", unseen, *scores.columns[1:])
+
+
 def mixture_levels() -> list[Level]:
     """The tree of domain, language and source."""
     listed = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items())
@@ -88,6 +98,14 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that occur earlier."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=100)
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text, white space aside."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
