@@ -40,6 +40,8 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     borders[blanks] = _VISIBLE[data[blanks - 1]] | _WORD_START[data[blanks + 1]]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     borders[stops] = _LETTER[data[stops - 1]]
+    # The byte after a text's last one belongs to another text, and says nothing about this one.
+    borders[offsets[1:] - 1] = False
     borders[offsets] = True
     return np.flatnonzero(borders)
 
