@@ -22,7 +22,15 @@ from foresift.llm.common.files import map_arrays, write_arrays
 from foresift.llm.common.staging import Staging, as_uri, write_table
 from foresift.llm.language_model.parcels import destinations, pack, unpack
 from foresift.llm.language_model.routing import Routing, block_grams, plan_routing
-from foresift.llm.language_model.trie import IMPOSSIBLE, PROBABILITY_OF, SIGNATURE, Smoothing, TrieShard, build_levels
+from foresift.llm.language_model.trie import (
+    IMPOSSIBLE,
+    PROBABILITY_OF,
+    SIGNATURE,
+    Smoothing,
+    TrieShard,
+    build_levels,
+    quantise,
+)
 from foresift.llm.language_model.vocabulary import (
     Unigrams,
     count_words,
@@ -50,13 +58,15 @@ class NgramModel:
 
     folder: str
     unigrams: Unigrams
+    smoothing: Smoothing
     routing: Routing
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         saved = spark.read.parquet(f"{folder}/settings").first()
         crowded = (np.frombuffer(saved[name], "<i8") for name in ("crowded", "crowded_counts"))
-        return cls(folder, Unigrams(saved.tokens, saved.distinct_tokens), Routing(saved.ngram_order, saved.shards, *crowded))
+        unigrams, smoothing = Unigrams(saved.tokens, saved.distinct_tokens), Smoothing(saved.strength, saved.growth)
+        return cls(folder, unigrams, smoothing, Routing(saved.ngram_order, saved.shards, *crowded))
 
     def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity``.
@@ -121,7 +131,7 @@ def _train(
     crowded = (array.astype("<i8").tobytes() for array in (routing.crowded, routing.crowded_counts))
     settings = (*astuple(unigrams), *astuple(smoothing), order, routing.shards, *crowded)
     write_table(small_table(spark, [settings], _SETTINGS), f"{folder}/settings")
-    return NgramModel(folder, unigrams, routing), blocks
+    return NgramModel(folder, unigrams, smoothing, routing), blocks
 
 
 def _gram_parcels(blocks: DataFrame, routing: Routing, *, for_training: bool) -> DataFrame:
@@ -156,7 +166,9 @@ def _score_blocks(model: NgramModel, blocks: DataFrame, staging: Staging) -> Dat
         for batch in bounded_batches(batches, "grams", 2**19):
             for first, last in pairwise(destinations(batch["shard"].to_numpy())[1].tolist()):
                 asked = batch.slice(first, last - first)
-                codes = opened(asked["file"][0].as_py()).look_up(unpack(asked["grams"]).reshape(-1, routing.order).T)
+                grams = unpack(asked["grams"]).reshape(-1, routing.order).T
+                codes = opened(asked["file"][0].as_py()).look_up(grams)
+                _fill_in_crowded(model, grams, codes)
                 replies = binary_column(codes.ravel(), codes.shape[1] * offsets_of(asked["n_grams"].to_numpy()))
                 yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "codes": replies})
 
@@ -178,6 +190,19 @@ def _score_blocks(model: NgramModel, blocks: DataFrame, staging: Staging) -> Dat
     return materialize(scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity))
 
 
+def _fill_in_crowded(model: NgramModel, grams: np.ndarray, codes: np.ndarray) -> None:
+    """A shard lacks a crowded prefix if none of its successors fell there, but the routing knows its count."""
+    for level in range(len(grams) - 1):
+        rows = np.flatnonzero(codes[:, 2 * level] == IMPOSSIBLE)
+        seen = model.routing.corpus_counts(grams[: level + 1, rows], np.zeros_like(rows))
+        rows, seen = rows[seen > 0], seen[seen > 0]
+        if level:
+            own = model.smoothing.own(seen, model.routing.corpus_counts(grams[:level, rows], seen))
+        else:
+            own = model.unigrams.probability(seen)
+        codes[rows, 2 * level], codes[rows, 2 * level + 1] = quantise(own), quantise(model.smoothing.rest(seen))
+
+
 def _log_probabilities(codes: np.ndarray, lengths: np.ndarray, unknown: float) -> np.ndarray:
     """Interpolate from the shortest context to the longest, and add up each text.
 

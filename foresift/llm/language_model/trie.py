@@ -45,6 +45,13 @@ class Smoothing:
     def reserve(self, counts: np.ndarray) -> np.ndarray:
         return self.strength * counts**self.growth
 
+    def own(self, counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
+        return counts / (context_counts + self.reserve(context_counts))
+
+    def rest(self, counts: np.ndarray) -> np.ndarray:
+        reserve = self.reserve(counts)
+        return reserve / (counts + reserve)
+
 
 def build_levels(
     grams: np.ndarray,
@@ -60,7 +67,7 @@ def build_levels(
     order = row_order(*grams)
     grams, counts = grams.take(order, axis=1), counts[order]
     arrays, heads = {}, np.zeros(len(counts), bool)
-    parents, context_mass = np.zeros(1, np.int64), None
+    parents, parents_seen = np.zeros(1, np.int64), None
     for level, words in enumerate(grams):
         heads |= run_heads(words)
         nodes = np.flatnonzero(heads)
@@ -70,11 +77,11 @@ def build_levels(
             seen = corpus_counts(grams[: level + 1].take(nodes, axis=1), seen)
         arrays[f"words{level}"] = encode(ids + np.repeat(offsets_of(ids[pointers[1:] - 1])[:-1], children))
         arrays[f"pointers{level}"] = encode(pointers)
-        arrays[f"own{level}"] = quantise(seen / np.repeat(context_mass, children) if level else word_probability(seen))
+        own = smoothing.own(seen, np.repeat(parents_seen, children)) if level else word_probability(seen)
+        arrays[f"own{level}"] = quantise(own)
         if level + 1 < len(grams):
-            reserve = smoothing.reserve(seen)
-            parents, context_mass = nodes, seen + reserve
-            arrays[f"rest{level}"] = quantise(reserve / context_mass)
+            arrays[f"rest{level}"] = quantise(smoothing.rest(seen))
+        parents, parents_seen = nodes, seen
     return arrays
 
 
