@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from foresift.sources.storage import materialize, shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 
+_BASKETS_PER_LOT = 1000
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,59 +55,69 @@ def mine_url_rules(
 
     A rule must be right about ``min_support`` of the rows and ``min_pages`` of them, and in ``min_confidence`` of the
     rows that it fits. It is pruned if it is no more confident than a rule with one token less. FP-growth lists every
-    subset of a frequent basket, so a URL with more than ``basket_tokens`` frequent tokens trains with those that say
-    most about the label; matching always sees all tokens.
+    subset of a frequent basket, so a URL with more than ``basket_tokens`` frequent tokens proposes rules from those
+    that say most about the label. Support and confidence are then counted on all tokens of all rows.
 
     Returns ``tokens``, ``verdict``, ``confidence``, ``support`` and ``index_token`` (the rarest of ``tokens``).
     Rows with a null label are ignored, a repeated row counts each time, and without rows there are no rules.
     """
-    rows = labelled.select(F.col("url").cast("string").alias("url"), F.col("blocked").cast("int").alias("blocked"))
-    rows = rows.where("blocked IS NOT NULL").select(url_tokens(F.col("url")).alias("tokens"), "blocked")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    total, base_rate = rows.agg(F.count("*"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
-    least_pages = max(min_support * total, min_pages, 1)
-
-    uses = rows.select("row", "blocked", F.explode("tokens").alias("token"))
-    telling = F.abs(F.avg("blocked") - base_rate) * F.sqrt(F.count("*"))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("pages"), telling.alias("telling"))
+    blocked = F.col("blocked").cast("boolean")
+    rows = labelled.select(url_tokens(F.col("url")).alias("present"), F.when(blocked, BLOCK).when(~blocked, ALLOW))
+    kinds = materialize(rows.toDF("present", "label").dropna().groupBy("present", "label").count())
+    pages, blocked_pages = F.sum("count"), F.sum(F.when(F.col("label") == BLOCK, F.col("count")).otherwise(0))
+    total, total_blocked = kinds.agg(F.coalesce(pages, F.lit(1)), F.coalesce(blocked_pages, F.lit(0))).first()
+    least_pages = max(math.ceil(min_support * total), min_pages, 1)
+
+    uses = kinds.withColumn("token", F.explode("present"))
+    telling = F.abs(blocked_pages / pages - total_blocked / total) * F.sqrt(pages)
+    frequent = uses.groupBy("token").agg(pages.alias("pages"), telling.alias("telling"))
     frequent = materialize(frequent.where(F.col("pages") >= least_pages))
-    best_first = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    label = F.when(F.col("blocked") > 0, BLOCK).otherwise(ALLOW)
-    baskets = join_lookup(uses, frequent, "token", "left").withColumn("token", F.when(F.col("pages") > 0, F.col("token")))
-    baskets = baskets.groupBy("row", "blocked").agg(F.array_compact(F.slice(best_first, 1, basket_tokens)).alias("kept"))
-    baskets = materialize(baskets.select(F.array_append("kept", label).alias("items")))
-
-    # Rows without any token have no basket. Half a page of slack keeps rounding from raising the bar.
-    mined_rows = max(baskets.count(), 1)
-    miner = FPGrowth(
-        minSupport=min((least_pages - 0.5) / mined_rows, 1.0),
-        minConfidence=min_confidence,
-        numPartitions=shuffle_width(labelled.sparkSession),
-    )
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens + 1)
-    rules = _class_rules(materialize(itemsets.select(F.array_sort("items").alias("items"), "freq")), min_confidence)
-    indexed = join_lookup(rules.withColumn("token", F.explode("tokens")), frequent, "token")
-    return indexed.groupBy("tokens", "verdict", "confidence", (F.col("right") / max(total, 1)).alias("support")).agg(
-        F.min(F.struct("pages", "token"))["token"].alias("index_token")
-    )
+    proposed = _frequent_combinations(_baskets(uses, frequent, basket_tokens), least_pages, max_rule_tokens)
+    rarest = F.min(F.struct("pages", "token"))["token"].alias("index_token")
+    filed = join_lookup(proposed.withColumn("token", F.explode("tokens")), frequent, "token")
+    filed = materialize(filed.groupBy("tokens", "verdict").agg(rarest))
+
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    matches = _meet_rules(kinds, filed).where("fits").groupBy(*filed.columns)
+    rules = matches.agg((right / pages).alias("confidence"), (right / total).alias("support"))
+    return _without_redundant(materialize(rules.where(F.col("confidence") >= min_confidence)))
 
 
-def _class_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The confident rules that predict a verdict, and improve on their more general rules."""
+def _baskets(uses: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
+    """Per labelled page, its most telling frequent tokens and its label. A much repeated basket is dealt out first."""
+    best_first = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
+    items = F.array_append(F.slice(best_first, 1, basket_tokens), F.col("label")).alias("items")
+    distinct = join_lookup(uses, frequent, "token").groupBy("present", "label", "count").agg(items)
+    lots = distinct.selectExpr("items", f"explode(sequence(count, 1, -{_BASKETS_PER_LOT})) AS remaining")
+    lots = lots.repartition(shuffle_width(uses.sparkSession))
+    return materialize(lots.selectExpr(f"explode(array_repeat(items, int(least(remaining, {_BASKETS_PER_LOT})))) AS items"))
+
+
+def _frequent_combinations(baskets: DataFrame, least_pages: int, max_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` that FP-growth finds together with one ``verdict`` in enough baskets."""
+    # Half a page of slack keeps rounding from raising the bar.
+    share = min((least_pages - 0.5) / max(baskets.count(), 1), 1.0)
+    itemsets = FPGrowth(minSupport=share, numPartitions=shuffle_width(baskets.sparkSession)).fit(baskets).freqItemsets
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    labelled = itemsets.select(
-        F.array_except("items", verdicts).alias("tokens"),
+    return itemsets.where(F.size("items").between(2, max_tokens + 1)).select(
+        F.array_sort(F.array_except("items", verdicts)).alias("tokens"),
         F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
-        F.col("freq").alias("right"),
     )
-    rules = labelled.join(itemsets.toDF("tokens", "fitting"), "tokens")
-    rules = rules.withColumn("confidence", F.col("right") / F.col("fitting")).where(F.col("confidence") >= min_confidence)
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("general", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
     general = rules.selectExpr("tokens AS general", "verdict", "confidence AS general_confidence")
     redundant = shortened.join(general, ["general", "verdict"]).where("general_confidence >= confidence")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
 
 
+def _meet_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair rows with the stored rules filed under one of their ``present`` tokens, and say whether each ``fits``."""
+    met = join_lookup(urls.withColumn("index_token", F.explode_outer("present")), rules, "index_token", "left")
+    return met.withColumn("fits", F.forall("tokens", lambda token: F.array_contains("present", token)))
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, *, default: str = ALLOW) -> DataFrame:
     """Give each row ``(page_id, url)`` a verdict.
 
@@ -148,8 +161,6 @@ def _with_listed_rule(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _with_mined_rule(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    tokenized = urls.withColumn("present", url_tokens(F.col("url"))).withColumn("index_token", F.explode_outer("present"))
-    met = join_lookup(tokenized, materialize(mined), "index_token", "left")
-    fits = F.forall("tokens", lambda token: F.array_contains("present", token))
+    met = _meet_rules(urls.withColumn("present", url_tokens(F.col("url"))), materialize(mined))
     ranked = F.struct("confidence", "support", "verdict", "tokens")
-    return met.groupBy(*urls.columns).agg(F.max(F.when(fits, ranked)).alias("mined"))
+    return met.groupBy(*urls.columns).agg(F.max(F.when(F.col("fits"), ranked)).alias("mined"))
