@@ -73,13 +73,13 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segment
         with_suspects = texts.join(staging.store(suspects).hint("shuffle_hash"), "doc_id")
         regions = staging.store(with_suspects.mapInArrow(partial(_regions, min_bytes), f"{_LOCATION}, bytes binary"))
 
-        segments = _distinct_segments(regions, min_bytes, anchor_lengths, anchor_segments, staging)
+        segments = distinct_segments(regions, min_bytes, anchor_lengths, anchor_segments, staging)
         tasks = max(shuffle_width(spark), segments.count() * min_bytes // (4 * _COLLECTION_BYTES))
         routed = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
         firsts = routed.mapInArrow(partial(_first_windows, min_bytes, staging.uri), f"{_LOCATION}, end bigint")
 
         examined = regions.select(*DOCUMENT_KEY, "start", F.col("start") + F.length("bytes") - min_bytes + 1)
-        runs = materialize(staging.store(_runs_per_text(firsts.union(examined), DOCUMENT_KEY)))
+        runs = materialize(staging.store(_runs_per_text(firsts.union(examined.distinct()), DOCUMENT_KEY)))
     return texts.join(runs.hint("shuffle_hash"), DOCUMENT_KEY, "left").mapInArrow(partial(_cut_out, min_bytes), _RESULT)
 
 
@@ -152,7 +152,7 @@ def _regions(window: int, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(regions)
 
 
-def _distinct_segments(
+def distinct_segments(
     regions: DataFrame, window: int, anchor_lengths: list[int], anchor_segments: int, staging: Staging
 ) -> DataFrame:
     """Each different segment once, at its earliest location, and no more than ``anchor_segments`` per anchor.
