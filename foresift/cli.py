@@ -20,19 +20,19 @@ OPTION_HELP = {
     "models": "folder that holds the saved recommender tables",
     "bundle": "output folder of a training job, whose model is to be used",
     "threshold": "decision threshold in place of the model's own",
-    "exact_up_to": "most frauds for which oversampling finds the exact neighbours",
     "every": "keep running and look for new files at this interval, such as '10 seconds'",
     "files_per_batch": "most files in one micro-batch",
     "stage": "run this stage only",
     "min_ratings": "fewest ratings of a movie in the master",
     "size": "size of the sample",
-    "users": "fit to a random sample of this many users",
     "k": "neighbours per row",
     "n": "length of each list",
 }
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     packages = (fraud, movies, predictors, streaming)
     return {name: getattr(package, name) for package in packages for name in package.__all__}
 
@@ -45,10 +45,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name], **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foresift", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder of input tables, each NAME.parquet or NAME.csv")
@@ -57,14 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foresift").setLevel(logging.INFO)
     spark = start_session(f"foresift {name}")
     try:
-        rows = jobs()[name](spark, **options)
+        rows = offered[name](spark, **options)
     except FileNotFoundError as absent:
         raise SystemExit(f"foresift: {absent}") from None
     if result:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 _MAX_GATHERED_BYTES = 256 * 2**20
+# Up to here, scanning for one maximum after another is faster than partitioning.
+_MAX_SCANS = 24
+_CACHED_CELLS = 2**17
 
 
 def flat_values(lists: ArrowColumn) -> np.ndarray:
@@ -35,17 +38,40 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(matrix).ravel())
 
 
+def sparse_times_dense(lengths: np.ndarray, at: np.ndarray, cells: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The product of sparse rows, of ``lengths`` entries ``cells`` in the columns ``at``, with a dense matrix.
+
+    Rows of equal length are multiplied as one stack, so each entry is visited once for all columns.
+    """
+    product, starts = np.zeros((len(lengths), dense.shape[1])), np.cumsum(lengths) - lengths
+    by_length = np.argsort(lengths, kind="stable")
+    for rows in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+        length = int(lengths[rows].max(initial=0))
+        for stack in np.array_split(rows, min(len(rows), len(rows) * length * dense.shape[1] // _CACHED_CELLS) or 1):
+            entries = starts[stack, None] + np.arange(length)
+            product[stack] = (cells[entries][:, None] @ dense.take(at[entries], axis=0))[:, 0]
+    return product
+
+
 def best_columns(merit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, column, rank and merit of each row's ``k`` highest cells, the leftmost first on ties.
 
-    Cells of minus infinity are never chosen. The matrix is overwritten.
+    Cells of minus infinity are never chosen. The matrix may be overwritten.
     """
     rows, k = np.arange(len(merit)), min(k, merit.shape[1])
-    columns, merits = np.empty((len(rows), k), dtype=np.int64), np.empty((len(rows), k))
-    for place in range(k):
-        columns[:, place] = best = merit.argmax(axis=1)
-        merits[:, place] = merit[rows, best]
-        merit[rows, best] = -np.inf
+    if k > _MAX_SCANS:
+        bar = np.partition(merit, -k, axis=1)[:, -k, None]
+        above, level = merit > bar, merit == bar
+        above |= level & (level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
+        columns = np.nonzero(above)[1].reshape(-1, k)
+        columns = columns[rows[:, None], np.argsort(-merit[rows[:, None], columns], axis=1, kind="stable")]
+        merits = merit[rows[:, None], columns]
+    else:
+        columns, merits = np.empty((len(rows), k), dtype=np.int64), np.empty((len(rows), k))
+        for place in range(k):
+            columns[:, place] = best = merit.argmax(axis=1)
+            merits[:, place] = merit[rows, best]
+            merit[rows, best] = -np.inf
     row, place = np.nonzero(merits > -np.inf)
     return row, columns[row, place], (place + 1).astype(np.int32), merits[row, place]
 

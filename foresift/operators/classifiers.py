@@ -30,7 +30,7 @@ from foresift.sources.storage import materialize, new_folder
 Classifier = LinearModel | TreeEnsemble
 
 # Fitting takes up to thousands of short jobs, so a task must have enough rows to be worth scheduling.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 1_200, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,17 @@ class TrainingSet:
         return means
 
 
-def training_set(frame: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
+def training_set(
+    frame: DataFrame, features: Sequence[str], label: str, sizes: tuple[int, int] | None = None
+) -> TrainingSet:
     """Weight the classes evenly, and lay rows out by their content so that seeded sampling is repeatable.
 
-    All columns count as content, so a key among them keeps equal feature rows from piling up in one task.
+    All columns count as content, so a key among them keeps equal feature rows from piling up in one task. MLlib
+    seeds its draws per partition, so their number follows from the rows alone, and not from the cluster.
     """
-    sizes, cores = class_sizes(frame, label), frame.sparkSession.sparkContext.defaultParallelism
+    sizes = sizes or class_sizes(frame, label)
     size = sum(sizes)
-    tasks = max(min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
+    tasks = max(math.isqrt(size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK), 1)
     hashed = frame.select(array_of(features).alias("values"), label, F.expr("xxhash64(*) AS content"))
     laid_out = hashed.repartition(tasks, "content").sortWithinPartitions("content")
     rows = laid_out.select(array_to_vector(F.col("values")), label, class_weight(label, sizes))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from foresift.sources.storage import shuffle_width
+from foresift.sources.storage import is_stored, materialize, shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.foresift.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -41,7 +41,9 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Inner, left, semi or anti join that broadcasts ``lookup`` if it measures small, and salts hot keys if not.
 
     Measuring reads the lookup once more, so pass one that is stored or materialised.
@@ -49,19 +51,26 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, source)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that cuts each key larger than a fair partition into pieces, and copies its lookup rows to each.
 
     Hot keys are found by counting rows per hash bucket, which shuffles next to nothing. The other keys of a hot
     bucket are cut up too, and that adds at most an eighth to the lookup. The rows of ``facts`` should differ.
+
+    The count never repeats a computation. It reads ``source``, a stored table from which ``facts`` has its keys, or
+    else ``facts``, which is stored first if need be.
     """
+    if source is None or not is_stored(source):
+        source = facts = facts if is_stored(facts) else materialize(facts)
     keys, partitions = list(keys), shuffle_width(facts.sparkSession)
     same_types = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*same_types), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    sizes = dict(facts.groupBy(bucket).count().collect())
+    sizes = dict(source.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / partitions
     hot = [f"{number}L, {math.ceil(size / fair_share)}" for number, size in sizes.items() if size > fair_share]
     if not hot:

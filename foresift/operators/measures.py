@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from foresift.functions.numeric import COMPARISON_PLACES
 from foresift.operators.arrays import flat_values, list_lengths, to_matrix
 
+_DENSE_SHARE = 1 / 16
+_MAX_DENSE_TERMS = 512
+
 
 class Measure:
     """Holds one block of candidates and compares strips of rows with it."""
 
     # The most candidates that one task holds.
     block_rows = 8192
+    columns = ("vector",)
 
     def __init__(self, candidates: pa.Table):
         raise NotImplementedError
@@ -61,32 +67,80 @@ class Euclidean(Measure):
         return np.round(-scores, COMPARISON_PLACES)
 
 
-class SparseCosine(Measure):
-    """Cosine of unit-length sparse vectors, given as the arrays ``terms`` and ``weights``."""
+class _SparseMeasure(Measure):
+    """For vectors given as the arrays ``terms`` and ``weights``.
+
+    Terms that many candidates have are multiplied as a dense matrix, and the others through their posting lists.
+    """
+
+    columns = ("terms", "weights")
 
     def __init__(self, candidates: pa.Table):
-        terms, self.size = flat_values(candidates["terms"]), candidates.num_rows
-        by_term = np.argsort(terms, kind="stable")
-        self.terms, self.weights = terms[by_term], flat_values(candidates["weights"])[by_term]
-        self.owners = np.repeat(np.arange(self.size), list_lengths(candidates["terms"]))[by_term]
-
-    def _postings(self, terms: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        """Where the block's entries for these terms are, and how many there are for each."""
-        starts, ends = (np.searchsorted(self.terms, terms.values.to_numpy(), side) for side in ("left", "right"))
+        self.size = candidates.num_rows
+        owners, terms, weights = _entries(candidates)
+        distinct, holders = np.unique(terms, return_counts=True)
+        most_held = np.argsort(-holders, kind="stable")[:_MAX_DENSE_TERMS]
+        self.common = np.sort(distinct[most_held[holders[most_held] > _DENSE_SHARE * self.size]])
+        self.dense, rare = self._dense_part(self.size, owners, terms, weights)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.owners, self.terms, self.weights = owners[rare], terms[rare], weights[rare]
+        self.dense_powers: dict[int, np.ndarray] = {}
+
+    def _dense_part(
+        self, rows: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of the common terms, and which entries are left."""
+        is_common, matrix = np.isin(terms, self.common), np.zeros((rows, len(self.common)))
+        matrix[owners[is_common], np.searchsorted(self.common, terms[is_common])] = weights[is_common]
+        return matrix, np.flatnonzero(~is_common)
+
+    def products(self, rows: pa.Table, *powers: tuple[int, int]) -> Iterator[np.ndarray]:
+        """For each ``(p, q)``, rows by candidates: the sum over shared terms of ``weight**p * other weight**q``."""
+        owners, terms, weights = _entries(rows)
+        dense, rare = self._dense_part(rows.num_rows, owners, terms, weights)
+        starts, ends = (np.searchsorted(self.terms, terms[rare], side) for side in ("left", "right"))
         counts = ends - starts
-        return np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum()), counts
+        met = np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
+        cells = np.repeat(owners[rare] * self.size, counts) + self.owners[met]
+        own, other = np.repeat(weights[rare], counts), self.weights[met]
+        for p, q in powers:
+            if q not in self.dense_powers:
+                self.dense_powers[q] = _power(self.dense, q).T
+            total = _power(dense, p) @ self.dense_powers[q]
+            np.add.at(total.ravel(), cells, _power(own, p) * _power(other, q))
+            yield total
+
+    def overlaps(self, rows: pa.Table) -> np.ndarray:
+        return next(self.products(rows, (0, 0)))
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    owners = np.repeat(np.arange(vectors.num_rows), list_lengths(vectors["terms"]))
+    return owners, flat_values(vectors["terms"]), flat_values(vectors["weights"])
+
+
+def _power(weights: np.ndarray, exponent: int) -> np.ndarray:
+    """An absent entry stays 0 even for the exponent 0."""
+    return weights**exponent if exponent else (weights != 0).astype(float)
+
+
+class SparseCosine(_SparseMeasure):
+    """Cosine of unit-length sparse vectors."""
 
     def scores(self, rows: pa.Table, wanted: int | None = None) -> np.ndarray:
-        cosines = np.empty((rows.num_rows, self.size))
-        for row, (terms, weights) in enumerate(zip(rows["terms"], rows["weights"])):
-            entries, counts = self._postings(terms)
-            products = self.weights.take(entries) * np.repeat(weights.values.to_numpy(), counts)
-            cosines[row] = np.bincount(self.owners.take(entries), products, self.size)
-        return cosines
+        return next(self.products(rows, (1, 1)))
 
-    def overlaps(self, rows: pa.Table) -> np.ndarray:
-        owners = (self.owners.take(self._postings(terms)[0]) for terms in rows["terms"])
-        return np.stack([np.bincount(sharing, minlength=self.size) for sharing in owners])
+
+class SparseCoRatedCosine(_SparseMeasure):
+    """Cosine of sparse positive ratings, with both norms taken over the terms that both have."""
+
+    def scores(self, rows: pa.Table, wanted: int | None = None) -> np.ndarray:
+        dots, own, other = self.products(rows, (1, 1), (2, 0), (0, 2))
+        return np.divide(dots, np.sqrt(own) * np.sqrt(other), out=dots, where=dots > 0)
+
+    @staticmethod
+    def merit(scores: np.ndarray) -> np.ndarray:
+        return np.where(scores > 0, np.round(scores, COMPARISON_PLACES), -np.inf)
 
 
 class CoRatedCosine(Measure):

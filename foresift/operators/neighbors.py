@@ -18,56 +18,119 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import DEFAULT_SEED, seeded_hash, seeded_uniform
 from foresift.operators.arrays import best_columns, to_matrix
+from foresift.operators.joins import join_lookup
 from foresift.operators.measures import Measure
 from foresift.operators.ordering import top_k_per_group, with_row_numbers
-from foresift.operators.tiles import TILE, Tiling, strips
+from foresift.operators.tiles import TILE, Tiling, Triangle, strips
 from foresift.sources.storage import materialize
 
 SortKey = Callable[[Column], Column]
 
-_FOUND = "id bigint, neighbor_rank int, neighbor_id bigint, score double, merit double, neighbor_tie bigint"
-_RESULT = ("id", "neighbor_rank", "neighbor_id", "score")
+FOUND = "id bigint, neighbor_rank int, neighbor_id bigint, score double, merit double, neighbor_tie bigint"
+RESULT = ("id", "neighbor_rank", "neighbor_id", "score")
 _PAIR_BLOCK_ROWS = 1024
+_MIRRORED_STRIP_ROWS = 512
+_WORTH_THINNING = 0.1
 _PROBES = 400
 _ORDERINGS_PER_PASS = 6
 
 
-def _nearest_in_tile(measure: type[Measure], k: int, rows: pa.Table, candidates: pa.Table) -> Iterator[dict]:
+def nearest_in_tile(
+    measure: type[Measure], k: int, rows: pa.Table, candidates: pa.Table, both_ways: bool = False
+) -> Iterator[dict]:
+    """The ``k`` best candidates of each row; with ``both_ways``, off the diagonal, also the best rows of those."""
     rows, candidates = rows.sort_by("tie"), candidates.sort_by("tie")
-    block, ids, ties = measure(candidates), candidates["id"].to_numpy(), candidates["tie"].to_numpy()
-    for strip in strips(rows.num_rows, len(ids)):
-        own_ids, own_ties = rows[strip]["id"].to_numpy(), rows[strip]["tie"].to_numpy()
-        scores = block.scores(rows[strip], wanted=k + 1)
+    block, ties, own_ties = measure(candidates), candidates["tie"].to_numpy(), rows["tie"].to_numpy()
+    depths = rows["depth"].to_numpy() if "depth" in rows.column_names else np.full(rows.num_rows, k)
+    mirror, mirrored = both_ways and own_ties[0] != ties[0], []
+
+    def found(askers: pa.Table, others: pa.Table, row: np.ndarray, column: np.ndarray, **figures: np.ndarray) -> dict:
+        ids, other_ids, other_ties = (side.to_numpy() for side in (askers["id"], others["id"], others["tie"]))
+        return {"id": ids[row], "neighbor_id": other_ids[column], "neighbor_tie": other_ties[column], **figures}
+
+    for strip in strips(rows.num_rows, len(ties), _MIRRORED_STRIP_ROWS if mirror else 1):
+        deepest = int(depths[strip].max())
+        scores = block.scores(rows[strip], wanted=None if mirror else deepest + 1)
         merit = measure.merit(scores)
-        place = np.searchsorted(ties, own_ties).clip(max=len(ids) - 1)
-        itself = np.flatnonzero(ties[place] == own_ties)
+        place = np.searchsorted(ties, own_ties[strip]).clip(max=len(ties) - 1)
+        itself = np.flatnonzero(ties[place] == own_ties[strip])
         merit[itself, place[itself]] = -np.inf
-        row, column, rank, merits = best_columns(merit, k)
-        yield {
-            "id": own_ids[row],
-            "neighbor_rank": rank,
-            "neighbor_id": ids[column],
-            "score": scores[row, column],
-            "merit": merits,
-            "neighbor_tie": ties[column],
-        }
-
-
-def _merge(found: DataFrame, k: int) -> DataFrame:
+        if mirror:
+            column, row, _, merits = best_columns(merit.T.copy(), k)
+            mirrored = _best_per_row(k, mirrored, [column, row + strip.start, merits, scores[row, column]])
+        row, column, rank, merits = best_columns(merit, deepest)
+        row, column, rank, merits = (values[rank <= depths[strip][row]] for values in (row, column, rank, merits))
+        yield found(rows[strip], candidates, row, column, neighbor_rank=rank, score=scores[row, column], merit=merits)
+    if mirror:
+        row, column, merits, scores = mirrored
+        yield found(candidates, rows, row, column, neighbor_rank=_ranks(row), score=scores, merit=merits)
+
+
+def _best_per_row(k: int, earlier: list[np.ndarray], later: list[np.ndarray]) -> list[np.ndarray]:
+    """Merge two lists of row, column, merit and score. The sort is stable, so the earlier wins a tie."""
+    both = [np.concatenate(pair) for pair in zip(earlier, later)] if earlier else later
+    order = np.lexsort((-both[2], both[0]))
+    order = order[_ranks(both[0][order]) <= k]
+    return [values[order] for values in both]
+
+
+def _ranks(sorted_rows: np.ndarray) -> np.ndarray:
+    return (np.arange(len(sorted_rows)) - np.searchsorted(sorted_rows, sorted_rows) + 1).astype(np.int32)
+
+
+def merge_found(found: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(found.drop("neighbor_rank"), ["id"], [F.desc("merit"), "neighbor_tie"], k, "neighbor_rank")
 
 
 def nearest(vectors: DataFrame, measure: type[Measure], k: int, queries: DataFrame | None = None) -> DataFrame:
-    """The exact ``k`` nearest other vectors of each vector, or of the subset ``queries``.
+    """The exact ``k`` nearest other vectors of each vector, or of the vector table ``queries``.
 
-    Every tile keeps ``k`` candidates per row, so the comparisons never become rows.
+    Every tile keeps ``k`` candidates per row, so the comparisons never become rows. A query with a ``depth`` gets
+    only that many. Without ``queries``, two blocks are compared once for both, and crowds of copies are thinned.
     """
-    size = vectors.count()
-    queries, asked = (vectors, size) if queries is None else (queries, queries.count())
+    if queries is None:
+        return once_per_crowd(vectors, measure, k, partial(_search_triangle, measure, k))
+    found = _search_rectangle(measure, k, vectors, vectors.count(), queries, queries.count())
+    if "depth" in queries.columns:
+        found = join_lookup(found, queries.select("id", "depth"), "id").where("neighbor_rank <= depth")
+    return found.select(*RESULT)
+
+
+def _search_rectangle(
+    measure: type[Measure], k: int, vectors: DataFrame, size: int, queries: DataFrame, asked: int
+) -> DataFrame:
     tiling = Tiling.covering(vectors.sparkSession, asked, size, measure.block_rows)
-    kernel = partial(_nearest_in_tile, measure, k)
-    found = tiling.apply(tiling.left(queries, "id"), tiling.right(vectors, "id"), kernel, _FOUND)
-    return (found if tiling.right_blocks == 1 else _merge(found, k)).select(*_RESULT)
+    kernel = partial(nearest_in_tile, measure, k)
+    found = tiling.apply(tiling.left(queries, "id"), tiling.right(vectors, "id"), kernel, FOUND)
+    return found if tiling.right_blocks == 1 else merge_found(found, k)
+
+
+def _search_triangle(measure: type[Measure], k: int, vectors: DataFrame, size: int) -> DataFrame:
+    if size <= measure.block_rows:
+        return _search_rectangle(measure, k, vectors, size, vectors, size).select(*RESULT)
+    tiling = Triangle.of(vectors.sparkSession, size, measure.block_rows)
+    kernel = partial(nearest_in_tile, measure, k, both_ways=True)
+    found = tiling.apply(tiling.left(vectors, "id"), tiling.right(vectors, "id"), kernel, FOUND)
+    return merge_found(found, k).select(*RESULT)
+
+
+def once_per_crowd(
+    vectors: DataFrame, measure: type[Measure], k: int, search: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """The result of ``search(vectors, size)``, without repeating the work for crowds of equal vectors.
+
+    Only a crowd's first ``k + 1`` can be anybody's neighbours, and all later ones have the list of the next.
+    """
+    keyed = vectors.withColumn("crowd", F.struct(*(F.xxhash64(F.lit(salt), *measure.columns) for salt in (1, 2))))
+    sizes = keyed.groupBy("crowd").count()
+    size, surplus = sizes.selectExpr("coalesce(sum(count), 0)", f"sum(greatest(count - {k + 2}, 0))").first()
+    if not size or surplus < _WORTH_THINNING * size:
+        return search(vectors, size)
+    kept = materialize(top_k_per_group(keyed, ["crowd"], ["tie"], k + 2, "place"))
+    found = materialize(search(kept.select(*vectors.columns), size - surplus))
+    lists = kept.where(F.col("place") == k + 2).select("id", "crowd").join(found, "id").drop("id")
+    others = keyed.select("id", "crowd").join(kept.select("id"), "id", "left_anti")
+    return found.unionByName(join_lookup(others, materialize(lists), "crowd").select(*RESULT))
 
 
 def similarity_matrix(vectors: DataFrame, measure: type[Measure]) -> DataFrame:
@@ -78,29 +141,36 @@ def similarity_matrix(vectors: DataFrame, measure: type[Measure]) -> DataFrame:
 
     def cells_of_tile(rows: pa.Table, candidates: pa.Table) -> Iterator[dict]:
         block, ids = measure(candidates), candidates["id"].to_numpy()
+        off_diagonal = rows["id"][0].as_py() not in ids
         for strip in strips(rows.num_rows, len(ids)):
             own_ids, overlaps = rows[strip]["id"].to_numpy(), block.overlaps(rows[strip])
-            row, column = np.nonzero((overlaps > 0) & (own_ids[:, None] < ids))
+            row, column = np.nonzero((overlaps > 0) & (off_diagonal or own_ids[:, None] < ids))
             yield {
-                "id": own_ids[row],
-                "other_id": ids[column],
+                "id": np.minimum(own_ids[row], ids[column]),
+                "other_id": np.maximum(own_ids[row], ids[column]),
                 "overlap": overlaps[row, column].astype(np.int32),
                 "score": block.scores(rows[strip])[row, column],
             }
 
-    size = vectors.count()
-    tiling = Tiling.covering(vectors.sparkSession, size, size, _PAIR_BLOCK_ROWS)
+    tiling = Triangle.of(vectors.sparkSession, vectors.count(), _PAIR_BLOCK_ROWS)
     schema = "id bigint, other_id bigint, overlap int, score double"
     return tiling.apply(tiling.left(vectors, "id"), tiling.right(vectors, "id"), cells_of_tile, schema)
 
 
 def approximately_nearest(
-    vectors: DataFrame, measure: type[Measure], k: int, sort_key: SortKey, block_rows: int, tolerance: float = 0.05
+    vectors: DataFrame,
+    measure: type[Measure],
+    k: int,
+    sort_key: SortKey,
+    block_rows: int,
+    tolerance: float = 0.05,
+    favourites: DataFrame | None = None,
 ) -> DataFrame:
     """``k`` near other vectors of each vector with their true scores, in time that grows almost linearly.
 
-    The vectors are sorted by several random keys that tend to put near ones together, and only the rows of a
-    block of consecutive vectors are compared. Blocks are cut by position, so equal vectors cannot swell one.
+    All vectors first meet the few ``favourites``, if there are any. Then they are sorted by several random keys
+    that tend to put near ones together, and only the rows of a block of consecutive vectors are compared. Blocks
+    are cut by position, so equal vectors cannot swell one.
 
     A few hundred probes are also searched exactly. Until the sum of their scores is met within ``tolerance``,
     more orderings are added, with larger blocks; the exact search takes over once it would cost no more.
@@ -111,16 +181,18 @@ def approximately_nearest(
     is_probe = seeded_uniform("id", "probe") * size < _PROBES
     exact_total = _total_score(nearest(vectors, measure, k, vectors.where(is_probe)))
     orderings, compared, best = 0, 0, None
-    while compared < size:
+    if favourites is not None:
+        best = materialize(_search_rectangle(measure, k, favourites, favourites.count(), vectors, size))
+    while best is None or abs(_total_score(best.where(is_probe)) - exact_total) > tolerance * exact_total:
+        if compared >= size:
+            return nearest(vectors, measure, k)
         numbers = range(orderings, orderings + _ORDERINGS_PER_PASS)
         found = _search_orderings(vectors, size, measure, k, sort_key, numbers, block_rows)
         both = found if best is None else found.unionByName(best)
-        best = materialize(_merge(both.repartition("id").dropDuplicates(["id", "neighbor_id"]), k))
-        if abs(_total_score(best.where(is_probe)) - exact_total) <= tolerance * exact_total:
-            return best.select(*_RESULT)
+        best = materialize(merge_found(both.repartition("id").dropDuplicates(["id", "neighbor_id"]), k))
         orderings, compared = numbers.stop, compared + len(numbers) * block_rows
         block_rows = min(2 * block_rows, max(measure.block_rows, block_rows))
-    return nearest(vectors, measure, k)
+    return best.select(*RESULT)
 
 
 def _total_score(neighbors: DataFrame) -> float:
@@ -138,7 +210,7 @@ def _search_orderings(
     tiled = placed.selectExpr(
         *vectors.columns, f"CAST(CAST(position AS decimal(18)) * {blocks} DIV {size} AS int) AS {TILE}"
     )
-    return Tiling(len(numbers), blocks).apply(tiled, tiled, partial(_nearest_in_tile, measure, k), _FOUND)
+    return Tiling(len(numbers), blocks).apply(tiled, tiled, partial(nearest_in_tile, measure, k), FOUND)
 
 
 def heavy_term_key(ordering: Column) -> Column:

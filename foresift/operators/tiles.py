@@ -26,8 +26,8 @@ _STRIP_CELLS = 2**18
 _MAX_COPIES_IN_PLACE = 16
 
 
-def strips(rows: int, columns: int) -> Iterator[slice]:
-    height = max(_STRIP_CELLS // max(columns, 1), 1)
+def strips(rows: int, columns: int, least_height: int = 1) -> Iterator[slice]:
+    height = max(_STRIP_CELLS // max(columns, 1), least_height)
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
 
 
@@ -82,6 +82,28 @@ class Tiling:
         return left_tiles.cogroup(right_tiles).applyInArrow(run, schema)
 
 
+class Triangle(Tiling):
+    """For comparing a table with itself: only the tiles on and above the diagonal, numbered column by column."""
+
+    @classmethod
+    def of(cls, spark: SparkSession, rows: int, block_rows: int) -> Triangle:
+        blocks = max(math.ceil(rows / block_rows), math.isqrt(4 * spark.sparkContext.defaultParallelism))
+        return cls(blocks, blocks)
+
+    def left(self, frame: DataFrame, key: str) -> DataFrame:
+        row = _block(key, self.left_blocks)
+        tiles = F.transform(F.sequence(row, F.lit(self.right_blocks - 1)), lambda column: _tiles_before(column) + row)
+        return _copied(frame, key, tiles, self.right_blocks)
+
+    def right(self, frame: DataFrame, key: str) -> DataFrame:
+        column = _block(key, self.right_blocks)
+        return _copied(frame, key, F.sequence(_tiles_before(column), _tiles_before(column) + column), self.left_blocks)
+
+
+def _tiles_before(column: Column) -> Column:
+    return F.shiftright(column * (column + 1), 1)
+
+
 def _copied(frame: DataFrame, key: str, tiles: Column, copies: int) -> DataFrame:
     # A small table may sit in a single task, which must not be left to write a great many copies of it.
     if copies > _MAX_COPIES_IN_PLACE:

@@ -33,6 +33,7 @@ from foresift.plans.fraud.rebalancing import (
     balanced_class_weights,
     fraud_neighbors_approx,
     smote_oversample,
+    smote_oversample_approx,
     stratified_split,
 )
 from foresift.plans.fraud.scoring import fraud_batch_score, fraud_review_queue, risk_band_summary
@@ -79,6 +80,7 @@ __all__ = [
     "shap_summary",
     "shap_tree",
     "smote_oversample",
+    "smote_oversample_approx",
     "stratified_split",
     "tail_risk_lift",
     "threshold_sweep",

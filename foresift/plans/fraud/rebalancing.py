@@ -28,20 +28,29 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.select("row_id", LABEL, weight.alias("class_weight"))
 
 
-def smote_oversample(
-    spark: SparkSession, data_dir: str, output: str | None = None, exact_up_to: int | None = None
-) -> DataFrame:
-    """Even the classes with synthetic rows between near minority rows, and return those rows.
-
-    Writes them together with the original rows as ``balanced_training_set``. The neighbours are the exact
-    ones, unless ``exact_up_to`` is given and there are more frauds than that.
-    """
+def _write_balanced(spark: SparkSession, data_dir: str, output: str | None, approximate: bool) -> DataFrame:
     rows = examples(read_table(spark, data_dir, "card_transactions"))
-    balanced = oversample(materialize(rows), "row_id", FEATURES, LABEL, exact_up_to=exact_up_to)
+    balanced = oversample(materialize(rows), "row_id", FEATURES, LABEL, approximate=approximate)
     saved = Workspace.at(spark, output).save("balanced_training_set", balanced)
     return saved.where("row_id IS NULL").select("parent_row_id", "neighbor_row_id", "gap", *FEATURES, LABEL)
 
 
+def smote_oversample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Even the classes with synthetic rows between the exactly nearest minority rows, and return those rows.
+
+    Writes them together with the original rows as ``balanced_training_set``.
+    """
+    return _write_balanced(spark, data_dir, output, approximate=False)
+
+
+def smote_oversample_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Even the classes in almost linear time, between neighbours that are in sum at most 10% further away.
+
+    Returns the synthetic rows, and writes them together with the original rows as ``balanced_training_set``.
+    """
+    return _write_balanced(spark, data_dir, output, approximate=True)
+
+
 def fraud_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find near neighbours of every fraud, with their true distances, without comparing all frauds."""
     frauds = examples(read_table(spark, data_dir, "card_transactions")).where(F.col(LABEL) == 1)

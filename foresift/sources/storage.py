@@ -49,9 +49,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_stored(frame: DataFrame) -> bool:
+    """Whether reading the frame again costs only a scan."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path as Spark sees it, and the path as that system's methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
