@@ -21,6 +21,7 @@ from foresift.operators.classifiers import Classifier
 from foresift.operators.linear import LinearModel
 from foresift.operators.scaling import Scaling
 from foresift.operators.trees import TreeEnsemble
+from foresift.session import MODEL_LIMIT_SETTING, model_limit
 from foresift.sources.tables import SCHEMAS, read_table
 from foresift.sources.workspace import Workspace
 
@@ -31,8 +32,7 @@ LOGISTIC, TREE, FOREST, BOOSTED = MODEL_NAMES = ("logistic", "tree", "forest", "
 # Deployed models come without a scaler and expect (amount - 50) / 100.
 DEPLOYED_AMOUNT_SCALING = Scaling(50.0, 100.0)
 
-# A model is sent to every task. This allows 200 full trees of depth 12, at about 50 bytes a node.
-MAX_NODES = 2_000_000
+_NODE_BYTES = 50
 
 BUNDLE = "bundle"
 BUNDLE_SCHEMA = (
@@ -53,8 +53,9 @@ class FraudModel:
 
 def parse_models(table: DataFrame) -> list[FraudModel]:
     """The models of a table of deployed models or of a bundle, in ``list_order``."""
-    too_large = F.raise_error(F.concat("model_name", F.lit(f" has more than {MAX_NODES} nodes")))
-    checked = table.withColumn("nodes", F.when(F.size("nodes") <= MAX_NODES, F.col("nodes")).otherwise(too_large))
+    fits = F.size("nodes") <= model_limit(table.sparkSession) // _NODE_BYTES
+    too_large = F.raise_error(F.concat("model_name", F.lit(f" is larger than {MODEL_LIMIT_SETTING} allows")))
+    checked = table.withColumn("nodes", F.when(fits, F.col("nodes")).otherwise(too_large))
     rows = checked.toArrow().sort_by("list_order")
     return [
         _parse_model(row, nodes.values) for row, nodes in zip(rows.drop_columns("nodes").to_pylist(), rows["nodes"])
@@ -97,7 +98,7 @@ def scoring_model(
 
 
 def save_bundle(workspace: Workspace, model: FraudModel) -> None:
-    """Make the model the workspace's bundle, in place of any earlier one."""
+    """Make the model the workspace's bundle. An earlier one stays in force until this one is whole."""
     classifier, schema = model.classifier, StructType.fromDDL(BUNDLE_SCHEMA)
     row = {
         "model_name": [model.name],
@@ -119,9 +120,9 @@ def save_bundle(workspace: Workspace, model: FraudModel) -> None:
         nodes = classifier.to_nodes().to_struct_array().combine_chunks()
         row["nodes"] = pa.ListArray.from_arrays([0, len(nodes)], nodes)
         row["boosted"] = [classifier.boosted]
-    workspace.save(BUNDLE, workspace.spark.createDataFrame(pa.table(row, to_arrow_schema(schema)), schema))
+    workspace.publish(BUNDLE, workspace.spark.createDataFrame(pa.table(row, to_arrow_schema(schema)), schema))
 
 
 def load_bundle(workspace: Workspace) -> FraudModel | None:
     """The model saved in the workspace, or ``None`` if there is none."""
-    return next(iter(parse_models(workspace.load_or_empty(BUNDLE, StructType.fromDDL(BUNDLE_SCHEMA)))), None)
+    return next(iter(parse_models(workspace.published(BUNDLE, StructType.fromDDL(BUNDLE_SCHEMA)))), None)

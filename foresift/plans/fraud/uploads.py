@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from foresift.plans.fraud.models import scoring_model
 from foresift.plans.fraud.scoring import VERDICT, score_payments, score_summary
 from foresift.session import concurrently
-from foresift.sources.csv_text import OK, ParsedFiles, parse_numeric_files
+from foresift.sources.csv_text import OK, ParsedFiles, parse_numeric_files, write_extended_files
 from foresift.sources.storage import materialize
 from foresift.sources.tables import CSV_HEADINGS, PAYMENT_COLUMNS, read_table
 from foresift.sources.workspace import Workspace
 
 TIME_HEADING = CSV_HEADINGS["elapsed_s"]
 PAYMENT_HEADINGS = {name: CSV_HEADINGS[name] for name in PAYMENT_COLUMNS}
+EXPORTED = ("amount_scaled", "hour_of_day", *VERDICT, "upload_id", "record_no")
 
 
 def parse_uploads(uploads: DataFrame) -> ParsedFiles:
@@ -45,7 +46,8 @@ def fraud_upload_scoring(
 ) -> DataFrame:
     """Score every record of the valid uploads.
 
-    Exports them as the headed CSV ``scored_uploads``, and sets the other files aside in ``rejected_uploads``.
+    Exports them under ``scored_uploads`` as headed CSV, one folder per header: each file's own columns and cells,
+    the five of the score, and where the record came from. The other files are set aside in ``rejected_uploads``.
     """
     uploads, workspace = read_table(spark, data_dir, "upload_files"), Workspace.at(spark, output)
     parsed, model = concurrently(
@@ -58,7 +60,7 @@ def fraud_upload_scoring(
     concurrently(
         spark,
         lambda: workspace.save("rejected_uploads", uploads.join(reasons, "upload_id")),
-        lambda: workspace.save_csv("scored_uploads", scored.withColumnsRenamed(PAYMENT_HEADINGS)),
+        lambda: write_extended_files(scored, "upload_id", EXPORTED, workspace.path("scored_uploads")),
     )
     return scored.select("upload_id", "record_no", "amount", "amount_scaled", "hour_of_day", *VERDICT)
 

@@ -9,6 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MODEL_LIMIT_SETTING = "spark.foresift.model.maxBytes"
+DEFAULT_MODEL_LIMIT = 256 * 2**20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +31,11 @@ def start_session(app_name: str = "foresift", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def model_limit(spark: SparkSession) -> int:
+    """The most bytes that a fitted model, or the state of fitting one, may take in a single process."""
+    return int(spark.conf.get(MODEL_LIMIT_SETTING, str(DEFAULT_MODEL_LIMIT)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores another leaves idle, and return their results."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

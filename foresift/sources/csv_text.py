@@ -19,6 +19,7 @@ from foresift.sources.storage import materialize, shuffle_width
 OK = "ok"
 
 _CHUNK_RECORDS = 256
+_RECORDS_KEPT_TOGETHER = 2**16
 
 # A quote is special only at the start of a field. All repeats are possessive, so long text needs no backtracking.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -52,7 +53,7 @@ class ParsedFiles:
     """``files`` has each file's ``status``, ``record_count`` and the ``optional_columns`` that it holds.
 
     ``records`` has the data records of the files that are 'ok': ``record_no`` from 1, one double per wanted
-    column, and ``other_columns``, a JSON list of the names and values of any further ones.
+    column, the file's ``head`` line, and the record's own ``line``, filled up to as many fields as the header has.
     """
 
     files: DataFrame
@@ -86,7 +87,7 @@ def parse_numeric_files(
     rejected = verdicts.where(F.col("status") != OK).select(key)
     accepted = join_lookup(parsed.where("record_no > 0"), rejected, key, "left_anti")
     named = (f"{value} AS `{name}`" for value, name in zip(values, wanted))
-    return ParsedFiles(verdicts, accepted.selectExpr(key, "record_no", *named, "other_columns"))
+    return ParsedFiles(verdicts, accepted.selectExpr(key, "record_no", *named, "head", "line"))
 
 
 def _records_with_headers(files: DataFrame, key: str, text: str, wanted: list[str]) -> DataFrame:
@@ -105,16 +106,14 @@ def _records_with_headers(files: DataFrame, key: str, text: str, wanted: list[st
     places = f"transform(array({', '.join(map(repr, wanted))}), name -> int(array_position(header, name)) - 1)"
     records = headed.withColumn("places", F.expr(places)).selectExpr("*", "posexplode_outer(col) AS (offset, line)")
     number = f"pos * {_CHUNK_RECORDS} + coalesce(offset, 0) AS record_no"
-    return records.selectExpr(key, number, "line", "header", "places")
+    return records.selectExpr(key, number, "head", "line", "header", "places")
 
 
 def _parse_records(records: DataFrame, key: str, optional: list[str]) -> DataFrame:
-    """Each record's wanted ``numbers``, its other cells, and the faults that it shows."""
+    """Each record's wanted ``numbers``, its text, and the faults that it shows."""
     cut = records.withColumn("fields", split_fields(F.col("line")))
     cut = cut.withColumn("cells", F.expr("transform(places, place -> get(fields, place))"))
     has_text = (F.col("record_no") > 0) & F.exists("cells", lambda cell: ~cell.rlike(_NUMBER_OR_MISSING))
-    has_others = "size(header) > size(array_remove(places, -1))"
-    others = "transform(header, (name, i) -> if(array_contains(places, i), NULL, struct(name, get(fields, i) value)))"
     return cut.select(
         key,
         "record_no",
@@ -124,5 +123,23 @@ def _parse_records(records: DataFrame, key: str, optional: list[str]) -> DataFra
         (has_text | (F.col("line").contains('"') & F.col("line").rlike(_ENDS_IN_QUOTES))).alias("is_bad"),
         F.array_intersect(F.lit(optional), "header").alias("optional_columns"),
         F.expr("transform(cells, cell -> if(cell RLIKE '^ *[-+.0-9]', try_cast(cell AS double), NULL)) AS numbers"),
-        F.expr(f"if({has_others}, to_json(array_compact({others})), NULL) AS other_columns"),
+        "head",
+        F.expr("concat(line, repeat(',', size(header) - size(fields))) AS line"),
     )
+
+
+def write_extended_files(records: DataFrame, key: str, added: Sequence[str], path: str) -> None:
+    """Write stored ``records`` as they came, followed by the columns ``added``, which must need no quoting.
+
+    Files with the same header share a folder ``layout=HASH``. Spark's CSV writer has one header for all its files, so
+    the lines are written as text, and every part gets its header as its first line.
+    """
+    parts = shuffle_width(records.sparkSession)
+    part = F.pmod(F.xxhash64(key, F.expr(f"record_no DIV {_RECORDS_KEPT_TOGETHER}")), F.lit(parts)).cast("int")
+    dealt = records.withColumn("part", part)
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in added)
+    lines = dealt.select("head", "part", key, "record_no", F.concat_ws(",", "line", *cells).alias("line"))
+    headers = dealt.select("head", "part").distinct().withColumn("line", F.concat_ws(",", "head", *map(F.lit, added)))
+    both = lines.unionByName(headers, allowMissingColumns=True).withColumn("layout", F.md5("head")).drop("head")
+    in_order = both.repartitionById(parts, "part").sortWithinPartitions("layout", F.asc_nulls_first(key), "record_no")
+    in_order.select("layout", "line").write.mode("overwrite").partitionBy("layout").text(path)

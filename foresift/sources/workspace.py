@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foresift.sources.csv_files import CSV_DIALECT
-from foresift.sources.storage import new_folder, path_exists
+from foresift.sources.storage import hadoop_path, new_folder, path_exists
 
 log = logging.getLogger(__name__)
 
+_COMMITTED = "_COMMITTED"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -48,6 +50,24 @@ class Workspace:
         frame.write.options(**CSV_DIALECT).csv(self.path(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).options(**CSV_DIALECT).csv(self.path(name), multiLine=True)
 
+    def publish(self, name: str, frame: DataFrame) -> None:
+        """Write a new version of a small table, and only then mark it as committed. Earlier versions stay."""
+        version = f"{self.path(name)}/{max(self._versions(name), default=0) + 1}"
+        frame.write.parquet(version)
+        system, marker = hadoop_path(self.spark, f"{version}/{_COMMITTED}")
+        system.createNewFile(marker)
+
+    def published(self, name: str, schema: StructType) -> DataFrame:
+        """The latest committed version of a table, or no rows if there is none."""
+        versions = (f"{name}/{number}" for number in sorted(self._versions(name), reverse=True))
+        latest = next((version for version in versions if self.has(f"{version}/{_COMMITTED}")), f"{name}/0")
+        return self.load_or_empty(latest, schema)
+
+    def _versions(self, name: str) -> list[int]:
+        system, folder = hadoop_path(self.spark, self.path(name))
+        entries = [entry.getPath().getName() for entry in system.listStatus(folder)] if self.has(name) else []
+        return [int(entry) for entry in entries if entry.isdigit()]
+
     def load(self, name: str) -> DataFrame:
         if not self.has(name):
             raise FileNotFoundError(f"{name} is absent from {self.folder}; run the job that writes it first")

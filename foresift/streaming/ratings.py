@@ -1,7 +1,7 @@
 """Keeping the clean ratings and each movie's statistics current while ratings arrive in any order.
 
-The state store remembers the first row of every user and movie. When an earlier row turns up late, the one it
-displaces is taken back, so a batch costs what it changes and not what has accumulated.
+The state store holds, per user, the first row for each of their movies. When an earlier row turns up late, the one it
+displaces is taken back, so a batch touches only its own users. No row is ever too late, so state does not expire.
 """
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ from foresift.streaming.runner import batch_table, run_stream
 
 CHANGES, TOTALS, STATS = "rating_changes", "rating_totals", "movie_rating_stats"
 
-# One state entry serves this many consecutive user ids, which bounds its size and spares a Python call per pair.
-USERS_PER_ENTRY = 256
-
 _CHANGE_SCHEMA = f"{SCHEMAS['ratings']}, change int"
 _STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, rating_std double"
 _STORED_ROW = np.dtype(
@@ -53,15 +50,17 @@ def _drop_later_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def _merge_into_state(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     known = np.frombuffer(state.get[0] if state.exists else b"", dtype=_STORED_ROW)
+    arrived = np.zeros(0, _STORED_ROW)
     for chunk in chunks:
-        rows = np.concatenate([known, _as_rows(chunk)])
-        counts_now = _is_first_of_pair(rows)
-        change = counts_now.astype(np.int32) - (np.arange(len(rows)) < len(known))
-        shown = (change != 0) & ~np.isnan(rows["rating"])
-        known = rows[counts_now]
-        state.update((known.tobytes(),))
-        if shown.any():
-            yield pd.DataFrame({**{name: rows[name][shown] for name in _STORED_ROW.names}, "change": change[shown]})
+        arrived = np.concatenate([arrived[_is_first_of_pair(arrived)], _as_rows(chunk)])
+    rows = np.concatenate([known, arrived])
+    counts_now = _is_first_of_pair(rows)
+    change = counts_now.astype(np.int32) - (np.arange(len(rows)) < len(known))
+    shown = (change != 0) & ~np.isnan(rows["rating"])
+    if change.any():
+        state.update((rows[counts_now].tobytes(),))
+    if shown.any():
+        yield pd.DataFrame({**{name: rows[name][shown] for name in _STORED_ROW.names}, "change": change[shown]})
 
 
 def rating_changes(arrivals: DataFrame) -> DataFrame:
@@ -75,8 +74,7 @@ def rating_changes(arrivals: DataFrame) -> DataFrame:
     )
     # Copies of a much-repeated pair collapse before the shuffle.
     thinned = claims.mapInPandas(_drop_later_copies, SCHEMAS["ratings"])
-    entries = thinned.withColumn("entry", F.expr(f"user_id DIV {USERS_PER_ENTRY}")).groupBy("entry")
-    return entries.applyInPandasWithState(
+    return thinned.groupBy("user_id").applyInPandasWithState(
         _merge_into_state, _CHANGE_SCHEMA, "rows binary", "append", GroupStateTimeout.NoTimeout
     )
 

@@ -6,11 +6,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foresift.sources.workspace import Workspace
 
+# State lives on disk and only its changes are checkpointed, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None = None) -> None:
     """Process what has arrived and stop; or with ``every``, such as '10 seconds', keep looking for more."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", workspace.path(f"progress/{name}")).trigger(**trigger).start()
+    settings = workspace.spark.conf
+    unset = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
+    try:
+        for setting in unset:
+            settings.set(setting, STATE_SETTINGS[setting])
+        query = writer.option("checkpointLocation", workspace.path(f"progress/{name}")).trigger(**trigger).start()
+    finally:
+        for setting in unset:
+            settings.unset(setting)
     try:
         query.awaitTermination()
     finally:

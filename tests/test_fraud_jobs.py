@@ -6,15 +6,19 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.operators import classifiers
 from foresift.operators.sampling import held_out_rows, train_rows
+from foresift.operators.scaling import Scaling
 from foresift.plans import fraud
 from foresift.plans.fraud import training
 from foresift.plans.fraud.explanation import explain_on_test_rows
 from foresift.plans.fraud.features import FEATURES
 from foresift.plans.fraud.models import load_bundle, save_bundle, scoring_model
+from foresift.plans.fraud.scoring import score_payments
 from foresift.plans.fraud.sql import FRAUD_BATCH_SCORE_SQL, SHAP_LINEAR_SQL
+from foresift.session import MODEL_LIMIT_SETTING
 from foresift.sources.tables import read_table
 from foresift.sources.workspace import Workspace
 from tests.support import assert_same, roc_auc, run_sql, stored, write_tables
@@ -106,6 +110,38 @@ def test_a_saved_linear_winner_is_explained_in_log_odds(spark, tiny, tmp_path):
     np.testing.assert_allclose(unexplained, rows.base_value[0])
 
 
+@pytest.mark.parametrize("name", ["logistic", "forest"])
+def test_a_saved_winner_is_explained_on_the_inputs_that_it_scores(spark, tiny, tmp_path, name):
+    workspace = Workspace(spark, str(tmp_path))
+    model = replace(scoring_model(spark, tiny, name), amount_scaling=Scaling(-20.0, 7.0))
+    save_bundle(workspace, model)
+    fraud.fraud_explain_best_model(spark, tiny, workspace.folder, workspace.folder)
+    totals = workspace.load("attributions").groupBy("row_id").agg(F.expr("max(base_value) + sum(attribution) AS total"))
+    scored = score_payments(read_table(spark, tiny, "card_transactions"), model).join(totals, "row_id").toPandas()
+    explained = 1 / (1 + np.exp(-scored.total)) if name == "logistic" else scored.total
+    assert len(scored) > 100
+    np.testing.assert_allclose(explained, scored.fraud_probability, rtol=0, atol=1e-8)
+
+
+def test_a_crash_while_saving_leaves_the_earlier_bundle(spark, tiny, tmp_path):
+    workspace, model = Workspace(spark, str(tmp_path)), scoring_model(spark, tiny, "logistic")
+    save_bundle(workspace, model)
+    with pytest.raises(Exception, match="power cut"):
+        workspace.publish("bundle", spark.range(1).selectExpr("string(raise_error('power cut')) AS model_name"))
+    assert load_bundle(workspace) == model
+    save_bundle(workspace, replace(model, threshold=0.25))
+    assert load_bundle(workspace).threshold == 0.25
+
+
+def test_the_size_of_a_model_is_limited_by_a_setting(spark, tiny):
+    spark.conf.set(MODEL_LIMIT_SETTING, 1000)
+    try:
+        with pytest.raises(Exception, match=MODEL_LIMIT_SETTING):
+            scoring_model(spark, tiny, "forest")
+    finally:
+        spark.conf.unset(MODEL_LIMIT_SETTING)
+
+
 def test_saving_again_replaces_the_bundle(spark, odd, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     assert load_bundle(workspace) is None

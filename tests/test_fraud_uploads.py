@@ -2,16 +2,16 @@
 
 import csv
 import io
-import json
 import random
 import re
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from foresift.plans import fraud
 from foresift.plans.fraud.sql import FRAUD_BATCH_SCORE_SQL
-from foresift.plans.fraud.uploads import PAYMENT_HEADINGS
+from foresift.plans.fraud.uploads import EXPORTED, PAYMENT_HEADINGS
 from tests.odd_tables import NOON
 from tests.support import assert_same, rows_of, run_sql, stored, write_tables
 
@@ -128,12 +128,20 @@ def test_valid_records_are_scored_and_exported_and_the_rest_set_aside(spark, upl
     expected = run_sql(SCORED_RECORDS_SQL, folder)
     assert_same(fraud.fraud_upload_scoring(spark, folder, str(tmp_path)), expected)
 
-    parts = Path(tmp_path, "scored_uploads").glob("*.csv")
-    exported = [row for part in parts for row in csv.DictReader(io.StringIO(part.read_text()))]
-    assert len(exported) == expected.num_rows
-    assert {*PAYMENT_HEADINGS.values(), "amount_scaled", "hour_of_day", "prediction", "risk_label"} < set(exported[0])
-    (noted,) = [row for row in exported if (row["upload_id"], row["record_no"]) == ("10", "1")]
-    assert json.loads(noted["other_columns"])[0] == {"name": "Note", "value": 'a,"b"\r\nc'}
+    def records_of(text):
+        return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+    scores, own_records = {}, cache(lambda upload: records_of(texts[upload]))
+    for part in Path(tmp_path, "scored_uploads").glob("layout=*/part-*"):
+        header, *exported = records_of(part.read_bytes().decode())
+        for *cells, _, _, probability, _, _, upload, record_no in exported:
+            own_header, own_cells = (own_records(int(upload))[number] for number in (0, int(record_no)))
+            assert header == [*own_header, *EXPORTED]
+            assert cells == own_cells + [""] * (len(own_header) - len(own_cells))
+            assert (int(upload), int(record_no)) not in scores
+            scores[int(upload), int(record_no)] = float(probability)
+    wanted = {(row["upload_id"], row["record_no"]): row["fraud_probability"] for row in expected.to_pylist()}
+    assert scores == pytest.approx(wanted, abs=2e-9)
 
     rejected = spark.read.parquet(str(tmp_path / "rejected_uploads")).select("upload_id", "csv_text", "reason")
     verdicts = [(number, text, status_and_records(text)[0]) for number, text in enumerate(texts)]

@@ -43,6 +43,20 @@ def test_salting_spreads_the_hot_key(spark, skewed):
     assert materialize(joined).where("key = 0").select("task").distinct().count() > 1
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_chained_salted_joins_compute_their_input_once(spark, skewed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    facts, lookup = skewed.mapInArrow(counted, skewed.schema), spark.range(50).toDF("key")
+    joined = joins.join_lookup(joins.join_lookup(facts, lookup, "key", "left"), lookup, "key", "left")
+    assert len(joined.collect()) == rows_read.value == skewed.count()
+
+
 def test_broadcast_check_measures_content_and_not_rows(spark):
     one_row = spark.range(1).selectExpr("array(struct(repeat('x', 2000) AS text)) AS nested")
     spark.conf.set(joins.BROADCAST_LIMIT_SETTING, 1000)
