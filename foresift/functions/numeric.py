@@ -72,9 +72,9 @@ def weighted_sum(intercept: float, weights: Sequence[float], columns: Sequence[s
     return F.expr(" + ".join([f"{float(intercept)!r}D", *terms]))
 
 
-def dot(left: str, right: str) -> Column:
-    """Dot product of two array columns; null if either is."""
-    return F.expr(f"aggregate(zip_with(`{left}`, `{right}`, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+def dot(left: str, right: str, length: int) -> Column:
+    """Dot product of two array columns of that length, written out so that it is compiled."""
+    return F.expr(" + ".join(["0D", *(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(length))]))
 
 
 def seeded_hash(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:

@@ -1,10 +1,13 @@
 """Movie recommendation: prepare the data, build content and collaborative models, answer requests, evaluate."""
 
 from foresift.plans.movies.collaborative import (
+    svd_actual_vs_predicted,
+    svd_cross_validation,
     svd_model_build,
     svd_predict,
     svd_rating_error,
     svd_recommend,
+    svd_request_recommend,
     svd_residual_histogram,
 )
 from foresift.plans.movies.content import (
@@ -21,6 +24,7 @@ from foresift.plans.movies.evaluation import (
     precision_recall_at_k,
     recommender_evaluation,
 )
+from foresift.plans.movies.exploration import movie_eda_report
 from foresift.plans.movies.ingest import raw_movie_records
 from foresift.plans.movies.neighborhood import user_cf_recommend, user_neighbors, user_neighbors_approx
 from foresift.plans.movies.preparation import genre_options, movie_catalog_parse, movie_data_prep, movie_tag_text
@@ -40,7 +44,7 @@ from foresift.plans.movies.recommendation import (
     rec_list_summary,
     unanswered_requests,
 )
-from foresift.plans.movies.titles import title_lookup, title_search
+from foresift.plans.movies.titles import seed_title_options, title_lookup, title_search
 from foresift.plans.movies.workflow import recommender_run_all
 
 __all__ = [
@@ -56,6 +60,7 @@ __all__ = [
     "intra_list_diversity",
     "movie_catalog_parse",
     "movie_data_prep",
+    "movie_eda_report",
     "movie_rating_stats",
     "movie_tag_text",
     "precision_recall_at_k",
@@ -68,10 +73,14 @@ __all__ = [
     "recommender_run_all",
     "sample_ratings",
     "sample_users",
+    "seed_title_options",
+    "svd_actual_vs_predicted",
+    "svd_cross_validation",
     "svd_model_build",
     "svd_predict",
     "svd_rating_error",
     "svd_recommend",
+    "svd_request_recommend",
     "svd_residual_histogram",
     "term_counts",
     "tfidf_vocabulary",

@@ -112,8 +112,9 @@ class ContentModel:
         depth = wanted.agg(F.max("depth")).collect()[0][0] or 0
         if depth <= SAVED_NEIGHBORS:
             return self.neighbors.where(F.col("neighbor_rank") <= depth)
-        seeds = wanted.where(F.col("depth") > SAVED_NEIGHBORS).selectExpr("movie_id AS id").distinct()
-        deep = similar_movies(self.vectors, depth, materialize(self.vectors.join(seeds, "id", "left_semi")))
+        deeper = wanted.where(F.col("depth") > SAVED_NEIGHBORS).groupBy(F.col("movie_id").alias("id"))
+        seeds = materialize(self.vectors.join(deeper.agg(F.max("depth").alias("depth")), "id"))
+        deep = similar_movies(self.vectors, depth, seeds)
         return self.neighbors.unionByName(materialize(deep.where(F.col("neighbor_rank") > SAVED_NEIGHBORS)))
 
 
@@ -140,7 +141,7 @@ def content_model_build(spark: SparkSession, data_dir: str, models: str | None =
     """
     workspace = Workspace.at(spark, models)
     if not models:
-        prepare(workspace, data_dir)
+        prepare(workspace, data_dir, whole_text=False)
     matrix = similarity_matrix(build_from_saved_master(workspace, data_dir).vectors, SparseCosine)
     return workspace.save(SIMILARITIES, matrix.toDF("movie_id", "other_movie_id", "shared_terms", "similarity"))
 

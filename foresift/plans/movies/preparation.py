@@ -18,7 +18,7 @@ from foresift.sources.workspace import Workspace
 MASTER, PASSAGES, CLEANING_REPORT = "movies_master", "movie_passages", "cleaning_report"
 MIN_RATINGS = 50
 
-# A passage holds the tags from this many consecutive row ids. Those are unique, so it has no more tags than that.
+# The most tags in one passage.
 PASSAGE_SPAN = 2**16
 _BEFORE_ALL_TAGS = -(2**63)
 
@@ -53,14 +53,18 @@ def _joined_in_order(position: str, text: str) -> Column:
 def tag_passages(tags: DataFrame, span: int = PASSAGE_SPAN) -> DataFrame:
     """Each movie's distinct normalised tags in order of first use, cut into passages of bounded length.
 
-    Repeats collapse before any shuffle, and a movie with a large share of the tags is sorted in many pieces.
+    Repeats collapse before any shuffle. The rest are sorted in range partitions and cut by position, so a movie
+    with a large share of the tags spans many tasks, and has few passages however far apart its row ids are.
     """
     normalised = tags.where("movie_id IS NOT NULL").groupBy("movie_id", normalize_text("tag").alias("tag"))
     distinct = normalised.agg(F.min("row_id").alias("first_use"))
-    return distinct.groupBy("movie_id", F.expr(f"first_use DIV {span}").alias("passage_no")).agg(
+    in_order = distinct.repartitionByRange("movie_id", "first_use").sortWithinPartitions("movie_id", "first_use")
+    lots = in_order.withColumn("lot", F.expr(f"monotonically_increasing_id() DIV {span}")).groupBy("movie_id", "lot")
+    return lots.agg(
+        F.min("first_use").alias("passage_no"),
         F.when(F.count("tag") > 0, _joined_in_order("first_use", "tag")).alias("text"),
         F.count("tag").alias("tag_count"),
-    )
+    ).drop("lot")
 
 
 def tag_text(passages: DataFrame) -> DataFrame:
@@ -98,8 +102,11 @@ def movie_master(supported: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    """Write the clean ratings, the number removed, the master and its text in passages. Returns the master."""
+def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS, whole_text: bool = True) -> DataFrame:
+    """Write the clean ratings, the number removed, the master and its text in passages. Returns the master.
+
+    The models read only the passages. Without ``whole_text``, the master lacks each movie's text as one string.
+    """
     spark = workspace.spark
     raw = read_table(spark, data_dir, "ratings")
     clean, passages = concurrently(
@@ -118,7 +125,7 @@ def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS)
 
     master, *_ = concurrently(
         spark,
-        lambda: workspace.save(MASTER, movie_master(supported, passages)),
+        lambda: workspace.save(MASTER, movie_master(supported, passages) if whole_text else supported),
         lambda: workspace.save(PASSAGES, movie_passages(supported, passages)),
         report_removed,
     )

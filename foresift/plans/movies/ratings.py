@@ -109,6 +109,6 @@ def rating_matrix_index(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: dense_index(ratings, "movie_id", "movie_idx"),
     )
     mean = F.try_divide("total", F.lit(movies.count()))
-    return join_lookup(join_lookup(ratings, users, "user_id"), movies, "movie_id").select(
+    return join_lookup(join_lookup(ratings, users, "user_id"), movies, "movie_id", source=ratings).select(
         *PAIR, "user_idx", "movie_idx", mean.alias("user_mean"), (F.col("rating") - mean).alias("centred_rating")
     )

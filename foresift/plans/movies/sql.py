@@ -88,6 +88,29 @@ SELECT genre, (row_number() OVER (ORDER BY genre))::INT AS sort_no, count(DISTIN
 FROM (SELECT movie_id, unnest(genre_list) AS genre FROM master) GROUP BY genre
 """
 
+SEED_TITLE_OPTIONS_SQL = f"""
+WITH {_MASTER}
+SELECT (row_number() OVER (ORDER BY title_clean, row_id))::INT AS sort_no, movie_id, title_clean
+FROM master WHERE title_clean IS NOT NULL
+"""
+
+MOVIE_EDA_REPORT_SQL = f"""
+WITH {_CLEAN}, {_CATALOG},
+bucketed(user_id, movie_id, rating, panel, bucket) AS (
+    SELECT user_id, movie_id, rating, 'rating', printf('%.1f', round_even(10 * rating, 0) / 10) FROM clean
+    UNION ALL SELECT user_id, movie_id, rating, 'year', year(make_timestamp(rated_at * 1000000))::VARCHAR FROM clean
+    UNION ALL SELECT user_id, movie_id, rating, 'genre', unnest(list_distinct(genre_list))
+              FROM clean JOIN parsed USING (movie_id)
+    UNION ALL SELECT user_id, movie_id, rating, 'user_activity', (count(*) OVER (PARTITION BY user_id))::VARCHAR
+              FROM clean
+    UNION ALL SELECT user_id, movie_id, rating, 'movie_popularity', (count(*) OVER (PARTITION BY movie_id))::VARCHAR
+              FROM clean
+    UNION ALL SELECT user_id, movie_id, NULL, 'tag', {_strip(_lower("tag"))} FROM movie_tags WHERE tag IS NOT NULL)
+SELECT panel, bucket, count(*) AS row_count, count(DISTINCT user_id) AS user_count,
+       count(DISTINCT movie_id) AS movie_count, avg(rating) AS avg_rating
+FROM bucketed GROUP BY panel, bucket
+"""
+
 _EXACT_MATCHES = f"""matches AS (
     SELECT request_id, arg_min(movie_id, row_id) AS movie_id, arg_min(title_clean, row_id) AS title_clean,
            count(*) AS match_count

@@ -15,6 +15,7 @@ from foresift.plans.predictors.grid import (
     grid_sparsity,
     grid_to_ratings,
     grid_user_neighbors,
+    grid_user_neighbors_approx,
     grid_user_similarity,
 )
 from foresift.plans.predictors.houses import (
@@ -38,6 +39,7 @@ __all__ = [
     "grid_sparsity",
     "grid_to_ratings",
     "grid_user_neighbors",
+    "grid_user_neighbors_approx",
     "grid_user_similarity",
     "house_minmax_scale",
     "house_ols_coefficients",

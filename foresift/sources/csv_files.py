@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from foresift.sources.storage import materialize, path_exists, small_table
+from foresift.sources.storage import materialize, path_exists, shuffle_width, small_table
 
 POSITION_COLUMN = "row_id"
 
@@ -51,7 +51,10 @@ def read_csv(
     absent = [name for name in schema.names if found[name] not in cells.columns]
     require_columns(path, [name for name in absent if name != POSITION_COLUMN])
     values = [_typed(found[field.name], field) for field in schema if field.name not in absent]
-    return _with_positions(cells, values).select(*schema.names) if absent else cells.selectExpr(*values)
+    rows = _with_positions(cells, values).select(*schema.names) if absent else cells.selectExpr(*values)
+    # One task has to parse a whole file of text, but need not do all that follows as well.
+    tasks = shuffle_width(spark)
+    return rows.repartition(tasks) if has_text and len(cells.inputFiles()) < tasks else rows
 
 
 def _typed(heading: str, field: StructField) -> str:

@@ -59,12 +59,19 @@ CSV_HEADINGS = {
     "rated_at": "timestamp",
     "tagged_at": "timestamp",
 }
+CSV_FILE_NAMES = {"movie_tags": "tags"}
+
+
+def csv_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's CSV is: under its own name, or else under its customary one if that exists."""
+    paths = [f"{data_dir}/{stem}.csv" for stem in (name, CSV_FILE_NAMES.get(name, name))]
+    return next((path for path in paths if path_exists(spark, path)), paths[0])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in its declared schema. An absent table or column is an error that names it."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    parquet, csv = f"{data_dir}/{name}.parquet", csv_path(spark, data_dir, name)
     if path_exists(spark, parquet):
         stored = spark.read.parquet(parquet)
         require_columns(parquet, [column for column in schema.names if column not in stored.columns])

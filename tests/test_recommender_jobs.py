@@ -53,9 +53,43 @@ def test_saved_factors_and_their_training_error(spark, odd, models, dense):
     assert json.loads(report.read_text()) == pytest.approx(expected, rel=1e-5)
 
 
-def test_a_quick_model_knows_only_the_sampled_users(spark, odd):
-    spectrum = movies.svd_model_build(spark, odd, users=20).collect()
-    assert len(spectrum) == 19 and {row.n_users for row in spectrum} == {20}
+def test_actual_against_predicted_ratings(spark, odd, models, dense):
+    found = movies.svd_actual_vs_predicted(spark, odd, models).toPandas().sort_values("bin_no")
+    assert set(found.actual_rating) == set(dense.ratings.rating)
+    for rating, bins in found.groupby("actual_rating"):
+        predicted = dense.raw.clip(0.5, 5).to_numpy()[dense.matrix == rating]
+        counts, edges = np.histogram(predicted, 9, (0.5, 5))
+        assert [*bins.bin_lo, bins.bin_hi.max()] == edges.tolist()
+        assert set(bins.total_ratings) == {bins.rating_count.sum()} == {len(predicted)}
+        np.testing.assert_allclose(bins.rating_count, counts, atol=2)
+        np.testing.assert_allclose(bins.mean_predicted, predicted.mean(), rtol=1e-3)
+
+
+def test_cross_validation_measures_each_fold_on_a_model_of_the_others(spark, odd, dense):
+    expected = []
+    for fold in range(5):
+        held_out = np.arange(len(dense.ratings)) % 5 == fold
+        model, test = DenseModel.of(dense.ratings[~held_out]), dense.ratings[held_out]
+        errors = (test.rating - np.array(list(map(model.predict, test.user_id, test.movie_id)), float)).dropna()
+        counts = len(model.ratings), len(test), len(errors)
+        expected.append([fold, *counts, (errors**2).mean() ** 0.5, errors.abs().mean()])
+    means = np.mean(expected, axis=0)[-2:]
+    found = rows_of(movies.svd_cross_validation(spark, odd))
+    np.testing.assert_allclose(found, [[*row, *means] for row in expected], rtol=1e-5)
+
+
+def test_requests_get_their_users_lists_or_a_notice(spark, odd, models, dense):
+    master, expected = set(run_sql(sql.MOVIE_DATA_PREP_SQL, odd)["movie_id"].to_pylist()), set()
+    unseen = dense.raw.clip(0.5, 5).round(3).where(dense.matrix.isna())
+    for request in stored(odd, "rec_requests").to_pylist():
+        number, user, n = request["request_id"], request["user_id"], request["n_recs"]
+        if user is None or user not in unseen.index:
+            expected.add((number, 0, user, "unknown_user", None))
+            continue
+        best = (-unseen.loc[user].dropna()).sort_values(kind="stable").index[: 10 if n is None else max(n, 0)]
+        expected |= {(number, rank, user, "ok", movie) for rank, movie in enumerate(best[best.isin(master)], 1)}
+    found = [row[:5] for row in movies.svd_request_recommend(spark, odd, models).collect()]
+    assert len(found) == len({row[:2] for row in found}) and len(set(found) ^ expected) <= 0.005 * len(expected)
 
 
 def test_predictions_for_tagged_pairs(spark, odd, models, dense):
@@ -145,6 +179,17 @@ def test_lists_longer_than_the_saved_neighbours_are_whole(spark, odd, monkeypatc
     assert_same(movies.filtered_content_recommend(spark, odd), run_sql(sql.FILTERED_CONTENT_RECOMMEND_SQL, odd))
 
 
+def test_a_saved_model_answers_a_deep_request_for_its_own_seed_only(spark, small, tmp_path):
+    for stage in ("prepare", "content"):
+        movies.recommender_run_all(spark, small, str(tmp_path), stage)
+    model = content.ContentModel.load(Workspace(spark, str(tmp_path)))
+    greedy = model.index.first().movie_id
+    wanted = model.index.selectExpr("movie_id", f"if(movie_id = {greedy}, 5000, 104) AS depth")
+    exact = movies.content_neighbors(spark, small, n=5000).join(wanted, "movie_id").where("neighbor_rank <= depth")
+    assert model.index.count() > 110
+    assert_same(model.neighbors_for(wanted), exact.drop("depth"))
+
+
 def test_samples_are_unchanged_clean_ratings(spark, odd, dense):
     ratings, users = (job(spark, odd, size=100).toPandas() for job in (movies.sample_ratings, movies.sample_users))
     assert ratings.row_id.is_unique and len(ratings.merge(dense.ratings)) == len(ratings) == 100

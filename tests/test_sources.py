@@ -24,7 +24,7 @@ def test_text_survives_a_round_trip_through_csv(spark, tmp_path):
 def test_raw_files_are_read_by_their_customary_headings(spark, tmp_path):
     (tmp_path / "movies.csv").write_bytes(b'genres,movieId,title\r\nA|B,7,"Sea, The (1999)"\r\n')
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,7,NaN,5\n2,7,4.5,\n")
-    (tmp_path / "movie_tags.csv").write_text("userId,movieId,tag,timestamp,extra\n1,7,fine,6,x\n")
+    (tmp_path / "tags.csv").write_text("userId,movieId,tag,timestamp,extra\n1,7,fine,6,x\n")
     assert rows_of(raw_movie_records(spark, str(tmp_path))) == [
         ("movie_tags", 0, 7, 1, None, None, "fine", None, 6),
         ("movies", 0, 7, None, "Sea, The (1999)", "A|B", None, None, None),
@@ -47,6 +47,11 @@ def test_records_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert rows_of(payments.select("row_id", "elapsed_s", "is_fraud")) == [(n, float(n), 0) for n in range(300)]
 
 
+def test_one_file_of_text_is_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("\n".join(["movieId,title,genres", *(f"{n},A,B" for n in range(100))]))
+    assert read_table(spark, str(tmp_path), "movies").selectExpr("spark_partition_id()").distinct().count() == 4
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b,c\n1,2.5,x\n")
     assert read_csv(spark, str(tmp_path / "any.csv")).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]

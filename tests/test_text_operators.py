@@ -40,6 +40,13 @@ def test_tag_text_does_not_depend_on_passage_length(spark, span):
     assert rows_of(tag_text(tag_passages(frame, span))) == [(1, "b  a c", 4), (2, "", 0)]
 
 
+def test_a_hot_movie_has_a_few_even_passages_however_far_apart_its_rows_are(spark):
+    columns = ("id * 1000000 AS row_id", "if(id % 3 = 0, id, 7) AS movie_id", "string(id) AS tag")
+    tags = spark.range(3000).selectExpr(*columns)
+    sizes = [row.tag_count for row in tag_passages(tags).collect() if row.movie_id == 7]
+    assert sum(sizes) == 2000 and len(sizes) <= 4 and max(sizes) < 1000
+
+
 def test_substring_search_equals_a_scan(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("ab %😀", k=draw.randrange(14))) for _ in range(150)]
