@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foresift.sources.storage import new_folder
+from foresift.sources.storage import hadoop_path, new_folder
 
 # Rows can hold megabytes, so sizes are checked after every row and row groups stay small enough to read at once.
 _PARQUET_OPTIONS = {
@@ -39,14 +39,9 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which tasks find what Spark calls ``path``."""
-    system, location = _hadoop_path(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -80,5 +75,5 @@ class Staging:
         self._remove(self._paths.pop(stored))
 
     def _remove(self, path: str) -> None:
-        system, location = _hadoop_path(self.spark, path)
+        system, location = hadoop_path(self.spark, path)
         system.delete(location, True)

@@ -81,7 +81,8 @@ class ChosenPaths:
         while True:
             children = self._split(splitting)
             shared = children.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("root"))
-            members = staging.store(children.join(staging.store(shared.where("size > 1")), "path").join(sketches, "set_id"))
+            shared = staging.store(shared.where("size > 1"))
+            members = staging.store(children.join(shared, "path").join(sketches, "set_id"))
             small = members.where(F.col("size") <= self.bucket_sets).select("path", "set_id", "sketch")
             sorted_buckets = small.repartition("path").sortWithinPartitions("path", "set_id")
             by_depth.append(sorted_buckets.mapInArrow(self._brute_force, "root bigint, set_id bigint"))

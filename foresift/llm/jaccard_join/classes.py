@@ -61,9 +61,7 @@ def jaccard_classes(
 
         search = ChosenPaths(threshold, recall, bucket_sets, seed)
         groups = search.candidate_groups(sets.select("set_id", "sketch"), staging)
-        links = count_links(
-            groups, sets, texts, staging, shingle_words=shingle_words, threshold=threshold, block_shingles=block_shingles
-        )
+        links = count_links(groups, sets, texts, staging, shingle_words, threshold, block_shingles)
         totals = links.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("linked_sets", "linked_rows")))
         linked = totals.join(connected_components(links, staging), "node", "left").withColumnRenamed("node", "set_id")
         verdicts = sets.select("set_id", "fingerprint", "copies").join(linked, "set_id", "left")

@@ -24,7 +24,6 @@ def count_links(
     sets: DataFrame,
     texts: DataFrame,
     staging: Staging,
-    *,
     shingle_words: int,
     threshold: float,
     block_shingles: int,

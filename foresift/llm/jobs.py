@@ -146,7 +146,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     tokenizer = DocumentTokenizer(documents.sparkSession, "word_bpe_49k.json", end_id=2)
     checksum = _crc32_as_32_bit(F.col("ids"), tokenizer.dtype).alias("ids_crc32")
     pieces = pack_documents(documents, tokenizer)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
 def _crc32_as_32_bit(ids: Column, dtype: np.dtype) -> Column:

@@ -69,7 +69,7 @@ class NgramModel:
         return cls(folder, unigrams, smoothing, Routing(saved.ngram_order, saved.shards, *crowded))
 
     def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the unquantised
         add-half unigram model alone. ``n_known`` counts the tokens that occur in training.
@@ -96,7 +96,7 @@ def train_ngram_model(documents: DataFrame, folder: str, **options) -> NgramMode
 
 
 def train_and_score(documents: DataFrame, training: Column, folder: str, **options) -> DataFrame:
-    """``train_ngram_model`` on the rows where ``training`` holds, then ``score`` on all, reading the texts only once."""
+    """``train_ngram_model`` on the rows where ``training`` holds, then ``score`` on all, reading each text once."""
     with Staging(documents.sparkSession) as staging:
         return _score_blocks(*_train(documents, training, folder, staging, **options), staging)
 

@@ -43,7 +43,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The add-half estimate from ``tokens`` training tokens of ``distinct`` kinds, with one more kind for the unseen."""
+    """The add-half estimate from ``tokens`` training tokens of ``distinct`` kinds, and one kind for the unseen."""
 
     tokens: int
     distinct: int
@@ -65,7 +65,7 @@ def as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def word_blocks(documents: DataFrame, training: Column, block_bytes: int) -> DataFrame:
-    """Blocks with their ``words`` in hash order, the training ``counts`` of those, and ``tokens`` that point to them."""
+    """Blocks with their ``words`` in hash order, the training ``counts`` of those, and ``tokens`` indexing them."""
 
     def split(batches: Batches) -> Batches:
         for batch in bounded_batches(batches, "text", block_bytes):
@@ -104,7 +104,8 @@ def count_words(blocks: DataFrame) -> DataFrame:
         counts = np.zeros(len(coded.dictionary), np.int64)
         np.add.at(counts, coded.indices.to_numpy(), unpack(parcels["counts"]))
         ranked = np.argsort(-counts)[: np.count_nonzero(counts)]
-        words, ids = coded.dictionary.take(ranked), UNKNOWN + 1 + parcels["shard"][0].as_py() + shards * np.arange(len(ranked))
+        words = coded.dictionary.take(ranked)
+        ids = UNKNOWN + 1 + parcels["shard"][0].as_py() + shards * np.arange(len(ranked))
         return pa.table({"word": words, "hash": _word_hashes(words), "id": ids, "count": counts[ranked]})
 
     by_shard = _word_parcels(blocks, shards).groupBy("shard")
@@ -140,7 +141,8 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> D
 
 def _shards_for(blocks: DataFrame, vocabulary_size: int) -> int:
     listed = blocks.agg(F.sum("n_words")).first()[0] or 0
-    return max(math.ceil((listed + vocabulary_size) / _WORDS_PER_SHARD), blocks.sparkSession.sparkContext.defaultParallelism)
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((listed + vocabulary_size) / _WORDS_PER_SHARD), cores)
 
 
 def _word_parcels(blocks: DataFrame, shards: int) -> DataFrame:

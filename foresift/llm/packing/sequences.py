@@ -40,7 +40,8 @@ def pack_documents(
     """
     if sequence_length < 1 or not 1 <= dimensions <= 16:
         raise ValueError("sequence_length must be positive, and dimensions between 1 and 16")
-    located = _tokens_on_curve(documents, tokenizer, dimensions, seed).withColumn("row", F.monotonically_increasing_id())
+    located = _tokens_on_curve(documents, tokenizer, dimensions, seed)
+    located = located.withColumn("row", F.monotonically_increasing_id())
     tokens = write_table(located, new_folder(documents.sparkSession, "tokens"))
     along_curve = ["curve_key", "doc_id", "text_hash", "row"]
     totals = with_running_totals(tokens.drop("ids"), [], along_curve, ["doc_tokens"])

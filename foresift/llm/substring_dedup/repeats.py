@@ -95,7 +95,8 @@ def _suspect_windows(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
 
     def sightings_in(batch: pa.RecordBatch) -> np.ndarray:
         cut = cut_segments(*flat_bytes(batch["text"]), window, anchor_bytes)
-        fields = [cut.anchor, batch["doc_id"].to_numpy()[cut.text], cut.start, cut.windows, np.zeros(len(cut.text), bool)]
+        doc_ids, again = batch["doc_id"].to_numpy()[cut.text], np.zeros(len(cut.text), bool)
+        fields = [cut.anchor, doc_ids, cut.start, cut.windows, again]
         return np.rec.fromarrays(fields, dtype=_SIGHTING)
 
     def send(batches: Batches) -> Batches:
@@ -198,7 +199,8 @@ def _first_windows(window: int, shared_folder: str, batches: Batches) -> Batches
 
     def runs(segments: pa.RecordBatch, first: np.ndarray | int, last: np.ndarray) -> pa.RecordBatch:
         starts = segments["start"].to_numpy()
-        return pa.record_batch({**{name: segments[name] for name in DOCUMENT_KEY}, "start": starts + first, "end": starts + last})
+        located = {name: segments[name] for name in DOCUMENT_KEY}
+        return pa.record_batch({**located, "start": starts + first, "end": starts + last})
 
     with scratch_folder(shared_folder) as files:
         for batch in whole_groups(batches, "anchor", max(_COLLECTION_BYTES // window, 1)):

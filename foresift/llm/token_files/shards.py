@@ -122,7 +122,9 @@ def _shard_bounds(tokens: DataFrame, shard_tokens: int) -> tuple[np.ndarray, np.
     return np.sort(firsts[1].to_numpy()), np.sort(firsts[2].to_numpy())
 
 
-def _encode(lengths: np.ndarray, block_tokens: int, dtype: np.dtype, first_ids: np.ndarray, batches: Batches) -> Batches:
+def _encode(
+    lengths: np.ndarray, block_tokens: int, dtype: np.dtype, first_ids: np.ndarray, batches: Batches
+) -> Batches:
     code = HuffmanCode(lengths, block_tokens)
     for batch in bounded_batches(batches, "ids", _BYTES_CODED_AT_ONCE):
         sizes = batch["n_tokens"].to_numpy()

@@ -90,7 +90,8 @@ def _baskets(uses: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFr
     distinct = join_lookup(uses, frequent, "token").groupBy("present", "label", "count").agg(items)
     lots = distinct.selectExpr("items", f"explode(sequence(count, 1, -{_BASKETS_PER_LOT})) AS remaining")
     lots = lots.repartition(shuffle_width(uses.sparkSession))
-    return materialize(lots.selectExpr(f"explode(array_repeat(items, int(least(remaining, {_BASKETS_PER_LOT})))) AS items"))
+    copies = F.least("remaining", F.lit(_BASKETS_PER_LOT)).cast("int")
+    return materialize(lots.select(F.explode(F.array_repeat("items", copies)).alias("items")))
 
 
 def _frequent_combinations(baskets: DataFrame, least_pages: int, max_tokens: int) -> DataFrame:

@@ -58,7 +58,7 @@ def test_classes_and_links_equal_brute_force(spark, options):
 
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     lengths = {0: 104, 1: 84, 2: 67}
-    rows = [(3 * n + kind, " ".join(prose(n, 104).split()[:words])) for n in range(400) for kind, words in lengths.items()]
+    rows = [(3 * n + kind, prose(n, words)) for n in range(400) for kind, words in lengths.items()]
     found = classes_of(documents(spark, rows))
     assert sum(links for doc_id, _, links in found if doc_id % 3 == 0) >= 0.99 * 400
     assert all(links == 0 for doc_id, _, links in found if doc_id % 3 == 2)

@@ -110,7 +110,8 @@ def test_a_saved_model_scores_other_texts(spark, tmp_path):
     train_ngram_model(documents(spark, training), str(tmp_path), shard_tokens=30)
     scores = NgramModel.load(spark, str(tmp_path)).score(documents(spark, other))
     plain = PlainModel([text for _, text in training], 3)
-    assert dict(scores.select("doc_id", "score").collect()) == pytest.approx({n: plain.score(text) for n, text in other})
+    expected = {doc_id: plain.score(text) for doc_id, text in other}
+    assert dict(scores.select("doc_id", "score").collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "never trained")]], ids=["no-rows", "no-training-rows"])

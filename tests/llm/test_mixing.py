@@ -14,7 +14,8 @@ SCHEMA = "doc_id bigint, text string, source string"
 
 
 def budgets(spark, supply, levels, total, epochs=1):
-    table = small_table(spark, [(leaf.split("/"), n) for leaf, n in supply.items()], "leaf array<string>, supply bigint")
+    rows = [(leaf.split("/"), tokens) for leaf, tokens in supply.items()]
+    table = small_table(spark, rows, "leaf array<string>, supply bigint")
     return {"/".join(row.leaf): row.budget for row in leaf_budgets(table, levels, total, epochs).collect()}
 
 
@@ -53,7 +54,7 @@ def test_each_leaf_takes_a_prefix_of_its_epochs(spark):
     mixed = mix_sources(documents(spark, rows, SCHEMA), **options)
     assert rows_of(mixed) == rows_of(mix_sources(documents(spark, rows[::-1] + rows[:9], SCHEMA), **options))
 
-    epochs = documents(spark, rows, SCHEMA).where("doc_id IS NOT NULL").withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
+    epochs = small_table(spark, rows, SCHEMA).withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
     left, expected = {"rare": 900, "hot": 900}, []
     for row in epochs.orderBy("epoch", F.xxhash64(F.lit(42), "epoch", "doc_id")).collect():
         if taken := min(len(row.text.split()) + 1, left[row.source]):

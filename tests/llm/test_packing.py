@@ -74,7 +74,8 @@ def test_empty_table(spark, tokenizer):
 
 def test_job_checksums_equal_the_tokenizer(spark, tiny):
     plain, rows = plain_tokenizer(WORD_BPE), stored(tiny, "documents").to_pylist()
-    ids = {row["doc_id"]: np.array([*plain.encode(row["text"], add_special_tokens=False).ids, 2], "<u4") for row in rows}
+    encoded = {row["doc_id"]: plain.encode(row["text"], add_special_tokens=False).ids for row in rows}
+    ids = {doc_id: np.array([*own, 2], "<u4") for doc_id, own in encoded.items()}
     pieces = in_sequence_order(jobs.packing(spark, tiny), 4096)
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

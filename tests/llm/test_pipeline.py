@@ -37,8 +37,10 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     assert all(stages[name].columns == COLUMNS.names for name in list(stages)[:-1])
     assert stages["source_mixing"].exceptAll(stages["toxicity"]).isEmpty()
 
-    words = {name: sum(len((row.text or "").split()) + 1 for row in stages[name].collect()) for name in list(stages)[2:4]}
-    assert words["source_mixing"] >= corpus_pipeline.MIXED_SHARE * words["jaccard_join"] - 1
+    def tokens(name):
+        return sum(len((row.text or "").encode().split()) + 1 for row in stages[name].collect())
+
+    assert tokens("source_mixing") >= corpus_pipeline.MIXED_SHARE * tokens("jaccard_join")
     filled = sorted(row[1] for row in stages["packing"].groupBy("sequence_id").sum("length").collect())
     assert filled[1:] == [4096] * (len(filled) - 1)
 

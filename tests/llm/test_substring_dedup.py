@@ -20,6 +20,8 @@ from foresift.sources.storage import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of, stored
 
+STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes)
+
 
 def by_brute_force(rows, window):
     seen, results = set(), []
@@ -40,7 +42,7 @@ def summary(result):
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1), st.sampled_from([3, 16, 999]))
+@given(st.lists(STRINGS, min_size=1), st.sampled_from([3, 16, 999]))
 def test_transform_and_common_prefixes_equal_those_of_sorted_suffixes(tmp_path_factory, strings, buffer_rows):
     strings.sort(key=len, reverse=True)
     suffixes = sorted((text[start:], n, start) for n, text in enumerate(strings) for start in range(len(text) + 1))

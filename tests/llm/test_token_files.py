@@ -83,7 +83,8 @@ def expected_files(rows):
 def test_round_trip_through_many_shards(spark, tmp_path):
     rows = [*odd_rows(), *((3 * n, prose(n, n)) for n in range(60)), (9, prose(3, 3))]
     tokenizer, folder = DocumentTokenizer(spark, BYTE_BPE, end_id=0), str(tmp_path / "token ids")
-    manifest = write_token_files(documents(spark, rows), folder, tokenizer, max_code_bits=12, shard_tokens=500).toPandas()
+    sizes = {"max_code_bits": 12, "shard_tokens": 500}
+    manifest = write_token_files(documents(spark, rows), folder, tokenizer, **sizes).toPandas()
     assert rows_of(read_token_files(spark, folder)) == expected_files(rows)
     assert len(manifest) > 5 and manifest.payload_bytes.sum() < 1.2 * manifest.n_tokens.sum()
 

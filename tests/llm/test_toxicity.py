@@ -3,7 +3,6 @@
 from random import Random
 
 import numpy as np
-import pytest
 
 from foresift.llm import jobs
 from foresift.llm.toxicity import ToxicityModel, fit_toxicity, grammar

@@ -15,7 +15,9 @@ from foresift.sources.storage import materialize, small_table
 from tests.llm.corpora import run_sql, with_clashing_columns
 from tests.support import assert_same, rows_of, stored, write_tables
 
-LABELLED, PAGES, LISTED = "url string, blocked boolean", "page_id bigint, url string", "host string, path string, verdict string"
+LABELLED = "url string, blocked boolean"
+PAGES = "page_id bigint, url string"
+LISTED = "host string, path string, verdict string"
 
 
 def shop(number):
@@ -42,7 +44,8 @@ def test_mined_rules_equal_brute_force(mined):
     expected = [
         (list(tokens), verdict, own)
         for (tokens, verdict), own in confidence.items()
-        if own >= 0.7 and all(confidence.get((less, verdict), 0) < own for less in combinations(tokens, len(tokens) - 1))
+        if own >= 0.7
+        and all(confidence.get((less, verdict), 0) < own for less in combinations(tokens, len(tokens) - 1))
     ]
     assert rows_of(mined.select("tokens", "verdict", "confidence")) == sorted(expected)
     assert rows_of(mined.where("verdict = 'block'").select("tokens")) == [(["host:cheap", "path:pills"],)]
@@ -51,7 +54,8 @@ def test_mined_rules_equal_brute_force(mined):
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 def test_unseen_urls_are_judged_by_the_mined_rules_unless_listed(spark, mined):
     rows = [(number, *shop(number)[:2]) for number in range(1000, 1200)]
-    rows += [(1, "http://WWW.Cheap.test/pills/ok", False), (2, "http://a.news.test/bad", True), (3, "cheap/pills", False)]
+    rows += [(1, "http://WWW.Cheap.test/pills/ok", False), (2, "http://a.news.test/bad", True)]
+    rows += [(3, "cheap.test/pills", False)]
     rows += [(None, None, False), (None, "http://cheap.x/pills", True), *[(4, "http://cheap.x/pills", True)] * 2]
     listed = small_table(spark, [("cheap.test", "/pills/ok", "allow"), ("news.test", "/bad", "block")], LISTED)
     pages = with_clashing_columns(small_table(spark, [row[:2] for row in rows], PAGES))
@@ -63,20 +67,24 @@ def test_many_copies_of_a_long_url_are_mined_without_listing_all_its_subsets(spa
     long_url = "http://spam.test/" + "/".join(a + b for a, b in combinations("abcdefghijkl", 2))
     rows = [(long_url, True)] * 50 + [("http://fine.test/", False)] * 100
     rules = mine_url_rules(small_table(spark, rows, LABELLED))
-    judged = filter_urls(small_table(spark, [(1, long_url), (2, rows[-1][0])], PAGES), small_table(spark, [], LISTED), rules)
+    pages = small_table(spark, [(1, long_url), (2, rows[-1][0])], PAGES)
+    judged = filter_urls(pages, small_table(spark, [], LISTED), rules)
     assert rows_of(judged.select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
 
 
 def test_empty_tables(spark):
     rules = mine_url_rules(small_table(spark, [], LABELLED))
-    assert rules.isEmpty() and filter_urls(small_table(spark, [], PAGES), small_table(spark, [], LISTED), rules).isEmpty()
+    assert rules.isEmpty()
+    assert filter_urls(small_table(spark, [], PAGES), small_table(spark, [], LISTED), rules).isEmpty()
 
 
 def test_job_applies_the_listed_rules_as_its_sql_does_and_runs_no_python(spark, small, tmp_path, capsys):
     urls = [None, "", "example.org/es/", "http://example.org", "http://EXAMPLE.ORG/es/?a#b", "x://notexample.org/es/"]
     urls += ["http://example.org:80/es/", "http://É.com/de/#x", "http://a.com?/de/", "://org/", "a://b://c.org/\n/x"]
-    urls += ["http://example.org/EN/1", "http://" + "a." * 3000 + "example.org/en/19", *stored(small, "pages")["url"].to_pylist()]
-    folder = write_tables(tmp_path, pages=pa.table({"page_id": range(len(urls)), "url": urls}), labels=stored(small, "labels"))
+    urls += ["http://example.org/EN/1", "http://" + "a." * 3000 + "example.org/en/19"]
+    urls += stored(small, "pages")["url"].to_pylist()
+    pages = pa.table({"page_id": range(len(urls)), "url": urls})
+    folder = write_tables(tmp_path, pages=pages, labels=stored(small, "labels"))
     judged = jobs.url_filter(spark, folder)
     by_list = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict) AS verdict")
     assert_same(by_list, run_sql(LISTED_URL_VERDICTS_SQL, folder))

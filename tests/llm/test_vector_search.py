@@ -44,10 +44,12 @@ def test_search_across_blocks_equals_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(300, 8)).astype(np.float32)
     points[::3] = points[0]
     vectors, whole = vectors_of(spark, enumerate(points.tolist())), np.floor(256 * points.astype(float)).astype(int)
-    found = search_top_k(build_impact_index(vectors, block_vectors=100), vectors.where("vec_id < 30"), 4, block_queries=8)
+    index = build_impact_index(vectors, block_vectors=100)
+    found = search_top_k(index, vectors.where("vec_id < 30"), 4, block_queries=8)
     scores = whole @ whole.T
     best = {own: [other for other in np.argsort(-scores[own], kind="stable") if other != own][:4] for own in range(30)}
-    assert rows_of(found) == [(own, n, other, scores[own, other]) for own in best for n, other in enumerate(best[own], 1)]
+    expected = [(own, rank, other, scores[own, other]) for own in best for rank, other in enumerate(best[own], 1)]
+    assert rows_of(found) == expected
 
 
 def test_odd_vectors(spark):
