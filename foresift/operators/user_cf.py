@@ -6,6 +6,7 @@ whose audience has no bound.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,13 +14,18 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import comparable, rounded
 from foresift.operators.joins import join_lookup
-from foresift.operators.ordering import top_k_per_group
+from foresift.operators.measures import SparseCoRatedCosine
+from foresift.operators.neighbors import nearest
+from foresift.operators.ordering import top_k_per_group, with_row_numbers
 from foresift.sources.storage import materialize, shuffle_width
 
 NEIGHBORS = 4
 SCORE_PLACES = 3
 
-_DEEPENING = 16
+_FIRST_RANGE = 512
+_WIDENING = 4
+# A round of tiles takes several jobs, so it should compare at least this many pairs.
+_LEAST_COMPARISONS = 2**24
 _NEIGHBOR_COLUMNS = ("user_id", "neighbor_rank", "neighbor_id", "shared_movies", "similarity")
 
 
@@ -30,49 +36,84 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
 
     Joining the table with itself would cost the square of the most popular movie's audience. But similarity is
     at most 1, and is 1 whenever two users share just one movie. So a user meets the others from the highest id
-    down, and is settled on finding ``k`` at similarity 1, which nobody further down can beat. Each pass reads
-    only the head of every movie's audience, and the few unsettled users go on to a deeper pass, until all are
-    settled or have met everybody.
+    down, and is settled on finding ``k`` at similarity 1, which nobody further down can beat. A first pass reads
+    only the head of every movie's audience. Those still unsettled are compared with ever longer ranges of users by
+    sparse block products, which yield ``k`` rows per user and tile, until they settle or have met everybody.
 
     With ``proven_share`` below 1, the search ends once that share of the rows is proven as good as the exact ones.
+    Ties no longer matter then, so the users who share least with others, and most often score 1, are met first.
     """
-    pending, candidates, depth, finished, proven_rows = ratings, ratings, 2 * k + 2, [], 0
+    found = materialize(_search_heads(ratings, k, 2 * k + 2))
+    finished, proven_rows, users, met = [], 0, None, 0
     while True:
-        found = materialize(_search_heads(pending, candidates, k, depth))
-        counts = found.selectExpr(
-            "count_if(settled)", "count_if(NOT settled)", "count_if(NOT settled AND similarity < 1)"
-        )
-        settled_rows, open_rows, doubtful_rows = counts.collect()[0]
+        settled_rows, open_rows, doubtful_rows, open_users = found.selectExpr(
+            "count_if(settled)",
+            "count_if(NOT settled)",
+            "count_if(NOT settled AND similarity < 1)",
+            "count_if(NOT settled AND neighbor_rank = 1)",
+        ).first()
         proven_rows += settled_rows
-        if doubtful_rows <= (1 - proven_share) * (proven_rows + open_rows):
-            finished.append(found)
-            break
+        if doubtful_rows <= (1 - proven_share) * (proven_rows + open_rows) and (proven_share < 1 or not open_rows):
+            return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in [*finished, found]))
         finished.append(found.where("settled"))
-        unsettled = found.where("NOT settled AND neighbor_rank = 1").select("user_id")
-        pending = materialize(join_lookup(pending, unsettled, "user_id", "left_semi"))
-        depth *= _DEEPENING
-        # A search that is still open after two passes may be wading through a crowd of identical users.
-        if len(finished) == 2:
-            candidates = _without_surplus_copies(ratings, k + 1)
-        if _worth_finishing(pending, candidates, depth):
-            finished.append(_most_similar(join_lookup(_as_neighbors(candidates), pending, "movie_id"), k))
-            break
-    return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in finished))
+        users = users or _Users.of(ratings, k, by_id=proven_share >= 1)
+        reach = max(_WIDENING * met, _FIRST_RANGE, _LEAST_COMPARISONS // open_users)
+        found, met = materialize(users.search_range(found.where("NOT settled"), k, met, reach)), reach
+
+
+@dataclass(frozen=True)
+class _Users:
+    """All users as sparse vectors, and those who can be a neighbour numbered in the order in which they are met."""
+
+    vectors: DataFrame
+    candidates: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, k: int, by_id: bool) -> _Users:
+        rated = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS rated")
+        if by_id:
+            lists = ratings.groupBy("user_id").agg(rated, F.lit(0).alias("company"))
+        else:
+            audiences = materialize(ratings.groupBy("movie_id").count())
+            company = F.sum("count").alias("company")
+            lists = join_lookup(ratings, audiences, "movie_id").groupBy("user_id").agg(rated, company)
+        columns = ("user_id AS id", "~user_id AS tie", "rated.movie_id AS terms", "rated.rating AS weights", "company")
+        vectors = materialize(lists.selectExpr(*columns))
+        # Of users with the very same ratings, all but the highest ids lose every tie.
+        profiles = vectors.withColumn("profile", F.expr("struct(xxhash64(terms, weights), xxhash64(weights, terms))"))
+        kept = top_k_per_group(profiles, ["profile"], ["tie"], k + 1, "place").select(*vectors.columns)
+        candidates = with_row_numbers(kept, ["company", "tie"], "position", start=0)
+        return cls(vectors, candidates, candidates.count())
+
+    def search_range(self, lists: DataFrame, k: int, start: int, end: int) -> DataFrame:
+        """Improve the unsettled ``lists`` by the candidates from ``start`` up to ``end``."""
+        askers = join_lookup(self.vectors, lists.selectExpr("user_id AS id"), "id", "left_semi")
+        askers, met = materialize(askers), self.candidates.where(F.col("position").between(start, end - 1))
+        pairs = nearest(met, SparseCoRatedCosine, k, askers).join(askers.select("id", "terms"), "id")
+        new = join_lookup(pairs, met.selectExpr("id AS neighbor_id", "terms AS theirs"), "neighbor_id").select(
+            F.col("id").alias("user_id"),
+            "neighbor_id",
+            F.expr("bigint(size(array_intersect(terms, theirs))) AS shared_movies"),
+            comparable("score").alias("similarity"),
+        )
+        both = new.unionByName(lists.select(*new.columns)).repartition("user_id").groupBy("user_id", "neighbor_id")
+        best = _ranked(both.agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity"))), k)
+        if end >= self.size:
+            return best.withColumn("settled", F.lit(True))
+        unbeatable = F.col("similarity") >= 1
+        return best.withColumn("settled", F.count_if(unbeatable).over(Window.partitionBy("user_id")) == k)
 
 
 def _as_neighbors(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("movie_id", "user_id AS neighbor_id", "rating AS neighbor_rating")
 
 
-def _most_similar(meetings: DataFrame, k: int, *carried: str) -> DataFrame:
-    norms = "sqrt(sum(rating * rating)) * sqrt(sum(neighbor_rating * neighbor_rating))"
-    cosine = f"try_divide(sum(rating * neighbor_rating), {norms})"
-    pairs = meetings.where("user_id != neighbor_id").groupBy("user_id", "neighbor_id", *carried)
-    scored = pairs.agg(F.count("*").alias("shared_movies"), comparable(F.expr(cosine)).alias("similarity"))
-    return top_k_per_group(scored, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], k, "neighbor_rank")
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["user_id"], [F.desc("similarity"), F.desc("neighbor_id")], k, "neighbor_rank")
 
 
-def _search_heads(pending: DataFrame, ratings: DataFrame, k: int, depth: int) -> DataFrame:
+def _search_heads(ratings: DataFrame, k: int, depth: int) -> DataFrame:
     """The best neighbours among the ``depth`` highest ids of each movie's audience, and whether they are final.
 
     A user's horizon is the highest id at which one of their movies was cut off. Anybody from there upward is in
@@ -81,29 +122,17 @@ def _search_heads(pending: DataFrame, ratings: DataFrame, k: int, depth: int) ->
     heads = materialize(top_k_per_group(ratings, ["movie_id"], [F.desc("user_id")], depth, "place"))
     cuts = heads.where(F.col("place") == depth).selectExpr("movie_id", "user_id AS horizon")
     user = Window.partitionBy("user_id")
-    own = join_lookup(pending, cuts, "movie_id", "left").repartition(shuffle_width(ratings.sparkSession), "user_id")
-    meetings = join_lookup(own.withColumn("horizon", F.max("horizon").over(user)), _as_neighbors(heads), "movie_id")
-    best = _most_similar(meetings.where("horizon IS NULL OR neighbor_id >= horizon"), k, "horizon")
+    own = join_lookup(ratings, cuts, "movie_id", "left").repartition(shuffle_width(ratings.sparkSession), "user_id")
+    own = own.withColumn("horizon", F.max("horizon").over(user))
+    meetings = join_lookup(own, _as_neighbors(heads), "movie_id", source=ratings)
+    pairs = meetings.where("user_id != neighbor_id AND (horizon IS NULL OR neighbor_id >= horizon)")
+    norms = "sqrt(sum(rating * rating)) * sqrt(sum(neighbor_rating * neighbor_rating))"
+    cosine = comparable(F.expr(f"try_divide(sum(rating * neighbor_rating), {norms})")).alias("similarity")
+    scored = pairs.groupBy("user_id", "neighbor_id", "horizon").agg(F.count("*").alias("shared_movies"), cosine)
+    best = _ranked(scored, k)
     return best.withColumn("settled", F.isnull("horizon") | (F.min("similarity").over(user) >= 1))
 
 
-def _without_surplus_copies(ratings: DataFrame, copies: int) -> DataFrame:
-    """Of users with the very same ratings keep the highest ids, since the others lose every tie to them."""
-    sums = (f"bit_xor(xxhash64({salt}, movie_id, rating))" for salt in (1, 2))
-    profiles = ratings.groupBy("user_id").agg(F.expr(f"struct({', '.join(sums)}) AS profile"))
-    kept = top_k_per_group(profiles, ["profile"], [F.desc("user_id")], copies, "place")
-    return materialize(ratings.join(kept, "user_id", "left_semi"))
-
-
-def _worth_finishing(pending: DataFrame, ratings: DataFrame, depth: int) -> bool:
-    """Whether meeting everybody costs little more than another pass, which also has to read all ratings."""
-    audiences = ratings.groupBy("movie_id").agg(F.count("*").alias("audience"))
-    waiting = audiences.join(pending.groupBy("movie_id").count(), "movie_id", "left").fillna(0)
-    costs = waiting.selectExpr("sum(1D * count * audience)", f"sum(1D * count * least(audience, {depth}) + audience)")
-    everybody, next_pass = costs.collect()[0]
-    return everybody <= 4 * next_pass
-
-
 def predict_from_neighbors(ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
     """For each movie that a user's neighbours rated and the user did not: ``voters`` and their weighted ``score``.
 

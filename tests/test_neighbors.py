@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foresift.operators import neighbors, user_cf
-from foresift.operators.arrays import to_lists
+from foresift.operators import neighbors, spatial, user_cf
+from foresift.operators.arrays import best_columns, to_lists
 from foresift.operators.measures import CoRatedCosine, Euclidean, SparseCosine
 from foresift.operators.smote import oversample
 from foresift.sources.storage import materialize, small_table
@@ -68,6 +68,33 @@ def test_euclidean_neighbours_with_copies_and_a_far_cluster(spark):
     assert [row[3] for row in found] == pytest.approx([true[row[0], row[2]] for row in found], abs=1e-12)
 
 
+def test_skipping_far_blocks_keeps_the_exact_neighbours(spark):
+    points = np.random.default_rng(9).normal(size=(900, 4)) * [20, 5, 1, 1]
+    points[:300], points[-3:] = points[0], 1e9
+    vectors = vector_table(spark, points)
+    found = materialize(spatial.nearest_points(vectors, 5, block_rows=50))
+    assert [row[:3] for row in rows_of(found)] == best_others(-distances(points).round(9), 5)
+    placed = spatial.in_compact_blocks(vectors.where("id >= 300"), 600, 12)
+    visits = spatial.blocks_within_reach(placed, found.where("neighbor_rank = 5"), 12)
+    assert visits.count() < 0.15 * 600 * 11 and visits.select("block", "other").distinct().count() < 0.6 * 12 * 11
+
+
+def test_each_query_gets_its_own_depth(spark):
+    points = np.random.default_rng(10).normal(size=(80, 3))
+    vectors, expected = vector_table(spark, points), best_others(-distances(points), 60)
+    queries = vectors.selectExpr("*", "if(id = 7, 60, 2) AS depth")
+    found = rows_of(neighbors.nearest(vectors, in_small_blocks(Euclidean), 60, queries))
+    assert [row[:3] for row in found] == [row for row in expected if row[0] == 7 or row[1] <= 2]
+
+
+@pytest.mark.parametrize("k", [3, 40, 99])
+def test_best_columns_break_ties_to_the_left(k):
+    merit = np.random.default_rng(k).choice([-np.inf, 0, 1, 2], (20, 70))
+    order = np.argsort(-merit, axis=1, kind="stable")[:, :k]
+    row, column, *_ = best_columns(merit.copy(), k)
+    assert list(zip(row, column)) == [(r, c) for r in range(20) for c in order[r] if np.isfinite(merit[r, c])]
+
+
 def test_cosine_neighbours_with_twins_and_empty_vectors(spark):
     random = np.random.default_rng(1)
     matrix = unit_rows(random.random((70, 40)) * (random.random((70, 40)) < 0.06))
@@ -122,6 +149,32 @@ def long_ratings(spark, matrix):
     )
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """Makes ranges of candidates short, and records the pairs that each round of tiles compares."""
+    rounds = []
+
+    def counting(candidates, measure, k, askers):
+        rounds.append(candidates.count() * askers.count())
+        return neighbors.nearest(candidates, measure, k, askers)
+
+    for name, value in {"_FIRST_RANGE": 40, "_LEAST_COMPARISONS": 0, "nearest": counting}.items():
+        monkeypatch.setattr(user_cf, name, value)
+    return rounds
+
+
+def test_users_retire_from_the_search_as_they_settle(spark, compared_pairs):
+    random = np.random.default_rng(11)
+    rated = random.random((4000, 400)) < random.uniform(0.3, 2, (4000, 1)) / np.arange(1, 401) ** 0.4
+    ratings = long_ratings(spark, random.integers(1, 11, rated.shape) / 2 * rated)
+    exact = user_cf.corated_neighbors(ratings).toPandas().groupby("user_id").similarity.min()
+    exact_pairs = sum(compared_pairs)
+    found = user_cf.corated_neighbors(ratings, proven_share=0.95).toPandas()
+    assert exact_pairs < 0.7 * 4000**2 and 0 < sum(compared_pairs) - exact_pairs < 0.7 * exact_pairs
+    assert (found.similarity >= found.user_id.map(exact)).mean() >= 0.95
+
+
+@pytest.mark.usefixtures("compared_pairs")
 @pytest.mark.parametrize("density", [0.04, 0.8], ids=["one-blockbuster", "dense-and-hardly-any-ties"])
 def test_user_neighbours_are_exact(spark, density):
     random = np.random.default_rng(5)
@@ -178,7 +231,7 @@ def test_synthetic_rows_lie_between_near_minority_rows(spark):
 
 def test_oversampling_between_approximate_neighbours(spark):
     points, frame = labelled_points(spark, 2000, 700)
-    new = oversample(frame, "id", ["a", "b"], "y", exact_up_to=100).where("id IS NULL").toPandas()
+    new = oversample(frame, "id", ["a", "b"], "y", approximate=True).where("id IS NULL").toPandas()
     true = distances(points[:700])
     assert len(new) == 1300 and (new.parent_id != new.neighbor_id).all()
     assert true[new.parent_id, new.neighbor_id].mean() <= 1.1 * np.sort(true)[new.parent_id, 1:6].mean()
