@@ -1,4 +1,4 @@
-"""Class-balanced binary classifiers on MLlib, and their export as plain weights or node tables."""
+"""Class-balanced binary classifiers, mostly on MLlib, and their export as plain weights or node tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassifier,
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import DEFAULT_SEED, array_of
+from foresift.operators.boosting import Boosting
 from foresift.operators.linear import LinearModel
 from foresift.operators.sampling import class_sizes, class_weight
 from foresift.operators.trees import TreeEnsemble
@@ -85,10 +85,25 @@ def random_forest(trees: int = 200, max_depth: int = 12, seed: int = DEFAULT_SEE
     )
 
 
-def boosted_trees(trees: int = 300, max_depth: int = 6, rate: float = 0.05, seed: int = DEFAULT_SEED) -> Estimator:
-    return GBTClassifier(
-        weightCol="weight", maxIter=trees, maxDepth=max_depth, stepSize=rate, checkpointInterval=5, seed=seed
-    )
+def boosted_trees(trees: int = 300, max_depth: int = 6, rate: float = 0.05, seed: int = DEFAULT_SEED) -> Boosting:
+    return Boosting(trees, max_depth, rate, seed)
+
+
+@dataclass(frozen=True)
+class FittedBoosting:
+    """Boosted trees, with the methods of a :class:`FittedClassifier`."""
+
+    trees: TreeEnsemble
+    gains: np.ndarray
+
+    def score(self, frame: DataFrame, name: str) -> DataFrame:
+        return frame.withColumn(name, self.trees.probability())
+
+    def importances(self) -> dict[str, float]:
+        return dict(zip(self.trees.features, (self.gains / (self.gains.sum() or 1)).tolist()))
+
+    def export(self, spark: SparkSession) -> Classifier:
+        return self.trees
 
 
 @dataclass(frozen=True)
@@ -99,8 +114,11 @@ class FittedClassifier:
     features: tuple[str, ...]
 
     @classmethod
-    def fit(cls, estimator: Estimator, training: TrainingSet) -> FittedClassifier:
-        """Fit any probabilistic MLlib classifier."""
+    def fit(cls, estimator: Estimator | Boosting, training: TrainingSet) -> FittedClassifier | FittedBoosting:
+        """Fit boosted trees, or any probabilistic MLlib classifier."""
+        if isinstance(estimator, Boosting):
+            rows = training.rows.select(vector_to_array(F.col("features")).alias("values"), "label", "weight")
+            return FittedBoosting(*estimator.fit(rows, training.features))
         return cls(estimator.fit(training.rows), training.features)
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
@@ -124,13 +142,8 @@ class FittedClassifier:
         saved = spark.read.parquet(f"{folder}/data")
         single = isinstance(self.model, DecisionTreeClassificationModel)
         saved = saved.withColumn("treeID", F.lit(0)) if single else saved.select("treeID", "nodeData.*")
-        boosted = isinstance(self.model, GBTClassificationModel)
         stats, splits = F.col("impurityStats"), F.col("leftChild") >= 0
-        if boosted:
-            # MLlib's margin is half the log-odds.
-            value = 2 * F.lit(list(self.model.treeWeights))[F.col("treeID")] * F.col("prediction")
-        else:
-            value = stats[1] / (stats[0] + stats[1])
+        value = stats[1] / (stats[0] + stats[1])
         nodes = saved.select(
             F.col("treeID").alias("tree_no"),
             F.col("id").alias("node_no"),
@@ -141,4 +154,4 @@ class FittedClassifier:
             F.col("rawCount").alias("cover"),
             value.alias("node_value"),
         )
-        return TreeEnsemble.from_nodes(nodes.toArrow(), self.features, boosted)
+        return TreeEnsemble.from_nodes(nodes.toArrow(), self.features, boosted=False)

@@ -40,7 +40,7 @@ def test_standard_candidates(data):
     logistic, tree, forest, boosted = data.estimators().values()
     assert (logistic.getMaxIter(), logistic.getStandardization(), tree.getMaxDepth()) == (1000, False, 8)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 12, 42)
-    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (300, 6, 0.05)
+    assert (boosted.trees, boosted.max_depth, boosted.rate) == (300, 6, 0.05)
 
 
 def test_training_set_is_balanced_and_made_from_training_rows_alone(data):

@@ -29,9 +29,9 @@ def planted(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), card_transactions=numbered)
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def short_boosting(monkeypatch):
-    """The standard 300 trees take minutes however few the rows are."""
+    """The standard 300 trees take 300 scans however few the rows are."""
     monkeypatch.setattr(classifiers, "boosted_trees", partial(classifiers.boosted_trees, trees=8))
 
 
@@ -47,6 +47,7 @@ def test_split_keeps_the_fraud_share(split):
     assert test.is_fraud.sum() == math.floor(len(test) * split.is_fraud.mean() + 0.5)
 
 
+@pytest.mark.usefixtures("short_boosting")
 @pytest.mark.parametrize(
     ("job", "least_auc"),
     [
@@ -64,6 +65,25 @@ def test_each_model_finds_the_pattern_in_held_out_rows(spark, planted, split, jo
     assert roc_auc(test.is_fraud.to_numpy(), test.fraud_probability.to_numpy()) >= least_auc
 
 
+def test_all_boosted_trees_beat_every_single_feature_with_a_hundred_test_frauds(spark, tmp_path):
+    random = np.random.default_rng(1)
+    components = random.normal(size=(4000, len(COMPONENTS)))
+    risk = components[:, 0] + components[:, 1] * components[:, 2] + random.normal(0, 0.5, 4000)
+    rows = [(n, 0.0, *v, 1.0, int(risk[n] > 1.5)) for n, v in enumerate(components.tolist())]
+    scored = fraud.fraud_boosted_fit(spark, write_tables(tmp_path, card_transactions=rows))
+    test = scored.where("split_name = 'test'").toPandas()
+    labels = test.is_fraud.to_numpy()
+
+    def average_precision(labels, scores):
+        return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+    assert labels.sum() >= 100
+    for measure in (roc_auc, average_precision):
+        single = max(measure(labels, sign * feature) for feature in components[test.row_id].T for sign in (1, -1))
+        assert measure(labels, test.fraud_probability.to_numpy()) > single
+
+
+@pytest.mark.usefixtures("short_boosting")
 def test_the_published_winner_relies_on_the_planted_features(spark, planted, split, tmp_path):
     report = fraud.fraud_train_and_publish(spark, planted, str(tmp_path)).toPandas().set_index("model_name")
     winner = load_bundle(Workspace(spark, str(tmp_path)))

@@ -142,6 +142,22 @@ def test_exported_trees_score_alike_and_have_exact_shapley_values(spark, example
     )
 
 
+def test_each_boosted_tree_is_a_newton_step_from_the_trees_before_it(spark, examples):
+    x, y, _, training = examples
+    model = classifiers.FittedClassifier.fit(classifiers.boosted_trees(trees=24, max_depth=3), training).export(spark)
+    assert (len(model.roots), model.depth) == (24, 3)
+    margin, weight = np.zeros(len(y)), len(y) / (2 * np.bincount(y)[y])
+    for root in model.roots:
+        node, predicted = np.full(len(y), root), 1 / (1 + np.exp(-margin))
+        for _ in range(model.depth):
+            goes_left = x[np.arange(len(y)), model.feature[node]] <= model.split_at[node]
+            node = np.where(goes_left, model.left[node], model.right[node])
+        gradient, hessian = (np.bincount(node, weight * term) for term in (predicted - y, predicted * (1 - predicted)))
+        np.testing.assert_allclose(model.value[node], (-0.05 * gradient / (hessian + 1))[node], atol=1e-12)
+        assert (model.cover[node] == np.bincount(node)[node]).all()
+        margin += model.value[node]
+
+
 def rating_rows(spark, matrix):
     users, movies = np.nonzero(matrix)
     return materialize(
