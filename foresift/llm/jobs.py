@@ -24,11 +24,11 @@ from foresift.sources.storage import materialize, new_folder
 
 # The training mix. Sources that no domain lists belong to the web, and sources of one language weigh the same.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedia": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6", "src7"),
     "news": ("src8", "src9", "src10", "src11"),
 }
-DOMAIN_WEIGHTS = {"web": 0.4, "reference": 0.25, "books": 0.2, "news": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.4, "encyclopedia": 0.25, "books": 0.2, "news": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
