@@ -55,12 +55,13 @@ def build_bwt(data: np.ndarray, offsets: np.ndarray, files: FileSystem, buffer_r
         symbols = data[starts[new.string] + column - 1] if column else np.zeros(strings, np.uint8)
         size += strings
         extension = _Extension(new.string, symbols, dtype)
-        with files.open_input_stream(f"column-{column + 1}") as old, files.open_output_stream(f"column-{column}") as out:
+        previous = f"column-{column + 1}"
+        with files.open_input_stream(previous) as old, files.open_output_stream(f"column-{column}") as out:
             for first in range(0, size, buffer_rows):
                 rows, inserted = _merge(old, new, symbols, first, min(first + buffer_rows, size), dtype)
                 out.write(rows)
                 extension.scan(rows, new.row[inserted] - first, inserted)
-        files.delete_file(f"column-{column + 1}")
+        files.delete_file(previous)
         new = extension.insertions() if column else new
     with files.open_input_stream("column-0") as finished:
         rows = np.frombuffer(finished.read_buffer(size * dtype.itemsize), dtype)
@@ -99,8 +100,10 @@ class _Extension:
 
     def scan(self, rows: np.ndarray, places: np.ndarray, slots: np.ndarray) -> None:
         """Take in the next rows, of which those at ``places`` are the insertions numbered ``slots``."""
-        fresh = slice(len(self.carried[1]), None)
-        rows, places, slots = map(np.concatenate, zip(self.carried, (rows, places, slots), strict=True))
+        last_rows, open_places, open_slots = self.carried
+        fresh = slice(len(open_places), None)
+        places, slots = np.append(open_places, places + len(last_rows)), np.append(open_slots, slots)
+        rows = np.append(last_rows, rows)
         symbols, is_new = rows.astype(np.uint8), np.zeros(len(rows), bool)
         is_new[places] = True
         by_symbol = np.argsort(symbols, kind="stable")
@@ -146,7 +149,8 @@ def first_occurrences(index: CollectionBwt, windows: np.ndarray, width: int, pos
     kind, position = np.empty((2, offsets[-1]), np.int64)
     for shift in range(windows.max()):
         strings, rows = strings[windows[strings] > shift], rows[windows[strings] > shift]
-        kind[offsets[strings] + shift], position[offsets[strings] + shift] = kind_of_row[rows], positions[strings] + shift
+        substrings = offsets[strings] + shift
+        kind[substrings], position[substrings] = kind_of_row[rows], positions[strings] + shift
         rows = one_shorter[rows - len(windows)]
     earliest = np.full(kind_of_row[-1] + 1, position.max())
     np.minimum.at(earliest, kind, position)
