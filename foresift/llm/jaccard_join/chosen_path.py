@@ -16,17 +16,18 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.llm.common.arrays import bounded_spans, ranges, whole_groups
+from foresift.llm.common.arrays import bounded_spans, flat_bytes, offsets_of, ranges, run_heads, whole_groups
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join.components import unite
+from foresift.operators.joins import join_lookup
 
 SKETCH_PLACES = 128
-_PROBED_PLACES = 16
+_PROBED_PLACES = 32
 _DENSE_SHARE = 0.75
-_EXPECTED_DEPTH = 4
+_EXPECTED_DEPTH = 8
 _PAIRS_AT_ONCE = 2**14
 
 
@@ -35,10 +36,11 @@ class ChosenPaths:
     threshold: float
     recall: float
     bucket_sets: int
+    task_sets: int
     seed: int
 
     def candidate_groups(self, sketches: DataFrame, staging: Staging) -> DataFrame:
-        """From rows ``(set_id, sketch)``, rows ``(root, set_id)``: the sets under one root are worth comparing.
+        """From rows ``(set_id, sketch, low_bytes)``, rows ``(root, set_id)`` of the sets that are worth comparing.
 
         Runs are repeated until a pair at the threshold is found with probability ``recall``, even if it had to
         stay together down to the deepest bucket.
@@ -47,10 +49,10 @@ class ChosenPaths:
         while self.recall_after(depths) < self.recall:
             deepest = max(depths, default=_EXPECTED_DEPTH)
             more = next(runs for runs in count(1) if self.recall_after(depths + [deepest] * runs) >= self.recall)
-            by_depth = self._search(sketches, range(len(depths), len(depths) + more), staging)
-            found += by_depth
-            depths += [len(by_depth)] * more
-        return staging.store(reduce(DataFrame.union, found).distinct())
+            groups = self._search(sketches, range(len(depths), len(depths) + more), staging).groupBy("root", "set_id")
+            found.append(staging.store(groups.agg(F.max("depth").alias("depth"))))
+            depths += [found[-1].agg(F.max("depth")).first()[0] or 1] * more
+        return reduce(DataFrame.union, found).select("root", "set_id").dropna()
 
     def recall_after(self, depths: Sequence[int]) -> float:
         """The probability that runs of these depths find a pair whose similarity is exactly the threshold."""
@@ -74,52 +76,72 @@ class ChosenPaths:
         """The sketch filter may cause a quarter of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 4))
 
-    def _search(self, sketches: DataFrame, runs: range, staging: Staging) -> list[DataFrame]:
-        """The groups that some runs find at each depth. All buckets of a depth are split by the same shuffle."""
+    def _search(self, sketches: DataFrame, runs: range, staging: Staging) -> DataFrame:
+        """A bucket that fits into a task is finished there. Larger ones are first split further across the cluster."""
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in runs))
-        splitting, by_depth = sketches.withColumn("path", F.explode(roots)), []
+        members, found = self._split(sketches.withColumn("path", F.explode(roots)).withColumn("depth", F.lit(0))), []
         while True:
-            children = self._split(splitting)
-            shared = children.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("root"))
-            shared = staging.store(shared.where("size > 1"))
-            members = staging.store(children.join(shared, "path").join(sketches, "set_id"))
-            small = members.where(F.col("size") <= self.bucket_sets).select("path", "set_id", "sketch")
-            sorted_buckets = small.repartition("path").sortWithinPartitions("path", "set_id")
-            by_depth.append(sorted_buckets.mapInArrow(self._brute_force, "root bigint, set_id bigint"))
-
-            large = members.where(F.col("size") > self.bucket_sets)
-            likeness = staging.store(_mean_similarity(large))
-            is_dense = F.col("similarity") >= _DENSE_SHARE * self.threshold
-            large = large.join(likeness, "path")
-            by_depth[-1] = by_depth[-1].union(large.where(is_dense).select("root", "set_id"))
-            if likeness.where(~is_dense).isEmpty():
-                return by_depth
-            splitting = large.where(~is_dense)
+            sizes = members.groupBy("path").count()
+            oversized = staging.store(sizes.where(F.col("count") > self.task_sets).select("path"))
+            fitting = join_lookup(members.drop("sketch"), oversized, "path", "left_anti")
+            sorted_buckets = fitting.repartition("path").sortWithinPartitions("path", "set_id")
+            found.append(sorted_buckets.mapInArrow(self._finish, "root bigint, set_id bigint, depth int"))
+            if oversized.count() == 0:
+                return reduce(DataFrame.union, found)
+            large = staging.store(join_lookup(members, oversized, "path", "left_semi"))
+            traits = staging.store(large.groupBy("path").agg(F.min("set_id").alias("root"), _mean_similarity()))
+            large, is_dense = join_lookup(large, traits, "path"), F.col("similarity") >= _DENSE_SHARE * self.threshold
+            found.append(large.where(is_dense).select("root", "set_id", "depth"))
+            members = self._split(large.where(~is_dense))
 
     def _split(self, members: DataFrame) -> DataFrame:
         chance = F.pmod(F.xxhash64("path"), F.lit(2**30)) / 2**30
         draws = members.withColumn("draw", F.explode(F.sequence(F.lit(1), F.floor(chance + 1 / self.threshold))))
         shingle = F.get("sketch", F.pmod(F.xxhash64("path", "draw"), F.lit(SKETCH_PLACES)).cast("int"))
-        return draws.select(F.xxhash64("path", "draw", shingle).alias("path"), "set_id")
+        path = F.xxhash64("path", "draw", shingle).alias("path")
+        return draws.select(path, F.expr("depth + 1 AS depth"), "set_id", "sketch", "low_bytes")
 
-    def _brute_force(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the sketches of all pairs in each bucket, and report what they connect instead of the pairs."""
+    def _finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Report what the similar sketches of each bucket connect, and in a row without sets the depth it took."""
         least = self._least_agreement()
-        for batch in whole_groups(batches, "path", 4096):
-            paths, ids, rows = batch["path"].to_numpy(), batch["set_id"].to_numpy(), np.arange(len(batch))
-            sketches = batch["sketch"].flatten().to_numpy().astype(np.uint8).reshape(len(batch), -1)
-            later, roots = np.searchsorted(paths, paths, "right") - rows - 1, rows.copy()
-            for first, last in bounded_spans(later, _PAIRS_AT_ONCE):
-                span = slice(first, last)
-                left, right = np.repeat(rows[span], later[span]), ranges(rows[span] + 1, later[span])
-                alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= least
-                unite(roots, left[alike], right[alike])
-            grouped = np.bincount(roots)[roots] > 1
-            yield pa.record_batch({"root": ids[roots[grouped]], "set_id": ids[grouped]})
-
-
-def _mean_similarity(members: DataFrame) -> DataFrame:
-    """Per bucket, the share of its pairs that agree in a sketch place, from counts that add up map-side."""
-    probes = members.select("path", "size", F.posexplode(F.slice("sketch", 1, _PROBED_PLACES)))
-    agreeing = F.sum(F.expr("count / size * (count - 1) / (size - 1)")) / _PROBED_PLACES
-    return probes.groupBy(*probes.columns).count().groupBy("path").agg(agreeing.alias("similarity"))
+        for batch in whole_groups(batches, "path", 2**14):
+            paths, ids = batch["path"].to_numpy(), batch["set_id"].to_numpy()
+            sketches, roots = flat_bytes(batch["low_bytes"])[0].reshape(len(ids), -1), np.arange(len(ids))
+            waiting, deepest = [(np.arange(len(ids)), paths, batch["depth"][0].as_py())], 0
+            while waiting:
+                rows, paths, depth = waiting.pop()
+                sizes = np.diff(np.flatnonzero(run_heads(paths)), append=len(paths))
+                is_small, deepest = sizes <= self.bucket_sets, max(deepest, depth)
+                _brute_force(sketches, rows[np.repeat(is_small, sizes)], sizes[is_small], least, roots)
+                for first, size in zip(offsets_of(sizes)[:-1][~is_small], sizes[~is_small], strict=True):
+                    bucket = rows[first : first + size]
+                    if np.mean((2 * (sketches[bucket] & 1).mean(axis=0) - 1) ** 2) >= _DENSE_SHARE * self.threshold:
+                        unite(roots, bucket, np.full(size, bucket[0]))
+                        continue
+                    chance = np.random.default_rng(int(paths[first]) % 2**64)
+                    for _ in range(int(chance.random() + 1 / self.threshold)):
+                        children = sketches[bucket, chance.integers(SKETCH_PLACES)] + chance.integers(2**62)
+                        order = np.argsort(children, kind="stable")
+                        waiting.append((bucket[order], children[order], depth + 1))
+            grouped = pa.array([None, *np.flatnonzero(np.bincount(roots)[roots] > 1).tolist()], pa.int64())
+            groups = pa.record_batch({"root": ids[roots], "set_id": ids}).take(grouped)
+            yield groups.append_column("depth", pa.repeat(pa.scalar(deepest, pa.int32()), len(groups)))
+
+
+def _brute_force(sketches: np.ndarray, rows: np.ndarray, sizes: np.ndarray, least: int, roots: np.ndarray) -> None:
+    """Unite the pairs within each of consecutive buckets of ``rows`` whose sketches agree in ``least`` places."""
+    places = np.arange(len(rows))
+    later = np.repeat(np.cumsum(sizes), sizes) - places - 1
+    for first, last in bounded_spans(later, _PAIRS_AT_ONCE):
+        span = slice(first, last)
+        left, right = np.repeat(rows[span], later[span]), rows[ranges(places[span] + 1, later[span])]
+        apart = roots[left] != roots[right]
+        left, right = left[apart], right[apart]
+        alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= least
+        unite(roots, left[alike], right[alike])
+
+
+def _mean_similarity() -> Column:
+    """Two sets agree in a sketch bit with probability ``(1 + similarity) / 2``, so the shares of set bits suffice."""
+    leanings = (F.avg(F.get("sketch", place).bitwiseAND(1)) * 2 - 1 for place in range(_PROBED_PLACES))
+    return (sum(leaning * leaning for leaning in leanings) / _PROBED_PLACES).alias("similarity")

@@ -20,7 +20,7 @@ from foresift.llm.jaccard_join.verification import count_links
 from foresift.operators.joins import salted_join
 from foresift.sources.storage import materialize
 
-_SKETCHED = "doc_id bigint, text_hash bigint, fingerprint binary, shingles bigint, sketch array<int>"
+_SKETCHED = "doc_id bigint, text_hash bigint, fingerprint binary, shingles bigint, sketch array<int>, low_bytes binary"
 
 
 def jaccard_classes(
@@ -30,6 +30,7 @@ def jaccard_classes(
     threshold: float = 0.8,
     recall: float = 0.995,
     bucket_sets: int = 512,
+    task_sets: int = 2**15,
     block_shingles: int = 2**18,
     seed: int = 42,
 ) -> DataFrame:
@@ -37,8 +38,8 @@ def jaccard_classes(
 
     Documents with equal sets are first merged. Chosen paths then find candidates, and every link is verified on the
     whole texts, so none is false. A pair exactly at the threshold is found with probability ``recall``, and a more
-    similar one more surely. No task holds more than ``bucket_sets`` sketches of a bucket, or two blocks of about
-    ``block_shingles`` shingles.
+    similar one more surely. Buckets of up to ``bucket_sets`` are compared by brute force. No task gets more than
+    ``task_sets`` sketches of one bucket, or holds more than two blocks of about ``block_shingles`` shingles.
 
     Returns per document ``doc_id``, ``class_id`` (the smallest id that a chain of links leads to), ``n_links`` (the
     other documents that it is linked to, copies included), ``set_id`` (the smallest id with the same set),
@@ -59,14 +60,14 @@ def jaccard_classes(
         firsts = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).drop("fingerprint")
         sets = staging.store(rows.join(firsts, "doc_id").withColumnRenamed("doc_id", "set_id"))
 
-        search = ChosenPaths(threshold, recall, bucket_sets, seed)
-        groups = search.candidate_groups(sets.select("set_id", "sketch"), staging)
+        search = ChosenPaths(threshold, recall, bucket_sets, task_sets, seed)
+        groups = search.candidate_groups(sets.select("set_id", "sketch", "low_bytes"), staging)
         links = count_links(groups, sets, texts, staging, shingle_words, threshold, block_shingles)
         totals = links.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("linked_sets", "linked_rows")))
         linked = totals.join(connected_components(links, staging), "node", "left").withColumnRenamed("node", "set_id")
         verdicts = sets.select("set_id", "fingerprint", "copies").join(linked, "set_id", "left")
         return materialize(
-            salted_join(rows.drop("sketch"), verdicts, ["fingerprint"], "left").selectExpr(
+            salted_join(rows.drop("sketch", "low_bytes"), verdicts, ["fingerprint"], "left").selectExpr(
                 "doc_id",
                 "coalesce(root, set_id, doc_id) AS class_id",
                 "coalesce(linked_rows, 0) + coalesce(copies - 1, 0) AS n_links",
@@ -87,13 +88,14 @@ def _sketch(shingle_words: int, seed: int, batches: Iterator[pa.RecordBatch]) ->
     for batch in bounded_batches(batches, "text"):
         hashes, offsets = shingle_sets(batch["text"], shingle_words)
         sums = np.column_stack([item_sums(hashes, offsets), item_sums(scramble(hashes), offsets)])
-        rows = np.arange(len(batch) + 1)
+        rows, sketches = np.arange(len(batch) + 1), min_hashes(hashes, offsets, SKETCH_PLACES, seed).ravel()
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "fingerprint": binary_column(sums.ravel(), 2 * rows),
                 "shingles": np.diff(offsets),
-                "sketch": list_column(min_hashes(hashes, offsets, SKETCH_PLACES, seed).ravel(), SKETCH_PLACES * rows),
+                "sketch": list_column(sketches, SKETCH_PLACES * rows),
+                "low_bytes": binary_column(sketches.astype(np.uint8), SKETCH_PLACES * rows),
             }
         )

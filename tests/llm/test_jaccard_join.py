@@ -12,6 +12,8 @@ from foresift.sources.storage import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of, stored
 
+SMALL_TASKS = {"bucket_sets": 5, "task_sets": 15, "block_shingles": 6000}
+
 
 def shingles(text):
     words = (text or "").encode().lower().split()
@@ -46,7 +48,7 @@ def classes_of(table, **options):
     return rows_of(jaccard_classes(table, **options).select("doc_id", "class_id", "n_links"))
 
 
-@pytest.mark.parametrize("options", [{}, {"bucket_sets": 12, "block_shingles": 6000}], ids=["whole", "split"])
+@pytest.mark.parametrize("options", [{}, SMALL_TASKS], ids=["whole", "split"])
 def test_classes_and_links_equal_brute_force(spark, options):
     chain, boilerplate = prose("chain", 400).split(), prose("footer", 40)
     rows = [*odd_rows(), *((n, edited(prose("crowd", 150), n, n % 4)) for n in range(90))]
@@ -65,7 +67,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
 
 
 def test_deeper_runs_promise_less_and_more_runs_more():
-    search = ChosenPaths(0.8, 0.995, 512, 0)
+    search = ChosenPaths(0.8, 0.995, 512, 4096, 0)
     assert 0 == search.recall_after([]) < search.recall_after([9]) < search.recall_after([1])
     assert search.recall_after([1]) == pytest.approx(0.75 * 0.8 + 0.25 * 0.96, abs=0.005)
     assert search.recall_after([9] * 20) > 0.995
