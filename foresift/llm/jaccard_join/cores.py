@@ -1,0 +1,55 @@
+"""The members of a crowd of near copies that are linked to one another for certain, and so need no comparing.
+
+Take any set P. If x lacks ``m(x)`` of its shingles and has ``e(x)`` others, then x and y have at least
+``|P| - m(x) - m(y)`` shingles in common, and at most ``|P| + e(x) + e(y)`` together. So all sets with
+``m + threshold * e <= (1 - threshold) * |P| / 2`` reach the threshold pairwise. They are the crowd's core. For P we
+take the shingles that most of a few members have; that choice decides how much work is saved, never the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foresift.llm.common.arrays import bounded_batches
+from foresift.llm.common.shingles import shingle_sets
+from foresift.llm.common.staging import Staging
+from foresift.operators.joins import join_lookup
+from foresift.operators.ordering import top_k_per_group
+
+_VOTERS = 9
+
+
+def with_core_flag(
+    members: DataFrame, crowds: DataFrame, staging: Staging, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Add ``core`` to stored rows with ``set_id``, ``home`` and ``text``. It is false outside the homes ``crowds``."""
+    outside = members.withColumn("core", F.lit(False))
+    if crowds.count() == 0:
+        return outside
+
+    def vote(voters: pa.Table) -> pa.Table:
+        shingles, votes = np.unique(shingle_sets(voters["text"], shingle_words)[0], return_counts=True)
+        return pa.table({"home": voters["home"][:1], "typical": [shingles[2 * votes > len(voters)].tobytes()]})
+
+    def is_core(own: np.ndarray, typical: np.ndarray) -> bool:
+        shared = len(np.intersect1d(own, typical, assume_unique=True))
+        deviation = len(typical) - shared + threshold * (len(own) - shared)
+        return 2 * deviation < (1 - threshold) * len(typical) - 1e-6
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text"):
+            hashes, offsets = shingle_sets(batch["text"], shingle_words)
+            typical = (np.frombuffer(value.as_buffer(), np.uint64) for value in batch["typical"])
+            flags = list(map(is_core, np.split(hashes, offsets[1:-1]), typical))
+            yield batch.drop_columns("typical").append_column("core", pa.array(flags))
+
+    crowded = join_lookup(members, crowds, "home", "left_semi")
+    voters = top_k_per_group(crowded, ["home"], [F.xxhash64("set_id")], _VOTERS, "turn")
+    typical = staging.store(voters.groupBy("home").applyInArrow(vote, "home bigint, typical binary"))
+    flagged = join_lookup(members, typical, "home").select(*members.columns, "typical").mapInArrow(flag, outside.schema)
+    return join_lookup(outside, crowds, "home", "left_anti").unionByName(staging.store(flagged))

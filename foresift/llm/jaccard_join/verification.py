@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import owners, run_heads
-from foresift.llm.common.documents import DOCUMENT_KEY
 from foresift.llm.common.shingles import shingle_sets
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join.components import unite
+from foresift.llm.jaccard_join.cores import with_core_flag
 
 # A set counts as this many shingles more, which bounds a block's sets as well as its shingles.
 _SET_OVERHEAD = 256
@@ -30,33 +30,47 @@ def count_links(
 ) -> DataFrame:
     """Compare the sets that share a root in ``groups`` on their whole texts.
 
-    Every candidate belongs to one block of bounded size, mostly with all its partners. Two blocks are compared in a
-    tile, which gets only the sets that have a candidate in the other block. A pair lies in exactly one tile,
-    however many runs found it. Per set and tile, the result has the ``root`` that it is connected with there, and
-    the numbers of sets and of rows that it is linked to.
+    Every candidate has one home, mostly with all its partners. A home is one part, or if it is a crowd then two: its
+    core, whose links to itself are known, and the rest. Parts are dealt into blocks of bounded size, and two blocks
+    are compared in a tile, which gets only the sets that have a candidate in the other block's part. A pair lies in
+    at most one tile, however many runs found it.
+
+    Per set and tile or core, the result has the ``root`` that the set is connected with there, and the numbers of
+    sets and of rows that it is linked to.
     """
-    placed = staging.store(_assign_blocks(groups, sets, block_shingles, staging))
-    blocks_of_root = groups.join(placed, "set_id").selectExpr("root", "block AS other").distinct()
-    meets = groups.join(staging.store(blocks_of_root), "root").select("set_id", "other").distinct()
-    members = placed.withColumn("doc_id", F.col("set_id")).hint("shuffle_hash").join(texts, DOCUMENT_KEY)
-    members = members.select("set_id", "block", "copies", "text").distinct().join(meets, "set_id")
-    tiles = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    blocks = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / block_shingles).alias("blocks")
+    members = staging.store(_with_homes(groups, sets, texts))
+    crowds = staging.store(members.groupBy("home").agg(blocks).where("blocks > 1").select("home"))
+    members = with_core_flag(members, crowds, staging, shingle_words, threshold)
+    members = members.withColumn("part", F.xxhash64("home", "core"))
+    totals = F.min("set_id").alias("first"), F.count("*").alias("part_sets"), F.sum("copies").alias("part_rows")
+    placed = staging.store(members.join(staging.store(members.groupBy("part").agg(blocks, *totals)), "part"))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("set_id"), shingle_words, threshold)
 
-    return staging.store(tiles.groupBy("low", "high").applyInArrow(compare, _LINKS))
+    compared = _tiles(groups, placed, staging).groupBy("low", "high").applyInArrow(compare, _LINKS)
+    certain = placed.where("core").selectExpr("set_id", "first", "part_sets - 1", "part_rows - copies")
+    return staging.store(compared.union(certain))
 
 
-def _assign_blocks(groups: DataFrame, sets: DataFrame, block_shingles: int, staging: Staging) -> DataFrame:
-    """Sets go with the lowest root of their lowest root, and are dealt over as many blocks as that takes."""
+def _with_homes(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidates with their texts. A set's home is the lowest root of its lowest root."""
     lowest = groups.groupBy("set_id").agg(F.min("root").alias("root"))
     homes = lowest.join(lowest.toDF("root", "home"), "root").join(sets, "set_id")
-    homes = staging.store(homes.select("set_id", "text_hash", "copies", "home", "shingles"))
-    needed = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / block_shingles)
-    dealt = homes.join(staging.store(homes.groupBy("home").agg(needed.alias("blocks"))), "home")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return dealt.select("set_id", "text_hash", "copies", block.alias("block"))
+    homes = homes.select("set_id", "text_hash", "copies", "home", "shingles").hint("shuffle_hash")
+    return homes.join(texts.withColumnRenamed("doc_id", "set_id"), ["set_id", "text_hash"]).distinct().drop("text_hash")
+
+
+def _tiles(groups: DataFrame, placed: DataFrame, staging: Staging) -> DataFrame:
+    """Each set once for every block that it has to meet, with the two blocks as ``low`` and ``high``."""
+    present = groups.join(placed, "set_id").selectExpr("root", "part AS other_part", "blocks AS other_blocks")
+    meets = groups.join(staging.store(present.distinct()), "root").drop("root").distinct()
+    visits = placed.join(meets, "set_id").where("NOT (core AND part = other_part)")
+    visits = visits.withColumn("number", F.expr("explode(sequence(0L, other_blocks - 1))"))
+    own, other = F.xxhash64("part", F.pmod(F.xxhash64("set_id"), "blocks")), F.xxhash64("other_part", "number")
+    tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    return visits.select("set_id", "copies", "text", own.alias("block"), *tile)
 
 
 def _compare_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:

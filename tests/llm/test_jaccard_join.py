@@ -5,7 +5,7 @@ import pytest
 
 from foresift.llm import jobs
 from foresift.llm.common.staging import Staging
-from foresift.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from foresift.llm.jaccard_join import drop_near_duplicates, jaccard_classes, verification
 from foresift.llm.jaccard_join.chosen_path import ChosenPaths
 from foresift.llm.jaccard_join.components import connected_components
 from foresift.sources.storage import small_table
@@ -58,6 +58,15 @@ def test_classes_and_links_equal_brute_force(spark, options):
     assert classes_of(documents(spark, rows), recall=0.9999, **options) == by_brute_force(rows)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatch):
+    def forbidden(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(verification, "_compare_tile", forbidden)
+    rows = [(n, edited(prose("crowd", 300), n, 2)) for n in range(1500)]
+    assert classes_of(documents(spark, rows)) == [(n, 0, 1499) for n in range(1500)]
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     lengths = {0: 104, 1: 84, 2: 67}
     rows = [(3 * n + kind, prose(n, words)) for n in range(400) for kind, words in lengths.items()]
