@@ -119,7 +119,7 @@ def test_a_saved_winner_is_explained_on_the_inputs_that_it_scores(spark, tiny, t
     totals = workspace.load("attributions").groupBy("row_id").agg(F.expr("max(base_value) + sum(attribution) AS total"))
     scored = score_payments(read_table(spark, tiny, "card_transactions"), model).join(totals, "row_id").toPandas()
     explained = 1 / (1 + np.exp(-scored.total)) if name == "logistic" else scored.total
-    assert len(scored) > 100
+    assert len(scored) == totals.count() > 0
     np.testing.assert_allclose(explained, scored.fraud_probability, rtol=0, atol=1e-8)
 
 
