@@ -29,8 +29,7 @@ def texts_of(documents: DataFrame, *columns: Column | str) -> DataFrame:
 
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``documents`` for each ``(doc_id, text_hash)`` of ``chosen``."""
-    whole_row = F.struct(*(documents[position] for position in range(len(documents.columns))))
-    rows = identified(documents, text_hash(), whole_row.alias("row"))
+    rows = identified(documents, text_hash(), F.struct("*").alias("row"))
     rows = rows.join(chosen.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
     repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
     return rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
