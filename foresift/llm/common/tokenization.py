@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,10 +18,12 @@ from foresift.llm.common.words import is_space
 
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
-_BYTES_PER_CALL = 2**12
+_BYTES_PER_CALL = 2**13
+# Latin-1 letters in UTF-8, perhaps after a blank.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 
 # A tokenizer that encodes this differently word by word than as a whole is given whole texts.
-_PROBE = "It's a test, isn't it.\n\nTwo  blanks \t\n é über.  12,5 x... U.S.A., a.b,c\r\n (end) 東京 . "
+_PROBE = "It's a test, isn't it.\n\nTwo  blanks \t\n é Über CamelCase.  12,5 x... U.S.A., a.b,c\r\n (end) 東京 . "
 
 
 def _byte_class(members: Iterable[int]) -> np.ndarray:
@@ -54,11 +57,14 @@ class _WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.spelling = ["\0", *(self._as_piece(chr(code)) for code in range(1, 256))]
+        self.spelling[ord(" ")] = self._as_piece(" a").removesuffix(self._as_piece("a"))
         self.by_word = True
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = " and \n\n".join([_PROBE, *added, _PROBE])
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         self.by_word = self.encode(pa.array([probe]))[0].tolist() == whole
+        self.known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
@@ -70,22 +76,38 @@ class _WordEncoder:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self.known.get, words))
-        new = np.array([place for place, ids in enumerate(encoded) if ids is None], np.int64)
-        for first, last in bounded_spans(np.diff(flat_bytes(distinct)[1])[new], _BYTES_PER_CALL):
-            places = new[first:last]
-            for place, word, ids in zip(places.tolist(), words[places], self._tokenize(words[places]), strict=True):
-                encoded[place] = ids
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self.known[word] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _tokenize(self, words: np.ndarray) -> np.ndarray:
+        words, sizes = distinct.to_numpy(zero_copy_only=False), np.diff(flat_bytes(distinct)[1])
+        encoded = [pa.array(list(map(self.known.get, words)), pa.binary())]
+        new = np.flatnonzero(encoded[0].is_null())
+        is_plain = np.array(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD)) & self.by_word
+        source = np.arange(len(words))
+        for places, tokenize in ((new[is_plain], self._tokenize_plain), (new[~is_plain], self._tokenize)):
+            for first, last in bounded_spans(sizes[places], _BYTES_PER_CALL):
+                encoded.append(tokenize(words[places[first:last]]))
+        source[np.concatenate([new[is_plain], new[~is_plain]])] = len(words) + np.arange(len(new))
+        ids = pa.concat_arrays(encoded).take(source)
+        short = new[sizes[new] <= _LONGEST_REMEMBERED]
+        self.known.update(zip(words[short], ids.take(short).to_numpy(zero_copy_only=False), strict=True))
+        return ids
+
+    def _tokenize(self, words: np.ndarray) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words]
         encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return binary_column(np.array(encoding.ids, self.dtype), offsets_of(lengths)).to_numpy(zero_copy_only=False)
+        return binary_column(np.array(encoding.ids, self.dtype), offsets_of(lengths))
+
+    def _tokenize_plain(self, words: np.ndarray) -> pa.Array:
+        """Most of a tokenizer's time goes into finding pieces. A plain word is one piece, and goes to its model."""
+        split, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        for piece in b"\0".join(words).decode().translate(self.spelling).split("\0"):
+            ids += [token.id for token in split(piece)]
+            ends.append(len(ids))
+        return binary_column(np.array(ids, self.dtype), np.array(ends))
+
+    def _as_piece(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
 
 
 class DocumentTokenizer:
