@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import owners, run_heads
@@ -12,9 +14,11 @@ from foresift.llm.common.shingles import shingle_sets
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join.components import unite
 from foresift.llm.jaccard_join.cores import with_core_flag
+from foresift.sources.storage import shuffle_width
 
 # A set counts as this many shingles more, which bounds a block's sets as well as its shingles.
 _SET_OVERHEAD = 256
+_LEAST_BLOCK_SETS = 48
 _COLUMNS_AT_ONCE = 2048
 _LINKS = "node bigint, root bigint, linked_sets bigint, linked_rows bigint"
 
@@ -38,7 +42,7 @@ def count_links(
     Per set and tile or core, the result has the ``root`` that the set is connected with there, and the numbers of
     sets and of rows that it is linked to.
     """
-    blocks = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / block_shingles).alias("blocks")
+    blocks = _blocks_needed(block_shingles, shuffle_width(staging.spark))
     members = staging.store(_with_homes(groups, sets, texts))
     crowds = staging.store(members.groupBy("home").agg(blocks).where("blocks > 1").select("home"))
     members = with_core_flag(members, crowds, staging, shingle_words, threshold)
@@ -54,6 +58,13 @@ def count_links(
     return staging.store(compared.union(certain))
 
 
+def _blocks_needed(block_shingles: int, tasks: int) -> Column:
+    """Enough blocks to bound their size, and for a large group also enough to give every task one of its tiles."""
+    for_memory = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / block_shingles)
+    for_balance = F.least(F.floor(F.count("*") / _LEAST_BLOCK_SETS), F.lit(math.isqrt(2 * tasks)))
+    return F.greatest(for_memory, for_balance).alias("blocks")
+
+
 def _with_homes(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidates with their texts. A set's home is the lowest root of its lowest root."""
     lowest = groups.groupBy("set_id").agg(F.min("root").alias("root"))
