@@ -50,7 +50,7 @@ _RESULT = (
 Batches = Iterator[pa.RecordBatch]
 
 
-def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segments: int = 4096) -> DataFrame:
+def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segments: int = 1024) -> DataFrame:
     """Remove every byte of a UTF-8 text that lies in a string of ``min_bytes`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further ahead in the same text, overlaps included. Strings never cross
@@ -76,10 +76,11 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segment
         segments = distinct_segments(regions, min_bytes, anchor_lengths, anchor_segments, staging)
         tasks = max(shuffle_width(spark), segments.count() * min_bytes // (4 * _COLLECTION_BYTES))
         routed = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-        firsts = routed.mapInArrow(partial(_first_windows, min_bytes, staging.uri), f"{_LOCATION}, end bigint")
+        find_firsts = partial(_first_windows, min_bytes, staging.uri)
+        firsts = staging.store(routed.mapInArrow(find_firsts, f"{_LOCATION}, end bigint"))
 
         examined = regions.select(*DOCUMENT_KEY, "start", F.col("start") + F.length("bytes") - min_bytes + 1)
-        runs = materialize(staging.store(_runs_per_text(firsts.union(examined.distinct()), DOCUMENT_KEY)))
+        runs = materialize(_runs_per_text(firsts.union(examined.distinct()), DOCUMENT_KEY))
     return texts.join(runs.hint("shuffle_hash"), DOCUMENT_KEY, "left").mapInArrow(partial(_cut_out, min_bytes), _RESULT)
 
 
