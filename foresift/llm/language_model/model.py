@@ -163,7 +163,7 @@ def _score_blocks(model: NgramModel, blocks: DataFrame, staging: Staging) -> Dat
         def opened(file: str | None) -> TrieShard:
             return TrieShard(map_arrays(uri, file, SIGNATURE) if file else {}, routing.order)
 
-        for batch in bounded_batches(batches, "grams", 2**19):
+        for batch in bounded_batches(batches, "grams"):
             for first, last in pairwise(destinations(batch["shard"].to_numpy())[1].tolist()):
                 asked = batch.slice(first, last - first)
                 grams = unpack(asked["grams"]).reshape(-1, routing.order).T

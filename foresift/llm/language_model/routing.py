@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import offsets_of, ranges, row_order, run_heads, scramble
 from foresift.llm.language_model.parcels import unpack
-from foresift.llm.language_model.vocabulary import per_document, single_rows
+from foresift.llm.language_model.vocabulary import UNKNOWN, per_document, single_rows
 
 # A prefix is crowded only above this share of all tokens, which bounds the list that every task gets.
 _MOST_CROWDED = 2**20
@@ -34,11 +36,12 @@ class Routing:
 
     def keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The key that each n-gram is routed by, and the n-grams for which that takes all of their words."""
-        keys, deeper = np.zeros(grams.shape[1], np.int64), np.arange(grams.shape[1])
-        for place, words in enumerate(grams):
-            if place:
-                deeper = deeper[self._crowd_of(keys[deeper]) >= 0]
-            keys[deeper] = _extended(keys[deeper], words[deeper])
+        keys = newest = _extended(0, grams[0])
+        deeper = np.arange(len(keys))
+        for words in grams[1:]:
+            crowded = np.flatnonzero(pc.is_in(newest, pa.array(self.crowded)))
+            deeper = deeper[crowded]
+            keys[deeper] = newest = _extended(newest[crowded], words[deeper])
         return keys, deeper
 
     def corpus_counts(self, prefixes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -48,13 +51,14 @@ class Routing:
         return counts
 
     def arrange(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The different n-grams, sorted by shard and words; their shards; and each given n-gram's place among them."""
-        shards = self.keys(grams)[0] % self.shards
-        order = row_order(shards, *grams)
-        grams, places = grams.take(order, axis=1), np.empty(len(order), np.int64)
+        """The n-grams by shard with repeats merged, their shards, and each given n-gram's place among them."""
+        shards = (self.keys(grams)[0] & (2**31 - 1)) * self.shards >> 31
+        mingled = reduce(lambda so_far, words: (so_far + words) * 0x2545F4914F6CDD1D, grams, np.int64(0))
+        order = row_order(shards, mingled >> 32 & (2**24 - 1))
+        grams, places = grams.take(order, axis=1), np.empty(len(order), np.int32)
         heads = run_heads(*grams)
-        places[order] = np.cumsum(heads) - 1
-        return grams.compress(heads, axis=1), shards[order[heads]], places
+        places[order] = np.cumsum(heads, dtype=np.int32) - 1
+        return grams.compress(heads, axis=1), shards[order.compress(heads)], places
 
     def _crowd_of(self, keys: np.ndarray) -> np.ndarray:
         return pc.index_in(keys, pa.array(self.crowded)).fill_null(-1).to_numpy()
@@ -67,15 +71,19 @@ def _extended(keys: np.ndarray | int, words: np.ndarray) -> np.ndarray:
 def block_grams(block: pa.RecordBatch | pa.Table, order: int, *, training_only: bool) -> np.ndarray:
     """One column per token: the n-gram that starts at the token before it.
 
-    The end token also stands before a text's first word, and fills the n-grams that reach beyond the text.
+    The end token also stands before a text's first word, and fills the n-grams that reach beyond the text. Nothing
+    can be found after an unknown word, so all that follows one counts as unknown too, and such n-grams merge.
     """
     tokens, lengths = unpack(block["tokens"]), per_document(block, "n_tokens")
-    padded = np.full(len(tokens) + order * len(lengths), tokens[-1])
+    padded = np.full(len(tokens) + order * len(lengths), tokens[-1], np.int32 if tokens.max() < 2**31 else np.int64)
     starts = ranges(offsets_of(lengths + order)[:-1], lengths)
     padded[starts + 1] = tokens
     if training_only:
         starts = starts[np.repeat(per_document(block, "training"), lengths)]
-    return np.stack([padded[place:][starts] for place in range(order)])
+    grams = np.stack([padded[place:][starts] for place in range(order)])
+    for earlier, later in pairwise(grams):
+        later[earlier == UNKNOWN] = UNKNOWN
+    return grams
 
 
 def plan_routing(blocks: DataFrame, vocabulary: DataFrame, tokens: int, order: int, shard_tokens: int) -> Routing:

@@ -98,11 +98,11 @@ class TrieShard:
         """Per n-gram, the codes ``own, rest, own, ..., own`` of its prefixes from the shortest to the whole.
 
         A prefix that was never seen has no probability of its own, and leaves all weight to the shorter context.
-        Neighbouring n-grams share the search for a common prefix.
+        The n-grams are sorted first, so that they share the search for a common prefix.
         """
         codes = np.full((grams.shape[1], 2 * self.order - 1), IMPOSSIBLE, np.uint8)
         codes[:, 1::2] = CERTAIN
-        asking, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        asking, nodes = row_order(*grams), np.zeros(len(codes), np.int64)
         for level, (pointers, words) in enumerate(self.levels):
             ids = grams[level][asking]
             heads = run_heads(nodes, ids)
