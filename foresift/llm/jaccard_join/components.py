@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +22,15 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = jumped
 
 
-def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
-    """From edges ``(node, root)`` with ``root <= node``, each node's smallest connected ``root``, if there is one.
+def connected_components(edges: DataFrame, staging: Staging, task_edges: int = 2**19) -> DataFrame:
+    """From stored edges ``(node, root)``, each node's smallest connected ``root``, if that is another node.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a logarithmic number of
-    rounds in practice and never gather a node's neighbours. Adaptive execution splits the joins on a hub.
+    Every task first contracts its own edges, ``task_edges`` at a time. What is left is joined by the large-star and
+    small-star steps of Kiveris et al. (2014), which need a logarithmic number of rounds in practice and never gather
+    a node's neighbours. Adaptive execution splits the joins on a hub.
     """
-    links = staging.store(edges.where("root < node").select("node", "root").distinct())
+    per_task = edges.select("node", "root").coalesce(edges.count() // task_edges + 1)
+    links = staging.store(per_task.mapInArrow(partial(_contract, task_edges), "node bigint, root bigint"))
     while not _is_star_forest(links):
         above = _lowest_neighbours(links).withColumnRenamed("node", "root")
         jumped = links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
@@ -37,6 +43,24 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
     return links
 
 
+def _contract(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.Table.from_batches(held)
+        nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *ends.reshape(2, -1))
+        return pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= task_edges:
+            yield stars(waiting)
+            waiting = []
+    if waiting:
+        yield stars(waiting)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -82,11 +82,13 @@ def test_deeper_runs_promise_less_and_more_runs_more():
     assert search.recall_after([9] * 20) > 0.995
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("task_edges", [10, 1000])
+def test_components_of_a_long_path_and_a_star(spark, task_edges):
     path = Random(0).sample(range(60), 60)
     edges = [*((max(pair), min(pair)) for pair in pairwise(path)), *((500, leaf) for leaf in range(100, 200))]
     with Staging(spark) as staging:
-        roots = rows_of(connected_components(small_table(spark, edges, "node bigint, root bigint"), staging))
+        dealt = small_table(spark, edges, "node bigint, root bigint").repartition(9)
+        roots = rows_of(connected_components(dealt, staging, task_edges))
     assert roots == [*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 200), 500])]
 
 
