@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def fraud_upload_scoring(
     concurrently(
         spark,
         lambda: workspace.save("rejected_uploads", uploads.join(reasons, "upload_id")),
-        lambda: write_extended_files(scored, "upload_id", EXPORTED, workspace.path("scored_uploads")),
+        lambda: workspace.commit("scored_uploads", partial(write_extended_files, scored, "upload_id", EXPORTED)),
     )
     return scored.select("upload_id", "record_no", "amount", "amount_scaled", "hour_of_day", *VERDICT)
 

@@ -57,6 +57,11 @@ def read_csv(
     return rows.repartition(tasks) if has_text and len(cells.inputFiles()) < tasks else rows
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write headed CSV to a new folder, so that ``read_csv`` finds the text as it was."""
+    frame.write.options(**CSV_DIALECT).csv(path)
+
+
 def _typed(heading: str, field: StructField) -> str:
     if field.dataType == StringType():
         return f"nullif(`{heading}`, '') AS {field.name}"

@@ -142,4 +142,4 @@ def write_extended_files(records: DataFrame, key: str, added: Sequence[str], pat
     headers = dealt.select("head", "part").distinct().withColumn("line", F.concat_ws(",", "head", *map(F.lit, added)))
     both = lines.unionByName(headers, allowMissingColumns=True).withColumn("layout", F.md5("head")).drop("head")
     in_order = both.repartitionById(parts, "part").sortWithinPartitions("layout", F.asc_nulls_first(key), "record_no")
-    in_order.select("layout", "line").write.mode("overwrite").partitionBy("layout").text(path)
+    in_order.select("layout", "line").write.partitionBy("layout").text(path)

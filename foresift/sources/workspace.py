@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foresift.sources.csv_files import CSV_DIALECT
 from foresift.sources.storage import hadoop_path, new_folder, path_exists
 
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
+# A reader may still be busy with the version before the newest.
+_REFRESHED_VERSIONS_KEPT = 2
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Saving replaces the table of that name and returns it as stored. Nothing else in the folder is touched."""
+    """Saving writes the next version of a table, ``NAME/1``, ``NAME/2`` and so on, and then marks it as committed.
+
+    Readers take the latest committed version. So a crash leaves the one before in force, a table can be computed from
+    its own last version, and nothing that an earlier run wrote is ever removed.
+    """
 
     spark: SparkSession
     folder: str
+    _refreshed: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Workspace:
@@ -34,46 +42,62 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def has(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+    def commit(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` create the folder of a new version, which is committed and returned if that succeeds."""
+        version = f"{self.path(name)}/{max(self._numbered(name), default=0) + 1}"
+        write(version)
+        system, marker = hadoop_path(self.spark, f"{version}/{_COMMITTED}")
+        system.createNewFile(marker)
+        return version
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
-        frame.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+        """Commit a frame as Parquet, and return it as stored."""
+        return self.spark.read.schema(frame.schema).parquet(self.commit(name, frame.write.parquet))
 
     def save_json(self, name: str, frame: DataFrame) -> DataFrame:
         """One JSON document per row; structs and arrays become nested objects and lists."""
-        frame.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
-        return self.spark.read.schema(frame.schema).json(self.path(name))
-
-    def save_csv(self, name: str, frame: DataFrame) -> DataFrame:
-        frame.write.options(**CSV_DIALECT).csv(self.path(name), mode="overwrite")
-        return self.spark.read.schema(frame.schema).options(**CSV_DIALECT).csv(self.path(name), multiLine=True)
-
-    def publish(self, name: str, frame: DataFrame) -> None:
-        """Write a new version of a small table, and only then mark it as committed. Earlier versions stay."""
-        version = f"{self.path(name)}/{max(self._versions(name), default=0) + 1}"
-        frame.write.parquet(version)
-        system, marker = hadoop_path(self.spark, f"{version}/{_COMMITTED}")
-        system.createNewFile(marker)
+        version = self.commit(name, partial(frame.write.json, ignoreNullFields=False))
+        return self.spark.read.schema(frame.schema).json(version)
+
+    def refresh(self, name: str, frame: DataFrame) -> DataFrame:
+        """Save a table that a stream rewrites for every batch, and remove the older versions that this object wrote."""
+        own = self._refreshed.setdefault(name, [])
+        own.append(self.commit(name, frame.write.parquet))
+        if len(own) > _REFRESHED_VERSIONS_KEPT:
+            system, outdated = hadoop_path(self.spark, own.pop(0))
+            system.delete(outdated, True)
+        return self.spark.read.schema(frame.schema).parquet(own[-1])
+
+    def save_batch(self, name: str, batch_id: int, frame: DataFrame) -> DataFrame:
+        """Save one micro-batch of a growing table. A batch that is replayed supersedes its own earlier version."""
+        return self.save(f"{name}/{batch_id}", frame)
+
+    def latest(self, name: str) -> str | None:
+        """The folder of a table's latest committed version."""
+        versions = (f"{self.path(name)}/{number}" for number in sorted(self._numbered(name), reverse=True))
+        return next((version for version in versions if path_exists(self.spark, f"{version}/{_COMMITTED}")), None)
 
-    def published(self, name: str, schema: StructType) -> DataFrame:
-        """The latest committed version of a table, or no rows if there is none."""
-        versions = (f"{name}/{number}" for number in sorted(self._versions(name), reverse=True))
-        latest = next((version for version in versions if self.has(f"{version}/{_COMMITTED}")), f"{name}/0")
-        return self.load_or_empty(latest, schema)
-
-    def _versions(self, name: str) -> list[int]:
-        system, folder = hadoop_path(self.spark, self.path(name))
-        entries = [entry.getPath().getName() for entry in system.listStatus(folder)] if self.has(name) else []
-        return [int(entry) for entry in entries if entry.isdigit()]
+    def has(self, name: str) -> bool:
+        return self.latest(name) is not None
 
     def load(self, name: str) -> DataFrame:
-        if not self.has(name):
+        version = self.latest(name)
+        if version is None:
             raise FileNotFoundError(f"{name} is absent from {self.folder}; run the job that writes it first")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(version)
 
     def load_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        """A table that may not have been written to yet."""
-        paths = [self.path(name)] if self.has(name) else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        """A table that may not have been saved yet."""
+        return self._read([name], schema)
+
+    def load_batches(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of all batches that ``save_batch`` has committed, each batch once."""
+        return self._read([f"{name}/{batch_id}" for batch_id in self._numbered(name)], schema)
+
+    def _read(self, names: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*filter(None, map(self.latest, names)))
+
+    def _numbered(self, name: str) -> list[int]:
+        system, folder = hadoop_path(self.spark, self.path(name))
+        entries = [entry.getPath().getName() for entry in system.listStatus(folder)] if system.exists(folder) else []
+        return [int(entry) for entry in entries if entry.isdecimal()]

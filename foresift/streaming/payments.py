@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foresift.functions.time import utc_hour_start
 from foresift.plans.fraud.models import scoring_model
 from foresift.plans.fraud.scoring import VERDICT, score_payments, score_summary
+from foresift.sources.storage import path_exists
 from foresift.sources.tables import stream_table
 from foresift.sources.workspace import Workspace
 from foresift.streaming.runner import run_stream
@@ -30,11 +31,10 @@ def fraud_stream_score(
     model, workspace = scoring_model(spark, data_dir, bundle=bundle, threshold=threshold), Workspace.at(spark, output)
     arrivals = stream_table(spark, data_dir, "incoming_transactions", files_per_batch)
     scored = score_payments(arrivals, model).select("txn_id", "sent_at", *VERDICT)
+    sink = workspace.path(SCORED)
     if model is not None:
-        run_stream(
-            scored.writeStream.format("parquet").option("path", workspace.path(SCORED)), workspace, SCORED, every
-        )
-    return workspace.load_or_empty(SCORED, scored.schema)
+        run_stream(scored.writeStream.format("parquet").option("path", sink), workspace, SCORED, every)
+    return spark.read.schema(scored.schema).parquet(*([sink] if path_exists(spark, sink) else []))
 
 
 def stream_score_summary(
@@ -55,7 +55,7 @@ def stream_score_summary(
     totals = score_summary(score_payments(arrivals, model), utc_hour_start("sent_at").alias("hour_start"))
     if model is not None:
         writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda rows, _: workspace.save(HOURLY_TOTALS, rows)
+            lambda rows, _: workspace.refresh(HOURLY_TOTALS, rows)
         )
         run_stream(writer, workspace, HOURLY_TOTALS, every)
     return workspace.load_or_empty(HOURLY_TOTALS, totals.schema)

@@ -20,7 +20,7 @@ from foresift.operators.cleaning import drop_incomplete
 from foresift.plans.movies.ratings import PAIR, rating_stats, rating_totals
 from foresift.sources.tables import SCHEMAS, stream_table
 from foresift.sources.workspace import Workspace
-from foresift.streaming.runner import batch_table, run_stream
+from foresift.streaming.runner import run_stream
 
 CHANGES, TOTALS, STATS = "rating_changes", "rating_totals", "movie_rating_stats"
 
@@ -81,16 +81,16 @@ def rating_changes(arrivals: DataFrame) -> DataFrame:
 
 def apply_changes(workspace: Workspace, changes: DataFrame, batch_id: int) -> None:
     """Log one batch of changes and add it to the totals of the batch before, which makes a replay harmless."""
-    totals = rating_totals(workspace.save(batch_table(CHANGES, batch_id), changes), F.col("change"))
+    totals = rating_totals(workspace.save_batch(CHANGES, batch_id, changes), F.col("change"))
     if batch_id > 0:
         both = totals.unionByName(workspace.load(f"{TOTALS}/{(batch_id - 1) % 2}"))
         totals = both.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
-    workspace.save(STATS, rating_stats(workspace.save(f"{TOTALS}/{batch_id % 2}", totals)))
+    workspace.refresh(STATS, rating_stats(workspace.refresh(f"{TOTALS}/{batch_id % 2}", totals)))
 
 
 def current_clean_ratings(workspace: Workspace) -> DataFrame:
     """The clean ratings so far, read from the stream's log of changes."""
-    changes = workspace.load_or_empty(CHANGES, StructType.fromDDL(_CHANGE_SCHEMA))
+    changes = workspace.load_batches(CHANGES, StructType.fromDDL(_CHANGE_SCHEMA))
     counting = changes.groupBy(*PAIR, "row_id", "rating", "rated_at").agg(F.sum("change").alias("net")).where("net > 0")
     return counting.select(*PAIR, "row_id", "rating", epoch_to_timestamp("rated_at").alias("rated_time"))
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foresift.plans.movies.content import content_model
-from foresift.plans.movies.recommendation import UNANSWERED, answer_by_content
+from foresift.plans.movies.recommendation import answer_by_content
 from foresift.sources.tables import stream_table
 from foresift.sources.workspace import Workspace
-from foresift.streaming.runner import batch_table, run_stream
+from foresift.streaming.runner import run_stream
 
-ANSWERS = "content_answers"
+ANSWERS, UNANSWERED = "content_answers", "content_unanswered"
 _ANSWER_SCHEMA = "request_id bigint, rec_rank int, seed_movie_id bigint, movie_id bigint, similarity double"
 
 
@@ -29,9 +29,9 @@ def stream_content_recommend(
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         answers = answer_by_content(requests, model)
-        workspace.save(batch_table(ANSWERS, batch_id), answers.lists.select(*schema.names))
-        workspace.save(batch_table(UNANSWERED, batch_id), answers.unanswered)
+        workspace.save_batch(ANSWERS, batch_id, answers.lists.select(*schema.names))
+        workspace.save_batch(UNANSWERED, batch_id, answers.unanswered)
 
     arrivals = stream_table(spark, data_dir, "rec_requests", files_per_batch)
     run_stream(arrivals.writeStream.foreachBatch(answer), workspace, ANSWERS, every)
-    return workspace.load_or_empty(ANSWERS, schema)
+    return workspace.load_batches(ANSWERS, schema)

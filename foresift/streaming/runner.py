@@ -31,8 +31,3 @@ def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, every:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def batch_table(name: str, batch_id: int) -> str:
-    """The partition of a table that belongs to one micro-batch. A batch that is replayed overwrites its own."""
-    return f"{name}/batch_id={batch_id}"

@@ -6,6 +6,7 @@ import pytest
 from foresift.operators import neighbors
 from foresift.plans import fraud, movies, predictors
 from foresift.sources.tables import COMPONENTS
+from foresift.sources.workspace import Workspace
 from tests.support import rows_of, write_tables
 
 FRAUDS, LEGITIMATE = 3000, 7000
@@ -45,7 +46,7 @@ def test_oversampling(spark, payments, exact_queries, tmp_path):
     folder, distances = payments
     new = fraud.smote_oversample_approx(spark, folder, str(tmp_path)).toPandas()
     assert len(new) == LEGITIMATE - FRAUDS and max(exact_queries) < FRAUDS / 5
-    assert spark.read.parquet(str(tmp_path / "balanced_training_set")).count() == 2 * LEGITIMATE
+    assert Workspace(spark, str(tmp_path)).load("balanced_training_set").count() == 2 * LEGITIMATE
     pairs = new[["parent_row_id", "neighbor_row_id"]].drop_duplicates()
     allowed = np.sort(distances)[pairs.parent_row_id, 5 - pairs.groupby("parent_row_id").cumcount()]
     assert 0 < distances[pairs.parent_row_id, pairs.neighbor_row_id].sum() <= 1.1 * allowed.sum()

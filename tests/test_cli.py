@@ -15,7 +15,8 @@ def test_help_lists_every_job():
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, tiny, tmp_path):
     cli.main(["risk_band_summary", tiny, "--threshold", "0", "--result", str(tmp_path)])
-    assert {row.flagged_pct for row in spark.read.parquet(str(tmp_path / "risk_band_summary")).collect()} == {100.0}
+    saved = spark.read.parquet(str(tmp_path / "risk_band_summary" / "1"))
+    assert {row.flagged_pct for row in saved.collect()} == {100.0}
 
 
 def test_an_absent_table_ends_the_run_with_its_name(tmp_path):

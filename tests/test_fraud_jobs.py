@@ -127,7 +127,7 @@ def test_a_crash_while_saving_leaves_the_earlier_bundle(spark, tiny, tmp_path):
     workspace, model = Workspace(spark, str(tmp_path)), scoring_model(spark, tiny, "logistic")
     save_bundle(workspace, model)
     with pytest.raises(Exception, match="power cut"):
-        workspace.publish("bundle", spark.range(1).selectExpr("string(raise_error('power cut')) AS model_name"))
+        workspace.save("bundle", spark.range(1).selectExpr("string(raise_error('power cut')) AS model_name"))
     assert load_bundle(workspace) == model
     save_bundle(workspace, replace(model, threshold=0.25))
     assert load_bundle(workspace).threshold == 0.25

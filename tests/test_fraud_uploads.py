@@ -12,6 +12,7 @@ import pytest
 from foresift.plans import fraud
 from foresift.plans.fraud.sql import FRAUD_BATCH_SCORE_SQL
 from foresift.plans.fraud.uploads import EXPORTED, PAYMENT_HEADINGS
+from foresift.sources.workspace import Workspace
 from tests.odd_tables import NOON
 from tests.support import assert_same, rows_of, run_sql, stored, write_tables
 
@@ -131,8 +132,9 @@ def test_valid_records_are_scored_and_exported_and_the_rest_set_aside(spark, upl
     def records_of(text):
         return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
+    saved = Workspace(spark, str(tmp_path))
     scores, own_records = {}, cache(lambda upload: records_of(texts[upload]))
-    for part in Path(tmp_path, "scored_uploads").glob("layout=*/part-*"):
+    for part in Path(saved.latest("scored_uploads")).glob("layout=*/part-*"):
         header, *exported = records_of(part.read_bytes().decode())
         for *cells, _, _, probability, _, _, upload, record_no in exported:
             own_header, own_cells = (own_records(int(upload))[number] for number in (0, int(record_no)))
@@ -143,7 +145,7 @@ def test_valid_records_are_scored_and_exported_and_the_rest_set_aside(spark, upl
     wanted = {(row["upload_id"], row["record_no"]): row["fraud_probability"] for row in expected.to_pylist()}
     assert scores == pytest.approx(wanted, abs=2e-9)
 
-    rejected = spark.read.parquet(str(tmp_path / "rejected_uploads")).select("upload_id", "csv_text", "reason")
+    rejected = saved.load("rejected_uploads").select("upload_id", "csv_text", "reason")
     verdicts = [(number, text, status_and_records(text)[0]) for number, text in enumerate(texts)]
     assert rows_of(rejected) == [verdict for verdict in verdicts if verdict[2] != "ok"]
 

@@ -1,12 +1,14 @@
 """The three small models on seeded, made-up data whose results are known."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from foresift.plans import predictors
 from foresift.plans.predictors.sql import HOUSE_MINMAX_SCALE_SQL
+from foresift.sources.workspace import Workspace
 from tests.support import rows_of, run_sql, stored, write_tables
 
 # Ten viewers' ratings of twelve movies, each with the list that is right for them as movie:score.
@@ -57,9 +59,10 @@ def reports(spark, tmp_path_factory):
     output = folder / "not" / "there" / "yet"
     predictors.house_price_report(spark, str(folder), str(output))
     figures = rows_of(predictors.predictors_run_all(spark, str(folder), str(output)))
+    latest = {report.name: Path(Workspace(spark, str(output)).latest(report.name)) for report in output.iterdir()}
     return figures, {
-        report.name: [json.loads(line) for part in report.glob("*.json") for line in part.read_text().splitlines()]
-        for report in output.iterdir()
+        name: [json.loads(line) for part in version.glob("*.json") for line in part.read_text().splitlines()]
+        for name, version in latest.items()
     }
 
 

@@ -49,7 +49,7 @@ def test_saved_factors_and_their_training_error(spark, odd, models, dense):
     errors = dense.errors()
     expected = {"rating_count": len(errors), "rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean()}
     assert movies.svd_rating_error(spark, odd, models).first().asDict() == pytest.approx(expected, rel=1e-5)
-    (report,) = Path(models, "svd_training_error").glob("*.json")
+    (report,) = Path(Workspace(spark, models).latest("svd_training_error")).glob("*.json")
     assert json.loads(report.read_text()) == pytest.approx(expected, rel=1e-5)
 
 
@@ -217,7 +217,7 @@ def test_unrated_movies_stay_without_a_minimum(spark, tmp_path):
         (1, 1, 4.0, None, "x"),
         (2, 0, None, None, ""),
     ]
-    assert spark.read.json(f"{folder}/cleaning_report").first().rows_removed == 1
+    assert spark.read.json(Workspace(spark, folder).latest("cleaning_report")).first().rows_removed == 1
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, odd, models, dense, tmp_path, monkeypatch):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from foresift.plans.movies import raw_movie_records
-from foresift.sources.csv_files import read_csv
+from foresift.sources.csv_files import read_csv, write_csv
 from foresift.sources.storage import shared_folder, small_table
 from foresift.sources.tables import COMPONENTS, SCHEMAS, read_stop_words, read_table
 from foresift.sources.workspace import Workspace
@@ -17,7 +17,7 @@ AWKWARD = [
 
 def test_text_survives_a_round_trip_through_csv(spark, tmp_path):
     rows = [(number, 1, 2, tag, 3) for number, tag in enumerate([*AWKWARD, None, ""])]
-    Workspace(spark, str(tmp_path)).save_csv("movie_tags.csv", small_table(spark, rows, SCHEMAS["movie_tags"]))
+    write_csv(small_table(spark, rows, SCHEMAS["movie_tags"]), str(tmp_path / "movie_tags.csv"))
     assert [row[3] for row in rows_of(read_table(spark, str(tmp_path), "movie_tags"))] == [*AWKWARD, None, None]
 
 
@@ -79,9 +79,40 @@ def test_saving_replaces_one_table_and_leaves_the_rest_of_the_folder(spark, tmp_
     workspace = Workspace(spark, str(tmp_path))
     workspace.save("table", spark.range(5))
     assert workspace.save("table", spark.range(2)).count() == 2
+    assert workspace.load("table").count() == 2
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_saving_removes_nothing_that_was_there_before(spark, tmp_path):
+    Workspace(spark, str(tmp_path)).refresh("table", spark.range(1))
+    (tmp_path / "table" / "notes.txt").write_text("mine")
+    before, workspace = set(tmp_path.rglob("*")), Workspace(spark, str(tmp_path))
+    workspace.save("table", spark.range(2))
+    for rows in range(3, 7):
+        workspace.refresh("table", spark.range(rows))
+    assert before <= set(tmp_path.rglob("*"))
+    assert {entry.name for entry in (tmp_path / "table").iterdir()} == {"1", "2", "5", "6", "notes.txt"}
+    assert workspace.load("table").count() == 6
+
+
+def test_a_failed_save_leaves_the_last_version_in_force(spark, tmp_path):
+    workspace, failing = Workspace(spark, str(tmp_path)), spark.range(1).selectExpr("bigint(raise_error('cut')) AS id")
+    workspace.save("table", spark.range(3))
+    with pytest.raises(Exception, match="cut"):
+        workspace.save("table", failing)
+    workspace.save("table", workspace.load("table").where("id > 0"))
+    assert rows_of(workspace.load("table")) == [(1,), (2,)]
+
+
+def test_a_replayed_batch_counts_once_and_an_uncommitted_one_not_at_all(spark, tmp_path):
+    workspace, schema = Workspace(spark, str(tmp_path)), spark.range(0).schema
+    assert workspace.load_batches("log", schema).isEmpty()
+    for batch_id in (0, 1, 1):
+        workspace.save_batch("log", batch_id, spark.range(batch_id, batch_id + 1))
+    spark.range(2, 3).write.parquet(workspace.path("log/2/1"))
+    assert rows_of(workspace.load_batches("log", schema)) == [(0,), (1,)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
