@@ -5,6 +5,7 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from foresift import streaming
 from foresift.plans.movies.sql import RATINGS_CLEAN_SQL
@@ -62,7 +63,8 @@ def test_a_first_rating_that_comes_late_displaces_its_copy(spark, odd, tmp_path)
     assert_same(deliver_with_a_crash(job, "ratings", tmp_path, odd), run_sql(sql.STREAM_MOVIE_RATING_STATS_SQL, odd))
     workspace = Workspace(spark, str(tmp_path / "output"))
     assert list(tmp_path.glob("output/progress/*/state/*/*/*.changelog"))
-    assert not workspace.load("rating_changes").where("change = -1").isEmpty()
+    changes = workspace.load_batches("rating_changes", StructType.fromDDL("change int"))
+    assert not changes.where("change = -1").isEmpty()
     assert_same(current_clean_ratings(workspace), run_sql(RATINGS_CLEAN_SQL, odd))
 
 
