@@ -54,7 +54,7 @@ def row_order(*columns: np.ndarray) -> np.ndarray:
     one number together with the row's position.
     """
     count = len(columns[0])
-    order, position_bits = np.arange(count), count.bit_length()
+    order, position_bits = None, count.bit_length()
     waiting = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
     if any(position_bits + bits > 63 for _, bits in waiting):
         return np.lexsort(columns[::-1])
@@ -64,9 +64,11 @@ def row_order(*columns: np.ndarray) -> np.ndarray:
             column, bits = waiting.pop()
             packed |= column.astype(np.int64, copy=False) << used
             used += bits
-        packed = packed[order] | np.arange(count)
+        packed = packed if order is None else packed.take(order)
+        packed |= np.arange(count)
         packed.sort()
-        order = order[packed & ((1 << position_bits) - 1)]
+        packed &= (1 << position_bits) - 1
+        order = packed if order is None else order.take(packed)
     return order
 
 

@@ -12,6 +12,8 @@ from foresift.llm.common.arrays import offsets_of
 
 # Row b lists the places of the set bits of byte b.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), kind="stable").astype(np.uint8).ravel()
+# With more lookups than this, one pass over a bit vector is cheaper than a search for each.
+_SCAN_FROM_RANKS_PER_WORD = 2
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -39,6 +41,13 @@ class _Select:
         self.total = int(self.before[-1])
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
+        return self._scan(ranks) if len(ranks) > _SCAN_FROM_RANKS_PER_WORD * len(self.words) else self._search(ranks)
+
+    def _scan(self, ranks: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits((self.words ^ self.flip).view(np.uint8), bitorder="little")
+        return np.flatnonzero(bits.view(bool)).take(ranks)
+
+    def _search(self, ranks: np.ndarray) -> np.ndarray:
         index = np.searchsorted(self.before, ranks, "right") - 1
         word, rest = self.words[index] ^ self.flip, (ranks - self.before[index]).astype(np.uint8)
         skipped = np.zeros(len(ranks), np.uint8)
@@ -66,15 +75,24 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is not below each target, and whether that value is the target."""
         high, low = targets >> self.low_bits, targets & (2**self.low_bits - 1)
-        place, end = self._values_before(high), self._values_before(high + 1)
-        limit, unsettled = end.copy(), np.flatnonzero(place < end)
-        while len(unsettled):
-            middle = (place[unsettled] + limit[unsettled]) >> 1
-            too_low = self._low(middle) < low[unsettled]
-            place[unsettled] = np.where(too_low, middle + 1, place[unsettled])
-            limit[unsettled] = np.where(too_low, limit[unsettled], middle)
-            unsettled = unsettled[place[unsettled] < limit[unsettled]]
-        return place, (place < end) & (self._low(place) == low)
+        place, end = self._values_before(np.concatenate([high, high + 1])).reshape(2, -1)
+        found = self._low(place)
+        # Most targets are settled by the first value with their high part. The others bisect the rest of them.
+        later = np.flatnonzero((place < end) & (found < low))
+        place[later] = onward = self._bisect(place[later] + 1, end[later], low[later])
+        found[later] = self._low(onward)
+        return place, (place < end) & (found == low)
+
+    def _bisect(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """In each range of places, the first whose low bits are not below ``low``, or else its end."""
+        unsettled = np.flatnonzero(first < end)
+        if len(unsettled):
+            lower, upper, low = first[unsettled], end[unsettled], low[unsettled]
+            middle = (lower + upper) >> 1
+            too_low = self._low(middle) < low
+            lower += too_low * (middle + 1 - lower)
+            first[unsettled] = self._bisect(lower, middle + too_low * (upper - middle), low)
+        return first
 
     def _values_before(self, high: np.ndarray) -> np.ndarray:
         high = np.minimum(high, self._zero.total - 1)

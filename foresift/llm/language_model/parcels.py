@@ -29,12 +29,19 @@ def pack(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
 
 def unpack(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all values of a column."""
-    data = flat_bytes(parcels)[0]
-    last = np.flatnonzero(data < 128)
-    values, sizes = data[last].astype(np.int64), np.diff(last, prepend=-1)
-    for back in range(1, sizes.max(initial=0)):
-        longer = np.flatnonzero(sizes > back)
-        values[longer] = values[longer] << 7 | data[last[longer] - back] & 127
+    padded = np.pad(flat_bytes(parcels)[0], (1, 4))
+    four_bytes = np.ndarray(len(padded) - 4, "<u4", padded, offset=1, strides=(1,))
+    return _read_at(four_bytes, np.flatnonzero(padded[:-5] < 128))
+
+
+def _read_at(four_bytes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    words = four_bytes[starts]
+    ends = ~words & 0x80808080
+    words &= ends ^ (ends - 1)
+    words = words & 0x007F007F | words >> 1 & 0x3F803F80
+    values = (words & 0x3FFF | words >> 2 & 0x0FFFC000).astype(np.int64)
+    if len(longer := np.flatnonzero(ends == 0)):
+        values[longer] |= _read_at(four_bytes, starts[longer] + 4) << 28
     return values
 
 

@@ -20,6 +20,8 @@ from foresift.llm.common.arrays import offsets_of, row_order, run_heads
 from foresift.llm.language_model.elias_fano import EliasFano, encode
 
 SIGNATURE = b"EFTRIE01"
+# Few enough to be sorted in one pass.
+_GROUPING_BITS = 42
 _DECADES = 16
 CERTAIN, IMPOSSIBLE = 0, 255
 # Codes are spaced by the root of the logarithm, so large probabilities, which carry the mass, are the most precise.
@@ -98,26 +100,34 @@ class TrieShard:
         """Per n-gram, the codes ``own, rest, own, ..., own`` of its prefixes from the shortest to the whole.
 
         A prefix that was never seen has no probability of its own, and leaves all weight to the shorter context.
-        The n-grams are sorted first, so that they share the search for a common prefix.
+        The n-grams are first grouped by the low bits of their words, so that most share the search for their prefix.
         """
         codes = np.full((grams.shape[1], 2 * self.order - 1), IMPOSSIBLE, np.uint8)
         codes[:, 1::2] = CERTAIN
-        asking, nodes = row_order(*grams), np.zeros(len(codes), np.int64)
+        low_bits = grams & (2 ** (_GROUPING_BITS // self.order) - 1)
+        asking, nodes = row_order(*low_bits), np.zeros(len(codes), np.int64)
         for level, (pointers, words) in enumerate(self.levels):
             ids = grams[level][asking]
-            heads = run_heads(nodes, ids)
-            found = _children(pointers, words, nodes[heads], ids[heads])[np.cumsum(heads) - 1]
-            asking, nodes = asking[found >= 0], found[found >= 0]
-            codes[asking, 2 * level] = self.arrays[f"own{level}"][nodes]
+            heads, repeats = _runs(nodes, ids)
+            found = _children(pointers, words, nodes[heads], ids[heads]).repeat(repeats)
+            known = np.flatnonzero(found >= 0)
+            asking, nodes = asking[known], found[known]
+            codes[:, 2 * level][asking] = self.arrays[f"own{level}"][nodes]
             if level + 1 < self.order:
-                codes[asking, 2 * level + 1] = self.arrays[f"rest{level}"][nodes]
+                codes[:, 2 * level + 1][asking] = self.arrays[f"rest{level}"][nodes]
         return codes
 
 
 def _children(pointers: EliasFano, words: EliasFano, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The node of each word under its parent, or -1: the successor of the id, shifted by that context's base."""
-    heads = run_heads(parents)
-    first, end = pointers[parents[heads]], pointers[parents[heads] + 1]
-    base, context = np.where(first > 0, words[np.maximum(first - 1, 0)], 0), np.cumsum(heads) - 1
-    nodes, exact = words.successor(base[context] + ids)
-    return np.where(exact & (first[context] <= nodes) & (nodes < end[context]), nodes, -1)
+    heads, repeats = _runs(parents)
+    first, end = pointers[np.concatenate([parents[heads], parents[heads] + 1])].reshape(2, -1)
+    base = (first > 0) * words[np.maximum(first - 1, 0)]
+    nodes, exact = words.successor(base.repeat(repeats) + ids)
+    return np.where(exact & (first.repeat(repeats) <= nodes) & (nodes < end.repeat(repeats)), nodes, -1)
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows begins, and its length."""
+    heads = np.flatnonzero(run_heads(*columns))
+    return heads, np.diff(heads, append=len(columns[0]))

@@ -33,6 +33,18 @@ def test_elias_fano_access_and_successor(values, targets):
     assert exact.tolist() == np.isin(targets, values).tolist()
 
 
+def test_elias_fano_answers_few_and_many_lookups_alike():
+    chance = np.random.default_rng(1)
+    values = np.cumsum((chance.zipf(1.5, 20_000) - 1) % 10**6)
+    sequence = EliasFano(encode(values))
+    for lookups in (0, 20, 50_000):
+        places = chance.integers(len(values), size=lookups)
+        targets = values[places] + chance.integers(2, size=lookups)
+        assert (sequence[places] == values[places]).all()
+        assert (sequence.successor(targets)[0] == np.searchsorted(values, targets)).all()
+        assert (sequence.successor(targets)[1] == np.isin(targets, values)).all()
+
+
 def test_elias_fano_is_near_the_information_bound():
     values = np.sort(np.random.default_rng(0).integers(0, 2**26, 2**16))
     assert 8 * encode(values).nbytes / len(values) < 10 + 2.1
