@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_lookup
-from foresift.sources.storage import materialize, shuffle_width
+from foresift.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-_BASKETS_PER_LOT = 1000
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -49,68 +48,81 @@ def mine_url_rules(
     min_pages: int = 10,
     min_confidence: float = 0.7,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Mine rules "a URL with all these tokens is blocked (or allowed)" from all rows ``(url, blocked)``.
 
     A rule must be right about ``min_support`` of the rows and ``min_pages`` of them, and in ``min_confidence`` of the
-    rows that it fits. It is pruned if it is no more confident than a rule with one token less. FP-growth lists every
-    subset of a frequent basket, so a URL with more than ``basket_tokens`` frequent tokens proposes rules from those
-    that say most about the label. Support and confidence are then counted on all tokens of all rows.
+    rows that it fits. It is pruned if it is no more confident than a rule with one token less.
+
+    Rules grow by one token at a time, from all tokens of all rows. If a token rules out no page that the other
+    tokens get wrong, the rule is at least as confident without it, and so is every rule grown from it. Growth stops
+    there, which loses no rule and spares listing the subsets of tokens that always occur together.
 
     Returns ``tokens``, ``verdict``, ``confidence``, ``support`` and ``index_token`` (the rarest of ``tokens``).
     Rows with a null label are ignored, a repeated row counts each time, and without rows there are no rules.
     """
-    blocked = F.col("blocked").cast("boolean")
-    rows = labelled.select(url_tokens(F.col("url")).alias("present"), F.when(blocked, BLOCK).when(~blocked, ALLOW))
-    kinds = materialize(rows.toDF("present", "label").dropna().groupBy("present", "label").count())
-    pages, blocked_pages = F.sum("count"), F.sum(F.when(F.col("label") == BLOCK, F.col("count")).otherwise(0))
-    total, total_blocked = kinds.agg(F.coalesce(pages, F.lit(1)), F.coalesce(blocked_pages, F.lit(0))).first()
+    rows = labelled.select(url_tokens(F.col("url")), F.lit(1), F.col("blocked").cast("boolean").cast("int"))
+    kinds = materialize(_summed(rows.toDF("present", "pages", "blocked").dropna(), "present"))
+    total = kinds.agg(F.sum("pages")).first()[0] or 1
     least_pages = max(math.ceil(min_support * total), min_pages, 1)
 
-    uses = kinds.withColumn("token", F.explode("present"))
-    telling = F.abs(blocked_pages / pages - total_blocked / total) * F.sqrt(pages)
-    frequent = uses.groupBy("token").agg(pages.alias("pages"), telling.alias("telling"))
-    frequent = materialize(frequent.where(F.col("pages") >= least_pages))
-    proposed = _frequent_combinations(_baskets(uses, frequent, basket_tokens), least_pages, max_rule_tokens)
-    rarest = F.min(F.struct("pages", "token"))["token"].alias("index_token")
-    filed = join_lookup(proposed.withColumn("token", F.explode("tokens")), frequent, "token")
-    filed = materialize(filed.groupBy("tokens", "verdict").agg(rarest))
-
-    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
-    matches = _meet_rules(kinds, filed).where("fits").groupBy(*filed.columns)
-    rules = matches.agg((right / pages).alias("confidence"), (right / total).alias("support"))
-    return _without_redundant(materialize(rules.where(F.col("confidence") >= min_confidence)))
-
-
-def _baskets(uses: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
-    """Per labelled page, its most telling frequent tokens and its label. A much repeated basket is dealt out first."""
-    best_first = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(best_first, 1, basket_tokens), F.col("label")).alias("items")
-    distinct = join_lookup(uses, frequent, "token").groupBy("present", "label", "count").agg(items)
-    lots = distinct.selectExpr("items", f"explode(sequence(count, 1, -{_BASKETS_PER_LOT})) AS remaining")
-    lots = lots.repartition(shuffle_width(uses.sparkSession))
-    copies = F.least("remaining", F.lit(_BASKETS_PER_LOT)).cast("int")
-    return materialize(lots.select(F.explode(F.array_repeat("items", copies)).alias("items")))
-
-
-def _frequent_combinations(baskets: DataFrame, least_pages: int, max_tokens: int) -> DataFrame:
-    """The sorted ``tokens`` that FP-growth finds together with one ``verdict`` in enough baskets."""
-    # Half a page of slack keeps rounding from raising the bar.
-    share = min((least_pages - 0.5) / max(baskets.count(), 1), 1.0)
-    itemsets = FPGrowth(minSupport=share, numPartitions=shuffle_width(baskets.sparkSession)).fit(baskets).freqItemsets
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    return itemsets.where(F.size("items").between(2, max_tokens + 1)).select(
-        F.array_sort(F.array_except("items", verdicts)).alias("tokens"),
-        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+    baskets = _baskets(kinds, least_pages)
+    levels = [materialize(_supported(baskets, least_pages).withColumn("improves", F.lit(True)))]
+    while len(levels) < max_rule_tokens and not (growing := levels[-1].where("wrong > 0")).isEmpty():
+        baskets = _conditional_baskets(baskets, growing)
+        levels.append(materialize(_needing_every_token(_supported(baskets, least_pages), growing)))
+    rules = reduce(DataFrame.unionByName, levels).where(F.col("improves") & (F.col("confidence") >= min_confidence))
+    return rules.select(
+        F.array_sort("pattern").alias("tokens"),
+        "verdict",
+        F.col("pattern")[0].alias("index_token"),
+        "confidence",
+        (F.col("right") / total).alias("support"),
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    shortened = rules.withColumn("general", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
-    general = rules.selectExpr("tokens AS general", "verdict", "confidence AS general_confidence")
-    redundant = shortened.join(general, ["general", "verdict"]).where("general_confidence >= confidence")
-    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
+def _summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked"))
+
+
+def _baskets(kinds: DataFrame, least_pages: int) -> DataFrame:
+    """Page counts by a ``pattern``, empty so far, and the ``rest`` of the frequent tokens, rarest first."""
+    uses = kinds.withColumn("token", F.explode("present"))
+    frequent = uses.groupBy("token").agg(F.sum("pages").alias("uses")).where(F.col("uses") >= least_pages)
+    rest = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("rest")
+    ordered = join_lookup(uses, materialize(frequent), "token").groupBy(*kinds.columns).agg(rest)
+    return materialize(_summed(ordered, "rest")).withColumn("pattern", F.array().cast("array<string>"))
+
+
+def _grown(baskets: DataFrame) -> DataFrame:
+    """Each basket once for every ``pos`` in its ``rest``, with the token there added to its ``pattern``."""
+    chosen = baskets.select("*", F.posexplode("rest").alias("pos", "token"))
+    return chosen.withColumn("pattern", F.array_append("pattern", F.col("token")))
+
+
+def _conditional_baskets(baskets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The baskets of the ``growing`` patterns. Only commoner tokens are left in them, so many of them merge."""
+    kept = join_lookup(_grown(baskets), growing.select("pattern"), "pattern", "left_semi")
+    return materialize(_summed(kept, "pattern", F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest")))
+
+
+def _supported(baskets: DataFrame, least_pages: int) -> DataFrame:
+    """Each ``pattern`` of one more token, with each ``verdict`` that is ``right`` about enough of its pages."""
+    counts = _summed(_grown(baskets), "pattern").withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+    pages, blocked = F.col("pages"), F.col("blocked")
+    right = F.when(F.col("verdict") == BLOCK, blocked).otherwise(pages - blocked)
+    judged = counts.withColumns({"right": right, "wrong": pages - right, "confidence": right / pages})
+    return judged.where(F.col("right") >= least_pages).drop("pages", "blocked")
+
+
+def _needing_every_token(candidates: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The candidates that are wrong more often without any one token, and whether each ``improves`` on all those."""
+    without_one = F.transform("pattern", lambda token: F.array_remove("pattern", token))
+    general = shorter.selectExpr("pattern AS less", "verdict", "struct(wrong, confidence) AS general")
+    pairs = candidates.withColumn("less", F.explode(without_one)).join(general, ["less", "verdict"])
+    needed = pairs.where("wrong < general.wrong").groupBy(*candidates.columns)
+    compared = needed.agg(F.count("*").alias("needed"), F.expr("every(confidence > general.confidence) AS improves"))
+    return compared.where("needed = size(pattern)").drop("needed")
 
 
 def _meet_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -72,6 +72,44 @@ def test_many_copies_of_a_long_url_are_mined_without_listing_all_its_subsets(spa
     assert rows_of(judged.select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
 
 
+def address(site, words):
+    return f"https://{site}/{'/'.join(words)}"
+
+
+def mine_and_compare_with_brute_force(spark, pages):
+    """``pages`` counts fewer than 10,000 rows of site, path words and label."""
+    fitting, right = Counter(), Counter()
+    for (site, words, blocked), count in pages.items():
+        tokens = sorted([f"host:{site}", *(f"path:{word}" for word in words)])
+        for subset in (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
+            fitting[subset] += count
+            right[subset, "block" if blocked else "allow"] += count
+    confidence = {rule: count / fitting[rule[0]] for rule, count in right.items() if count >= 10}
+    expected = [
+        (list(tokens), verdict, own, right[tokens, verdict] / pages.total())
+        for (tokens, verdict), own in confidence.items()
+        if own >= 0.7
+        and all(confidence.get((less, verdict), 0) < own for less in combinations(tokens, len(tokens) - 1))
+    ]
+    rows = [(address(site, words), blocked) for site, words, blocked in pages.elements()]
+    rules = mine_url_rules(small_table(spark, rows, LABELLED))
+    assert sorted(map(tuple, rules.select("tokens", "verdict", "confidence", "support").collect())) == sorted(expected)
+    return rules
+
+
+def verdicts(spark, rules, *urls):
+    judged = filter_urls(small_table(spark, enumerate(urls), PAGES), small_table(spark, [], LISTED), rules)
+    return [verdict for _, verdict in rows_of(judged.select("page_id", "verdict"))]
+
+
+def test_a_rare_token_decides_among_the_many_template_tokens_of_a_hot_site(spark):
+    template = tuple("abcdefghijkl")
+    pages = Counter({("hot", template, False): 1000, ("hot", (*template, "bets"), True): 12})
+    pages.update({("other", (), False): 1550, ("other", (), True): 440, ("other", ("bets",), False): 12})
+    rules = mine_and_compare_with_brute_force(spark, pages)
+    assert verdicts(spark, rules, address("hot", (*template, "bets")), address("hot", template)) == ["block", "allow"]
+
+
 def test_empty_tables(spark):
     rules = mine_url_rules(small_table(spark, [], LABELLED))
     assert rules.isEmpty()
