@@ -42,21 +42,16 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_url_rules(
-    labelled: DataFrame,
-    *,
-    min_support: float = 0.001,
-    min_pages: int = 10,
-    min_confidence: float = 0.7,
-    max_rule_tokens: int = 3,
+    labelled: DataFrame, *, min_support: float = 0.001, min_pages: int = 10, min_confidence: float = 0.7
 ) -> DataFrame:
     """Mine rules "a URL with all these tokens is blocked (or allowed)" from all rows ``(url, blocked)``.
 
     A rule must be right about ``min_support`` of the rows and ``min_pages`` of them, and in ``min_confidence`` of the
     rows that it fits. It is pruned if it is no more confident than a rule with one token less.
 
-    Rules grow by one token at a time, from all tokens of all rows. If a token rules out no page that the other
-    tokens get wrong, the rule is at least as confident without it, and so is every rule grown from it. Growth stops
-    there, which loses no rule and spares listing the subsets of tokens that always occur together.
+    Rules grow by one token at a time to any length, from all tokens of all rows. If a token rules out no page that
+    the other tokens get wrong, the rule is at least as confident without it, and so is every rule grown from it.
+    Growth stops there, which loses no rule and spares listing the subsets of tokens that always occur together.
 
     Returns ``tokens``, ``verdict``, ``confidence``, ``support`` and ``index_token`` (the rarest of ``tokens``).
     Rows with a null label are ignored, a repeated row counts each time, and without rows there are no rules.
@@ -68,7 +63,7 @@ def mine_url_rules(
 
     baskets = _baskets(kinds, least_pages)
     levels = [materialize(_supported(baskets, least_pages).withColumn("improves", F.lit(True)))]
-    while len(levels) < max_rule_tokens and not (growing := levels[-1].where("wrong > 0")).isEmpty():
+    while not (growing := levels[-1].where("wrong > 0")).isEmpty():
         baskets = _conditional_baskets(baskets, growing)
         levels.append(materialize(_needing_every_token(_supported(baskets, least_pages), growing)))
     rules = reduce(DataFrame.unionByName, levels).where(F.col("improves") & (F.col("confidence") >= min_confidence))

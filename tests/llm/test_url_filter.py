@@ -110,6 +110,15 @@ def test_a_rare_token_decides_among_the_many_template_tokens_of_a_hot_site(spark
     assert verdicts(spark, rules, address("hot", (*template, "bets")), address("hot", template)) == ["block", "allow"]
 
 
+def test_a_rule_of_five_tokens_is_found_where_no_shorter_one_is_confident(spark):
+    words, chance = tuple("abcde"), Random(0)
+    pages = Counter({("site", words, True): 15})
+    for fewer in (fewer for size in range(5) for fewer in combinations(words, size)):
+        pages.update({("site", fewer, False): 20, ("site", fewer, True): chance.randrange(3)})
+    rules = mine_and_compare_with_brute_force(spark, pages)
+    assert verdicts(spark, rules, address("site", words), address("site", words[1:])) == ["block", "allow"]
+
+
 def test_empty_tables(spark):
     rules = mine_url_rules(small_table(spark, [], LABELLED))
     assert rules.isEmpty()
