@@ -27,12 +27,12 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_labelled: int = 100_000, max_entries: int = 20_000, seed: int = 42
+    documents: DataFrame, labels: DataFrame, *, max_labelled: int = 100_000, seed: int = 42
 ) -> ToxicityModel:
     """Fit a model to the ``labels`` (``doc_id``, ``toxic``) of some of the documents.
 
-    At most ``max_labelled`` labels are used, drawn by a seeded hash. The lexicon gains at most ``max_entries`` words
-    and stems that are reliably concentrated in toxic texts, and a logistic curve then turns the weight of a text's
+    At most ``max_labelled`` labels are used, drawn by a seeded hash. The lexicon gains all words and stems that
+    are reliably concentrated in their toxic texts, and a logistic curve then turns the weight of a text's
     matched clauses into a probability. Of copies and near copies only one is used, or else every rare word of an
     often copied toxic text would look like an insult.
 
@@ -45,7 +45,7 @@ def fit_toxicity(
     with Staging(documents.sparkSession) as staging:
         labelled = staging.store(identified(documents, valid_text().alias("text")).join(F.broadcast(drawn), "doc_id"))
         examples = labelled.join(F.broadcast(staging.store(_first_of_each_family(labelled, seed))), "doc_id")
-        lexicon = _learn_lexicon(examples, max_entries, staging)
+        lexicon = _learn_lexicon(examples, staging)
         found = examples.select("toxic", ToxicityModel(lexicon).matches().alias("found"))
         cases = found.groupBy(F.col("toxic").cast("double"), *calibration_inputs(F.col("found"))).count().toArrow()
     toxic, *inputs, repeats = (column.to_numpy() for column in cases.columns)
@@ -84,7 +84,7 @@ def _severity(toxic: Column | float, total: Column | float, base_rate: float) ->
     return ((toxic + square / 2 - spread) / (total + square) - base_rate) / (1 - base_rate)
 
 
-def _learn_lexicon(examples: DataFrame, max_entries: int, staging: Staging) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, staging: Staging) -> Lexicon:
     sums = [F.sum("toxic").alias("toxic"), F.sum("total").alias("total")]
     per_batch = examples.mapInArrow(_document_frequencies, "word string, toxic bigint, total bigint")
     words = staging.store(per_batch.groupBy("word").agg(*sums))
@@ -95,13 +95,12 @@ def _learn_lexicon(examples: DataFrame, max_entries: int, staging: Staging) -> L
     cut = words.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS)))).where("letters <= length(word)")
     stems = cut.groupBy(F.left("word", "letters").alias("word")).agg(*sums)
     entries = words.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
-    severity = _severity(F.col("toxic"), F.col("total"), base_rate)
-    best = entries.where(severity >= _LEAST_SEVERITY).orderBy(severity.desc(), "word", "is_stem").limit(max_entries)
+    severe = entries.where(_severity(F.col("toxic"), F.col("total"), base_rate) >= _LEAST_SEVERITY)
 
     # A stem is judged only on the uses that no more specific entry explains, so it cannot taint harmless words.
     learned_words, learned_stems = dict(Lexicon().words), {}
     explained = defaultdict(lambda: np.zeros(2))
-    for entry in sorted(best.collect(), key=lambda entry: (entry.is_stem, -len(entry.word))):
+    for entry in sorted(severe.collect(), key=lambda entry: (entry.is_stem, -len(entry.word), entry.word)):
         uses = np.array([entry.toxic, entry.total]) - (explained[entry.word] if entry.is_stem else 0)
         if uses[1] and (weight := float(_severity(*uses, base_rate))) >= _LEAST_SEVERITY:
             table = learned_stems if entry.is_stem else learned_words

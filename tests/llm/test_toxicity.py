@@ -77,6 +77,16 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert rows_of(model.score(unseen).select("doc_id", "predicted")) == [(1, 1), (2, 0)]
 
 
+def test_every_insult_of_a_very_large_vocabulary_is_learned(spark):
+    harmless, insults = ([f"{letter}{number}" for number in range(21_000)] for letter in "hz")
+    rows = [(n, " ".join(Random(n).sample(insults if n % 2 else harmless, len(insults)))) for n in range(50)]
+    model = fit_toxicity(documents(spark, rows), small_table(spark, [(n, n % 2) for n in range(50)], LABELS))
+    learned = model.lexicon.words.keys() - ToxicityModel().lexicon.words.keys()
+    assert len(learned) == len(insults) and learned == set(insults) and not model.lexicon.stems
+    clauses = documents(spark, [(1, ". ".join(f"you {word}" for word in insults + harmless))])
+    assert model.score(clauses).first().n_clauses == len(insults)
+
+
 def test_empty_tables_give_the_default_model(spark):
     model = fit_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     assert model == ToxicityModel() and model.score(documents(spark, [])).isEmpty()
