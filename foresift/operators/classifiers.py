@@ -85,8 +85,8 @@ def random_forest(trees: int = 200, max_depth: int = 12, seed: int = DEFAULT_SEE
     )
 
 
-def boosted_trees(trees: int = 300, max_depth: int = 6, rate: float = 0.05, seed: int = DEFAULT_SEED) -> Boosting:
-    return Boosting(trees, max_depth, rate, seed)
+def boosted_trees(trees: int = 300, max_depth: int = 6, rate: float = 0.05) -> Boosting:
+    return Boosting(trees, max_depth, rate)
 
 
 @dataclass(frozen=True)

@@ -158,6 +158,18 @@ def test_each_boosted_tree_is_a_newton_step_from_the_trees_before_it(spark, exam
         margin += model.value[node]
 
 
+def test_boosted_trees_split_at_the_exact_quantiles_of_all_rows(spark):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(30_000, 4))
+    y = (x.sum(axis=1) + random.normal(size=len(x)) > 0).astype(int)
+    x[:, 1], x[:, 2], x[:, 3] = x[:, 1].round(), np.exp(20 * x[:, 2]), x[:, 3] * 1e-200
+    training = classifiers.training_set(frame_of(spark, x, y), FEATURES, "y")
+    model = classifiers.FittedClassifier.fit(classifiers.boosted_trees(trees=1), training).export(spark)
+    for feature, edges in enumerate(np.quantile(x, np.arange(1, 32) / 32, axis=0).T):
+        used = model.split_at[model.feature == feature]
+        assert len(used) and np.isclose(used[:, None], edges, rtol=1e-12, atol=0).any(axis=1).all()
+
+
 def rating_rows(spark, matrix):
     users, movies = np.nonzero(matrix)
     return materialize(
