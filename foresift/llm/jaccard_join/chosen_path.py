@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import bounded_spans, flat_bytes, offsets_of, ranges, run_heads, whole_groups
+from foresift.llm.common.components import unite
 from foresift.llm.common.staging import Staging
-from foresift.llm.jaccard_join.components import unite
 from foresift.operators.joins import join_lookup
 
 SKETCH_PLACES = 128

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import binary_column, bounded_batches, item_sums, list_column, scramble
+from foresift.llm.common.components import connected_components
 from foresift.llm.common.documents import keep_documents, text_hash, texts_of
 from foresift.llm.common.shingles import min_hashes, shingle_sets
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join.chosen_path import SKETCH_PLACES, ChosenPaths
-from foresift.llm.jaccard_join.components import connected_components
 from foresift.llm.jaccard_join.verification import count_links
 from foresift.operators.joins import salted_join
 from foresift.sources.storage import materialize

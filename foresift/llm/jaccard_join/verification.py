@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import owners, run_heads
+from foresift.llm.common.components import unite
 from foresift.llm.common.shingles import shingle_sets
 from foresift.llm.common.staging import Staging
-from foresift.llm.jaccard_join.components import unite
 from foresift.llm.jaccard_join.cores import with_core_flag
 from foresift.sources.storage import shuffle_width
 

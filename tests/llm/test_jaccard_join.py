@@ -4,10 +4,10 @@ from random import Random
 import pytest
 
 from foresift.llm import jobs
+from foresift.llm.common.components import connected_components
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join import drop_near_duplicates, jaccard_classes, verification
 from foresift.llm.jaccard_join.chosen_path import ChosenPaths
-from foresift.llm.jaccard_join.components import connected_components
 from foresift.sources.storage import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of, stored
