@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -52,3 +53,9 @@ def run_sql(sql, data_dir):
             if name in sql:
                 connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
+
+
+@cache
+def huge_text():
+    """Over 4 MiB, which is more than any batch that the operators cut."""
+    return prose("huge", 760_000)
