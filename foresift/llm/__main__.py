@@ -9,10 +9,14 @@ OFFERED = (
     jobs.lm_scoring,
     jobs.exact_dedup,
     jobs.jaccard_join,
+    jobs.simhash_dedup,
     jobs.substring_dedup,
+    jobs.spelling_variants,
     jobs.source_mixing,
     jobs.packing,
     jobs.token_files,
+    jobs.merkle_manifest,
+    jobs.manifest_audit,
     jobs.top_k_search,
 )
 

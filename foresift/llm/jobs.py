@@ -13,8 +13,11 @@ from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.exact_dedup import exact_duplicates
 from foresift.llm.jaccard_join import jaccard_classes
 from foresift.llm.language_model import train_and_score
+from foresift.llm.manifest import Manifest, proof_digest, write_manifest
 from foresift.llm.mixing import Level, mix_sources
 from foresift.llm.packing import pack_documents
+from foresift.llm.simhash import simhash_components
+from foresift.llm.spelling import count_words, group_variants, word_occurrences
 from foresift.llm.substring_dedup import remove_repeats
 from foresift.llm.token_files import read_token_files, write_token_files
 from foresift.llm.toxicity import ToxicityModel, fit_toxicity
@@ -116,6 +119,34 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the first document that fingerprints within 3 bits lead to."""
+    found = simhash_components(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every longer word that occurs twice, the far commoner word that it differs from by one letter."""
+    return group_variants(count_words(word_occurrences(read_corpus_table(spark, data_dir, "documents"))))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a manifest that commits to every document, and list its root and that of each language."""
+    manifest = write_manifest(read_corpus_table(spark, data_dir, "documents"), output or new_folder(spark, "manifest"))
+    return manifest.subroots().withColumnRenamed("group", "lang").withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
+    """Say of every document whether it is still what a manifest committed to."""
+    return audit_report(Manifest.load(spark, manifest), read_corpus_table(spark, data_dir, "documents"))
+
+
+def audit_report(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """The result of ``Manifest.verify``, with a digest in place of each proof."""
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return manifest.verify(documents).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
