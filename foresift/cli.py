@@ -19,6 +19,7 @@ OPTION_HELP = {
     "output": "folder for the tables that the job writes",
     "models": "folder that holds the saved recommender tables",
     "bundle": "output folder of a training job, whose model is to be used",
+    "manifest": "folder of the manifest to check against",
     "threshold": "decision threshold in place of the model's own",
     "every": "keep running and look for new files at this interval, such as '10 seconds'",
     "files_per_batch": "most files in one micro-batch",
@@ -42,7 +43,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         form = {"action": "store_true"} if kind is bool else {"type": kind, "default": parameter.default}
-        command.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name], **form)
+        required = parameter.default is parameter.empty
+        command.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name], required=required, **form)
 
 
 def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
