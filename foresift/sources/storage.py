@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +71,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. One that is already there is an error."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location, False)) as sink:
+        sink.write(text.encode())
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI under which tasks find what Spark calls ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which Python code in a task reaches a URI, and the path there."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows, such as fitted weights. Going through Arrow spares it a Python job per read."""
     struct = StructType.fromDDL(schema)

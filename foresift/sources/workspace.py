@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foresift.sources.storage import hadoop_path, new_folder, path_exists
+from foresift.sources.storage import hadoop_path, new_folder, path_exists, read_text, write_text
 
 log = logging.getLogger(__name__)
 
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _PART_OF, _MANIFEST = "_COMMITTED", "_PART_OF", "manifest.json"
 # A reader may still be busy with the version before the newest.
 _REFRESHED_VERSIONS_KEPT = 2
 
@@ -25,6 +27,9 @@ class Workspace:
 
     Readers take the latest committed version. So a crash leaves the one before in force, a table can be computed from
     its own last version, and nothing that an earlier run wrote is ever removed.
+
+    Tables that only make sense together are saved in a :meth:`snapshot`. Their versions are not marked one by one, but
+    listed in a manifest, which is versioned and committed like a table.
     """
 
     spark: SparkSession
@@ -46,10 +51,28 @@ class Workspace:
         """Have ``write`` create the folder of a new version, which is committed and returned if that succeeds."""
         version = f"{self.path(name)}/{max(self._numbered(name), default=0) + 1}"
         write(version)
-        system, marker = hadoop_path(self.spark, f"{version}/{_COMMITTED}")
-        system.createNewFile(marker)
+        self._mark(name, version)
         return version
 
+    @contextmanager
+    def snapshot(self, name: str) -> Iterator[Workspace]:
+        """A workspace whose tables all come into force at once when the block ends, or not at all if it fails."""
+        draft = _Draft(self.spark, self.folder, name)
+        yield draft
+        self._commit_manifest(name, draft.versions)
+
+    def load_snapshot(self, name: str, *tables: str) -> list[DataFrame]:
+        """Tables as one manifest lists them, so that they belong together even while a rebuild is being committed."""
+        versions = self._manifest(self.latest(name))
+        return [self._load(table, versions.get(table) and self.path(versions[table])) for table in tables]
+
+    def restore(self, name: str, number: int) -> None:
+        """Put an earlier version of a snapshot back in force, by committing its manifest again."""
+        version = f"{self.path(name)}/{number}"
+        if not path_exists(self.spark, f"{version}/{_COMMITTED}"):
+            raise FileNotFoundError(f"{name} has no committed version {number} in {self.folder}")
+        self._commit_manifest(name, self._manifest(version))
+
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Commit a frame as Parquet, and return it as stored."""
         return self.spark.read.schema(frame.schema).parquet(self.commit(name, frame.write.parquet))
@@ -74,17 +97,14 @@ class Workspace:
 
     def latest(self, name: str) -> str | None:
         """The folder of a table's latest committed version."""
-        versions = (f"{self.path(name)}/{number}" for number in sorted(self._numbered(name), reverse=True))
-        return next((version for version in versions if path_exists(self.spark, f"{version}/{_COMMITTED}")), None)
+        versions = (f"{name}/{number}" for number in sorted(self._numbered(name), reverse=True))
+        return next((self.path(version) for version in versions if self._is_in_force(version)), None)
 
     def has(self, name: str) -> bool:
         return self.latest(name) is not None
 
     def load(self, name: str) -> DataFrame:
-        version = self.latest(name)
-        if version is None:
-            raise FileNotFoundError(f"{name} is absent from {self.folder}; run the job that writes it first")
-        return self.spark.read.parquet(version)
+        return self._load(name, self.latest(name))
 
     def load_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table that may not have been saved yet."""
@@ -94,6 +114,29 @@ class Workspace:
         """The rows of all batches that ``save_batch`` has committed, each batch once."""
         return self._read([f"{name}/{batch_id}" for batch_id in self._numbered(name)], schema)
 
+    def _mark(self, name: str, version: str) -> None:
+        write_text(self.spark, f"{version}/{_COMMITTED}", "")
+
+    def _is_in_force(self, version: str) -> bool:
+        if path_exists(self.spark, self.path(f"{version}/{_COMMITTED}")):
+            return True
+        pointer = self.path(f"{version}/{_PART_OF}")
+        snapshot = path_exists(self.spark, pointer) and read_text(self.spark, pointer)
+        return bool(snapshot) and version in self._manifest(self.latest(snapshot)).values()
+
+    def _commit_manifest(self, name: str, versions: dict[str, str]) -> None:
+        content = json.dumps(versions, indent=2, sort_keys=True)
+        self.commit(name, lambda version: write_text(self.spark, f"{version}/{_MANIFEST}", content))
+
+    def _manifest(self, version: str | None) -> dict[str, str]:
+        """Each table's version, as a path within the folder, which can therefore be moved."""
+        return json.loads(read_text(self.spark, f"{version}/{_MANIFEST}")) if version else {}
+
+    def _load(self, name: str, version: str | None) -> DataFrame:
+        if version is None:
+            raise FileNotFoundError(f"{name} is absent from {self.folder}; run the job that writes it first")
+        return self.spark.read.parquet(version)
+
     def _read(self, names: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*filter(None, map(self.latest, names)))
 
@@ -101,3 +144,18 @@ class Workspace:
         system, folder = hadoop_path(self.spark, self.path(name))
         entries = [entry.getPath().getName() for entry in system.listStatus(folder)] if system.exists(folder) else []
         return [int(entry) for entry in entries if entry.isdecimal()]
+
+
+@dataclass(frozen=True)
+class _Draft(Workspace):
+    """A snapshot under way. It sees its own tables, which nobody else does yet."""
+
+    name: str
+    versions: dict[str, str] = field(default_factory=dict)
+
+    def _mark(self, name: str, version: str) -> None:
+        write_text(self.spark, f"{version}/{_PART_OF}", self.name)
+        self.versions[name] = version.removeprefix(self.path(""))
+
+    def _is_in_force(self, version: str) -> bool:
+        return version in self.versions.values() or super()._is_in_force(version)
