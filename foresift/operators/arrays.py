@@ -38,6 +38,43 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(matrix).ravel())
 
 
+def expanded_ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The integers of all ranges ``[start, start + length)``, each with its range's number, some ranges at a time."""
+    ends, first = np.cumsum(lengths, dtype=np.int64), 0
+    while first < len(ends):
+        before = ends[first] - lengths[first]
+        span = slice(first, max(np.searchsorted(ends, before + _CACHED_CELLS, "right"), first + 1))
+        shifts = np.repeat(starts[span] + lengths[span] - ends[span], lengths[span])
+        yield np.repeat(np.arange(first, span.stop), lengths[span]), shifts + np.arange(before, ends[span][-1])
+        first = span.stop
+
+
+class SparseRows:
+    """The rows of tables with ascending ``terms`` and their ``weights``, numbered through all the tables."""
+
+    def __init__(self, *tables: pa.Table):
+        self.lengths = np.concatenate([list_lengths(table["terms"]) for table in tables])
+        self.terms = np.concatenate([flat_values(table["terms"]) for table in tables])
+        self.weights = np.concatenate([flat_values(table["weights"]) for table in tables])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        vocabulary = pc.unique(self.terms).sort()
+        self.columns, self.width = pc.index_in(self.terms, vocabulary).to_numpy(), len(vocabulary)
+        self._cells = self.owners * self.width + self.columns
+
+    def common(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each term that a pair of rows shares, in order: the pair's number, and the two entries in any order.
+
+        The terms of the shorter row are looked up in the longer one. Each portion holds whole pairs.
+        """
+        short, long = np.where(self.lengths[left] <= self.lengths[right], [left, right], [right, left])
+        for pair, entry in expanded_ranges(self.starts[short], self.lengths[short]):
+            wanted = long[pair] * self.width + self.columns[entry]
+            other = np.searchsorted(self._cells, wanted)
+            found = np.flatnonzero(self._cells.take(other, mode="clip") == wanted)
+            yield pair[found], entry[found], other[found]
+
+
 def sparse_times_dense(lengths: np.ndarray, at: np.ndarray, cells: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """The product of sparse rows, of ``lengths`` entries ``cells`` in the columns ``at``, with a dense matrix.
 

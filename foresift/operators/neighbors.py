@@ -7,6 +7,7 @@ should be stored or materialised.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -24,6 +25,8 @@ from foresift.operators.ordering import top_k_per_group, with_row_numbers
 from foresift.operators.tiles import TILE, Tiling, Triangle, strips
 from foresift.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 SortKey = Callable[[Column], Column]
 
 FOUND = "id bigint, neighbor_rank int, neighbor_id bigint, score double, merit double, neighbor_tie bigint"
@@ -31,7 +34,9 @@ RESULT = ("id", "neighbor_rank", "neighbor_id", "score")
 _PAIR_BLOCK_ROWS = 1024
 _MIRRORED_STRIP_ROWS = 512
 _WORTH_THINNING = 0.1
+_LARGEST_CROWD = 1024
 _PROBES = 400
+_EXACT_SHARES = 8
 _ORDERINGS_PER_PASS = 6
 
 
@@ -123,8 +128,9 @@ def once_per_crowd(
     """
     keyed = vectors.withColumn("crowd", F.struct(*(F.xxhash64(F.lit(salt), *measure.columns) for salt in (1, 2))))
     sizes = keyed.groupBy("crowd").count()
-    size, surplus = sizes.selectExpr("coalesce(sum(count), 0)", f"sum(greatest(count - {k + 2}, 0))").first()
-    if not size or surplus < _WORTH_THINNING * size:
+    totals = ("coalesce(sum(count), 0)", f"sum(greatest(count - {k + 2}, 0))", "max(count)")
+    size, surplus, largest = sizes.selectExpr(*totals).first()
+    if not size or (surplus < _WORTH_THINNING * size and largest <= _LARGEST_CROWD):
         return search(vectors, size)
     kept = materialize(top_k_per_group(keyed, ["crowd"], ["tie"], k + 2, "place"))
     found = materialize(search(kept.select(*vectors.columns), size - surplus))
@@ -133,18 +139,20 @@ def once_per_crowd(
     return found.unionByName(join_lookup(others, materialize(lists), "crowd").select(*RESULT))
 
 
-def similarity_matrix(vectors: DataFrame, measure: type[Measure]) -> DataFrame:
+def similarity_matrix(vectors: DataFrame, measure: type[Measure], diagonal: bool = False) -> DataFrame:
     """The sparse upper triangle of the matrix of scores: ``id < other_id``, ``overlap`` above 0, and ``score``.
 
     Its size can be quadratic in the number of vectors. Use :func:`nearest` unless the matrix itself is wanted.
+    With ``diagonal``, each vector is also paired with itself.
     """
+    in_order = np.less_equal if diagonal else np.less
 
     def cells_of_tile(rows: pa.Table, candidates: pa.Table) -> Iterator[dict]:
         block, ids = measure(candidates), candidates["id"].to_numpy()
         off_diagonal = rows["id"][0].as_py() not in ids
         for strip in strips(rows.num_rows, len(ids)):
             own_ids, overlaps = rows[strip]["id"].to_numpy(), block.overlaps(rows[strip])
-            row, column = np.nonzero((overlaps > 0) & (off_diagonal or own_ids[:, None] < ids))
+            row, column = np.nonzero((overlaps > 0) & (off_diagonal or in_order(own_ids[:, None], ids)))
             yield {
                 "id": np.minimum(own_ids[row], ids[column]),
                 "other_id": np.maximum(own_ids[row], ids[column]),
@@ -158,43 +166,48 @@ def similarity_matrix(vectors: DataFrame, measure: type[Measure]) -> DataFrame:
 
 
 def approximately_nearest(
-    vectors: DataFrame,
-    measure: type[Measure],
-    k: int,
-    sort_key: SortKey,
-    block_rows: int,
-    tolerance: float = 0.05,
-    favourites: DataFrame | None = None,
+    vectors: DataFrame, measure: type[Measure], k: int, sort_key: SortKey, block_rows: int, tolerance: float = 0.05
 ) -> DataFrame:
     """``k`` near other vectors of each vector with their true scores, in time that grows almost linearly.
 
-    All vectors first meet the few ``favourites``, if there are any. Then they are sorted by several random keys
-    that tend to put near ones together, and only the rows of a block of consecutive vectors are compared. Blocks
-    are cut by position, so equal vectors cannot swell one.
+    The vectors are sorted by several random keys that tend to put near ones together, and only the rows of a block of
+    consecutive vectors are compared. Blocks are cut by position, so equal vectors cannot swell one.
 
-    A few hundred probes are also searched exactly. Until the sum of their scores is met within ``tolerance``,
-    more orderings are added, with larger blocks; the exact search takes over once it would cost no more.
+    A few hundred probes are also searched exactly. Until the sum of their scores is met within ``tolerance``, more
+    orderings are added, with larger blocks. Should those cost as much as all pairs, a warning says so. The lists found
+    are then kept, and one random eighth after another is searched exactly, only until the tolerance is met.
     """
     size, block_rows = vectors.count(), max(block_rows, 2 * (k + 1))
     if size <= block_rows:
         return nearest(vectors, measure, k)
-    is_probe = seeded_uniform("id", "probe") * size < _PROBES
+    is_probe, share = probes_among(size), F.pmod(seeded_hash("id", "share"), F.lit(_EXACT_SHARES))
     exact_total = _total_score(nearest(vectors, measure, k, vectors.where(is_probe)))
+
+    def falls_short(lists: DataFrame) -> bool:
+        return abs(_total_score(lists.where(is_probe)) - exact_total) > tolerance * exact_total
+
     orderings, compared, best = 0, 0, None
-    if favourites is not None:
-        best = materialize(_search_rectangle(measure, k, favourites, favourites.count(), vectors, size))
-    while best is None or abs(_total_score(best.where(is_probe)) - exact_total) > tolerance * exact_total:
-        if compared >= size:
-            return nearest(vectors, measure, k)
+    while best is None or (compared < size and falls_short(best)):
         numbers = range(orderings, orderings + _ORDERINGS_PER_PASS)
         found = _search_orderings(vectors, size, measure, k, sort_key, numbers, block_rows)
         both = found if best is None else found.unionByName(best)
         best = materialize(merge_found(both.repartition("id").dropDuplicates(["id", "neighbor_id"]), k))
         orderings, compared = numbers.stop, compared + len(numbers) * block_rows
         block_rows = min(2 * block_rows, max(measure.block_rows, block_rows))
+    for number in range(_EXACT_SHARES):
+        if compared < size or not falls_short(best):
+            break
+        log.warning("%d orderings miss the tolerance; eighth %d of the vectors is made exact", orderings, number + 1)
+        exact = nearest(vectors, measure, k, vectors.where(share == number))
+        best = materialize(best.where(share != number).select(*RESULT).unionByName(exact))
     return best.select(*RESULT)
 
 
+def probes_among(size: int) -> Column:
+    """Marks the few hundred of ``size`` vectors on which an approximate search measures its error."""
+    return seeded_uniform("id", "probe") * size < _PROBES
+
+
 def _total_score(neighbors: DataFrame) -> float:
     return neighbors.agg(F.sum("score")).collect()[0][0] or 0.0
 

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foresift.sources.storage import shuffle_width
+from foresift.operators.joins import join_lookup
+from foresift.operators.ordering import with_row_numbers
+from foresift.sources.storage import materialize, shuffle_width
 
 TILE = "tile"
 
+Kernel = Callable[[pa.Table, pa.Table], Iterator[dict]]
+
 # A tile is worked through in strips of about this many cells, which fit the processor's cache.
 _STRIP_CELLS = 2**18
 _MAX_COPIES_IN_PLACE = 16
@@ -31,6 +35,21 @@ def strips(rows: int, columns: int, least_height: int = 1) -> Iterator[slice]:
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
 
 
+class SearchCost:
+    """Counts the work of a search, once its result has been computed. A task that is repeated counts again.
+
+    ``shuffled`` is the number of pairs that were brought together in a task, and ``compared`` those among them for
+    which a distance or a similarity was worked out, however roughly.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.shuffled, self.compared = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def add(self, shuffled: int, compared: int) -> None:
+        self.shuffled.add(int(shuffled))
+        self.compared.add(int(compared))
+
+
 @dataclass(frozen=True)
 class Tiling:
     """A grid of ``left_blocks`` by ``right_blocks`` tiles, numbered row by row."""
@@ -58,13 +77,7 @@ class Tiling:
         last, step = F.lit(self.left_blocks * self.right_blocks - 1), F.lit(self.right_blocks)
         return _copied(frame, key, F.sequence(_block(key, self.right_blocks), last, step), self.left_blocks)
 
-    def apply(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], Iterator[dict]],
-        schema: str,
-    ) -> DataFrame:
+    def apply(self, left: DataFrame, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on each tile that has rows on both sides. It yields columns of ``schema`` by name."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -100,6 +113,23 @@ class Triangle(Tiling):
         return _copied(frame, key, F.sequence(_tiles_before(column), _tiles_before(column) + column), self.left_blocks)
 
 
+def visit_blocks(
+    visits: DataFrame, visitors: DataFrame, hosts: DataFrame, tile_visitors: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run ``kernel`` on each ``block`` of ``hosts``, with only those ``visitors`` that ``visits`` sends there.
+
+    ``visits`` has rows ``(id, block)``. A block that draws more than ``tile_visitors`` is copied to several tiles.
+    """
+    spark, visits = visits.sparkSession, materialize(visits)
+    loads = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / tile_visitors).alias("shares")))
+    shares = loads.selectExpr("block", "explode(sequence(0L, shares - 1)) AS share")
+    tiles = with_row_numbers(shares, ["block", "share"], TILE, start=0).withColumn(TILE, F.col(TILE).cast("int"))
+    dealt = join_lookup(visits, loads, "block").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+    guests = join_lookup(dealt, tiles, ["block", "share"]).select("id", TILE).join(visitors.hint("merge"), "id")
+    copies = join_lookup(hosts, tiles.drop("share"), "block")
+    return Tiling(shuffle_width(spark), 1).apply(guests, copies, kernel, schema)
+
+
 def _tiles_before(column: Column) -> Column:
     return F.shiftright(column * (column + 1), 1)
 
