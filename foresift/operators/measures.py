@@ -74,10 +74,11 @@ class _SparseMeasure(Measure):
     """
 
     columns = ("terms", "weights")
+    precision = np.float64
 
     def __init__(self, candidates: pa.Table):
         self.size = candidates.num_rows
-        owners, terms, weights = _entries(candidates)
+        owners, terms, weights = _entries(candidates, self.precision)
         distinct, holders = np.unique(terms, return_counts=True)
         most_held = np.argsort(-holders, kind="stable")[:_MAX_DENSE_TERMS]
         self.common = np.sort(distinct[most_held[holders[most_held] > _DENSE_SHARE * self.size]])
@@ -90,13 +91,13 @@ class _SparseMeasure(Measure):
         self, rows: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The matrix of the common terms, and which entries are left."""
-        is_common, matrix = np.isin(terms, self.common), np.zeros((rows, len(self.common)))
+        is_common, matrix = np.isin(terms, self.common), np.zeros((rows, len(self.common)), self.precision)
         matrix[owners[is_common], np.searchsorted(self.common, terms[is_common])] = weights[is_common]
         return matrix, np.flatnonzero(~is_common)
 
     def products(self, rows: pa.Table, *powers: tuple[int, int]) -> Iterator[np.ndarray]:
         """For each ``(p, q)``, rows by candidates: the sum over shared terms of ``weight**p * other weight**q``."""
-        owners, terms, weights = _entries(rows)
+        owners, terms, weights = _entries(rows, self.precision)
         dense, rare = self._dense_part(rows.num_rows, owners, terms, weights)
         starts, ends = (np.searchsorted(self.terms, terms[rare], side) for side in ("left", "right"))
         counts = ends - starts
@@ -114,14 +115,14 @@ class _SparseMeasure(Measure):
         return next(self.products(rows, (0, 0)))
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(vectors: pa.Table, precision: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners = np.repeat(np.arange(vectors.num_rows), list_lengths(vectors["terms"]))
-    return owners, flat_values(vectors["terms"]), flat_values(vectors["weights"])
+    return owners, flat_values(vectors["terms"]), flat_values(vectors["weights"]).astype(precision, copy=False)
 
 
 def _power(weights: np.ndarray, exponent: int) -> np.ndarray:
     """An absent entry stays 0 even for the exponent 0."""
-    return weights**exponent if exponent else (weights != 0).astype(float)
+    return weights**exponent if exponent else (weights != 0).astype(weights.dtype)
 
 
 class SparseCosine(_SparseMeasure):
@@ -131,16 +132,16 @@ class SparseCosine(_SparseMeasure):
         return next(self.products(rows, (1, 1)))
 
 
-class SparseCoRatedCosine(_SparseMeasure):
-    """Cosine of sparse positive ratings, with both norms taken over the terms that both have."""
+class RoughCoRatedCosine(_SparseMeasure):
+    """Cosine of sparse positive ratings over the terms that both have, in single precision: good for shortlists."""
 
-    def scores(self, rows: pa.Table, wanted: int | None = None) -> np.ndarray:
-        dots, own, other = self.products(rows, (1, 1), (2, 0), (0, 2))
-        return np.divide(dots, np.sqrt(own) * np.sqrt(other), out=dots, where=dots > 0)
+    precision = np.float32
 
-    @staticmethod
-    def merit(scores: np.ndarray) -> np.ndarray:
-        return np.where(scores > 0, np.round(scores, COMPARISON_PLACES), -np.inf)
+    def scores(self, rows: pa.Table, wanted: int | None = None) -> np.ndarray:
+        dots, norms, other = self.products(rows, (1, 1), (2, 0), (0, 2))
+        norms *= other
+        norms += np.finfo(self.precision).tiny
+        return np.divide(dots, np.sqrt(norms, out=norms), out=dots)
 
 
 class CoRatedCosine(Measure):

@@ -6,30 +6,24 @@ whose audience has no bound.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foresift.functions.numeric import comparable, rounded
+from foresift.functions.numeric import COMPARISON_PLACES, comparable, rounded
+from foresift.operators.corated import CoRatedSearch
 from foresift.operators.joins import join_lookup
-from foresift.operators.measures import SparseCoRatedCosine
-from foresift.operators.neighbors import nearest
-from foresift.operators.ordering import top_k_per_group, with_row_numbers
+from foresift.operators.ordering import top_k_per_group
 from foresift.sources.storage import materialize, shuffle_width
 
 NEIGHBORS = 4
 SCORE_PLACES = 3
 
-_FIRST_RANGE = 512
-_WIDENING = 4
-# A round of tiles takes several jobs, so it should compare at least this many pairs.
-_LEAST_COMPARISONS = 2**24
 _NEIGHBOR_COLUMNS = ("user_id", "neighbor_rank", "neighbor_id", "shared_movies", "similarity")
 
 
-def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: float = 1.0) -> DataFrame:
+def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: float = 1.0, **options) -> DataFrame:
     """Each user's ``k`` most similar users who share a movie, the higher id first on ties.
 
     Similarity is the cosine over the movies both rated, norms included, at 9 places. ``ratings`` must be stored.
@@ -37,72 +31,56 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
     Joining the table with itself would cost the square of the most popular movie's audience. But similarity is
     at most 1, and is 1 whenever two users share just one movie. So a user meets the others from the highest id
     down, and is settled on finding ``k`` at similarity 1, which nobody further down can beat. A first pass reads
-    only the head of every movie's audience. Those still unsettled are compared with ever longer ranges of users by
-    sparse block products, which yield ``k`` rows per user and tile, until they settle or have met everybody.
+    only the head of every movie's audience. Those still unsettled go through ever longer ranges of users, until they
+    settle or have met everybody. A :class:`CoRatedSearch` with these ``options`` rules out most of them unscored.
 
     With ``proven_share`` below 1, the search ends once that share of the rows is proven as good as the exact ones.
     Ties no longer matter then, so the users who share least with others, and most often score 1, are met first.
     """
     found = materialize(_search_heads(ratings, k, 2 * k + 2))
-    finished, proven_rows, users, met = [], 0, None, 0
+    search, finished, proven_rows, ranges = CoRatedSearch(k, COMPARISON_PLACES, **options), [], 0, None
     while True:
-        settled_rows, open_rows, doubtful_rows, open_users = found.selectExpr(
-            "count_if(settled)",
-            "count_if(NOT settled)",
-            "count_if(NOT settled AND similarity < 1)",
-            "count_if(NOT settled AND neighbor_rank = 1)",
+        settled_rows, open_rows, doubtful_rows = found.selectExpr(
+            "count_if(settled)", "count_if(NOT settled)", "count_if(NOT settled AND similarity < 1)"
         ).first()
         proven_rows += settled_rows
         if doubtful_rows <= (1 - proven_share) * (proven_rows + open_rows) and (proven_share < 1 or not open_rows):
             return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in [*finished, found]))
         finished.append(found.where("settled"))
-        users = users or _Users.of(ratings, k, by_id=proven_share >= 1)
-        reach = max(_WIDENING * met, _FIRST_RANGE, _LEAST_COMPARISONS // open_users)
-        found, met = materialize(users.search_range(found.where("NOT settled"), k, met, reach)), reach
-
-
-@dataclass(frozen=True)
-class _Users:
-    """All users as sparse vectors, and those who can be a neighbour numbered in the order in which they are met."""
-
-    vectors: DataFrame
-    candidates: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, ratings: DataFrame, k: int, by_id: bool) -> _Users:
-        rated = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS rated")
-        if by_id:
-            lists = ratings.groupBy("user_id").agg(rated, F.lit(0).alias("company"))
-        else:
-            audiences = materialize(ratings.groupBy("movie_id").count())
-            company = F.sum("count").alias("company")
-            lists = join_lookup(ratings, audiences, "movie_id").groupBy("user_id").agg(rated, company)
-        columns = ("user_id AS id", "~user_id AS tie", "rated.movie_id AS terms", "rated.rating AS weights", "company")
-        vectors = materialize(lists.selectExpr(*columns))
-        # Of users with the very same ratings, all but the highest ids lose every tie.
-        profiles = vectors.withColumn("profile", F.expr("struct(xxhash64(terms, weights), xxhash64(weights, terms))"))
-        kept = top_k_per_group(profiles, ["profile"], ["tie"], k + 1, "place").select(*vectors.columns)
-        candidates = with_row_numbers(kept, ["company", "tie"], "position", start=0)
-        return cls(vectors, candidates, candidates.count())
-
-    def search_range(self, lists: DataFrame, k: int, start: int, end: int) -> DataFrame:
-        """Improve the unsettled ``lists`` by the candidates from ``start`` up to ``end``."""
-        askers = join_lookup(self.vectors, lists.selectExpr("user_id AS id"), "id", "left_semi")
-        askers, met = materialize(askers), self.candidates.where(F.col("position").between(start, end - 1))
-        pairs = nearest(met, SparseCoRatedCosine, k, askers).join(askers.select("id", "terms"), "id")
-        new = join_lookup(pairs, met.selectExpr("id AS neighbor_id", "terms AS theirs"), "neighbor_id").select(
-            F.col("id").alias("user_id"),
-            "neighbor_id",
-            F.expr("bigint(size(array_intersect(terms, theirs))) AS shared_movies"),
-            comparable("score").alias("similarity"),
-        )
-        both = new.unionByName(lists.select(*new.columns)).repartition("user_id").groupBy("user_id", "neighbor_id")
-        best = _ranked(both.agg(*(F.max(name).alias(name) for name in ("shared_movies", "similarity"))), k)
-        if end >= self.size:
-            return best.withColumn("settled", F.lit(True))
-        unbeatable = F.col("similarity") >= 1
-        return best.withColumn("settled", F.count_if(unbeatable).over(Window.partitionBy("user_id")) == k)
+        if ranges is None:
+            vectors = _rating_vectors(ratings, by_id=proven_share >= 1)
+            ranges = search.growing_ranges(vectors, "company")
+        found = materialize(_improved(found.where("NOT settled"), search, vectors, *next(ranges)))
+
+
+def _rating_vectors(ratings: DataFrame, by_id: bool) -> DataFrame:
+    """Each user's ratings, and unless they are to be met ``by_id``, how many others rated the same movies."""
+    rated = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS rated")
+    if by_id:
+        lists = ratings.groupBy("user_id").agg(rated, F.lit(0).alias("company"))
+    else:
+        audiences = materialize(ratings.groupBy("movie_id").count())
+        company = F.sum("count").alias("company")
+        lists = join_lookup(ratings, audiences, "movie_id").groupBy("user_id").agg(rated, company)
+    columns = ("user_id AS id", "~user_id AS tie", "rated.movie_id AS terms", "rated.rating AS weights", "company")
+    return materialize(lists.selectExpr(*columns))
+
+
+def _improved(lists: DataFrame, search: CoRatedSearch, vectors: DataFrame, met: DataFrame, is_last: bool) -> DataFrame:
+    """The unsettled ``lists`` after meeting the candidates ``met``, and whether that settles them."""
+    known = lists.selectExpr(
+        "user_id AS id",
+        "neighbor_rank",
+        "neighbor_id",
+        "similarity AS score",
+        "similarity AS merit",
+        "~neighbor_id AS neighbor_tie",
+        "shared_movies AS shared",
+    )
+    best = search.improve(known, join_lookup(vectors, known.select("id"), "id", "left_semi"), met)
+    best = best.select("id", "neighbor_rank", "neighbor_id", "shared", "merit").toDF(*_NEIGHBOR_COLUMNS)
+    unbeatable = F.count_if(F.col("similarity") >= 1).over(Window.partitionBy("user_id")) == search.k
+    return best.withColumn("settled", F.lit(True) if is_last else unbeatable)
 
 
 def _as_neighbors(ratings: DataFrame) -> DataFrame:

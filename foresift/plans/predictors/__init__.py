@@ -12,6 +12,7 @@ from foresift.plans.predictors.grid import (
     grid_cf_evaluation,
     grid_cf_predict,
     grid_cf_report,
+    grid_similarity_classes,
     grid_sparsity,
     grid_to_ratings,
     grid_user_neighbors,
@@ -36,6 +37,7 @@ __all__ = [
     "grid_cf_evaluation",
     "grid_cf_predict",
     "grid_cf_report",
+    "grid_similarity_classes",
     "grid_sparsity",
     "grid_to_ratings",
     "grid_user_neighbors",

@@ -133,6 +133,13 @@ FROM (SELECT count(*) AS n_viewers, coalesce(max(len(rating_list)), 0)::INT AS n
 
 GRID_USER_SIMILARITY_SQL = f"WITH {_WHOLE_GRID} SELECT * FROM similarities WHERE viewer_id < other_viewer_id"
 
+GRID_SIMILARITY_CLASSES_SQL = f"""
+WITH {_WHOLE_GRID}
+SELECT viewer_id, min(viewer_id) OVER equal AS class_id, count(*) OVER equal AS class_size, coalesce(n, 0) AS n_links
+FROM rating_grid LEFT JOIN (SELECT viewer_id, count(*) AS n FROM similarities GROUP BY viewer_id) USING (viewer_id)
+WINDOW equal AS (PARTITION BY list_transform(rating_list, lambda cell: greatest(cell, 0)))
+"""
+
 GRID_USER_NEIGHBORS_SQL = f"""
 WITH {_WHOLE_GRID}
 SELECT viewer_id, place AS neighbor_rank, other_viewer_id AS neighbor_viewer_id, similarity FROM neighbors

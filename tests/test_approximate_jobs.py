@@ -1,9 +1,13 @@
 """The approximate jobs, on made-up tables that are too large for their exact shortcut."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from foresift.operators import neighbors
+from foresift.operators.corated import CoRatedSearch
+from foresift.operators.tiles import SearchCost
 from foresift.plans import fraud, movies, predictors
 from foresift.sources.tables import COMPONENTS
 from foresift.sources.workspace import Workspace
@@ -69,8 +73,9 @@ def test_content_neighbours(spark, tmp_path, exact_queries):
 
 
 @pytest.mark.parametrize("sparse_viewers", [0, 60])
-def test_viewer_neighbours(spark, tmp_path, exact_queries, sparse_viewers):
-    random = np.random.default_rng(2)
+def test_viewer_neighbours(spark, tmp_path, monkeypatch, sparse_viewers):
+    random, cost = np.random.default_rng(2), SearchCost(spark)
+    monkeypatch.setattr(predictors.grid, "CoRatedSearch", partial(CoRatedSearch, cost=cost))
     grid = random.integers(1, 6, (4000, 60)) * (random.random((4000, 60)) < 0.4).astype(float)
     grid[:sparse_viewers] *= random.random((sparse_viewers, 60)) < 0.05
     grid[:, -1], grid[-3:], grid[-1400:-3] = 0, 0, np.append(grid[100, :-1], 0)
@@ -83,7 +88,7 @@ def test_viewer_neighbours(spark, tmp_path, exact_queries, sparse_viewers):
     norms = np.sqrt(grid**2 @ rated.T)
     cosines = grid @ grid.T / np.maximum(norms * norms.T, 1) * (1 - np.eye(len(grid)))
     assert rank.tolist() == [place + 1 for row in cosines for place in range(min(4, np.count_nonzero(row)))]
-    assert len(set(zip(viewer, other))) == len(viewer) and max(exact_queries) < len(grid) / 5
+    assert len(set(zip(viewer, other))) == len(viewer) and 0 < cost.shuffled.value < len(grid) ** 2 / 3
     assert (similarity == cosines[viewer, other]).all() and (shared == (rated[viewer] * rated[other]).sum(axis=1)).all()
     assert (np.lexsort((-other, -similarity, viewer)) == np.arange(len(viewer))).all()
     assert similarity.sum() >= 0.99 * np.sort(cosines)[:, -4:].sum()

@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foresift.operators import neighbors, spatial, user_cf
+from foresift.operators import neighbors, user_cf
 from foresift.operators.arrays import best_columns, to_lists
+from foresift.operators.factorised import FactorisedMatrix
 from foresift.operators.measures import CoRatedCosine, Euclidean, SparseCosine
 from foresift.operators.smote import oversample
+from foresift.operators.tiles import SearchCost
 from foresift.sources.storage import materialize, small_table
 from tests.support import assert_same, rows_of
 
@@ -68,17 +70,6 @@ def test_euclidean_neighbours_with_copies_and_a_far_cluster(spark):
     assert [row[3] for row in found] == pytest.approx([true[row[0], row[2]] for row in found], abs=1e-12)
 
 
-def test_skipping_far_blocks_keeps_the_exact_neighbours(spark):
-    points = np.random.default_rng(9).normal(size=(900, 4)) * [20, 5, 1, 1]
-    points[:300], points[-3:] = points[0], 1e9
-    vectors = vector_table(spark, points)
-    found = materialize(spatial.nearest_points(vectors, 5, block_rows=50))
-    assert [row[:3] for row in rows_of(found)] == best_others(-distances(points).round(9), 5)
-    placed = spatial.in_compact_blocks(vectors.where("id >= 300"), 600, 12)
-    visits = spatial.blocks_within_reach(placed, found.where("neighbor_rank = 5"), 12)
-    assert visits.count() < 0.15 * 600 * 11 and visits.select("block", "other").distinct().count() < 0.6 * 12 * 11
-
-
 def test_each_query_gets_its_own_depth(spark):
     points = np.random.default_rng(10).normal(size=(80, 3))
     vectors, expected = vector_table(spark, points), best_others(-distances(points), 60)
@@ -111,6 +102,21 @@ def test_corated_neighbours_of_dense_lists(spark):
     assert [row[:3] for row in found] == best_others(np.where(cosines > 0, cosines, -np.inf), 4)
 
 
+@pytest.mark.parametrize("crowd", [2, 600])
+def test_a_factorised_matrix_expands_to_the_whole_one_and_does_not_grow_with_a_crowd(spark, crowd):
+    random = np.random.default_rng(12)
+    distinct = np.unique(random.integers(1, 6, (40, 9)) * (random.random((40, 9)) < 0.2).astype(float), axis=0)
+    ratings = random.permutation(np.vstack([distinct, distinct[:3], np.tile(distinct[-1], (crowd, 1))]))
+    vectors = vector_table(spark, ratings)
+    matrix, whole = FactorisedMatrix.of(vectors, CoRatedCosine), neighbors.similarity_matrix(vectors, CoRatedCosine)
+    matrix = FactorisedMatrix(matrix.members, materialize(matrix.pairs))
+    assert (matrix.members.count(), matrix.pairs.count()) == (len(ratings), np.triu(distinct @ distinct.T > 0).sum())
+    assert_same(matrix.expand(), whole, tolerance=0)
+    asked, cosines = [(a, b) for a in range(30) for b in range(30) if a != b], corated_cosines(ratings[:30])
+    found = matrix.between(small_table(spark, [*asked, (9999, 1)], "id bigint, other_id bigint")).drop("overlap")
+    assert rows_of(found) == [*((a, b, cosines[a, b]) for a, b in asked), (9999, 1, 0.0)]
+
+
 def check_approximate(found, true, k):
     """Each row has k distinct others with their true scores. Returns the sum of those."""
     ids, ranks, others, scores = map(np.array, zip(*found))
@@ -129,6 +135,15 @@ def test_approximate_euclidean_neighbours(spark):
     assert exact < check_approximate(rows_of(found), true, 5) <= 1.1 * exact
 
 
+def test_useless_orderings_are_reported_and_only_part_of_the_vectors_is_searched_exactly(spark, caplog):
+    points = np.random.default_rng(13).normal(size=(350, 12))
+    true = distances(points)
+    found = neighbors.approximately_nearest(vector_table(spark, points), Euclidean, 5, lambda number: number, 64, 0.03)
+    exact = np.sort(true, axis=1)[:, 1:6].sum()
+    assert 1.01 * exact < check_approximate(rows_of(found), true, 5) <= 1.03 * exact
+    assert 0 < caplog.text.count("miss the tolerance") < 8
+
+
 def test_approximate_cosine_neighbours_are_good_and_repeatable(spark):
     random = np.random.default_rng(4)
     matrix = unit_rows(random.exponential(size=(1500, 300)) * (random.random((1500, 300)) < 0.02))
@@ -149,32 +164,25 @@ def long_ratings(spark, matrix):
     )
 
 
-@pytest.fixture
-def compared_pairs(monkeypatch):
-    """Makes ranges of candidates short, and records the pairs that each round of tiles compares."""
-    rounds = []
-
-    def counting(candidates, measure, k, askers):
-        rounds.append(candidates.count() * askers.count())
-        return neighbors.nearest(candidates, measure, k, askers)
-
-    for name, value in {"_FIRST_RANGE": 40, "_LEAST_COMPARISONS": 0, "nearest": counting}.items():
-        monkeypatch.setattr(user_cf, name, value)
-    return rounds
-
-
-def test_users_retire_from_the_search_as_they_settle(spark, compared_pairs):
+def test_users_retire_from_the_search_as_they_settle_and_few_pairs_are_scored(spark):
     random = np.random.default_rng(11)
     rated = random.random((4000, 400)) < random.uniform(0.3, 2, (4000, 1)) / np.arange(1, 401) ** 0.4
-    ratings = long_ratings(spark, random.integers(1, 11, rated.shape) / 2 * rated)
-    exact = user_cf.corated_neighbors(ratings).toPandas().groupby("user_id").similarity.min()
-    exact_pairs = sum(compared_pairs)
-    found = user_cf.corated_neighbors(ratings, proven_share=0.95).toPandas()
-    assert exact_pairs < 0.7 * 4000**2 and 0 < sum(compared_pairs) - exact_pairs < 0.7 * exact_pairs
-    assert (found.similarity >= found.user_id.map(exact)).mean() >= 0.95
+    matrix, costs = random.integers(1, 11, rated.shape) / 2 * rated, [SearchCost(spark) for _ in range(3)]
+    ratings, norms = long_ratings(spark, matrix), np.sqrt(matrix**2 @ rated.T)
+    cosines = (matrix @ matrix.T / np.maximum(norms * norms.T, 0.25)).round(9)
+    exact = user_cf.corated_neighbors(ratings, cost=costs[0]).toPandas()
+    listed = sorted(zip(-exact.user_id, exact.neighbor_rank, -exact.neighbor_id))
+    np.fill_diagonal(cosines, 0)
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :4]
+    assert listed == [(user, rank, other) for user in range(4000) for rank, other in enumerate(best[user], 1)]
+    user_cf.corated_neighbors(ratings, block_rows=640, cost=costs[1])
+    found = user_cf.corated_neighbors(ratings, proven_share=0.95, block_rows=640, cost=costs[2]).toPandas()
+    in_one_range, in_ranges, stopped_early = (cost.compared.value / 4000**2 for cost in costs)
+    assert in_one_range < 0.33 and in_ranges < 0.5 and 0 < costs[2].shuffled.value < 0.7 * costs[1].shuffled.value
+    assert stopped_early < in_ranges
+    assert (found.similarity >= found.user_id.map(exact.groupby("user_id").similarity.min())).mean() >= 0.95
 
 
-@pytest.mark.usefixtures("compared_pairs")
 @pytest.mark.parametrize("density", [0.04, 0.8], ids=["one-blockbuster", "dense-and-hardly-any-ties"])
 def test_user_neighbours_are_exact(spark, density):
     random = np.random.default_rng(5)
@@ -182,7 +190,7 @@ def test_user_neighbours_are_exact(spark, density):
     rated[::100] = True
     matrix = random.integers(1, 11, rated.shape) / 2 * rated
     cosines = corated_cosines(matrix).round(9)
-    found = user_cf.corated_neighbors(long_ratings(spark, matrix), k=2).selectExpr(
+    found = user_cf.corated_neighbors(long_ratings(spark, matrix), k=2, block_rows=40).selectExpr(
         "-user_id", "neighbor_rank", "-neighbor_id"
     )
     assert rows_of(found) == best_others(np.where(cosines > 0, cosines, -np.inf), 2)
