@@ -45,7 +45,12 @@ from foresift.plans.fraud.training import (
     fraud_train_and_publish,
     fraud_tree_fit,
 )
-from foresift.plans.fraud.uploads import fraud_upload_scoring, upload_score_summary, upload_validation
+from foresift.plans.fraud.uploads import (
+    fraud_upload_scoring,
+    upload_score_summary,
+    upload_scored_export,
+    upload_validation,
+)
 
 __all__ = [
     "amount_boxplot",
@@ -87,5 +92,6 @@ __all__ = [
     "transaction_column_profile",
     "tree_importance",
     "upload_score_summary",
+    "upload_scored_export",
     "upload_validation",
 ]

@@ -7,17 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.functions.numeric import nan_to_null
 from foresift.plans.fraud.models import scoring_model
 from foresift.plans.fraud.scoring import VERDICT, score_payments, score_summary
 from foresift.session import concurrently
-from foresift.sources.csv_text import OK, ParsedFiles, parse_numeric_files, write_extended_files
+from foresift.sources.csv_sink import read_csv_files, write_csv_files
+from foresift.sources.csv_text import OK, ParsedFiles, extended_lines, file_cells, parse_numeric_files
 from foresift.sources.storage import materialize
 from foresift.sources.tables import CSV_HEADINGS, PAYMENT_COLUMNS, read_table
 from foresift.sources.workspace import Workspace
 
 TIME_HEADING = CSV_HEADINGS["elapsed_s"]
 PAYMENT_HEADINGS = {name: CSV_HEADINGS[name] for name in PAYMENT_COLUMNS}
-EXPORTED = ("amount_scaled", "hour_of_day", *VERDICT, "upload_id", "record_no")
+EXPORT, SCORED, REJECTED = "upload_export", "scored_uploads", "rejected_uploads"
+# The headings of the columns that scoring adds to a file. All but the last hold numbers.
+ADDED_HEADINGS = ("Amount_scaled", "Hour", *VERDICT)
 
 
 def parse_uploads(uploads: DataFrame) -> ParsedFiles:
@@ -39,6 +43,30 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_scored_uploads(
+    workspace: Workspace, data_dir: str, bundle: str | None, threshold: float | None
+) -> tuple[DataFrame, str]:
+    """Commit the scored files and the rejected uploads together. Returns the scored records and the files' folder."""
+    spark, uploads = workspace.spark, read_table(workspace.spark, data_dir, "upload_files")
+    parsed, model = concurrently(
+        spark,
+        lambda: parse_uploads(uploads),
+        lambda: scoring_model(spark, data_dir, bundle=bundle, threshold=threshold),
+    )
+    files = parsed.files if model else parsed.files.limit(0)
+    scored = ParsedFiles(files, materialize(score_payments(parsed.records, model)))
+    values = nan_to_null("amount_scaled"), nan_to_null("hour_of_day"), *map(F.col, VERDICT)
+    lines = extended_lines(scored, "upload_id", list(PAYMENT_HEADINGS.values()), dict(zip(ADDED_HEADINGS, values)))
+    reasons = parsed.files.where(F.col("status") != OK).selectExpr("upload_id", "status AS reason")
+    with workspace.snapshot(EXPORT) as export:
+        _, folder = concurrently(
+            spark,
+            lambda: export.save(REJECTED, uploads.join(reasons, "upload_id")),
+            lambda: export.commit(SCORED, partial(write_csv_files, lines, "upload_id")),
+        )
+    return scored.records, folder
+
+
 def fraud_upload_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -48,25 +76,30 @@ def fraud_upload_scoring(
 ) -> DataFrame:
     """Score every record of the valid uploads.
 
-    Exports them under ``scored_uploads`` as headed CSV, one folder per header: each file's own columns and cells,
-    the five of the score, and where the record came from. The other files are set aside in ``rejected_uploads``.
+    Each of them is exported as ``upload_id=N.csv`` under ``scored_uploads``, with its own columns and the five of the
+    score. The other files are set aside in ``rejected_uploads``, each with its reason.
     """
-    uploads, workspace = read_table(spark, data_dir, "upload_files"), Workspace.at(spark, output)
-    parsed, model = concurrently(
-        spark,
-        lambda: parse_uploads(uploads),
-        lambda: scoring_model(spark, data_dir, bundle=bundle, threshold=threshold),
-    )
-    scored = materialize(score_payments(parsed.records, model))
-    reasons = parsed.files.where(F.col("status") != OK).selectExpr("upload_id", "status AS reason")
-    concurrently(
-        spark,
-        lambda: workspace.save("rejected_uploads", uploads.join(reasons, "upload_id")),
-        lambda: workspace.commit("scored_uploads", partial(write_extended_files, scored, "upload_id", EXPORTED)),
-    )
+    scored, _ = export_scored_uploads(Workspace.at(spark, output), data_dir, bundle, threshold)
     return scored.select("upload_id", "record_no", "amount", "amount_scaled", "hour_of_day", *VERDICT)
 
 
+def upload_scored_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bundle: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Hand every valid upload back as a scored CSV file of its own, and list all cells as read back from the files.
+
+    A file keeps its columns and records in their order, also if it has no records. A score column that it already has
+    is overwritten, and missing numbers are left empty. Without a model, no file is written.
+    """
+    _, folder = export_scored_uploads(Workspace.at(spark, output), data_dir, bundle, threshold)
+    numeric = [*PAYMENT_HEADINGS.values(), *ADDED_HEADINGS[:-1]]
+    return file_cells(read_csv_files(spark, "upload_id", folder), "upload_id", "text", numeric)
+
+
 def upload_score_summary(
     spark: SparkSession, data_dir: str, bundle: str | None = None, threshold: float | None = None
 ) -> DataFrame:

@@ -8,20 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from foresift.sources.storage import materialize, path_exists, shuffle_width, small_table
+from foresift.sources.csv_records import RECORD_NUMBER, has_quoted_line_breaks, read_multiline_cells
+from foresift.sources.csv_syntax import CSV_DIALECT, MISSING_MARKERS
+from foresift.sources.storage import materialize, path_exists, small_table, spread
 
 POSITION_COLUMN = "row_id"
 
-# RFC 4180: a header line, quotes doubled inside quoted fields, and white space that belongs to the value.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# The ways in which a CSV cell says that a number is missing.
-MISSING_MARKERS = ("", "NaN", "NA", "null")
+_INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
 def require_columns(path: str, absent: Sequence[str]) -> None:
@@ -36,30 +29,30 @@ def read_csv(
 
     A column may stand under its own name or under its entry in ``headings``, in any position. Empty text and
     missing numbers become null, and text in place of a number is an error. Where the schema has a ``row_id``
-    and the files do not, it is each record's position.
+    and the files do not, it is each record's position. A large file is parsed by many tasks, also if its quoted text
+    holds line breaks.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"{path} is absent")
-    # Only text can hold line breaks, and a file without them can be split among tasks.
     has_text = schema is None or any(field.dataType == StringType() for field in schema)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, enforceSchema=False)
+    is_multiline = has_text and has_quoted_line_breaks(spark, path)
+    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, inferSchema=schema is None)
+    cells = read_multiline_cells(spark, path) if is_multiline else reader.csv(path)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        return _with_inferred_types(cells.drop(RECORD_NUMBER)) if is_multiline else cells
 
-    cells = reader.csv(path)
     found = {name: name if name in cells.columns else (headings or {}).get(name) for name in schema.names}
     absent = [name for name in schema.names if found[name] not in cells.columns]
     require_columns(path, [name for name in absent if name != POSITION_COLUMN])
     values = [_typed(found[field.name], field) for field in schema if field.name not in absent]
-    rows = _with_positions(cells, values).select(*schema.names) if absent else cells.selectExpr(*values)
-    # One task has to parse a whole file of text, but need not do all that follows as well.
-    tasks = shuffle_width(spark)
-    return rows.repartition(tasks) if has_text and len(cells.inputFiles()) < tasks else rows
+    if is_multiline:
+        return cells.selectExpr(*values, *(f"{RECORD_NUMBER} AS {name}" for name in absent)).select(*schema.names)
+    return _with_positions(cells, values).select(*schema.names) if absent else cells.selectExpr(*values)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headed CSV to a new folder, so that ``read_csv`` finds the text as it was."""
-    frame.write.options(**CSV_DIALECT).csv(path)
+    frame.write.options(**CSV_DIALECT, header=True).csv(path)
 
 
 def _typed(heading: str, field: StructField) -> str:
@@ -71,6 +64,14 @@ def _typed(heading: str, field: StructField) -> str:
     return f"if(trim(`{heading}`) IN {MISSING_MARKERS}, NULL, {value}) AS {field.name}"
 
 
+def _with_inferred_types(cells: DataFrame) -> DataFrame:
+    """Give each column of text the narrowest type that all its values can be read as."""
+    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in cells.columns}
+    readable = (F.array(*(F.count(cell.try_cast(kind)) for kind in _INFERRED_TYPES)) for cell in columns.values())
+    kinds = (_INFERRED_TYPES[counts.index(counts[-1])] for counts in cells.agg(*readable).first())
+    return cells.select(*(cell.cast(kind).alias(name) for (name, cell), kind in zip(columns.items(), kinds)))
+
+
 def _with_positions(cells: DataFrame, values: Sequence[str]) -> DataFrame:
     """Number records from 0 by file name and place in the file, from one count per file split and no sort."""
     split = ["_file", "_start"]
@@ -87,4 +88,4 @@ def _with_positions(cells: DataFrame, values: Sequence[str]) -> DataFrame:
         shifts.append((file, start, before - first))
         before += rows
     shift_table = small_table(cells.sparkSession, shifts, "_file string, _start bigint, _shift bigint")
-    return records.join(shift_table, split).withColumn(POSITION_COLUMN, F.col("_serial") + F.col("_shift"))
+    return spread(records).join(shift_table, split).withColumn(POSITION_COLUMN, F.col("_serial") + F.col("_shift"))

@@ -6,51 +6,31 @@ are cut out here with regular expressions, in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_lookup
-from foresift.sources.csv_files import MISSING_MARKERS
+from foresift.sources.csv_syntax import (
+    MISSING_MARKERS,
+    ends_in_quotes,
+    is_number_or_missing,
+    join_fields,
+    split_fields,
+    split_records,
+)
 from foresift.sources.storage import materialize, shuffle_width
 
 OK = "ok"
 
 _CHUNK_RECORDS = 256
-_RECORDS_KEPT_TOGETHER = 2**16
-
-# A quote is special only at the start of a field. All repeats are possessive, so long text needs no backtracking.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_NUMBER_OR_MISSING = rf"\A *+(?:{'|'.join((_NUMBER, *MISSING_MARKERS))}) *+\z"
-
-
-def split_records(text: Column | str) -> Column:
-    """The records of a file, without its empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, with their quoting undone."""
-
-    def unquoted(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
-        value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-        return F.when(field.startswith('"'), value).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """``files`` has each file's ``status``, ``record_count`` and the ``optional_columns`` that it holds.
+    """``files`` has each file's ``status``, ``record_count``, ``head`` line and the ``optional_columns`` it holds.
 
     ``records`` has the data records of the files that are 'ok': ``record_no`` from 1, one double per wanted
     column, the file's ``head`` line, and the record's own ``line``, filled up to as many fields as the header has.
@@ -77,9 +57,8 @@ def parse_numeric_files(
         .when(F.bool_or("is_bad"), "bad_value")
         .otherwise(OK)
     )
-    verdicts = materialize(
-        parsed.groupBy(key, "optional_columns").agg(status.alias("status"), (F.count("*") - 1).alias("record_count"))
-    )
+    by_file = parsed.groupBy(key, "head", "optional_columns")
+    verdicts = materialize(by_file.agg(status.alias("status"), (F.count("*") - 1).alias("record_count")))
 
     values = [f"numbers[{place}]" for place in range(len(wanted))]
     for place, (name, default) in enumerate(optional.items()):
@@ -103,24 +82,29 @@ def _records_with_headers(files: DataFrame, key: str, text: str, wanted: list[st
     chunks = lines.selectExpr(key, "get(lines, 0) AS head", cut).select(key, "head", F.posexplode_outer("chunks"))
     dealt = chunks.repartition(shuffle_width(files.sparkSession), key, "pos")
     headed = dealt.withColumn("header", split_fields(F.col("head")))
-    places = f"transform(array({', '.join(map(repr, wanted))}), name -> int(array_position(header, name)) - 1)"
-    records = headed.withColumn("places", F.expr(places)).selectExpr("*", "posexplode_outer(col) AS (offset, line)")
+    headed = headed.withColumn("places", _places(F.col("header"), wanted))
+    records = headed.selectExpr("*", "posexplode_outer(col) AS (offset, line)")
     number = f"pos * {_CHUNK_RECORDS} + coalesce(offset, 0) AS record_no"
     return records.selectExpr(key, number, "head", "line", "header", "places")
 
 
+def _places(header: Column, names: Sequence[str]) -> Column:
+    """Where each name first stands in a header, counted from 0; -1 if it is absent."""
+    return F.transform(F.lit(list(names)), lambda name: F.array_position(header, name).cast("int") - 1)
+
+
 def _parse_records(records: DataFrame, key: str, optional: list[str]) -> DataFrame:
     """Each record's wanted ``numbers``, its text, and the faults that it shows."""
     cut = records.withColumn("fields", split_fields(F.col("line")))
     cut = cut.withColumn("cells", F.expr("transform(places, place -> get(fields, place))"))
-    has_text = (F.col("record_no") > 0) & F.exists("cells", lambda cell: ~cell.rlike(_NUMBER_OR_MISSING))
+    has_text = (F.col("record_no") > 0) & F.exists("cells", lambda cell: ~is_number_or_missing(cell))
     return cut.select(
         key,
         "record_no",
         F.isnull("header").alias("no_header"),
         F.expr(f"array_min(slice(places, {len(optional) + 1}, size(places))) < 0 AS lacks_column"),
         F.expr("size(fields) > size(header) AS is_long"),
-        (has_text | (F.col("line").contains('"') & F.col("line").rlike(_ENDS_IN_QUOTES))).alias("is_bad"),
+        (has_text | ends_in_quotes(F.col("line"))).alias("is_bad"),
         F.array_intersect(F.lit(optional), "header").alias("optional_columns"),
         F.expr("transform(cells, cell -> if(cell RLIKE '^ *[-+.0-9]', try_cast(cell AS double), NULL)) AS numbers"),
         "head",
@@ -128,18 +112,46 @@ def _parse_records(records: DataFrame, key: str, optional: list[str]) -> DataFra
     )
 
 
-def write_extended_files(records: DataFrame, key: str, added: Sequence[str], path: str) -> None:
-    """Write stored ``records`` as they came, followed by the columns ``added``, which must need no quoting.
+def extended_lines(parsed: ParsedFiles, key: str, numeric: Sequence[str], added: Mapping[str, Column]) -> DataFrame:
+    """Rows ``(KEY, record_no, line)`` of the files that are 'ok', with the ``added`` columns; the header is record 0.
 
-    Files with the same header share a folder ``layout=HASH``. Spark's CSV writer has one header for all its files, so
-    the lines are written as text, and every part gets its header as its first line.
+    An added column, whose values must need no quoting, goes to the end, or replaces the first column of its name.
+    Missing numbers in the columns ``numeric`` become empty. All other cells keep their content.
+    """
+    values = F.array(*(F.coalesce(value.cast("string"), F.lit("")) for value in added.values()))
+    records = parsed.records.select(key, "record_no", "head", "line", values.alias("added"))
+    headers = parsed.files.where(F.col("status") == OK).select(key, F.lit(0), "head", "head", F.lit(list(added)))
+    # Most lines only need the new cells appended, and are not taken apart.
+    is_changed = F.col("line").rlike("|".join(['[" \r]', *filter(None, MISSING_MARKERS)]))
+    is_changed |= F.exists(F.lit(list(added)), F.col("head").contains)
+    rows = records.union(headers).withColumn("header", F.when(is_changed, split_fields(F.col("head"))))
+    taken_apart, header = F.isnotnull("header"), F.col("header")
+    places = {"numeric": _places(header, numeric), "replaced": _places(header, list(added))}
+    rows = rows.withColumns({name: F.when(taken_apart, found) for name, found in places.items()})
+
+    def rewritten(cell: Column, place: Column) -> Column:
+        replacement = F.get("added", F.array_position("replaced", place).cast("int") - 1)
+        is_missing = F.array_contains("numeric", place) & F.trim(cell).isin(*MISSING_MARKERS)
+        return F.coalesce(replacement, F.when(is_missing, ""), cell)
+
+    appended = F.filter("added", lambda _, number: F.col("replaced")[number] < 0)
+    rebuilt = join_fields(F.concat(F.transform(split_fields(F.col("line")), rewritten), appended))
+    line = F.when(taken_apart, rebuilt).otherwise(F.concat_ws(",", "line", "added"))
+    return rows.select(key, "record_no", line.alias("line"))
+
+
+def file_cells(files: DataFrame, key: str, text: str, numeric: Sequence[str]) -> DataFrame:
+    """A row per cell, by ``record_no`` (0 for the header) and ``column_no`` (from 1). An empty cell has no value.
+
+    Below the first heading of each name in ``numeric``, a cell has a ``number_value``, and elsewhere a ``text_value``.
     """
-    parts = shuffle_width(records.sparkSession)
-    part = F.pmod(F.xxhash64(key, F.expr(f"record_no DIV {_RECORDS_KEPT_TOGETHER}")), F.lit(parts)).cast("int")
-    dealt = records.withColumn("part", part)
-    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in added)
-    lines = dealt.select("head", "part", key, "record_no", F.concat_ws(",", "line", *cells).alias("line"))
-    headers = dealt.select("head", "part").distinct().withColumn("line", F.concat_ws(",", "head", *map(F.lit, added)))
-    both = lines.unionByName(headers, allowMissingColumns=True).withColumn("layout", F.md5("head")).drop("head")
-    in_order = both.repartitionById(parts, "part").sortWithinPartitions("layout", F.asc_nulls_first(key), "record_no")
-    in_order.select("layout", "line").write.partitionBy("layout").text(path)
+    records = _records_with_headers(files, key, text, list(numeric))
+    cells = records.select(key, "record_no", "places", F.posexplode_outer(split_fields(F.col("line"))))
+    is_number = "record_no > 0 AND array_contains(places, pos)"
+    return cells.selectExpr(
+        key,
+        "record_no",
+        "pos + 1 AS column_no",
+        f"if({is_number}, NULL, nullif(col, '')) AS text_value",
+        f"if({is_number}, try_cast(nullif(col, '') AS double), NULL) AS number_value",
+    )

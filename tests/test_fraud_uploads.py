@@ -4,14 +4,14 @@ import csv
 import io
 import random
 import re
-from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from foresift.plans import fraud
 from foresift.plans.fraud.sql import FRAUD_BATCH_SCORE_SQL
-from foresift.plans.fraud.uploads import EXPORTED, PAYMENT_HEADINGS
+from foresift.plans.fraud.uploads import ADDED_HEADINGS, PAYMENT_HEADINGS
 from foresift.sources.workspace import Workspace
 from tests.odd_tables import NOON
 from tests.support import assert_same, rows_of, run_sql, stored, write_tables
@@ -35,6 +35,7 @@ HAND_MADE = [
     f'{HEADER},Note,Amount\n{RECORD},"a,""b""\r\nc",text\n{RECORD},5" nail\n1,2',
     f"{HEADER.removeprefix('Time,')}\n{RECORD.removeprefix('7200,')}",
     f'{HEADER},Note\n{RECORD},"' + 'long "" text,\n' * 5000 + '"',
+    f'Hour,"risk_label",{HEADER},Hour,Hours,\nlate,"a,b",{RECORD}, NA ,"x\ry",é\n,, NA ,null,"NaN"',
     "\n".join([HEADER, *[RECORD] * 255]),
     "\n".join([HEADER, *[RECORD] * 1024]),
     "\n".join([HEADER, *[RECORD] * 600, "x"]),
@@ -123,33 +124,71 @@ def test_each_file_gets_its_status(spark, uploads):
     assert rows_of(fraud.upload_validation(spark, folder)) == expected
 
 
+def records_of(text):
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+
+def typed_cells(records):
+    """(record_no, column_no, text, number) of a scored file."""
+    header = records[0]
+    numeric = {header.index(name) for name in (*PAYMENT_HEADINGS.values(), *ADDED_HEADINGS[:4]) if name in header}
+    return [
+        (number, place + 1, *((None, float(cell)) if cell and number and place in numeric else (cell or None, None)))
+        for number, record in enumerate(records)
+        for place, cell in enumerate(record)
+    ]
+
+
+def expected_exports(folder, texts):
+    """The typed cells of each accepted upload's scored file."""
+    scores = {tuple(row)[:2]: row[3:] for row in zip(*run_sql(SCORED_RECORDS_SQL, folder).to_pydict().values())}
+    files = {}
+    for upload in (number for number, text in enumerate(texts) if status_and_records(text)[0] == "ok"):
+        own, *records = records_of(texts[upload])
+        header = own + [name for name in ADDED_HEADINGS if name not in own]
+        for number, record in enumerate(records, 1):
+            record += [""] * (len(header) - len(record))
+            for place in (header.index(name) for name in PAYMENT_HEADINGS.values() if name in own):
+                record[place] = "" if record[place].strip(" ") in ("", "NaN", "NA", "null") else record[place]
+            for name, value in zip(ADDED_HEADINGS, scores[upload, number]):
+                record[header.index(name)] = "" if value is None else str(value)
+        files[upload] = typed_cells([header, *records])
+    return files
+
+
+def cell_table(files):
+    rows = [(upload, *cell) for upload, cells in files.items() for cell in cells]
+    return pa.table(list(zip(*rows)), ["upload_id", "record_no", "column_no", "text_value", "number_value"])
+
+
 def test_valid_records_are_scored_and_exported_and_the_rest_set_aside(spark, uploads, tmp_path):
     folder, texts = uploads
     assert fraud.fraud_upload_scoring(spark, folder, str(tmp_path), threshold=0.0).where("prediction = 0").isEmpty()
     expected = run_sql(SCORED_RECORDS_SQL, folder)
     assert_same(fraud.fraud_upload_scoring(spark, folder, str(tmp_path)), expected)
 
-    def records_of(text):
-        return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
-
     saved = Workspace(spark, str(tmp_path))
-    scores, own_records = {}, cache(lambda upload: records_of(texts[upload]))
-    for part in Path(saved.latest("scored_uploads")).glob("layout=*/part-*"):
-        header, *exported = records_of(part.read_bytes().decode())
-        for *cells, _, _, probability, _, _, upload, record_no in exported:
-            own_header, own_cells = (own_records(int(upload))[number] for number in (0, int(record_no)))
-            assert header == [*own_header, *EXPORTED]
-            assert cells == own_cells + [""] * (len(own_header) - len(own_cells))
-            assert (int(upload), int(record_no)) not in scores
-            scores[int(upload), int(record_no)] = float(probability)
-    wanted = {(row["upload_id"], row["record_no"]): row["fraud_probability"] for row in expected.to_pylist()}
-    assert scores == pytest.approx(wanted, abs=2e-9)
+    exported = {
+        int(file.stem.removeprefix("upload_id=")): typed_cells(records_of(file.read_bytes().decode()))
+        for file in Path(saved.latest("scored_uploads")).glob("*.csv")
+    }
+    assert_same(cell_table(exported), cell_table(expected_exports(folder, texts)))
 
     rejected = saved.load("rejected_uploads").select("upload_id", "csv_text", "reason")
     verdicts = [(number, text, status_and_records(text)[0]) for number, text in enumerate(texts)]
     assert rows_of(rejected) == [verdict for verdict in verdicts if verdict[2] != "ok"]
 
 
+def test_the_export_is_read_back_cell_by_cell(spark, uploads):
+    assert_same(fraud.upload_scored_export(spark, uploads[0]), cell_table(expected_exports(*uploads)))
+
+
+def test_without_a_model_no_file_is_written(spark, tmp_path):
+    files = [(1, "a.csv", NOON, HEADER), (2, "a.csv", NOON, f"{HEADER}\n{RECORD}")]
+    folder = write_tables(tmp_path, upload_files=files, deployed_models=[])
+    assert fraud.upload_scored_export(spark, folder, folder).isEmpty() and not list(tmp_path.rglob("*.csv"))
+
+
 def test_summary_per_upload(spark, uploads):
     totals = f"""
         SELECT upload_id, count(*) AS txn_count, sum(prediction) AS flagged_count, 100 * avg(prediction) AS flagged_pct,

@@ -1,9 +1,15 @@
+import csv
+import io
+from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from foresift.plans.movies import raw_movie_records
+from foresift.sources import csv_records
 from foresift.sources.csv_files import read_csv, write_csv
+from foresift.sources.csv_sink import NamedCsvFiles, NamedCsvWriter, write_csv_files
 from foresift.sources.storage import shared_folder, small_table
 from foresift.sources.tables import COMPONENTS, SCHEMAS, read_stop_words, read_table
 from foresift.sources.workspace import Workspace
@@ -52,6 +58,93 @@ def test_one_file_of_text_is_spread_over_tasks(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "movies").selectExpr("spark_partition_id()").distinct().count() == 4
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 512)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def awkward_file(seed, records, ending):
+    """Made-up tags with stray quotes, lines that look like records, and one that spans several splits."""
+    chance, lines = Random(seed), ["", '"userId",movieId,tag,timestamp']
+    for number in range(records):
+        tag = "".join(chance.choices([*AWKWARD, "\n", "\n\n", "\n1,2,x,3\n", ","], k=chance.randrange(4)))
+        tag = "long\n" * 400 if number == 7 else tag
+        field = '5" nail' if number % 9 == 0 else '"' + tag.replace('"', '""') + '"'
+        lines += [f"{seed},{number},{field},3", *[""] * (number % 50 == 0)]
+    return ending.join(lines)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_one_file_with_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "tags.csv"
+    path.write_bytes(awkward_file(1, 400, "\n").lstrip().encode())
+    scanned = csv_records._scan_both_ways(spark.read.text(str(path), lineSep="\n"))
+    assert scanned.select("start").distinct().count() > 15
+    one_task = spark.read.csv(str(path), header=True, multiLine=True, escape='"').collect()
+    expected = [(number, 1, int(row.movieId), row.tag, 3) for number, row in enumerate(one_task)]
+    assert rows_of(read_table(spark, str(tmp_path), "movie_tags")) == expected and len(expected) == 400
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_multiline_files_are_numbered_one_after_the_other_as_python_reads_them(spark, tmp_path):
+    texts = [awkward_file(1, 150, "\r\n"), awkward_file(2, 0, "\n"), "", awkward_file(3, 90, "\n") + "\n"]
+    (tmp_path / "tags.csv").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "tags.csv" / f"{number}.csv").write_bytes(text.encode("utf-8" if number else "utf-8-sig"))
+    records = [row for text in texts for row in [*filter(None, csv.reader(io.StringIO(text, newline="")))][1:]]
+    expected = [(number, int(user), int(movie), tag or None, 3) for number, (user, movie, tag, _) in enumerate(records)]
+    assert rows_of(read_table(spark, str(tmp_path), "movie_tags")) == expected
+
+
+def test_an_unclosed_quote_and_unequal_headers_are_errors(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,b,c\n1,2.5,"x\ny"\n3000000000,,z\n')
+    assert read_csv(spark, str(tmp_path)).dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+    (tmp_path / "two.csv").write_text("b,a,c\n1,2,3\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, str(tmp_path))
+    (tmp_path / "two.csv").write_text('a,b,c\n1,2,"cut\n')
+    with pytest.raises(ValueError, match="two.csv ends inside"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_each_key_gets_a_file_with_its_own_header(spark, tmp_path):
+    lines = [("../a", 1, "1"), ("../a", 0, "x"), *(("b", number, f"é,{number}") for number in range(25_000))]
+    frame = small_table(spark, lines, "name string, record_no int, line string").repartition(3)
+    folder = tmp_path / "with blank"
+    write_csv_files(frame, "name", str(folder))
+    assert {entry.name: entry.read_text() for entry in folder.iterdir()} == {
+        "name=..%2Fa.csv": "x\n1\n",
+        "name=b.csv": "".join(f"é,{number}\n" for number in range(25_000)),
+        "_SUCCESS": '{"files": 2, "lines": 25002}',
+    }
+    with pytest.raises(FileExistsError):
+        write_csv_files(frame, "name", str(folder))
+
+
+def test_the_sink_is_a_format_of_the_data_frame_writer(spark, tmp_path):
+    spark.dataSource.register(NamedCsvFiles)
+    lines = spark.range(0, 4, 1, 2).selectExpr("string(id DIV 2) AS file", "string(id) AS line")
+    lines.write.format("named_csv_files").mode("append").save(tmp_path.as_uri())
+    written = [entry.read_text() for entry in sorted(tmp_path.iterdir())]
+    assert written == ["0\n1\n", "2\n3\n", '{"files": 2, "lines": 4}']
+
+
+def test_a_task_that_dies_leaves_no_half_file_and_can_be_repeated(tmp_path):
+    writer, batch = NamedCsvWriter(tmp_path.as_uri()), pa.record_batch({"file": ["a", "b"], "line": ["1", "2"]})
+
+    def dying():
+        yield batch
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        writer.write(dying())
+    assert [entry.name for entry in tmp_path.glob("*.csv")] == ["a.csv"]
+    writer.write(iter([batch, batch[1:]]))
+    assert {entry.name: entry.read_text() for entry in tmp_path.glob("*.csv")} == {"a.csv": "1\n", "b.csv": "2\n2\n"}
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b,c\n1,2.5,x\n")
     assert read_csv(spark, str(tmp_path / "any.csv")).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
@@ -104,6 +197,45 @@ def test_a_failed_save_leaves_the_last_version_in_force(spark, tmp_path):
     assert rows_of(workspace.load("table")) == [(1,), (2,)]
 
 
+def save_pair(workspace, rows):
+    with workspace.snapshot("model") as tables:
+        for name in ("left", "right"):
+            tables.save(name, workspace.spark.range(rows))
+
+
+def pair_sizes(workspace):
+    """As read together, and as read one by one."""
+    together = workspace.load_snapshot("model", "left", "right")
+    return [table.count() for table in (*together, workspace.load("left"), workspace.load("right"))]
+
+
+def test_the_tables_of_a_snapshot_come_into_force_together_or_not_at_all(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="left"):
+        workspace.load_snapshot("model", "left", "right")
+    save_pair(workspace, 1)
+    with pytest.raises(InterruptedError), workspace.snapshot("model") as tables:
+        tables.save("left", spark.range(2))
+        assert tables.load("left").count() == 2 and pair_sizes(workspace) == [1] * 4
+        raise InterruptedError
+    assert pair_sizes(workspace) == [1] * 4
+    save_pair(workspace, 3)
+    assert pair_sizes(workspace) == [3] * 4
+
+
+def test_a_half_written_manifest_does_not_count_and_an_earlier_one_can_be_restored(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    for rows in (1, 2):
+        save_pair(workspace, rows)
+    (tmp_path / "model" / "3").mkdir()
+    (tmp_path / "model" / "3" / "manifest.json").write_text('{"left": "le')
+    assert pair_sizes(workspace) == [2] * 4
+    with pytest.raises(FileNotFoundError):
+        workspace.restore("model", 3)
+    workspace.restore("model", 1)
+    assert pair_sizes(workspace) == [1] * 4
+
+
 def test_a_replayed_batch_counts_once_and_an_uncommitted_one_not_at_all(spark, tmp_path):
     workspace, schema = Workspace(spark, str(tmp_path)), spark.range(0).schema
     assert workspace.load_batches("log", schema).isEmpty()
