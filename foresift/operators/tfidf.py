@@ -57,17 +57,16 @@ def vocabulary(counts: DataFrame, documents: int, min_documents: int = 3, max_te
 def tfidf_weights(counts: DataFrame, terms: DataFrame, document: str) -> DataFrame:
     """Count times IDF for the terms of a stored vocabulary, scaled to unit length per document.
 
-    A document has at most one row per vocabulary term here, however long its text is.
+    A document has at most one row per vocabulary term here, however long its text is. A term's ``share`` of the counts
+    is, unlike its weight, the very same number in all documents with proportional counts.
     """
-    known = join_lookup(counts, terms.select("term", "term_no", "idf"), "term")
-    raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(document)))
-    return known.select(document, "term", "term_no", (raw / length).alias("weight"))
+    known, whole = join_lookup(counts, terms.select("term", "term_no", "idf"), "term"), Window.partitionBy(document)
+    raw, share = F.col("term_count") * F.col("idf"), F.col("term_count") / F.sum("term_count").over(whole)
+    weight = raw / F.sqrt(F.sum(raw * raw).over(whole))
+    return known.select(document, "term", "term_no", weight.alias("weight"), share.alias("share"))
 
 
 def sparse_vectors(weights: DataFrame, document: str) -> DataFrame:
-    """Pack :func:`tfidf_weights` into the arrays ``terms`` and ``weights``, no longer than the vocabulary."""
-    entries = weights.groupBy(document).agg(
-        F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entries")
-    )
-    return entries.selectExpr(document, "entries.term_no AS terms", "entries.weight AS weights")
+    """Pack :func:`tfidf_weights` into arrays ``terms``, ``weights`` and ``shares``, no longer than the vocabulary."""
+    entries = weights.groupBy(document).agg(F.expr("sort_array(collect_list(struct(term_no, weight, share))) AS e"))
+    return entries.selectExpr(document, "e.term_no AS terms", "e.weight AS weights", "e.share AS shares")
