@@ -25,6 +25,8 @@ OPTION_HELP = {
     "files_per_batch": "most files in one micro-batch",
     "stage": "run this stage only",
     "min_ratings": "fewest ratings of a movie in the master",
+    "similarity": "least cosine of a close match",
+    "part_bytes": "size of the parts that a long text is cut into",
     "size": "size of the sample",
     "k": "neighbours per row",
     "n": "length of each list",

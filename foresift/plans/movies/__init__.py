@@ -14,6 +14,7 @@ from foresift.plans.movies.content import (
     content_model_build,
     content_neighbors,
     content_neighbors_approx,
+    content_similarity_classes,
     term_counts,
     tfidf_vocabulary,
     tfidf_weights,
@@ -27,7 +28,13 @@ from foresift.plans.movies.evaluation import (
 from foresift.plans.movies.exploration import movie_eda_report
 from foresift.plans.movies.ingest import raw_movie_records
 from foresift.plans.movies.neighborhood import user_cf_recommend, user_neighbors, user_neighbors_approx
-from foresift.plans.movies.preparation import genre_options, movie_catalog_parse, movie_data_prep, movie_tag_text
+from foresift.plans.movies.preparation import (
+    genre_options,
+    movie_catalog_parse,
+    movie_data_prep,
+    movie_tag_parts,
+    movie_tag_text,
+)
 from foresift.plans.movies.ratings import (
     movie_rating_stats,
     rating_matrix_index,
@@ -45,6 +52,7 @@ from foresift.plans.movies.recommendation import (
     unanswered_requests,
 )
 from foresift.plans.movies.titles import seed_title_options, title_lookup, title_search
+from foresift.plans.movies.tuning import hybrid_weight_tuning
 from foresift.plans.movies.workflow import recommender_run_all
 
 __all__ = [
@@ -53,15 +61,18 @@ __all__ = [
     "content_neighbors",
     "content_neighbors_approx",
     "content_recommend",
+    "content_similarity_classes",
     "filtered_content_recommend",
     "filtered_recommend",
     "genre_options",
     "hybrid_recommend",
+    "hybrid_weight_tuning",
     "intra_list_diversity",
     "movie_catalog_parse",
     "movie_data_prep",
     "movie_eda_report",
     "movie_rating_stats",
+    "movie_tag_parts",
     "movie_tag_text",
     "precision_recall_at_k",
     "rating_matrix_index",

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.operators import tfidf
+from foresift.operators.factorised import classes_of_equal
+from foresift.operators.joins import join_lookup
 from foresift.operators.measures import SparseCosine
 from foresift.operators.neighbors import approximately_nearest, heavy_term_key, nearest, similarity_matrix
+from foresift.operators.threshold_join import count_cosine_links
 from foresift.plans.movies.preparation import (
     MASTER,
-    PASSAGES,
+    PREPARED,
+    TAG_PARTS,
     movie_passages,
     prepare,
     read_supported_movies,
-    tag_passages,
+    tag_parts,
 )
 from foresift.session import concurrently
 from foresift.sources.storage import materialize
@@ -24,10 +28,11 @@ from foresift.sources.tables import read_stop_words, read_table
 from foresift.sources.workspace import Workspace
 
 INDEX, VOCABULARY, VECTORS, NEIGHBORS = "movies_index", "vocabulary", "content_vectors", "content_neighbors"
-SIMILARITIES = "content_similarities"
+CONTENT_MODEL, SIMILARITIES = "content_model", "content_similarities"
 INDEX_COLUMNS = ("movie_id", "row_id", "title_clean", "release_year", "genres", "avg_rating", "rating_count")
 
 LIST_LENGTH = 10
+CLOSE_MATCH_FROM = 0.5
 # Enough for the candidate pool of a list of 20. Longer lists are computed from the vectors when they are asked for.
 SAVED_NEIGHBORS = 99
 _APPROXIMATE_BLOCK_ROWS = 256
@@ -46,12 +51,12 @@ class Corpus:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> Corpus:
-        movies, passages = concurrently(
+        movies, parts = concurrently(
             spark,
             lambda: read_supported_movies(spark, data_dir, clean),
-            lambda: materialize(tag_passages(read_table(spark, data_dir, "movie_tags"))),
+            lambda: tag_parts(read_table(spark, data_dir, "movie_tags")),
         )
-        return cls.of(movies, movie_passages(movies, passages), read_stop_words(spark, data_dir))
+        return cls.of(movies, movie_passages(movies, parts), read_stop_words(spark, data_dir))
 
     def vocabulary(self) -> DataFrame:
         return tfidf.vocabulary(self.counts, self.movies.count())
@@ -90,22 +95,23 @@ class ContentModel:
 
     @classmethod
     def build(cls, workspace: Workspace, corpus: Corpus) -> ContentModel:
-        """Save the movie index, the vocabulary, the vectors and each movie's nearest neighbours."""
+        """Commit the movie index, the vocabulary, the vectors and each movie's nearest neighbours together."""
 
         def save_vectors_and_neighbors() -> tuple[DataFrame, DataFrame]:
-            vectors = workspace.save(VECTORS, corpus.vectors(workspace.save(VOCABULARY, corpus.vocabulary())))
-            return vectors, workspace.save(NEIGHBORS, similar_movies(vectors, SAVED_NEIGHBORS))
-
-        index, saved = concurrently(
-            workspace.spark,
-            lambda: workspace.save(INDEX, corpus.movies.select(*INDEX_COLUMNS)),
-            save_vectors_and_neighbors,
-        )
+            vectors = tables.save(VECTORS, corpus.vectors(tables.save(VOCABULARY, corpus.vocabulary())))
+            return vectors, tables.save(NEIGHBORS, similar_movies(vectors, SAVED_NEIGHBORS))
+
+        with workspace.snapshot(CONTENT_MODEL) as tables:
+            index, saved = concurrently(
+                workspace.spark,
+                lambda: tables.save(INDEX, corpus.movies.select(*INDEX_COLUMNS)),
+                save_vectors_and_neighbors,
+            )
         return cls(index, *saved)
 
     @classmethod
     def load(cls, workspace: Workspace) -> ContentModel:
-        return cls(workspace.load(INDEX), workspace.load(VECTORS), workspace.load(NEIGHBORS))
+        return cls(*workspace.load_snapshot(CONTENT_MODEL, INDEX, VECTORS, NEIGHBORS))
 
     def neighbors_for(self, wanted: DataFrame) -> DataFrame:
         """Stored neighbour lists that reach at least the ``depth`` asked for each ``movie_id`` of ``wanted``."""
@@ -119,8 +125,9 @@ class ContentModel:
 
 
 def build_from_saved_master(workspace: Workspace, data_dir: str) -> ContentModel:
+    master, parts = workspace.load_snapshot(PREPARED, MASTER, TAG_PARTS)
     stop_words = read_stop_words(workspace.spark, data_dir)
-    return ContentModel.build(workspace, Corpus.of(workspace.load(MASTER), workspace.load(PASSAGES), stop_words))
+    return ContentModel.build(workspace, Corpus.of(master, movie_passages(master, parts), stop_words))
 
 
 def content_model(
@@ -141,11 +148,35 @@ def content_model_build(spark: SparkSession, data_dir: str, models: str | None =
     """
     workspace = Workspace.at(spark, models)
     if not models:
-        prepare(workspace, data_dir, whole_text=False)
+        prepare(workspace, data_dir)
     matrix = similarity_matrix(build_from_saved_master(workspace, data_dir).vectors, SparseCosine)
     return workspace.save(SIMILARITIES, matrix.toDF("movie_id", "other_movie_id", "shared_terms", "similarity"))
 
 
+def similarity_classes(corpus: Corpus, threshold: float, **options) -> DataFrame:
+    """Per movie: its class of equal vectors, and the movies and other classes whose cosine reaches ``threshold``.
+
+    Only one movie of each class takes part in the join. A movie without terms is a class of its own, with no links.
+    """
+    vectors = materialize(tfidf.sparse_vectors(corpus.weights(), "movie_id").withColumnRenamed("movie_id", "id"))
+    members = classes_of_equal(vectors, "terms", "shares")
+    firsts = vectors.join(members.where("id = class_id"), "id").withColumnRenamed("class_size", "copies")
+    links = count_cosine_links(materialize(firsts), threshold, **options).withColumnRenamed("id", "class_id")
+    linked = join_lookup(members, materialize(links), "class_id", "left").withColumnRenamed("id", "movie_id")
+    return corpus.movies.join(linked, "movie_id", "left").selectExpr(
+        "movie_id",
+        "coalesce(class_id, movie_id) AS class_id",
+        "coalesce(class_size, 1) AS class_size",
+        "coalesce(class_size - 1, 0) + coalesce(linked_copies, 0) AS n_links",
+        "coalesce(linked_rows, 0) AS n_class_links",
+    )
+
+
+def content_similarity_classes(spark: SparkSession, data_dir: str, similarity: float = CLOSE_MATCH_FROM) -> DataFrame:
+    """Group the movies that the content model cannot tell apart, and count each movie's close matches exactly."""
+    return similarity_classes(Corpus.read(spark, data_dir), similarity)
+
+
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and word pairs in each master movie's genres and tags, stop words left out."""
     return Corpus.read(spark, data_dir).counts

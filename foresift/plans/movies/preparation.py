@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.text import clean_title, content_soup, extract_year, genre_words, normalize_text, split_genres
 from foresift.operators.cleaning import dedup_keep_first, fill_defaults
 from foresift.operators.joins import join_lookup
+from foresift.operators.long_text import PART_BYTES, in_parts, text_sizes, whole_texts
 from foresift.operators.ordering import with_row_numbers
 from foresift.plans.movies.ratings import RATINGS_CLEAN, clean_ratings, rating_stats, rating_totals, read_clean_ratings
 from foresift.session import concurrently
@@ -15,13 +16,10 @@ from foresift.sources.storage import materialize, small_table
 from foresift.sources.tables import read_table
 from foresift.sources.workspace import Workspace
 
-MASTER, PASSAGES, CLEANING_REPORT = "movies_master", "movie_passages", "cleaning_report"
+PREPARED = "prepared_movies"
+MASTER, TAG_PARTS, CLEANING_REPORT = "movies_master", "movie_tag_parts", "cleaning_report"
 MIN_RATINGS = 50
 
-# The most tags in one passage.
-PASSAGE_SPAN = 2**16
-_BEFORE_ALL_TAGS = -(2**63)
-
 
 def parse_catalog(movies: DataFrame) -> DataFrame:
     """The first row of each movie, with its ``release_year``, ``title_clean`` and ``genre_list``."""
@@ -46,52 +44,36 @@ def read_supported_movies(spark: SparkSession, data_dir: str, clean: DataFrame |
     return materialize(supported_movies(read_table(spark, data_dir, "movies"), clean))
 
 
-def _joined_in_order(position: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], " ")
-
-
-def tag_passages(tags: DataFrame, span: int = PASSAGE_SPAN) -> DataFrame:
-    """Each movie's distinct normalised tags in order of first use, cut into passages of bounded length.
+def tag_parts(tags: DataFrame, part_bytes: int | None = None) -> DataFrame:
+    """Each movie's distinct normalised tags in order of first use, as a text :func:`in_parts`.
 
-    Repeats collapse before any shuffle. The rest are sorted in range partitions and cut by position, so a movie
-    with a large share of the tags spans many tasks, and has few passages however far apart its row ids are.
+    Repeats collapse before any shuffle.
     """
     normalised = tags.where("movie_id IS NOT NULL").groupBy("movie_id", normalize_text("tag").alias("tag"))
-    distinct = normalised.agg(F.min("row_id").alias("first_use"))
-    in_order = distinct.repartitionByRange("movie_id", "first_use").sortWithinPartitions("movie_id", "first_use")
-    lots = in_order.withColumn("lot", F.expr(f"monotonically_increasing_id() DIV {span}")).groupBy("movie_id", "lot")
-    return lots.agg(
-        F.min("first_use").alias("passage_no"),
-        F.when(F.count("tag") > 0, _joined_in_order("first_use", "tag")).alias("text"),
-        F.count("tag").alias("tag_count"),
-    ).drop("lot")
-
-
-def tag_text(passages: DataFrame) -> DataFrame:
-    """Join :func:`tag_passages` into one ``user_tags`` text per movie."""
-    return passages.groupBy("movie_id").agg(
-        _joined_in_order("passage_no", "text").alias("user_tags"), F.sum("tag_count").alias("tag_count")
-    )
+    distinct = materialize(normalised.agg(F.min("row_id").alias("first_use")))
+    return in_parts(distinct, "movie_id", "first_use", "tag", part_bytes or PART_BYTES)
 
 
-def movie_passages(supported: DataFrame, passages: DataFrame) -> DataFrame:
-    """The ``content_soup`` of the stored movies ``supported`` in pieces: their genres, then their tag passages."""
-    genres = supported.select(
-        "movie_id", F.lit(_BEFORE_ALL_TAGS).alias("passage_no"), genre_words("genres").alias("text")
-    )
-    return genres.unionByName(
-        join_lookup(passages.drop("tag_count"), supported.select("movie_id"), "movie_id", "left_semi")
-    )
+def tag_text(parts: DataFrame) -> DataFrame:
+    """Join :func:`tag_parts` into one ``user_tags`` text per movie."""
+    return whole_texts(parts, "movie_id").toDF("movie_id", "user_tags", "tag_count")
+
 
+def movie_passages(supported: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``content_soup`` of the stored movies ``supported`` in pieces: their genres, then their tag parts."""
+    genres = supported.select("movie_id", F.lit(-1).alias("passage_no"), genre_words("genres").alias("text"))
+    tags = parts.selectExpr("movie_id", "part_no AS passage_no", "text")
+    return genres.unionByName(join_lookup(tags, supported.select("movie_id"), "movie_id", "left_semi"))
 
-def movie_master(supported: DataFrame, passages: DataFrame) -> DataFrame:
-    tagged = fill_defaults(supported.join(tag_text(passages), "movie_id", "left"), {"user_tags": ""})
+
+def with_whole_text(master: DataFrame, parts: DataFrame) -> DataFrame:
+    """The master for people to read, with each movie's tags as one string. No job depends on it."""
+    tagged = fill_defaults(master.join(tag_text(parts).drop("tag_count"), "movie_id", "left"), {"user_tags": ""})
     return tagged.select(
         "movie_id",
         "row_id",
         "title",
         "genres",
-        "genre_list",
         "release_year",
         "title_clean",
         "avg_rating",
@@ -102,41 +84,43 @@ def movie_master(supported: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS, whole_text: bool = True) -> DataFrame:
-    """Write the clean ratings, the number removed, the master and its text in passages. Returns the master.
+def prepare(workspace: Workspace, data_dir: str, min_ratings: int = MIN_RATINGS) -> tuple[DataFrame, DataFrame]:
+    """Commit the clean ratings, the number removed, the master and the tag parts together. Returns the last two.
 
-    The models read only the passages. Without ``whole_text``, the master lacks each movie's text as one string.
+    Of a movie's tags, the master holds only the ``tag_count`` and the ``tag_bytes`` of their text.
     """
     spark = workspace.spark
     raw = read_table(spark, data_dir, "ratings")
-    clean, passages = concurrently(
-        spark,
-        lambda: workspace.save(RATINGS_CLEAN, clean_ratings(raw)),
-        lambda: materialize(tag_passages(read_table(spark, data_dir, "movie_tags"))),
-    )
-    supported = materialize(supported_movies(read_table(spark, data_dir, "movies"), clean, min_ratings))
-
-    def report_removed() -> None:
-        rows_in, rows_out = raw.count(), clean.count()
-        counts = [(rows_in, rows_in - rows_out, rows_out)]
-        workspace.save_json(
-            CLEANING_REPORT, small_table(spark, counts, "rows_in bigint, rows_removed bigint, rows_out bigint")
+    with workspace.snapshot(PREPARED) as tables:
+        clean, parts = concurrently(
+            spark,
+            lambda: tables.save(RATINGS_CLEAN, clean_ratings(raw)),
+            lambda: tables.save(TAG_PARTS, tag_parts(read_table(spark, data_dir, "movie_tags"))),
+        )
+        supported = supported_movies(read_table(spark, data_dir, "movies"), clean, min_ratings)
+        sizes = text_sizes(parts, "movie_id").toDF("movie_id", "tag_bytes", "tag_count")
+        master, _ = concurrently(
+            spark,
+            lambda: tables.save(MASTER, supported.join(sizes, "movie_id", "left").fillna(0, sizes.columns[1:])),
+            lambda: tables.save_json(CLEANING_REPORT, _rows_removed(raw, clean)),
         )
+    return master, parts
 
-    master, *_ = concurrently(
-        spark,
-        lambda: workspace.save(MASTER, movie_master(supported, passages) if whole_text else supported),
-        lambda: workspace.save(PASSAGES, movie_passages(supported, passages)),
-        report_removed,
-    )
-    return master
+
+def _rows_removed(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    rows_in, rows_out = raw.count(), clean.count()
+    counts = [(rows_in, rows_in - rows_out, rows_out)]
+    return small_table(raw.sparkSession, counts, "rows_in bigint, rows_removed bigint, rows_out bigint")
 
 
 def movie_data_prep(
     spark: SparkSession, data_dir: str, output: str | None = None, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
-    """Clean movies, ratings and tags, and write ``movies_master`` and ``ratings_clean`` for the later jobs."""
-    return prepare(Workspace.at(spark, output), data_dir, min_ratings).drop("genre_list")
+    """Clean movies, ratings and tags, and write ``movies_master``, ``movie_tag_parts`` and ``ratings_clean``.
+
+    The master is returned with its texts, which are put together from the parts only if they are read.
+    """
+    return with_whole_text(*prepare(Workspace.at(spark, output), data_dir, min_ratings))
 
 
 def movie_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +133,12 @@ def movie_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each movie's free-text tags into one normalised text, in order of first use."""
-    return tag_text(tag_passages(read_table(spark, data_dir, "movie_tags")))
+    return tag_text(tag_parts(read_table(spark, data_dir, "movie_tags")))
+
+
+def movie_tag_parts(spark: SparkSession, data_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Give each movie's tag text in parts of bounded size with their byte offsets, however many tags a movie has."""
+    return tag_parts(read_table(spark, data_dir, "movie_tags"), part_bytes).withColumnRenamed("pieces", "tag_count")
 
 
 def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:

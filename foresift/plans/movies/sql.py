@@ -1,5 +1,6 @@
 """What the movie jobs return, stated directly in DuckDB SQL over the input tables. The tests compare the two."""
 
+from foresift.operators.long_text import PART_BYTES
 from foresift.plans.sql_fragments import present
 
 _SPACE = r"[\t-\r\x{85}\pZ]"
@@ -79,6 +80,18 @@ UNION ALL SELECT movie_id, 0, NULL, release_year, title_clean FROM parsed WHERE
 
 MOVIE_TAG_TEXT_SQL = f"WITH {_TAGS} SELECT * FROM tag_texts"
 
+MOVIE_TAG_PARTS_SQL = f"""
+WITH distinct_tags AS (
+    SELECT movie_id, {_strip(_lower("tag"))} AS tag, min(row_id) AS first_use
+    FROM movie_tags WHERE movie_id IS NOT NULL GROUP BY 1, 2),
+placed AS (
+    SELECT *, coalesce(sum(strlen(tag) + 1) OVER so_far - strlen(tag) - 1, 0) AS place
+    FROM distinct_tags WINDOW so_far AS (PARTITION BY movie_id ORDER BY first_use))
+SELECT movie_id, (place // {PART_BYTES})::BIGINT AS part_no, min(place)::BIGINT AS byte_offset,
+       coalesce(string_agg(tag, ' ' ORDER BY first_use), '') AS text, count(tag) AS tag_count
+FROM placed GROUP BY 1, 2
+"""
+
 MOVIE_DATA_PREP_SQL = f"WITH {_MASTER} SELECT * EXCLUDE (genre_list) FROM master"
 
 GENRE_OPTIONS_SQL = f"""
@@ -175,6 +188,26 @@ TFIDF_WEIGHTS_SQL = f"WITH {_CONTENT} SELECT * FROM weights"
 
 CONTENT_MODEL_BUILD_SQL = f"WITH {_CONTENT} SELECT * FROM cosines WHERE movie_id < other_movie_id"
 
+CONTENT_SIMILARITY_CLASSES_SQL = f"""
+WITH {_CONTENT},
+profiles AS (
+    SELECT movie_id, list(term ORDER BY term) AS terms, list(term_count ORDER BY term) AS uses
+    FROM counts SEMI JOIN vocabulary USING (term) GROUP BY movie_id),
+reduced AS (
+    SELECT movie_id, terms, list_transform(uses, lambda n: n // divisor) AS uses
+    FROM (SELECT *, list_reduce(uses, lambda a, b: gcd(a, b)) AS divisor FROM profiles)),
+classes AS (
+    SELECT movie_id, min(movie_id) OVER equal AS class_id, count(*) OVER equal AS class_size
+    FROM master LEFT JOIN reduced USING (movie_id)
+    WINDOW equal AS (PARTITION BY terms, uses, CASE WHEN terms IS NULL THEN movie_id END))
+SELECT own.movie_id, own.class_id, own.class_size, count(other.movie_id) AS n_links,
+       count(DISTINCT nullif(other.class_id, own.class_id)) AS n_class_links
+FROM classes own
+LEFT JOIN cosines ON cosines.movie_id = own.movie_id AND round(similarity, 9) >= 0.5
+LEFT JOIN classes other ON other.movie_id = other_movie_id
+GROUP BY 1, 2, 3
+"""
+
 CONTENT_NEIGHBORS_SQL = f"WITH {_CONTENT} SELECT * FROM neighbors WHERE neighbor_rank <= 10"
 
 CATALOG_COVERAGE_SQL = f"""

@@ -42,6 +42,8 @@ def test_job_equals_its_sql(spark, odd, request, name):
         "shap_linear",
         "ratings_cleaning_report",
         "catalog_coverage",
+        "content_similarity_classes",
+        "grid_similarity_classes",
         "user_cf_recommend",
         "churn_report",
         "grid_sparsity",

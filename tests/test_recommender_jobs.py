@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from foresift.plans import movies
-from foresift.plans.movies import content, sql, workflow
+from foresift.plans.movies import collaborative, content, preparation, sql, workflow
 from foresift.sources.workspace import Workspace
 from tests.support import assert_same, centred_svd, rows_of, run_sql, stored, write_tables
 
@@ -139,6 +139,33 @@ def test_evaluation_ranks_held_out_ratings(spark, odd, models, dense):
     assert figures["diversity"] == pytest.approx(np.mean(run_sql(sql.INTRA_LIST_DIVERSITY_SQL, odd)["diversity"]))
 
 
+def test_weight_tuning_ranks_held_out_ratings_at_every_blend(spark, odd, models, dense):
+    users = dense.ratings.groupby("user_id")
+    held_out = users.cumcount(ascending=False) < users.rating.transform("size") // 5
+    fitted = DenseModel.of(dense.ratings[~held_out])
+    nearest = run_sql(sql.CONTENT_NEIGHBORS_SQL.replace("<= 10", "<= 49"), odd).to_pandas().sort_values("neighbor_rank")
+    eligible = fitted.ratings[fitted.ratings.movie_id.isin(nearest.movie_id)]
+    seeds = eligible.sort_values("rating", ascending=False, kind="stable").groupby("user_id").movie_id.first()
+    figures = []
+    for user, liked in dense.ratings[held_out].query("rating >= 3.5 and user_id in @seeds.index").groupby("user_id"):
+        seen = fitted.matrix.loc[user].dropna().index
+        pool = nearest[(nearest.movie_id == seeds[user]) & ~nearest.neighbor_movie_id.isin(seen)]
+        taste = (np.array([fitted.predict(user, movie) or 0.5 for movie in pool.neighbor_movie_id]) - 0.5) / 4.5
+        blends = [(step / 10 * pool.similarity.to_numpy() + (10 - step) / 10 * taste).round(9) for step in range(11)]
+        is_liked = pool.neighbor_movie_id.isin(liked.movie_id).to_numpy()
+        hits = np.array([is_liked[np.argsort(-blend, kind="stable")[:10]].sum() for blend in blends])
+        figures.append([hits / 10, hits / len(liked)])
+    found = movies.hybrid_weight_tuning(spark, odd, models).toPandas().sort_values("step_no")
+    np.testing.assert_allclose(found[["precision_at_10", "recall_at_10"]].T, np.mean(figures, axis=0), rtol=0.01)
+    assert set(found.user_count) == {len(figures)} and found.precision_at_10.nunique() > 1
+    assert found.is_best.tolist() == [step == found.precision_at_10.argmax() for step in range(11)]
+
+
+def test_weight_tuning_without_users(spark, empty):
+    expected = [(step, step / 10, (10 - step) / 10, 0, 0.0, 0.0, step == 0) for step in range(11)]
+    assert rows_of(movies.hybrid_weight_tuning(spark, empty)) == expected
+
+
 def pools(odd, statement):
     return run_sql(statement, odd).to_pandas().sort_values(["request_id", "neighbor_rank"])
 
@@ -244,6 +271,30 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, odd, models
     assert workflow.finished_stages(Workspace(spark, folder)) == {"prepare", "content", "svd"}
 
 
+def test_a_crash_between_two_tables_of_a_rebuild_leaves_the_predictions_unchanged(spark, odd, models, tmp_path):
+    workspace = Workspace(spark, str(shutil.copytree(models, tmp_path / "copy")))
+    model = collaborative.load_factors(workspace)
+    other_users = model.users.selectExpr("user_id", "user_mean + 1 AS user_mean", "reverse(factors) AS factors")
+    with pytest.raises(Exception, match="cut"):
+        rebuilt = replace(model, users=other_users, movies=model.movies.where("raise_error('cut') IS NULL"))
+        collaborative.save_factors(workspace, rebuilt)
+    assert Path(workspace.path("svd_users/2/_SUCCESS")).exists()
+    assert_same(movies.svd_predict(spark, odd, workspace.folder), movies.svd_predict(spark, odd, models), tolerance=0)
+
+
+def test_the_whole_run_never_joins_the_text_of_a_movie_with_a_third_of_the_tags(spark, odd, tmp_path, monkeypatch):
+    tags, hot = stored(odd, "movie_tags").to_pylist(), run_sql(sql.MOVIE_DATA_PREP_SQL, odd)["movie_id"][0].as_py()
+    more = [(10**9 + n, None, hot, f"{row['tag']} no{n}"[-40:]) for n, row in enumerate(tags[::2])]
+    others = {name: stored(odd, name) for name in ("movies", "ratings", "stop_words", "rec_requests")}
+    folder, saved = write_tables(tmp_path, movie_tags=tags + more, **others), Workspace(spark, str(tmp_path))
+    monkeypatch.setattr(preparation, "PART_BYTES", 256)
+    monkeypatch.delattr(preparation, "whole_texts")
+    assert movies.recommender_run_all(spark, folder, folder).count() == 8
+    assert saved.load("movie_tag_parts").where(f"movie_id = {hot}").count() > 10
+    lists = saved.load("content_neighbors").where("neighbor_rank <= 10")
+    assert_same(lists, run_sql(sql.CONTENT_NEIGHBORS_SQL, folder))
+
+
 def test_a_stage_names_its_absent_input(spark, odd, tmp_path):
     with pytest.raises(FileNotFoundError, match="ratings_clean"):
         movies.recommender_run_all(spark, odd, str(tmp_path), "svd")

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from foresift.operators import tfidf
+from foresift.operators.long_text import byte_range, text_sizes
 from foresift.operators.search import first_containing
-from foresift.plans.movies.preparation import tag_passages, tag_text
-from foresift.sources.storage import small_table
+from foresift.plans.movies.preparation import tag_parts, tag_text
+from foresift.sources.storage import materialize, small_table
 from tests.support import rows_of
 
 
@@ -33,18 +34,23 @@ def test_vocabulary_is_cut_by_frequency_then_by_term(spark):
     assert rows_of(terms) == [("b", 0, 3, 3, 1.0), ("z", 1, 3, 6, 1.0)]
 
 
-@pytest.mark.parametrize("span", [1, 3, 1000])
-def test_tag_text_does_not_depend_on_passage_length(spark, span):
+@pytest.mark.parametrize("part_bytes", [1, 3, 1000])
+def test_tag_text_does_not_depend_on_the_size_of_its_parts(spark, part_bytes):
     tags = [(row, 1, tag) for row, tag in enumerate(["B", None, " ", "a", "b ", None, "c"], -4)] + [(9, 2, None)]
     frame = small_table(spark, tags, "row_id bigint, movie_id bigint, tag string")
-    assert rows_of(tag_text(tag_passages(frame, span))) == [(1, "b  a c", 4), (2, "", 0)]
+    assert rows_of(tag_text(tag_parts(frame, part_bytes))) == [(1, "b  a c", 4), (2, "", 0)]
 
 
-def test_a_hot_movie_has_a_few_even_passages_however_far_apart_its_rows_are(spark):
-    columns = ("id * 1000000 AS row_id", "if(id % 3 = 0, id, 7) AS movie_id", "string(id) AS tag")
-    tags = spark.range(3000).selectExpr(*columns)
-    sizes = [row.tag_count for row in tag_passages(tags).collect() if row.movie_id == 7]
-    assert sum(sizes) == 2000 and len(sizes) <= 4 and max(sizes) < 1000
+def test_a_hot_movie_has_even_parts_at_their_byte_offsets_however_far_apart_its_rows_are(spark):
+    columns = ("id * 1000000 AS row_id", "if(id % 3 = 0, id, 7) AS movie_id", "concat('É', id) AS tag")
+    parts = materialize(tag_parts(spark.range(3000).selectExpr(*columns), 4000).where("movie_id = 7"))
+    whole, found = " ".join(f"é{number}" for number in range(3000) if number % 3).encode(), rows_of(parts)
+    assert [row[1] for row in found] == [0, 1, 2, 3] and " ".join(row[3] for row in found).encode() == whole
+    assert all(whole.startswith(text.encode(), offset) and len(text.encode()) < 4007 for *_, offset, text, _ in found)
+    assert rows_of(text_sizes(parts, "movie_id")) == [(7, len(whole), 2000)]
+    border = found[1][2]
+    for start, end in ((1, 9), (border - 1, border), (border, border + 2), (3000, 9000), (len(whole) - 3, 10**6)):
+        assert rows_of(byte_range(parts, "movie_id", start, end)) == [(7, whole[start:end])]
 
 
 def test_substring_search_equals_a_scan(spark):
