@@ -9,26 +9,26 @@ from foresift.llm.common.arrays import run_heads
 
 # A segment lists the vectors whose component in `dimension` lies between `low` and `high`; zeros are not listed.
 BLOCK_FIELDS = (
-    "ids array<bigint>, components array<int>, dimension array<bigint>, low array<int>, high array<int>, "
+    "ids array<bigint>, components array<bigint>, dimension array<bigint>, low array<bigint>, high array<bigint>, "
     "first_posting array<bigint>, postings array<int>"
 )
 # The shares of a query's postings after which a proof is attempted.
-_PROOF_POINTS = (0.25, 0.5, 0.65, 0.8, 1.0)
+_PROOF_POINTS = (0.2, 0.35, 0.45, 0.55, 0.65, 0.8, 1.0)
 # Reading goes on while more than this share of a block could still be among the best.
 _RESCORED_SHARE = 1 / 16
 
 
 def index_block(ids: np.ndarray, vectors: np.ndarray, impact_levels: int) -> dict[str, np.ndarray]:
     """The ``BLOCK_FIELDS`` of vectors, with ``impact_levels`` steps between 0 and their largest component."""
-    step = max(-(-int(np.abs(vectors).max()) // impact_levels), 1)
+    step = max(int(vectors.max()) // impact_levels, ~int(vectors.min()) // impact_levels, 1)
     dimension, row = np.nonzero(vectors.T)
-    order = np.lexsort((-vectors[row, dimension], dimension))
+    order = np.lexsort((~vectors[row, dimension], dimension))
     dimension, row = dimension[order], row[order]
-    values = vectors[row, dimension].astype(np.int32)
+    values = vectors[row, dimension]
     first = np.flatnonzero(run_heads(dimension, values // step))
     return {
         "ids": ids,
-        "components": vectors.ravel().astype(np.int32),
+        "components": vectors.ravel(),
         "dimension": dimension[first],
         "low": np.minimum.reduceat(values, first),
         "high": values[first],
@@ -43,38 +43,46 @@ class ImpactBlock:
             stored[field.split()[0]][0].values.to_numpy().astype(np.int64) for field in BLOCK_FIELDS.split(",")
         )
         self.ids, self.vectors = ids, components.reshape(len(ids), -1)
-        self.impact, self.radius = (low + high) / 2, (high - low) / 2
+        self.extremes = np.array([low, high], float)
         self.sizes, self.segments = np.diff(first, append=len(postings)), np.split(postings, first[1:])
         self.dimension_starts = np.flatnonzero(run_heads(self.dimension))
-        self.postings_read = 0
+        self.largest, self.postings_read = np.abs(self.extremes).max(initial=0), 0
 
-    def top(self, query: np.ndarray, k: int, without_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors, lower ids first on ties.
+    def top(self, query: np.ndarray, k: int, without_id: int | None, floor: float = -np.inf) -> tuple[list, list]:
+        """The ids and scores of the ``k`` best vectors, lower ids first on ties. Any below ``floor`` may be missing.
 
-        Segments are read in descending order of what they can add or take. A vector has at most one posting per
-        dimension, so its true score exceeds its accumulator by at most the sum, over dimensions, of the largest
-        quantisation error read or gain unread. Once that proves all but a few to lie below ``k`` known scores, those
-        few are scored exactly.
+        Segments are read in descending order of what they can add or take, and each posting credits its vector with
+        the most that it can be worth. A vector has at most one posting per dimension. So if it was met in all but n
+        dimensions, it can gain at most the n largest of the dimensions' best unread segments. Once that proves all but
+        a few to lie below ``floor`` or below ``k`` known scores, those few are scored exactly.
         """
         eligible = self.ids != without_id
-        possible = np.flatnonzero(eligible)
-        gain, error = query[self.dimension] * self.impact, np.abs(query[self.dimension]) * self.radius
-        reach, headroom = np.abs(gain) + error, np.maximum(gain + error, 0)
-        order = np.argsort(-reach)[: np.count_nonzero(reach)]
+        possible, products = np.flatnonzero(eligible), query[self.dimension] * self.extremes
+        credit, reach = products.max(axis=0), np.abs(products).max(axis=0)
+        order, unread = np.argsort(-reach)[: np.count_nonzero(reach)], np.maximum(credit, 0)
         read, rounding = np.cumsum(self.sizes[order]), 1e-12 * reach.sum()
-        accumulators = np.where(eligible, 0.0, -np.inf)
+        asked = query[self.dimension[self.dimension_starts]] != 0
+        # The imaginary part counts a vector's postings.
+        accumulators = np.where(eligible, 0j, -np.inf)
         for wave in np.split(order, np.searchsorted(read, np.multiply(_PROOF_POINTS, read[-1:].sum()), "right")):
             if len(possible) <= max(k, _RESCORED_SHARE * len(self.ids)):
                 break
             if not len(wave):
                 continue
             postings = np.concatenate([self.segments[segment] for segment in wave.tolist()])
-            np.add.at(accumulators, postings, np.repeat(gain[wave], self.sizes[wave]))
+            np.add.at(accumulators, postings, np.repeat(credit[wave] + 1j, self.sizes[wave]))
             self.postings_read += len(postings)
-            headroom[wave] = error[wave]
-            slack = np.maximum.reduceat(headroom, self.dimension_starts).sum() + rounding
-            reached = (self.vectors[np.argpartition(-accumulators, k - 1)[:k]] @ query).min()
-            possible = np.flatnonzero(accumulators + slack >= reached)
-        ids, scores = self.ids[possible], self.vectors[possible] @ query
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+            unread[wave] = 0
+            headroom = np.sort(np.maximum.reduceat(unread, self.dimension_starts)[asked])
+            slack = np.append(np.cumsum(headroom[::-1])[::-1], 0) + rounding
+            floor = max(floor, float(self._scores(np.argpartition(-accumulators.real, k - 1)[:k], query).min()))
+            possible = np.flatnonzero(accumulators.real + slack[accumulators.imag.astype(np.intp)] >= floor)
+        possible = possible[np.argsort(self.ids[possible])]
+        scores = self._scores(possible, query)
+        best = np.argsort(-scores, kind="stable")[:k]
+        return self.ids[possible[best]].tolist(), scores[best].tolist()
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products, as Python integers if 64 bits might not hold them."""
+        kind = np.int64 if self.largest * np.abs(query, dtype=float).sum() < 2.0**62 else object
+        return self.vectors[rows].astype(kind, copy=False) @ query.astype(kind, copy=False)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +16,30 @@ from foresift.llm.common.arrays import list_column, owners, ranges
 from foresift.llm.common.staging import write_table
 from foresift.llm.vector_search.impact_block import BLOCK_FIELDS, ImpactBlock, index_block
 from foresift.operators.ordering import top_k_per_group
-from foresift.sources.storage import new_folder
+from foresift.operators.tiles import TILE, Tiling
+from foresift.sources.storage import materialize, new_folder
+
+# Scores beyond 64 bits are passed on as this, which ranks them rightly against all others.
+_OVERFLOW = 10**19
+_FOUND = "query_id bigint, vec_id bigint, score decimal(20)"
+_WIDENING = 8
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Rows ``(vec_id, vector)`` with each component x of the column ``embedding`` as ``floor(scale * x)``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so
-    long (2**31) that a score might not fit into 64 bits. Of rows that share an id, the smallest vector counts.
-    Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A component that does not
+    fit into 64 bits is an error. Of rows that share an id, the smallest vector counts. Other columns are ignored.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), scaled.alias("scaled"))
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     # Null, NaN and infinity all fail this comparison.
-    usable = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2) < 2.0**62
-    floored = F.transform("scaled", lambda x: F.floor(x))
-    return rows.where(usable & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min(floored).alias("vector"))
+    usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.col("vec_id").isNotNull()
+
+    def floored(x: Column) -> Column:
+        too_large = F.raise_error(F.format_string("a component of vector %d does not fit into 64 bits", "vec_id"))
+        return F.when((x * scale >= -(2.0**63)) & (x * scale < 2.0**63), F.floor(x * scale)).otherwise(too_large)
+
+    return rows.where(usable).groupBy("vec_id").agg(F.min(F.transform("embedding", floored)).alias("vector"))
 
 
 def build_impact_index(
@@ -52,45 +62,52 @@ def search_top_k(
 ) -> DataFrame:
     """The ``k`` indexed vectors with the highest inner product for each query ``(vec_id, vector)``.
 
-    Each block of queries meets each block of the index in one task, which passes on ``k`` rows per query.
+    A block of queries meets a block of the index in one task, which passes on ``k`` rows per query. The index is gone
+    through in ever larger waves of blocks, and each query takes its ``k``-th score so far into the next as a floor.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. The result is exact: ties, as among copies, go
     to the smaller id, and there are fewer than ``k`` rows only if there are fewer candidates. A shorter vector
-    counts as padded with zeros. Without queries or candidates, the result is empty.
+    counts as padded with zeros. Without queries or candidates, the result is empty. A score that has to be returned
+    and does not fit into 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be positive")
-
-    def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        if len(stored) and len(asked):
-            block = ImpactBlock(stored)
-            width = block.vectors.shape[1]
-            for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["vector"], width), strict=True):
-                ids, scores = block.top(query[:width], k, query_id if skip_own_id else None)
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-    index_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
-    query_blocks = max(math.ceil(queries.count() / block_queries), 1)
-    stored = index.withColumn("query_block", _each_of(query_blocks))
-    asked = queries.select(
-        "vec_id", "vector", _block_of(query_blocks).alias("query_block"), _each_of(index_blocks).alias("block")
-    )
-    tiles = stored.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block"))
-    per_block = tiles.applyInArrow(answer, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_k_per_group(per_block, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    blocks, cores = (index.agg(F.max("block")).first()[0] or 0) + 1, index.sparkSession.sparkContext.defaultParallelism
+    query_blocks, kernel = math.ceil(queries.count() / block_queries), partial(_answer, k, skip_own_id)
+    asked, best, start, end = queries.select("vec_id", "vector", F.lit(-math.inf).alias("floor")), None, 0, cores
+    while True:
+        width = min(end, blocks) - start
+        tiling = Tiling(max(query_blocks, math.ceil(cores / width)), width)
+        tiles = F.sequence(F.col("block").cast("int") - start, F.lit(tiling.left_blocks * width - 1), F.lit(width))
+        stored = index.where(F.col("block").between(start, end - 1)).withColumn(TILE, F.explode(tiles))
+        found = tiling.apply(tiling.left(asked, "vec_id"), stored, kernel, _FOUND)
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        if end >= blocks:
+            too_large = F.raise_error(F.format_string("a score of query %d does not fit into 64 bits", "query_id"))
+            score = F.coalesce(F.col("score").try_cast("bigint"), too_large)
+            return best.select("query_id", "rank", "vec_id", score.alias("score"))
+        best, start, end = materialize(best), end, _WIDENING * end
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
+        asked = queries.select("vec_id", "vector").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+
+
+def _answer(k: int, skip_own_id: bool, asked: pa.Table, stored: pa.Table) -> Iterator[dict]:
+    block, found = ImpactBlock(stored), {"query_id": [], "vec_id": [], "score": []}
+    width = block.vectors.shape[1]
+    queries = zip(asked["vec_id"].to_pylist(), _matrix(asked["vector"], width), asked["floor"].to_pylist(), strict=True)
+    for query_id, query, floor in queries:
+        ids, scores = block.top(query[:width], k, query_id if skip_own_id else None, floor)
+        found["query_id"] += [query_id] * len(ids)
+        found["vec_id"] += ids
+        found["score"] += [min(max(score, -_OVERFLOW), _OVERFLOW) for score in scores]
+    yield found
 
 
 def _block_of(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
-
-
 def _matrix(vectors: pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), least_width)), np.int64)

@@ -40,11 +40,21 @@ def test_a_proof_ends_the_search_before_all_postings_are_read():
     assert 0 < block.postings_read < 0.5 * 20 * np.count_nonzero(vectors)
 
 
+def test_dense_vectors_need_under_two_thirds_of_the_postings_and_fewer_under_a_floor():
+    vectors = (np.random.default_rng(2).normal(size=(64_000, 64)) * 32).astype(np.int64)
+    alone, informed = block_of(vectors[:2000]), block_of(vectors[:2000])
+    for query in vectors[-20:]:
+        floor = np.sort(vectors[:-20] @ query)[-5]
+        lists = alone.top(query, 5, None), informed.top(query, 5, None, floor)
+        assert len({tuple(entry for entry in zip(*found) if entry[1] >= floor) for found in lists}) == 1
+    assert informed.postings_read < 0.85 * alone.postings_read < 0.85 * 2 / 3 * 20 * np.count_nonzero(vectors[:2000])
+
+
 def test_search_across_blocks_equals_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(300, 8)).astype(np.float32)
     points[::3] = points[0]
     vectors, whole = vectors_of(spark, enumerate(points.tolist())), np.floor(256 * points.astype(float)).astype(int)
-    index = build_impact_index(vectors, block_vectors=100)
+    index = build_impact_index(vectors, block_vectors=40)
     found = search_top_k(index, vectors.where("vec_id < 30"), 4, block_queries=8)
     scores = whole @ whole.T
     best = {own: [other for other in np.argsort(-scores[own], kind="stable") if other != own][:4] for own in range(30)}
@@ -54,13 +64,32 @@ def test_search_across_blocks_equals_brute_force(spark):
 
 def test_odd_vectors(spark):
     rows = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [0.0, 1.0, 9.0])]
-    rows += [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [NAN, 1.0]), (8, [float("inf")]), (9, [1e30])]
+    rows += [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [NAN, 1.0]), (8, [float("inf")]), (9, [1e30, NAN])]
     vectors = vectors_of(spark, rows)
     found = search_top_k(build_impact_index(vectors, block_vectors=1), vectors.where("vec_id NOT IN (2, 4)"), 5)
     expected = [(1, 1, 2, 32768), (1, 2, 3, 0), (1, 3, 4, -256), (3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0)]
     assert rows_of(found) == expected
 
 
+def best_of_first(spark, embeddings, k):
+    vectors = vectors_of(spark, enumerate(embeddings))
+    return [row[2:] for row in rows_of(search_top_k(build_impact_index(vectors), vectors.where("vec_id = 0"), k))]
+
+
+def test_very_long_vectors_take_part(spark):
+    one_long = [[1, 0], [0.5, 0], [1e7, 0], [0.1, 0]]
+    assert best_of_first(spark, one_long, 5) == [(2, 655_360_000_000), (1, 32768), (3, 6400)]
+    huge = 2.0**54
+    cancelling = [[huge, huge, 1], [huge, -huge, 3], [-huge, -huge, 9], [-2 * huge, 0, 0], [0, 0, 2]]
+    assert best_of_first(spark, cancelling, 2) == [(1, 3 * 256**2), (4, 2 * 256**2)]
+
+
+@pytest.mark.parametrize(("other", "what"), [(1e30, "component of vector 1"), (1e15, "score of query 0")])
+def test_a_true_overflow_is_an_error(spark, other, what):
+    with pytest.raises(Exception, match=what):
+        best_of_first(spark, [[1.0], [other]], 5)
+
+
 def test_empty_table(spark):
     vectors = vectors_of(spark, [])
     assert search_top_k(build_impact_index(vectors), vectors, 5).isEmpty()
