@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_lookup
-from foresift.sources.storage import materialize
+from foresift.sources.storage import materialize, shuffle_width
+
+log = logging.getLogger(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RULES = "array<array<string>>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,88 +47,116 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_url_rules(
-    labelled: DataFrame, *, min_support: float = 0.001, min_pages: int = 10, min_confidence: float = 0.7
+    labelled: DataFrame,
+    *,
+    min_support: float = 0.001,
+    min_pages: int = 10,
+    min_confidence: float = 0.7,
+    min_z: float = 3.0,
+    wide_basket: int = 24,
 ) -> DataFrame:
-    """Mine rules "a URL with all these tokens is blocked (or allowed)" from all rows ``(url, blocked)``.
+    """Mine rules "a URL with all these tokens is blocked (or allowed)" from all rows ``(url, blocked)`` by FP-growth.
 
     A rule must be right about ``min_support`` of the rows and ``min_pages`` of them, and in ``min_confidence`` of the
-    rows that it fits. It is pruned if it is no more confident than a rule with one token less.
+    rows that it fits. It is pruned unless it beats every rule with one token less by ``min_z`` standard errors.
 
-    Rules grow by one token at a time to any length, from all tokens of all rows. If a token rules out no page that
-    the other tokens get wrong, the rule is at least as confident without it, and so is every rule grown from it.
-    Growth stops there, which loses no rule and spares listing the subsets of tokens that always occur together.
+    Rules have any length, and all tokens of a URL count. Tokens that always occur together, such as a site's template,
+    are mined as one item and written out afterwards. FP-growth lists every subset of a frequent set, so it might never
+    end if enough URLs still have more than ``wide_basket`` items. The same rules are then grown level by level.
 
     Returns ``tokens``, ``verdict``, ``confidence``, ``support`` and ``index_token`` (the rarest of ``tokens``).
     Rows with a null label are ignored, a repeated row counts each time, and without rows there are no rules.
     """
-    rows = labelled.select(url_tokens(F.col("url")), F.lit(1), F.col("blocked").cast("boolean").cast("int"))
-    kinds = materialize(_summed(rows.toDF("present", "pages", "blocked").dropna(), "present"))
-    total = kinds.agg(F.sum("pages")).first()[0] or 1
+    blocked = F.col("blocked").cast("boolean")
+    verdict, serial = F.when(blocked, BLOCK).when(~blocked, ALLOW), F.monotonically_increasing_id()
+    rows = labelled.select(url_tokens(F.col("url")), verdict, serial).toDF("present", "verdict", "serial")
+    rows = materialize(rows).where("verdict IS NOT NULL")
+    total, uses = rows.count() or 1, rows.select("serial", "verdict", F.explode("present").alias("item"))
     least_pages = max(math.ceil(min_support * total), min_pages, 1)
 
-    baskets = _baskets(kinds, least_pages)
-    levels = [materialize(_supported(baskets, least_pages).withColumn("improves", F.lit(True)))]
-    while not (growing := levels[-1].where("wrong > 0")).isEmpty():
-        baskets = _conditional_baskets(baskets, growing)
-        levels.append(materialize(_needing_every_token(_supported(baskets, least_pages), growing)))
-    rules = reduce(DataFrame.unionByName, levels).where(F.col("improves") & (F.col("confidence") >= min_confidence))
-    return rules.select(
-        F.array_sort("pattern").alias("tokens"),
-        "verdict",
-        F.col("pattern")[0].alias("index_token"),
-        "confidence",
-        (F.col("right") / total).alias("support"),
+    items = materialize(_merged_tokens(uses, least_pages))
+    kept = join_lookup(uses, items.select("item", "uses"), "item").groupBy("serial", "verdict")
+    baskets = materialize(kept.agg(F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("items")))
+    size, wide = baskets.agg(F.count("*"), F.count_if(F.size("items") > wide_basket)).first()
+    if wide < least_pages:
+        patterns = _by_fp_growth(baskets, size, least_pages)
+    else:
+        log.warning("%d URLs have over %d frequent items, which is too many for FP-growth", wide, wide_basket)
+        patterns = _level_by_level(baskets, least_pages)
+    rules = _written_out(_beating_their_parents(materialize(patterns), min_confidence, min_z), items)
+    shares = {"confidence": F.col("right") / F.col("pages"), "support": F.col("right") / total}
+    return rules.withColumns(shares).drop("right", "pages")
+
+
+def _merged_tokens(uses: DataFrame, least_pages: int) -> DataFrame:
+    """The frequent ``tokens`` that occur in the very same URLs, each group under its first as an ``item``."""
+    audience = F.struct(*(F.bit_xor(F.xxhash64("serial", F.lit(salt))) for salt in (1, 2))).alias("audience")
+    frequent = uses.groupBy("item").agg(F.count("*").alias("uses"), audience).where(F.col("uses") >= least_pages)
+    groups = frequent.groupBy("uses", "audience")
+    return groups.agg(F.min("item").alias("item"), F.collect_list("item").alias("tokens")).drop("audience")
+
+
+def _by_fp_growth(baskets: DataFrame, size: int, least_pages: int) -> DataFrame:
+    """Each sorted ``pattern`` of items and ``verdict`` that is ``right`` about enough of the pattern's ``pages``."""
+    miner = FPGrowth(
+        minSupport=(least_pages - 0.5) / max(size, least_pages), numPartitions=shuffle_width(baskets.sparkSession)
     )
+    frequent = miner.fit(baskets.select(F.array_append("items", F.col("verdict")).alias("items"))).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    parts = F.array_sort(F.array_except("items", verdicts)), F.get(F.array_intersect("items", verdicts), 0), "freq"
+    sets = materialize(frequent.select(*parts).toDF("pattern", "verdict", "right"))
+    fitting = sets.where("verdict IS NULL").selectExpr("pattern", "right AS pages")
+    return sets.where("verdict IS NOT NULL").join(fitting, "pattern")
 
 
-def _summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked"))
-
-
-def _baskets(kinds: DataFrame, least_pages: int) -> DataFrame:
-    """Page counts by a ``pattern``, empty so far, and the ``rest`` of the frequent tokens, rarest first."""
-    uses = kinds.withColumn("token", F.explode("present"))
-    frequent = uses.groupBy("token").agg(F.sum("pages").alias("uses")).where(F.col("uses") >= least_pages)
-    rest = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("rest")
-    ordered = join_lookup(uses, materialize(frequent), "token").groupBy(*kinds.columns).agg(rest)
-    return materialize(_summed(ordered, "rest")).withColumn("pattern", F.array().cast("array<string>"))
-
-
-def _grown(baskets: DataFrame) -> DataFrame:
-    """Each basket once for every ``pos`` in its ``rest``, with the token there added to its ``pattern``."""
-    chosen = baskets.select("*", F.posexplode("rest").alias("pos", "token"))
-    return chosen.withColumn("pattern", F.array_append("pattern", F.col("token")))
-
-
-def _conditional_baskets(baskets: DataFrame, growing: DataFrame) -> DataFrame:
-    """The baskets of the ``growing`` patterns. Only commoner tokens are left in them, so many of them merge."""
-    kept = join_lookup(_grown(baskets), growing.select("pattern"), "pattern", "left_semi")
-    return materialize(_summed(kept, "pattern", F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest")))
+def _level_by_level(baskets: DataFrame, least_pages: int) -> DataFrame:
+    """Those rows of ``_by_fp_growth`` in which every item rules out a page that the others get wrong.
 
-
-def _supported(baskets: DataFrame, least_pages: int) -> DataFrame:
-    """Each ``pattern`` of one more token, with each ``verdict`` that is ``right`` about enough of its pages."""
-    counts = _summed(_grown(baskets), "pattern").withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
-    pages, blocked = F.col("pages"), F.col("blocked")
-    right = F.when(F.col("verdict") == BLOCK, blocked).otherwise(pages - blocked)
-    judged = counts.withColumns({"right": right, "wrong": pages - right, "confidence": right / pages})
-    return judged.where(F.col("right") >= least_pages).drop("pages", "blocked")
-
-
-def _needing_every_token(candidates: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The candidates that are wrong more often without any one token, and whether each ``improves`` on all those."""
-    without_one = F.transform("pattern", lambda token: F.array_remove("pattern", token))
-    general = shorter.selectExpr("pattern AS less", "verdict", "struct(wrong, confidence) AS general")
-    pairs = candidates.withColumn("less", F.explode(without_one)).join(general, ["less", "verdict"])
-    needed = pairs.where("wrong < general.wrong").groupBy(*candidates.columns)
-    compared = needed.agg(F.count("*").alias("needed"), F.expr("every(confidence > general.confidence) AS improves"))
-    return compared.where("needed = size(pattern)").drop("needed")
-
-
-def _meet_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows with the stored rules filed under one of their ``present`` tokens, and say whether each ``fits``."""
-    met = join_lookup(urls.withColumn("index_token", F.explode_outer("present")), rules, "index_token", "left")
-    return met.withColumn("fits", F.forall("tokens", lambda token: F.array_contains("present", token)))
+    Without an item that does not, a pattern is at least as confident, and so is every pattern grown from it.
+    """
+    rests = baskets.groupBy(F.slice("items", 1, 0).alias("pattern"), "items", "verdict").agg(F.count("*").alias("n"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = rests.select("*", F.posexplode("items"))
+        grown = grown.withColumn("pattern", F.array_sort(F.array_append("pattern", F.col("col"))))
+        counts = grown.groupBy("pattern", "verdict").agg(F.sum("n").alias("right"))
+        counts = counts.withColumn("pages", F.sum("right").over(Window.partitionBy("pattern")))
+        level = counts.where(F.col("right") >= least_pages)
+        if levels:
+            level = _better_than_each_parent(level, levels[-1], F.expr("pages - right < all_pages - all_right"))
+        levels.append(materialize(level))
+        open_rests = join_lookup(grown, levels[-1].where("right < pages").select("pattern"), "pattern", "left_semi")
+        rest = F.slice("items", F.col("pos") + 2, F.size("items")).alias("items")
+        rests = materialize(open_rests.groupBy("pattern", rest, "verdict").agg(F.sum("n").alias("n")))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _better_than_each_parent(patterns: DataFrame, shorter: DataFrame, is_better: Column) -> DataFrame:
+    """``is_better`` compares with the ``all_right`` and ``all_pages`` of a pattern of one item less."""
+    parents = shorter.selectExpr("pattern AS parent", "verdict", "right AS all_right", "pages AS all_pages")
+    without_one = F.transform("pattern", lambda item: F.array_remove("pattern", item))
+    beaten = patterns.withColumn("parent", F.explode(without_one)).join(parents, ["parent", "verdict"]).where(is_better)
+    return beaten.groupBy(*patterns.columns).count().where("count = size(pattern)").drop("count")
+
+
+def _beating_their_parents(patterns: DataFrame, min_confidence: float, min_z: float) -> DataFrame:
+    """The confident patterns that are right more often than as many pages drawn at random from a parent's would be."""
+    confident, rate = patterns.where(F.col("right") / F.col("pages") >= min_confidence), F.expr("all_right / all_pages")
+    error = F.sqrt(rate * (1 - rate) * F.expr("1 / pages - 1 / all_pages"))
+    longer = _better_than_each_parent(confident, patterns, F.expr("right / pages") - rate > min_z * error)
+    return confident.where("size(pattern) = 1").unionByName(longer)
+
+
+def _written_out(patterns: DataFrame, items: DataFrame) -> DataFrame:
+    """One rule for each way to choose a token from every item of a pattern."""
+    named = join_lookup(patterns.withColumn("item", F.explode("pattern")), items, "item").groupBy(*patterns.columns)
+    choices = named.agg(F.sort_array(F.collect_list(F.struct("uses", "item", "tokens")))["tokens"].alias("choices"))
+
+    def extended(rules: Column, tokens: Column) -> Column:
+        return F.flatten(F.transform(rules, lambda rule: F.transform(tokens, lambda one: F.array_append(rule, one))))
+
+    rules = choices.withColumn("rule", F.explode(F.aggregate("choices", F.lit([[]]).cast(_RULES), extended)))
+    return rules.selectExpr("array_sort(rule) AS tokens", "verdict", "rule[0] AS index_token", "right", "pages")
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, *, default: str = ALLOW) -> DataFrame:
@@ -137,14 +170,18 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, *, defaul
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the listed one, or null), ``verdict``, ``mined_rule``,
     ``mined_verdict``, ``confidence`` and ``url``.
 
-    A URL that is null or has no ``://`` has an empty host and path, and gets ``default``. Every row is answered,
-    also if it is repeated or has no id. Other columns are ignored, and an empty table gives an empty result.
+    A URL that is null or has no ``://`` has an empty host and path, and gets ``default``. Every row is answered
+    from its whole URL, also if it is repeated or has no id. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     url = F.col("url")
-    distinct = pages.groupBy(F.col("page_id").alias("page_id"), url.cast("string").alias("url")).count()
-    urls = distinct.withColumns({"host": url_host(url), "path": url_path(url)})
-    judged = _with_mined_rule(_with_listed_rule(urls, listed), mined)
-    return judged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count"))).select(
+    urls = materialize(pages.select("page_id", url.cast("string"), F.monotonically_increasing_id().alias("serial")))
+    parts = {"host": url_host(url), "path": url_path(url)}
+    # Only the rules that fit are grouped, by a number that no two rows share. The pages themselves are shuffled once.
+    judged = urls.repartition(shuffle_width(pages.sparkSession), "serial")
+    for best in (_best_listed(urls.withColumns(parts), listed), _best_mined(urls, materialize(mined))):
+        judged = judged.join(best.hint("merge"), "serial", "left")
+    return judged.withColumns(parts).select(
         "page_id",
         "host",
         "path",
@@ -157,18 +194,19 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, *, defaul
     )
 
 
-def _with_listed_rule(urls: DataFrame, listed: DataFrame) -> DataFrame:
+def _best_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     site, prefix = F.translate("host", _UPPER, _LOWER), F.coalesce("path", F.lit(""))
     index = materialize(listed.select(site.alias("site"), prefix.alias("prefix"), "verdict"))
     most_labels = index.agg(F.max(F.array_size(F.split("site", r"\.")))).first()[0] or 1
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    met = join_lookup(urls.withColumn("site", F.explode(suffixes)), index, "site", "left")
+    met = join_lookup(urls.select("serial", "path", F.explode(suffixes).alias("site")), index, "site")
     rule = F.concat("site", "prefix")
     ranked = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule"))
-    return met.groupBy(*urls.columns).agg(F.max(F.when(F.startswith("path", "prefix"), ranked)).alias("listed"))
+    return met.where(F.startswith("path", "prefix")).groupBy("serial").agg(F.max(ranked).alias("listed"))
 
 
-def _with_mined_rule(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    met = _meet_rules(urls.withColumn("present", url_tokens(F.col("url"))), materialize(mined))
+def _best_mined(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    tokens = urls.select("serial", url_tokens(F.col("url")).alias("present"))
+    met = join_lookup(tokens.withColumn("index_token", F.explode_outer("present")), rules, "index_token")
     ranked = F.struct("confidence", "support", "verdict", "tokens")
-    return met.groupBy(*urls.columns).agg(F.max(F.when(F.col("fits"), ranked)).alias("mined"))
+    return met.where("size(array_except(tokens, present)) = 0").groupBy("serial").agg(F.max(ranked).alias("mined"))

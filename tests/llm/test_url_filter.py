@@ -34,20 +34,30 @@ def mined(spark):
     return materialize(mine_url_rules(with_clashing_columns(small_table(spark, rows, LABELLED))))
 
 
-def test_mined_rules_equal_brute_force(mined):
+def brute_force_rules(baskets):
+    """(tokens, verdict, confidence, pages right) from the counts of fewer than 10,000 (sorted tokens, blocked)."""
     fitting, right = Counter(), Counter()
-    for _, blocked, tokens in map(shop, range(600)):
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
-            fitting[subset] += 1
-            right[subset, "block" if blocked else "allow"] += 1
-    confidence = {rule: count / fitting[rule[0]] for rule, count in right.items() if count >= 10}
-    expected = [
-        (list(tokens), verdict, own)
-        for (tokens, verdict), own in confidence.items()
-        if own >= 0.7
-        and all(confidence.get((less, verdict), 0) < own for less in combinations(tokens, len(tokens) - 1))
-    ]
-    assert rows_of(mined.select("tokens", "verdict", "confidence")) == sorted(expected)
+    for (tokens, blocked), count in baskets.items():
+        for subset in (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
+            fitting[subset] += count
+            right[subset, "block" if blocked else "allow"] += count
+
+    def beats(tokens, parent, verdict):
+        drawn, pool, rate = fitting[tokens], fitting[parent], right[parent, verdict] / fitting[parent]
+        variance = drawn * rate * (1 - rate) * (1 - drawn / pool)
+        return right[tokens, verdict] - drawn * rate > 3 * variance**0.5 + 1e-9
+
+    return sorted(
+        (list(tokens), verdict, count / fitting[tokens], count)
+        for (tokens, verdict), count in list(right.items())
+        if count >= max(10, 0.7 * fitting[tokens] - 1e-9)
+        and all(beats(tokens, parent, verdict) for parent in combinations(tokens, len(tokens) - 1) if parent)
+    )
+
+
+def test_mined_rules_equal_brute_force(mined):
+    expected = brute_force_rules(Counter((tuple(tokens), blocked) for _, blocked, tokens in map(shop, range(600))))
+    assert rows_of(mined.select("tokens", "verdict", "confidence")) == [rule[:3] for rule in expected]
     assert rows_of(mined.where("verdict = 'block'").select("tokens")) == [(["host:cheap", "path:pills"],)]
 
 
@@ -76,23 +86,15 @@ def address(site, words):
     return f"https://{site}/{'/'.join(words)}"
 
 
-def mine_and_compare_with_brute_force(spark, pages):
-    """``pages`` counts fewer than 10,000 rows of site, path words and label."""
-    fitting, right = Counter(), Counter()
-    for (site, words, blocked), count in pages.items():
-        tokens = sorted([f"host:{site}", *(f"path:{word}" for word in words)])
-        for subset in (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
-            fitting[subset] += count
-            right[subset, "block" if blocked else "allow"] += count
-    confidence = {rule: count / fitting[rule[0]] for rule, count in right.items() if count >= 10}
-    expected = [
-        (list(tokens), verdict, own, right[tokens, verdict] / pages.total())
-        for (tokens, verdict), own in confidence.items()
-        if own >= 0.7
-        and all(confidence.get((less, verdict), 0) < own for less in combinations(tokens, len(tokens) - 1))
-    ]
+def mine_and_compare_with_brute_force(spark, pages, **options):
+    """``pages`` counts rows of site, path words and label."""
+    baskets = {
+        (tuple(sorted([f"host:{site}", *(f"path:{word}" for word in words)])), blocked): count
+        for (site, words, blocked), count in pages.items()
+    }
+    expected = [(*rule, right / pages.total()) for *rule, right in brute_force_rules(baskets)]
     rows = [(address(site, words), blocked) for site, words, blocked in pages.elements()]
-    rules = mine_url_rules(small_table(spark, rows, LABELLED))
+    rules = materialize(mine_url_rules(small_table(spark, rows, LABELLED), **options))
     assert sorted(map(tuple, rules.select("tokens", "verdict", "confidence", "support").collect())) == sorted(expected)
     return rules
 
@@ -110,15 +112,41 @@ def test_a_rare_token_decides_among_the_many_template_tokens_of_a_hot_site(spark
     assert verdicts(spark, rules, address("hot", (*template, "bets")), address("hot", template)) == ["block", "allow"]
 
 
-def test_a_rule_of_five_tokens_is_found_where_no_shorter_one_is_confident(spark):
+@pytest.mark.parametrize("wide_basket", [24, 2], ids=["fp-growth", "level-by-level"])
+def test_a_rule_of_five_tokens_is_found_where_no_shorter_one_is_confident(spark, caplog, wide_basket):
     words, chance = tuple("abcde"), Random(0)
     pages = Counter({("site", words, True): 15})
     for fewer in (fewer for size in range(5) for fewer in combinations(words, size)):
         pages.update({("site", fewer, False): 20, ("site", fewer, True): chance.randrange(3)})
-    rules = mine_and_compare_with_brute_force(spark, pages)
+    rules = mine_and_compare_with_brute_force(spark, pages, wide_basket=wide_basket)
+    assert ("too many for FP-growth" in caplog.text) == (wide_basket == 2)
     assert verdicts(spark, rules, address("site", words), address("site", words[1:])) == ["block", "allow"]
 
 
+def test_random_labels_give_next_to_no_rules(spark):
+    chance = Random(0)
+    paths = ([word for word in "abcdefghijkl" if chance.random() < 0.5] for _ in range(5000))
+    rows = [(address("site", words), chance.random() < 0.5) for words in paths]
+    assert mine_url_rules(small_table(spark, rows, LABELLED)).count() <= 1
+
+
+def test_blocking_wins_a_tie(spark):
+    rules = [([token], verdict, token, 0.9, 0.1) for token, verdict in (("path:a", "block"), ("path:b", "allow"))]
+    schema = "tokens array<string>, verdict string, index_token string, confidence double, support double"
+    listed = small_table(spark, [("x.test", "/", "allow"), ("test", "/ab", "block")], LISTED)
+    pages = small_table(spark, enumerate(["http://site/b/a", "http://x.test/ab", "http://site/b"]), PAGES)
+    judged = filter_urls(pages, listed, small_table(spark, rules, schema))
+    assert rows_of(judged.select("page_id", "verdict")) == [(0, "block"), (1, "block"), (2, "allow")]
+
+
+def test_job_blocks_unlabelled_pages_by_a_rule_mined_from_the_labelled_ones(spark, tmp_path):
+    urls, blocked, _ = zip(*map(shop, range(900)))
+    labels = pa.table({"doc_id": range(600), "quality": [int(not spam) for spam in blocked[:600]], "toxic": [0] * 600})
+    folder = write_tables(tmp_path, pages=pa.table({"page_id": range(900), "url": urls}), labels=labels)
+    found = jobs.url_filter(spark, folder).where("verdict = 'block'").select("page_id", "mined_rule")
+    assert rows_of(found) == [(number, "host:cheap & path:pills") for number in range(900) if blocked[number]]
+
+
 def test_empty_tables(spark):
     rules = mine_url_rules(small_table(spark, [], LABELLED))
     assert rules.isEmpty()
