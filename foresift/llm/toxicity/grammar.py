@@ -1,81 +1,113 @@
 """Five weighted transducers over the word classes of a clause, and their composition.
 
 Each transducer is deterministic and writes one symbol for each that it reads. It is given as its arc function,
-from a state and an input to the next state, the output and a weight, and starts in state 0. Weights multiply along
-the cascade. An abusive phrase leaves it as ``ABUSE`` or ``THREAT`` with its weight in context, and ``END`` with the
-factor for the whole clause.
+from a state and an input to the next state, the output and the rules that weigh the arc, and starts in state 0. Each
+rule has one weight, and weights multiply along the cascade. An abusive phrase leaves it as ``ABUSE``, ``SLIGHT`` or
+``THREAT`` with its weight in context, and ``END`` with the factor for the whole clause.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import IntEnum, IntFlag, auto
 from itertools import accumulate
 
 import numpy as np
 
 Tag = IntEnum(
-    "Tag", "OTHER INSULT VIOLENCE DOOM INTENT TARGET NEGATION REPORT QUOTE UNQUOTE END ABUSE THREAT", start=0
+    "Tag",
+    "OTHER INSULT AMBIGUOUS MILD VIOLENCE DOOM INTENT TARGET DETERMINER OBJECT_OR_DETERMINER QUANTIFIER LINK NEGATION "
+    "REPORT QUOTE UNQUOTE PAUSE END ABUSE SLIGHT THREAT",
+    start=0,
 )
-Arc = tuple[Hashable, Tag, float]
+
+
+class Rule(IntFlag):
+    STACKED = auto()
+    DECLARED = auto()
+    BARE = auto()
+    NEGATED = auto()
+    REPORTED = auto()
+    UNAIMED = auto()
+    TARGETED = auto()
+
+
+PLAIN = Rule(0)
+# The weights of the rules, in their order, before any labels are seen.
+PRIOR_WEIGHTS = (1.25, 2.0, 0.4, 0.1, 0.1, 0.2, 2.0)
+# For every set of rules, which of them are in it.
+RULE_SETS = np.arange(2 ** len(Rule))[:, None] >> np.arange(len(Rule)) & 1
+
+Arc = tuple[Hashable, Tag, Rule]
 Transducer = Callable[[Hashable, Tag], Arc]
 
+# Of the words that also have harmless uses, the labels show the ambiguous ones to be insults, and not the mild ones.
+INSULTS = (Tag.INSULT, Tag.AMBIGUOUS, Tag.MILD)
 # No clause matches without one of these.
-TRIGGERS = (Tag.INSULT, Tag.VIOLENCE, Tag.DOOM)
-PHRASES = (Tag.ABUSE, Tag.THREAT)
-
-STACKED_INSULT = 1.25
-DECLARED_THREAT = 2.0
-BARE_THREAT = 0.4
-NEGATED = 0.2
-REPORTED = 0.25
-TARGETED = 2.0
+TRIGGERS = (*INSULTS, Tag.VIOLENCE, Tag.DOOM)
+PHRASES = (Tag.ABUSE, Tag.SLIGHT, Tag.THREAT)
+# What may stand between a verb and its target: kill all of you, hurt your family.
+GAP = (Tag.QUANTIFIER, Tag.DETERMINER)
 # How many of the following words an intention or a negation applies to.
 SCOPE = 3
 
 
-def insults(after_insult: int, tag: Tag) -> Arc:
-    """An insult is abuse, and more so straight after another one."""
-    if tag == Tag.INSULT:
-        return 1, Tag.ABUSE, STACKED_INSULT if after_insult else 1.0
-    return 0, tag, 1.0
+def set_weights(weights: Sequence[float]) -> np.ndarray:
+    """The weight of every set of rules."""
+    return np.prod(np.power(weights, RULE_SETS), axis=1)
+
+
+def insults(previous: Tag, tag: Tag) -> Arc:
+    """An insult is abuse, and more so after another one. After "the" or "your", "trash" and its like are things."""
+    if tag not in INSULTS:
+        return {Tag.DETERMINER: tag, Tag.PAUSE: previous}.get(tag, Tag.OTHER), tag, PLAIN
+    if previous == Tag.INSULT:
+        return Tag.INSULT, Tag.ABUSE, Rule.STACKED
+    if previous == Tag.DETERMINER and tag != Tag.INSULT:
+        return Tag.INSULT, Tag.ABUSE, Rule.UNAIMED
+    return Tag.INSULT, Tag.SLIGHT if tag == Tag.MILD else Tag.ABUSE, PLAIN
 
 
 def threats(state: Hashable, tag: Tag) -> Arc:
-    """Matches ``[INTENT ...] VIOLENCE TARGET`` (I will hurt you) and ``TARGET INTENT ... DOOM`` (you should die)."""
-    previous, intent_left, about_target = state or (Tag.OTHER, 0, False)
-    if tag == Tag.TARGET and previous == Tag.VIOLENCE:
-        return 0, Tag.THREAT, DECLARED_THREAT if intent_left else BARE_THREAT
+    """Matches ``[INTENT ...] VIOLENCE GAP* TARGET`` (I'll hurt you) and ``TARGET INTENT ... DOOM`` (you must die)."""
+    awaited, after_target, intent_left, about_target = state or (PLAIN, False, 0, False)
+    if awaited and tag in GAP:
+        return state, tag, PLAIN
+    if awaited and tag == Tag.TARGET:
+        return 0, Tag.THREAT, awaited
     if tag == Tag.DOOM and about_target:
-        return 0, Tag.THREAT, DECLARED_THREAT
+        return 0, Tag.THREAT, Rule.DECLARED
     if tag == Tag.INTENT:
-        return (Tag.OTHER, SCOPE + 1, about_target or previous == Tag.TARGET), tag, 1.0
-    remembered = tag if tag in (Tag.VIOLENCE, Tag.TARGET) else Tag.OTHER
-    return (remembered, max(intent_left - 1, 0), about_target and intent_left > 1), tag, 1.0
+        return (PLAIN, False, SCOPE, about_target or after_target), tag, PLAIN
+    if tag == Tag.VIOLENCE:
+        return (Rule.DECLARED if intent_left else Rule.BARE, False, intent_left, False), tag, PLAIN
+    after_target = tag == Tag.TARGET or (after_target and tag == Tag.QUANTIFIER)
+    return (PLAIN, after_target, max(intent_left - 1, 0), about_target and intent_left > 1), tag, PLAIN
 
 
 def negations(words_left: int, tag: Tag) -> Arc:
-    """Weakens the phrases shortly after a negation. Phrases and their verbs do not use up its scope."""
-    if tag == Tag.NEGATION:
-        return SCOPE, tag, 1.0
-    if tag in PHRASES:
-        return words_left, tag, NEGATED if words_left else 1.0
-    return words_left if tag == Tag.VIOLENCE else max(words_left - 1, 0), tag, 1.0
+    """Weakens the phrases shortly after a negation, up to a comma. The words of a phrase do not use up its scope."""
+    if tag in (Tag.NEGATION, Tag.PAUSE):
+        return SCOPE if tag == Tag.NEGATION else 0, tag, PLAIN
+    if tag in (*PHRASES, *GAP, Tag.VIOLENCE):
+        return words_left, tag, Rule.NEGATED if words_left and tag in PHRASES else PLAIN
+    return max(words_left - 1, 0), tag, PLAIN
 
 
 def reported_speech(reported: int, tag: Tag) -> Arc:
     """Weakens the phrases after a verb of saying or an opening quote, up to a closing quote."""
     if tag in (Tag.REPORT, Tag.QUOTE, Tag.UNQUOTE):
-        return int(tag != Tag.UNQUOTE), tag, 1.0
-    return reported, tag, REPORTED if reported and tag in PHRASES else 1.0
+        return int(tag != Tag.UNQUOTE), tag, PLAIN
+    return reported, tag, Rule.REPORTED if reported and tag in PHRASES else PLAIN
 
 
 def targets(addressed: int, tag: Tag) -> Arc:
-    """A clause that names a person weighs more."""
+    """A clause that names a person weighs more, and a slight counts only after one."""
     if tag == Tag.END:
-        return 0, tag, TARGETED if addressed else 1.0
-    return int(addressed or tag in (Tag.TARGET, Tag.THREAT)), tag, 1.0
+        return 0, tag, Rule.TARGETED if addressed else PLAIN
+    rules = Rule.UNAIMED if tag == Tag.SLIGHT and not addressed else PLAIN
+    return int(addressed or tag in (Tag.TARGET, Tag.THREAT)), tag, rules
 
 
 @dataclass(frozen=True)
@@ -84,14 +116,14 @@ class Machine:
 
     next_state: list[list[int]]
     output: np.ndarray
-    weight: np.ndarray
+    rules: np.ndarray
 
     def run(self, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The output and the weight of the arc taken on each tag."""
+        """The output and the rules of the arc taken on each tag."""
         moves = self.next_state
         visited = accumulate(tags.tolist(), lambda state, tag: moves[state][tag], initial=0)
         states = np.fromiter(visited, np.intp, len(tags))
-        return self.output[states, tags], self.weight[states, tags]
+        return self.output[states, tags], self.rules[states, tags]
 
 
 def compose(*cascade: Transducer) -> Machine:
@@ -103,17 +135,17 @@ def compose(*cascade: Transducer) -> Machine:
     numbers, waiting, arcs = {start: 0}, [start], []
     for states in waiting:
         for tag in Tag:
-            symbol, weight, reached = tag, 1.0, ()
+            symbol, rules, reached = tag, PLAIN, ()
             for transducer, state in zip(cascade, states, strict=True):
-                following, symbol, factor = transducer(state, symbol)
-                weight, reached = weight * factor, (*reached, following)
+                following, symbol, applied = transducer(state, symbol)
+                rules, reached = rules | applied, (*reached, following)
             reached = start if tag == Tag.END else reached
             if reached not in numbers:
                 numbers[reached] = len(numbers)
                 waiting.append(reached)
-            arcs.append((numbers[reached], symbol, weight))
-    next_state, output, weight = (np.reshape(column, (-1, len(Tag))) for column in zip(*arcs, strict=True))
-    return Machine(next_state.tolist(), output, weight)
+            arcs.append((numbers[reached], symbol, rules))
+    next_state, output, rules = (np.reshape(column, (-1, len(Tag))) for column in zip(*arcs, strict=True))
+    return Machine(next_state.tolist(), output, rules)
 
 
 def abuse_grammar() -> Machine:

@@ -9,35 +9,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foresift.llm.toxicity.grammar import Tag
+from foresift.llm.toxicity.grammar import INSULTS, Tag
 
 STEM_LENGTHS = range(4, 9)
 
 # Closed word classes of English, German, French and Spanish. Words end at apostrophes, hence "t" and "ll".
 FUNCTION_WORDS = {
-    Tag.TARGET: "you your yours yourself he him she her they them du dich dir euch tu toi vous tú usted eres",
+    Tag.TARGET: (
+        "you yourself he him she they them du dich dir euch tu toi vous tú usted eres "
+        "family wife husband mother father son daughter kids children"
+    ),
+    Tag.DETERMINER: "your his their my our dein deine deinen votre vos",
+    Tag.OBJECT_OR_DETERMINER: "her",
+    Tag.QUANTIFIER: "all both each every any single last one of whole entire",
+    Tag.LINK: "a an the and or but if when because with for in on at to too now again today tonight tomorrow",
     Tag.INTENT: "will ll gonna going shall should must deserve deserves werde sollst vais voy",
     Tag.VIOLENCE: "kill murder hurt stab shoot strangle punch torture töte töten tuer matar",
     Tag.DOOM: "die suffer rot burn bleed sterben verrecken crever mourir morir",
     Tag.NEGATION: "not t never no nobody neither nor hardly nicht kein keine nie pas jamais nunca",
     Tag.REPORT: "said says wrote writes called quoted claimed reported shouted sagte nannte dit dijo llamó",
 }
-# Insults known before any training, by severity. The mild ones also have harmless uses.
-SEED_INSULTS = {
-    1.0: "idiot idiots moron morons imbecile scum scumbag asshole bastard dumbass trottel arschloch connard idiota",
-    0.6: "stupid dumb loser losers jerk pathetic worthless disgusting trash clown dumm stupide estúpido",
-}
-
-
-def _seed_words() -> dict[str, float]:
-    return {word: severity for severity, words in SEED_INSULTS.items() for word in words.split()}
+# Insults known before any training. The mild ones also have harmless uses.
+SEED_INSULTS = (
+    "idiot idiots moron morons imbecile scum scumbag asshole bastard dumbass trottel arschloch connard idiota"
+)
+MILD_INSULTS = "stupid dumb loser losers jerk pathetic worthless disgusting trash clown dumm stupide estúpido"
+MILD_SEVERITY = 0.6
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Severities of insults: of whole ``words``, and of all words that begin with one of ``stems``."""
 
-    words: Mapping[str, float] = field(default_factory=_seed_words)
+    words: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS.split(), 1.0))
     stems: Mapping[str, float] = field(default_factory=dict)
 
     def classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +50,10 @@ class Lexicon:
         for length in sorted(set(map(len, self.stems))):
             _look_up(pc.utf8_slice_codeunits(words, 0, length), self.stems, severity)
         _look_up(words, self.words, severity)
-        tags = np.where(severity > 0, Tag.INSULT, Tag.OTHER).astype(np.uint8)
+        is_mild = pc.is_in(words, pa.array(MILD_INSULTS.split())).to_numpy(zero_copy_only=False)
+        tags = np.array([Tag.OTHER, Tag.INSULT, Tag.MILD, Tag.AMBIGUOUS], np.uint8)[(severity > 0) + 2 * is_mild]
         _look_up(words, {word: tag for tag, listed in FUNCTION_WORDS.items() for word in listed.split()}, tags)
-        return tags, np.where(tags == Tag.INSULT, severity, 1.0)
+        return tags, np.where(np.isin(tags, INSULTS), np.maximum(severity, is_mild * MILD_SEVERITY), 1.0)
 
 
 def _look_up(words: pa.Array, table: Mapping[str, float], out: np.ndarray) -> None:

@@ -12,24 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import sigmoid
-from foresift.llm.common.arrays import bounded_batches, flat_bytes, item_sums, offsets_of, ranges
+from foresift.llm.common.arrays import bounded_batches, flat_bytes, list_column, ranges
 from foresift.llm.common.documents import identified, text_bytes
 from foresift.llm.common.words import lower_ascii, marked_spans, substrings
-from foresift.llm.toxicity.grammar import PHRASES, TRIGGERS, Machine, Tag, abuse_grammar
+from foresift.llm.toxicity.grammar import (
+    INSULTS,
+    PHRASES,
+    PRIOR_WEIGHTS,
+    TRIGGERS,
+    Machine,
+    Tag,
+    abuse_grammar,
+    set_weights,
+)
 from foresift.llm.toxicity.lexicon import Lexicon
 
 # Coefficients of `calibration_inputs` without labels: in a short text, one plain insult just passes the threshold.
 PRIOR_COEFFICIENTS = (0.5, 2.5, -0.5)
+THRESHOLD = 0.7
+# Added to the evidence, so that a text without any has a logarithm.
+EVIDENCE_FLOOR = 0.25
 
 _NO_TOKEN = 255
 _IN_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".!?;\n"))
-_EVIDENCE = "evidence double, n_clauses bigint, n_words bigint"
+_EVIDENCE = "evidence double, n_clauses bigint, n_words bigint, phrases array<struct<rules: bigint, severity: double>>"
 
 
 def calibration_inputs(found: Column) -> list[Column]:
     """What the score is a logistic function of: a constant, the weight of the matched clauses, and the length."""
-    return [F.lit(1.0), F.log(found["evidence"] + 0.25), F.log1p(found["n_words"] / 100)]
+    return [F.lit(1.0), F.log(found["evidence"] + EVIDENCE_FLOOR), F.log1p(found["n_words"] / 100)]
 
 
 @dataclass(frozen=True)
@@ -38,14 +50,15 @@ class ToxicityModel:
 
     lexicon: Lexicon = field(default_factory=Lexicon)
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
-    threshold: float = 0.7
+    weights: tuple[float, ...] = PRIOR_WEIGHTS
+    threshold: float = THRESHOLD
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``score``, ``predicted``, ``n_clauses`` (those matched) and ``evidence`` (their weight).
 
-        Only the text enters a score. A null or empty text matches no clause and gets the score of a clean one.
-        Repeated rows are each scored, rows without an id and other columns are ignored, and an empty table gives
-        an empty result.
+        Only the text enters a score, and all of it, however long. A null or empty text matches no clause and gets the
+        score of a clean one. A score at the threshold is toxic. Repeated rows are each scored, rows without an id and
+        other columns are ignored, and an empty table gives an empty result.
         """
         found = F.col("found")
         score = self._probability(found)
@@ -62,12 +75,15 @@ class ToxicityModel:
         return documents.where("doc_id IS NOT NULL").where(self._probability(self.matches()) < self.threshold)
 
     def matches(self) -> Column:
-        """A struct of the ``evidence``, ``n_clauses`` and ``n_words`` of the column ``text``."""
-        lexicon, grammar = self.lexicon, abuse_grammar()
+        """A struct of the ``evidence``, ``n_clauses`` and ``n_words`` of the column ``text``.
+
+        Its ``phrases`` are the evidence before weighing: the total ``severity`` under each set of ``rules``.
+        """
+        lexicon, grammar, weights = self.lexicon, abuse_grammar(), set_weights(self.weights)
 
         def match(texts: pa.Array) -> pa.Array:
             parts = bounded_batches([pa.record_batch({"text": texts})], "text")
-            return pa.concat_arrays([_match_clauses(part["text"], lexicon, grammar) for part in parts])
+            return pa.concat_arrays([_match_clauses(part["text"], lexicon, grammar, weights) for part in parts])
 
         return F.arrow_udf(match, _EVIDENCE)(valid_text())
 
@@ -104,7 +120,7 @@ def _quote_ends(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _match_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Machine) -> pa.Array:
+def _match_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Machine, weights: np.ndarray) -> pa.Array:
     data, offsets = flat_bytes(texts)
     data, offsets = np.insert(data, offsets[1:], ord("\n")), offsets + np.arange(len(offsets))
     starts, spellings, spelling_of = split_words(data, offsets)
@@ -114,21 +130,29 @@ def _match_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Machine) -> pa.Ar
     tag_at[starts] = word_tags[spelling_of]
     quotes, clause_ends = _quote_ends(data), np.flatnonzero(_ENDS_CLAUSE[data])
     tag_at[quotes] = np.where(tag_at[quotes + 1] == _NO_TOKEN, Tag.UNQUOTE, Tag.QUOTE)
-    tag_at[clause_ends] = Tag.END
+    tag_at[data == ord(",")], tag_at[clause_ends] = Tag.PAUSE, Tag.END
 
     clauses = np.unique(np.searchsorted(clause_ends, starts[np.isin(word_tags, TRIGGERS)[spelling_of]]))
     clause_starts = np.concatenate([[0], clause_ends + 1])[clauses]
     tokens = ranges(clause_starts, clause_ends[clauses] + 1 - clause_starts)
     tokens = tokens[tag_at[tokens] != _NO_TOKEN]
-    output, weight = grammar.run(tag_at[tokens])
+    tags = tag_at[tokens]
+    # "Her" owns the word after it, unless that cannot be a noun or an adjective.
+    unclear = np.flatnonzero(tags == Tag.OBJECT_OR_DETERMINER)
+    tags[unclear] = np.where(np.isin(tags[unclear + 1], (Tag.OTHER, *INSULTS)), Tag.DETERMINER, Tag.TARGET)
+    output, rules = grammar.run(tags)
 
     phrases, ends = np.flatnonzero(np.isin(output, PHRASES)), np.flatnonzero(output == Tag.END)
-    phrase_weights = weight[phrases] * severities[spelling_of[np.searchsorted(starts, tokens[phrases])]]
-    clause_weights = weight[ends] * np.bincount(np.searchsorted(ends, phrases), phrase_weights, len(ends))
-    by_text = np.searchsorted(clause_starts, offsets)
+    clause, text_of = np.searchsorted(ends, phrases), np.searchsorted(offsets, clause_starts, "right") - 1
+    applied = rules[phrases] | rules[ends[clause]]
+    kinds, kind = np.unique(text_of[clause] * len(weights) + applied, return_inverse=True)
+    severity = np.bincount(kind, severities[spelling_of[np.searchsorted(starts, tokens[phrases])]]).astype(float)
+    text, rule_set = np.divmod(kinds, len(weights))
+    totals = pa.record_batch({"rules": rule_set, "severity": severity}).to_struct_array()
     columns = {
-        "evidence": item_sums(clause_weights, by_text),
-        "n_clauses": np.diff(offsets_of(clause_weights > 0)[by_text]),
+        "evidence": np.bincount(text, severity * weights[rule_set], len(texts)).astype(float),
+        "n_clauses": np.bincount(text_of[np.unique(clause)], minlength=len(texts)),
         "n_words": np.diff(np.searchsorted(starts, offsets)),
+        "phrases": list_column(totals, np.searchsorted(text, np.arange(len(offsets)))),
     }
     return pa.record_batch(columns).to_struct_array()

@@ -1,4 +1,4 @@
-"""Learning the insults of a corpus, and the meaning of a score, from labelled documents."""
+"""Learning the insults of a corpus, the weights of the grammar and the meaning of a score from labelled documents."""
 
 from __future__ import annotations
 
@@ -14,14 +14,26 @@ from foresift.llm.common.arrays import bounded_batches, flat_bytes, list_column,
 from foresift.llm.common.documents import identified
 from foresift.llm.common.shingles import min_hashes, shingle_sets
 from foresift.llm.common.staging import Staging
+from foresift.llm.toxicity.grammar import PRIOR_WEIGHTS, RULE_SETS, set_weights
 from foresift.llm.toxicity.lexicon import STEM_LENGTHS, Lexicon
-from foresift.llm.toxicity.scoring import PRIOR_COEFFICIENTS, ToxicityModel, calibration_inputs, split_words, valid_text
+from foresift.llm.toxicity.scoring import (
+    EVIDENCE_FLOOR,
+    PRIOR_COEFFICIENTS,
+    THRESHOLD,
+    ToxicityModel,
+    calibration_inputs,
+    split_words,
+    valid_text,
+)
+from foresift.session import MODEL_LIMIT_SETTING, model_limit
 
 _FAMILY_BANDS = 8
 _FAMILY_SHINGLE = 4
 _STANDARD_ERRORS = 3.0
 _LEAST_SEVERITY = 0.35
-_PRIOR_STRENGTH = 1.0
+_COEFFICIENT_PRIOR, _WEIGHT_PRIOR = 1.0, 4.0
+_LEAST_SLOPE = 0.5
+_ENTRY_BYTES = 200
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,9 +44,10 @@ def fit_toxicity(
     """Fit a model to the ``labels`` (``doc_id``, ``toxic``) of some of the documents.
 
     At most ``max_labelled`` labels are used, drawn by a seeded hash. The lexicon gains all words and stems that
-    are reliably concentrated in their toxic texts, and a logistic curve then turns the weight of a text's
-    matched clauses into a probability. Of copies and near copies only one is used, or else every rare word of an
-    often copied toxic text would look like an insult.
+    are reliably concentrated in their toxic texts. The weights of the grammar's rules are then fitted together with a
+    logistic curve that turns the weight of a text's matched clauses into a probability. Of copies and near copies only
+    one is used, or else every rare word of an often copied toxic text would look like an insult. The lexicon is
+    measured before it is fetched, and one beyond the limit for models is an error.
 
     Null labels are ignored, and a document that any of its labels calls toxic is toxic. Without labels, the result
     is the default model.
@@ -47,9 +60,9 @@ def fit_toxicity(
         examples = labelled.join(F.broadcast(staging.store(_first_of_each_family(labelled, seed))), "doc_id")
         lexicon = _learn_lexicon(examples, staging)
         found = examples.select("toxic", ToxicityModel(lexicon).matches().alias("found"))
-        cases = found.groupBy(F.col("toxic").cast("double"), *calibration_inputs(F.col("found"))).count().toArrow()
-    toxic, *inputs, repeats = (column.to_numpy() for column in cases.columns)
-    return ToxicityModel(lexicon, _calibrate(np.column_stack(inputs), toxic, repeats))
+        length = calibration_inputs(F.col("found"))[-1].alias("length")
+        cases = found.groupBy(F.col("toxic").cast("double").alias("toxic"), length, "found.phrases").count().toArrow()
+    return ToxicityModel(lexicon, *_fit_weights(cases)) if len(cases) else ToxicityModel(lexicon)
 
 
 def _first_of_each_family(labelled: DataFrame, seed: int) -> DataFrame:
@@ -96,6 +109,9 @@ def _learn_lexicon(examples: DataFrame, staging: Staging) -> Lexicon:
     stems = cut.groupBy(F.left("word", "letters").alias("word")).agg(*sums)
     entries = words.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
     severe = entries.where(_severity(F.col("toxic"), F.col("total"), base_rate) >= _LEAST_SEVERITY)
+    (size,) = severe.agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).first()
+    if (size or 0) > model_limit(staging.spark):
+        raise ValueError(f"the lexicon would take {size} bytes; raise {MODEL_LIMIT_SETTING} or lower max_labelled")
 
     # A stem is judged only on the uses that no more specific entry explains, so it cannot taint harmless words.
     learned_words, learned_stems = dict(Lexicon().words), {}
@@ -110,16 +126,47 @@ def _learn_lexicon(examples: DataFrame, staging: Staging) -> Lexicon:
     return Lexicon(learned_words, learned_stems)
 
 
-def _calibrate(inputs: np.ndarray, toxic: np.ndarray, repeats: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, with a normal prior around the default coefficients."""
-    prior = np.array(PRIOR_COEFFICIENTS)
-    coefficients = prior.copy()
-    for _ in range(200):
-        predicted = (1 + np.tanh(inputs @ coefficients / 2)) / 2
-        gradient = inputs.T @ (repeats * (predicted - toxic)) + _PRIOR_STRENGTH * (coefficients - prior)
-        curvature = (inputs.T * repeats * predicted * (1 - predicted)) @ inputs + _PRIOR_STRENGTH * np.eye(len(prior))
+def _fit_weights(cases: pa.Table) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """The most probable coefficients and rule weights under normal priors, by damped Newton steps on each in turn."""
+    toxic, length, repeats = (cases[name].to_numpy() for name in ("toxic", "length", "count"))
+    phrases = cases["phrases"].combine_chunks()
+    case, (rule_set, severity) = phrases.value_parent_indices().to_numpy(), map(np.array, phrases.flatten().flatten())
+    coefficients, weights = np.array(PRIOR_COEFFICIENTS), np.array(PRIOR_WEIGHTS)
+
+    def evidence(counted: np.ndarray | float = 1.0) -> np.ndarray:
+        return np.bincount(case, severity * set_weights(weights)[rule_set] * counted, len(cases))
+
+    def inputs() -> np.ndarray:
+        return np.column_stack([np.ones(len(cases)), np.log(evidence() + EVIDENCE_FLOOR), length])
+
+    def newton_step(slopes: np.ndarray, off_prior: np.ndarray, strength: float) -> np.ndarray:
+        predicted = (1 + np.tanh(inputs() @ coefficients / 2)) / 2
+        gradient = slopes.T @ (repeats * (predicted - toxic)) + strength * off_prior
+        curvature = (slopes.T * repeats * predicted * (1 - predicted)) @ slopes + strength * np.eye(len(off_prior))
         step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1.0, 2 * np.abs(step).max())
-        if np.abs(step).max() < 1e-10:
+        return step / max(1.0, 2 * np.abs(step).max())
+
+    for _ in range(200):
+        before = np.append(coefficients, weights)
+        coefficients = coefficients - newton_step(inputs(), coefficients - PRIOR_COEFFICIENTS, _COEFFICIENT_PRIOR)
+        coefficients[1] = max(coefficients[1], _LEAST_SLOPE)
+        shares = np.array([evidence(applies) for applies in RULE_SETS[rule_set].T]) / (evidence() + EVIDENCE_FLOOR)
+        step = newton_step(coefficients[1] * shares.T, np.log(weights / PRIOR_WEIGHTS), _WEIGHT_PRIOR)
+        weights = _within_grammar(weights * np.exp(-step), coefficients)
+        if np.abs(np.append(coefficients, weights) - before).max() < 1e-10:
             break
-    return tuple(coefficients.round(8).tolist())
+    return tuple(coefficients.round(6).tolist()), tuple(weights.round(6).tolist())
+
+
+def _within_grammar(weights: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The nearest weights under which the rules keep their meaning, whatever a corpus happens not to show.
+
+    On its own, an insult or a declared threat against a person passes the threshold, and a negated, reported or
+    unaimed phrase has at most half the evidence that this takes.
+    """
+    stacked, declared, bare, negated, reported, unaimed, targeted = weights
+    passing = np.exp((np.log(THRESHOLD / (1 - THRESHOLD)) - coefficients[0]) / coefficients[1]) - EVIDENCE_FLOOR
+    stacked, declared, targeted = max(stacked, 1), max(declared, 1), max(targeted, 1, 1.25 * passing)
+    weak = max(passing, 0.01) / 2 / targeted
+    negated, reported = (min(weight, weak / max(stacked, declared)) for weight in (negated, reported))
+    return np.array([stacked, declared, min(bare, declared), negated, reported, min(unaimed, weak), targeted])

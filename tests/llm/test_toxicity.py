@@ -1,14 +1,17 @@
 """The insults and threats here are made up for the tests."""
 
+import math
+import re
 from random import Random
 
 import numpy as np
+import pytest
 
 from foresift.llm import jobs
-from foresift.llm.toxicity import ToxicityModel, fit_toxicity, grammar
-from foresift.llm.toxicity.grammar import Tag
+from foresift.llm.toxicity import ToxicityModel, fit_toxicity, grammar, lexicon
+from foresift.llm.toxicity.grammar import INSULTS, Rule, Tag
 from foresift.sources.storage import small_table
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, huge_text, odd_rows, prose
 from tests.support import roc_auc, rows_of, stored, write_tables
 
 LABELS = "doc_id bigint, toxic int"
@@ -20,6 +23,11 @@ ABUSIVE = [
     "That is not true. You moron!",
     'She wrote "hello" to that “friend”, you idiot',
     "¡Eres un IDIOTA!",
+    "I will kill all of you.",
+    "No, you idiot!",
+    "I will shoot her tomorrow.",
+    "We are going to hurt your whole family",
+    "You all deserve to suffer.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -30,29 +38,65 @@ HARMLESS = [
     "I will kill the process.",
     "Die Katze, die du magst, will die Milch.",
     "Take out the trash. You are kind.",
+    "Take out your trash.",
+    "Could you take out her trash?",
+    "I will shoot her portrait.",
+    "I will not hurt any one of you.",
 ]
 
 
-def test_the_composed_machine_equals_running_the_transducers_in_turn():
-    tags = Random(0).choices(list(Tag)[: Tag.END + 1], k=20_000)
-    symbols, weights = list(tags), np.ones(len(tags))
+def run_in_turn(tags):
+    """The outputs and rules of the five transducers, run one after the other."""
+    symbols, rules = list(tags), [grammar.PLAIN] * len(tags)
     for transducer in (grammar.insults, grammar.threats, grammar.negations, grammar.reported_speech, grammar.targets):
         state = 0
         for place, tag in enumerate(tags):
-            state, symbols[place], weight = transducer(state, symbols[place])
-            weights[place] *= weight
+            state, symbols[place], applied = transducer(state, symbols[place])
+            rules[place] |= applied
             state = 0 if tag == Tag.END else state
-    output, weight = grammar.abuse_grammar().run(np.array(tags))
-    assert output.tolist() == symbols and weight.tolist() == weights.tolist()
+    return symbols, rules
+
+
+def clause_weight(clause, model):
+    """Scores a clause of lower-case words, commas and straight quotes word by word."""
+    classes = {word: tag for tag, words in lexicon.FUNCTION_WORDS.items() for word in words.split()}
+    classes |= dict.fromkeys(lexicon.MILD_INSULTS.split(), Tag.MILD) | dict.fromkeys(model.lexicon.words, Tag.INSULT)
+    classes |= {",": Tag.PAUSE, "<": Tag.QUOTE, '"': Tag.UNQUOTE, ".": Tag.END}
+    tags = [classes.get(token, Tag.OTHER) for token in re.findall(r"\w+|\S", re.sub(r'"(?=\w)', "<", clause) + ".")]
+    for place in (place for place, tag in enumerate(tags) if tag == Tag.OBJECT_OR_DETERMINER):
+        tags[place] = Tag.DETERMINER if tags[place + 1] in (Tag.OTHER, *INSULTS) else Tag.TARGET
+    symbols, rules = run_in_turn(tags)
+    weights = [math.prod(weight for rule, weight in zip(Rule, model.weights) if rule in applied) for applied in rules]
+    phrases = (place for place, symbol in enumerate(symbols) if symbol in grammar.PHRASES)
+    return weights[-1] * sum(weights[place] * (0.6 if tags[place] == Tag.MILD else 1) for place in phrases)
 
 
-def test_clauses_decide_and_not_words(spark):
-    scores = ToxicityModel().score(documents(spark, list(enumerate(ABUSIVE + HARMLESS))))
+def test_the_composed_machine_equals_running_the_transducers_in_turn():
+    tags = Random(0).choices(list(Tag)[: Tag.END + 1], k=20_000)
+    output, rules = grammar.abuse_grammar().run(np.array(tags))
+    assert (output.tolist(), rules.tolist()) == run_in_turn(tags)
+
+
+def test_evidence_equals_scoring_each_clause_word_by_word(spark):
+    words = 'you her your will kill die all of not said idiot trash and cat , , . ! "moron" "'.split()
+    texts = [" ".join(Random(number).choices(words, k=number % 40)) for number in range(600)]
+    model = ToxicityModel(weights=(1.3, 1.7, 0.5, 0.11, 0.19, 0.23, 2.9))
+    found = model.score(documents(spark, list(enumerate(texts)))).toPandas().sort_values("doc_id")
+    clauses = [[clause_weight(clause, model) for clause in re.split("[.!]", text)] for text in texts]
+    np.testing.assert_allclose(found.evidence, list(map(sum, clauses)))
+    assert found.n_clauses.tolist() == list(map(np.count_nonzero, clauses))
+
+
+@pytest.mark.parametrize("fitted", [False, True])
+def test_clauses_decide_and_not_words(spark, small, fitted):
+    corpus = jobs.read_corpus_table(spark, small, "documents")
+    model = jobs.toxicity_model(corpus, small) if fitted else ToxicityModel()
+    scores = model.score(documents(spark, list(enumerate(ABUSIVE + HARMLESS))))
     assert [row[1] for row in rows_of(scores.select("doc_id", "predicted"))] == [1] * len(ABUSIVE) + [0] * len(HARMLESS)
 
 
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark):
-    rows = [*odd_rows(), (1, "you idiot"), (1, "you idiot"), (2, f"{prose(0, 500_000)}. I will hurt you")]
+    rows = [*odd_rows(), (1, "you idiot"), (1, "you idiot"), (2, f"{huge_text()}. I will hurt you")]
     table = documents(spark, rows)
     scores = ToxicityModel().score(table).toPandas()
     assert len(scores) == len(rows) and scores.score.between(0, 1).all()
@@ -87,6 +131,18 @@ def test_every_insult_of_a_very_large_vocabulary_is_learned(spark):
     assert model.score(clauses).first().n_clauses == len(insults)
 
 
+def test_the_weight_of_a_rule_is_learned_from_labels_that_depend_on_it(spark):
+    def fitted(bare_threats_are_toxic):
+        endings = ["hurt them", "you idiot", "fine", "good"]
+        rows = [(n, f"{prose(n, 30, 300)}. {endings[n % 4]}. It did hurt; we saw them") for n in range(240)]
+        labels = [(n, int(n % 4 == 1 or (n % 4 == 0 and bare_threats_are_toxic))) for n in range(240)]
+        model = fit_toxicity(documents(spark, rows), small_table(spark, labels, LABELS))
+        return dict(zip(Rule, model.weights))[Rule.BARE], model.score(documents(spark, rows[:1])).first().predicted
+
+    (strict, flagged), (lenient, passed) = fitted(True), fitted(False)
+    assert (flagged, passed) == (1, 0) and lenient < dict(zip(Rule, grammar.PRIOR_WEIGHTS))[Rule.BARE] < strict
+
+
 def test_empty_tables_give_the_default_model(spark):
     model = fit_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     assert model == ToxicityModel() and model.score(documents(spark, [])).isEmpty()
