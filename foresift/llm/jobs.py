@@ -133,7 +133,8 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a manifest that commits to every document, and list its root and that of each language."""
     manifest = write_manifest(read_corpus_table(spark, data_dir, "documents"), output or new_folder(spark, "manifest"))
-    return manifest.subroots().withColumnRenamed("group", "lang").withColumn("root", F.lit(manifest.root).cast("string"))
+    languages = manifest.subroots().withColumnRenamed("group", "lang")
+    return languages.withColumn("root", F.lit(manifest.root).cast("string"))
 
 
 def manifest_audit(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing the manifest of a table, and proving or checking rows against it. It runs no Python in tasks.
 
 Each group of rows, such as a language, has a tree of its own, and the roots of those are the leaves of one more tree.
-A manifest is a folder with the Parquet tables ``level-0``, ``level-1`` and so on, and a ``header`` that is written last.
+A manifest is a folder with the Parquet tables ``level-0``, ``level-1`` and so on, and a ``header``, written last.
 """
 
 from __future__ import annotations
