@@ -65,7 +65,7 @@ def fingerprint_components(
         raise ValueError(f"max_distance must lie in [0, {BITS // 2}], and trees in [1, {BITS}]")
     parts = [Part(number, trees, max_distance) for number in range(trees)]
     with Staging(fingerprints.sparkSession) as staging:
-        rows = staging.store(fingerprints.select("doc_id", "fingerprint").dropna())
+        rows = staging.store(fingerprints.select("doc_id", "fingerprint")).dropna()
         nodes = staging.store(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first")))
         links = staging.store(_links(nodes.select("node"), parts, shard_size, max_sample))
         counted = nodes.join(links.groupBy("node").agg(F.sum("n_near").alias("n_near")), "node")
