@@ -13,7 +13,7 @@ BLOCK_FIELDS = (
     "first_posting array<bigint>, postings array<int>"
 )
 # The shares of a query's postings after which a proof is attempted.
-_PROOF_POINTS = (0.2, 0.35, 0.45, 0.55, 0.65, 0.8, 1.0)
+_PROOF_POINTS = (0.2, 0.3, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65, 0.7, 0.8, 0.9, 1.0)
 # Reading goes on while more than this share of a block could still be among the best.
 _RESCORED_SHARE = 1 / 16
 
@@ -47,6 +47,8 @@ class ImpactBlock:
         self.sizes, self.segments = np.diff(first, append=len(postings)), np.split(postings, first[1:])
         self.dimension_starts = np.flatnonzero(run_heads(self.dimension))
         self.largest, self.postings_read = np.abs(self.extremes).max(initial=0), 0
+        # An attempt costs a pass over the accumulators, so each query skips those at which recent ones have failed.
+        self._attempts_to_skip = 0.0
 
     def top(self, query: np.ndarray, k: int, without_id: int | None, floor: float = -np.inf) -> tuple[list, list]:
         """The ids and scores of the ``k`` best vectors, lower ids first on ties. Any below ``floor`` may be missing.
@@ -64,7 +66,10 @@ class ImpactBlock:
         asked = query[self.dimension[self.dimension_starts]] != 0
         # The imaginary part counts a vector's postings.
         accumulators = np.where(eligible, 0j, -np.inf)
-        for wave in np.split(order, np.searchsorted(read, np.multiply(_PROOF_POINTS, read[-1:].sum()), "right")):
+        skipped = int(self._attempts_to_skip)
+        ends = np.searchsorted(read, np.multiply(_PROOF_POINTS[skipped:-1], read[-1:].sum()), "right")
+        self._attempts_to_skip = max(self._attempts_to_skip - 0.25, 0)
+        for attempt, wave in enumerate(np.split(order, ends), skipped):
             if len(possible) <= max(k, _RESCORED_SHARE * len(self.ids)):
                 break
             if not len(wave):
@@ -72,6 +77,8 @@ class ImpactBlock:
             postings = np.concatenate([self.segments[segment] for segment in wave.tolist()])
             np.add.at(accumulators, postings, np.repeat(credit[wave] + 1j, self.sizes[wave]))
             self.postings_read += len(postings)
+            if attempt > skipped:
+                self._attempts_to_skip = attempt + 0.75
             unread[wave] = 0
             headroom = np.sort(np.maximum.reduceat(unread, self.dimension_starts)[asked])
             slack = np.append(np.cumsum(headroom[::-1])[::-1], 0) + rounding
