@@ -31,7 +31,7 @@ def jaccard_classes(
     recall: float = 0.995,
     bucket_sets: int = 512,
     task_sets: int = 2**15,
-    block_shingles: int = 2**18,
+    block_shingles: int = 2**20,
     seed: int = 42,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
@@ -45,9 +45,9 @@ def jaccard_classes(
     other documents that it is linked to, copies included), ``set_id`` (the smallest id with the same set),
     ``n_set_links`` (the other sets that it is linked to), ``n_shingles`` and ``text_hash``.
 
-    A text shorter than a shingle is one shingle. A null, empty or blank text has none, and is linked to nothing.
-    Rows that share a ``doc_id`` are one document, with the text of lowest hash. Rows without an id and other
-    columns are ignored, and an empty table gives an empty result.
+    A text shorter than a shingle is one shingle, and a long one counts with all of them. A null, empty or blank text
+    has none, and is linked to nothing. Rows that share a ``doc_id`` are one document, with the text of lowest hash.
+    Rows without an id and other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words >= 1):
         raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and a shingle needs a word")

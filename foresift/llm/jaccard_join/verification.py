@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.llm.common.arrays import owners, run_heads
-from foresift.llm.common.components import unite
+from foresift.llm.common.arrays import bounded_spans, flat_bytes, owners, ranges, run_heads
+from foresift.llm.common.components import connected_components, unite
 from foresift.llm.common.shingles import shingle_sets
 from foresift.llm.common.staging import Staging
-from foresift.llm.jaccard_join.cores import with_core_flag
+from foresift.llm.jaccard_join.crowds import compacted
+from foresift.operators.joins import join_lookup, salted_join
+from foresift.operators.ordering import with_running_totals
 from foresift.sources.storage import shuffle_width
 
-# A set counts as this many shingles more, which bounds a block's sets as well as its shingles.
-_SET_OVERHEAD = 256
-_LEAST_BLOCK_SETS = 48
-_COLUMNS_AT_ONCE = 2048
+# A set counts as this many shingles more, which bounds the sets of a block as well as its shingles.
+_SET_OVERHEAD = 16
+_LEAST_BLOCK_SETS = 256
+_SHINGLES_AT_ONCE, _SETS_AT_ONCE, _COLUMNS_AT_ONCE = 2**17, 1024, 2048
 _LINKS = "node bigint, root bigint, linked_sets bigint, linked_rows bigint"
 
 
@@ -32,87 +35,107 @@ def count_links(
     threshold: float,
     block_shingles: int,
 ) -> DataFrame:
-    """Compare the sets that share a root in ``groups`` on their whole texts.
+    """Compare the sets that the rows ``(root, set_id)`` of ``groups`` connect, on all shingles of their texts.
 
-    Every candidate has one home, mostly with all its partners. A home is one part, or if it is a crowd then two: its
-    core, whose links to itself are known, and the rest. Parts are dealt into blocks of bounded size, and two blocks
-    are compared in a tile, which gets only the sets that have a candidate in the other block's part. A pair lies in
-    at most one tile, however many runs found it.
+    Connected candidates share a home, and a small home is one task's work. A crowd is compacted, and dealt into blocks
+    of bounded size. Two blocks are compared in a tile, which gets only the sets that share a key with the other block.
+    Every text is shingled once, and a pair lies in at most one tile, however many runs found it.
 
-    Per set and tile or core, the result has the ``root`` that the set is connected with there, and the numbers of
+    Per set and home, tile or core, the result has the ``root`` that the set is connected with there, and the numbers of
     sets and of rows that it is linked to.
     """
-    blocks = _blocks_needed(block_shingles, shuffle_width(staging.spark))
-    members = staging.store(_with_homes(groups, sets, texts))
-    crowds = staging.store(members.groupBy("home").agg(blocks).where("blocks > 1").select("home"))
-    members = with_core_flag(members, crowds, staging, shingle_words, threshold)
-    members = members.withColumn("part", F.xxhash64("home", "core"))
-    totals = F.min("set_id").alias("first"), F.count("*").alias("part_sets"), F.sum("copies").alias("part_rows")
-    placed = staging.store(members.join(staging.store(members.groupBy("part").agg(blocks, *totals)), "part"))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.sort_by("set_id"), shingle_words, threshold)
-
-    compared = _tiles(groups, placed, staging).groupBy("low", "high").applyInArrow(compare, _LINKS)
-    certain = placed.where("core").selectExpr("set_id", "first", "part_sets - 1", "part_rows - copies")
-    return staging.store(compared.union(certain))
 
+    def compare_texts(home: pa.Table) -> pa.Table:
+        return _links(home, *shingle_sets(home["text"], shingle_words), [np.arange(len(home))], threshold)
+
+    def compare_deltas(tile: pa.Table) -> pa.Table:
+        (content, offsets), blocks = flat_bytes(tile["delta"]), {tile[side][0].as_py() for side in ("low", "high")}
+        sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks]
+        return _links(tile, content.view(np.uint64), offsets // 8, sides, threshold)
+
+    members = staging.store(_with_homes(groups, sets, texts, staging))
+    is_crowd = (F.sum(F.col("shingles") + _SET_OVERHEAD) > block_shingles) | (F.count("*") >= 2 * _LEAST_BLOCK_SETS)
+    crowds = staging.store(members.groupBy("home").agg(is_crowd.alias("is_crowd")).where("is_crowd").select("home"))
+    links = join_lookup(members, crowds, "home", "left_anti").groupBy("home").applyInArrow(compare_texts, _LINKS)
+    if crowds.isEmpty():
+        return staging.store(links)
+
+    crowded = compacted(join_lookup(members, crowds, "home", "left_semi"), staging, shingle_words, threshold)
+    placed = staging.store(_in_blocks(staging.store(crowded), block_shingles))
+    compared = _tiles(placed, staging).groupBy("low", "high").applyInArrow(compare_deltas, _LINKS)
+    core = placed.where("core")
+    totals = core.groupBy("home").agg(F.min("set_id").alias("first"), F.sum("copies").alias("total_copies"))
+    certain = join_lookup(core, staging.store(totals), "home")
+    certain = certain.selectExpr("set_id", "first", "total_sets - 1", "total_copies - copies")
+    return staging.store(links.union(compared).union(certain))
+
+
+def _with_homes(groups: DataFrame, sets: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """The candidates with their texts. A set's home is the lowest set that it is connected with."""
+    rooted = connected_components(groups.withColumnRenamed("set_id", "node"), staging)
+    homes = rooted.selectExpr("explode(array(node, root)) AS set_id", "root AS home").distinct().join(sets, "set_id")
+    homes = homes.select("set_id", "text_hash", "copies", "home", "shingles").hint("shuffle_hash")
+    return homes.join(texts.withColumnRenamed("doc_id", "set_id"), ["set_id", "text_hash"]).distinct().drop("text_hash")
 
-def _blocks_needed(block_shingles: int, tasks: int) -> Column:
-    """Enough blocks to bound their size, and for a large group also enough to give every task one of its tiles."""
-    for_memory = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / block_shingles)
-    for_balance = F.least(F.floor(F.count("*") / _LEAST_BLOCK_SETS), F.lit(math.isqrt(2 * tasks)))
-    return F.greatest(for_memory, for_balance).alias("blocks")
 
+def _in_blocks(crowded: DataFrame, block_shingles: int) -> DataFrame:
+    """Cut each core and each rest of a crowd into enough blocks to bound their size, and to give every task a tile.
 
-def _with_homes(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidates with their texts. A set's home is the lowest root of its lowest root."""
-    lowest = groups.groupBy("set_id").agg(F.min("root").alias("root"))
-    homes = lowest.join(lowest.toDF("root", "home"), "root").join(sets, "set_id")
-    homes = homes.select("set_id", "text_hash", "copies", "home", "shingles").hint("shuffle_hash")
-    return homes.join(texts.withColumnRenamed("doc_id", "set_id"), ["set_id", "text_hash"]).distinct().drop("text_hash")
+    Sets with the same lowest shingle stay together, so that a stretch of a chain lies in few blocks.
+    """
+    loaded = crowded.withColumns({"load": F.expr(f"length(delta) DIV 8 + {_SET_OVERHEAD}"), "sets": F.lit(1)})
+    summed = with_running_totals(loaded, ["home", "core"], ["lowest", "set_id"], ["load", "sets"])
+    for_all_tasks = math.isqrt(2 * shuffle_width(crowded.sparkSession))
+    for_balance = F.least(F.floor(F.col("total_sets") / _LEAST_BLOCK_SETS), F.lit(for_all_tasks))
+    blocks = F.greatest(F.ceil(F.col("total_load") / block_shingles), for_balance)
+    block = F.xxhash64("home", "core", F.floor(F.expr("(running_load - load) / total_load") * blocks))
+    return summed.select(*crowded.columns, "total_sets", block.alias("block"))
 
 
-def _tiles(groups: DataFrame, placed: DataFrame, staging: Staging) -> DataFrame:
+def _tiles(placed: DataFrame, staging: Staging) -> DataFrame:
     """Each set once for every block that it has to meet, with the two blocks as ``low`` and ``high``."""
-    present = groups.join(placed, "set_id").selectExpr("root", "part AS other_part", "blocks AS other_blocks")
-    meets = groups.join(staging.store(present.distinct()), "root").drop("root").distinct()
-    visits = placed.join(meets, "set_id").where("NOT (core AND part = other_part)")
-    visits = visits.withColumn("number", F.expr("explode(sequence(0L, other_blocks - 1))"))
-    own, other = F.xxhash64("part", F.pmod(F.xxhash64("set_id"), "blocks")), F.xxhash64("other_part", "number")
-    tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-    return visits.select("set_id", "copies", "text", own.alias("block"), *tile)
-
-
-def _compare_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    hashes, offsets = shingle_sets(tile["text"], shingle_words)
-    sizes = np.diff(offsets)
-    common = _intersections(hashes, sizes, left, right)
-    linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    if tile["low"][0] == tile["high"][0]:
-        linked = np.triu(linked, 1)
-    rows, columns = np.nonzero(linked)
-    ends, partners = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])
-    roots = np.arange(len(ids))
-    unite(roots, left[rows], right[columns])
-    linked_sets = np.bincount(ends, minlength=len(ids))
-    linked_rows = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
+    keys = placed.select("set_id", "home", "core", "block", F.explode("keys").alias("key"))
+    keys = staging.store(keys.withColumn("key", F.xxhash64("home", "key")).drop("home"))
+    directory = keys.selectExpr("key", "block AS other", "core AS other_core").distinct()
+    met = salted_join(keys, directory.hint("merge"), ["key"]).where("NOT (core AND other_core)")
+    visits = placed.join(met.groupBy("set_id").agg(F.collect_set("other").alias("others")).hint("merge"), "set_id")
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    visits = visits.withColumn("other", F.explode("others"))
+    copies = visits.select("set_id", "copies", "shingles", "delta", "block", *tile)
+    return copies.repartition(shuffle_width(staging.spark), "low", "high")
+
+
+def _links(sets: pa.Table, hashes: np.ndarray, offsets: np.ndarray, sides: list, threshold: float) -> pa.Table:
+    """The links within one side or between two. ``hashes`` are the sets, or their differences from one and the same."""
+    ids, copies, sizes = (sets[name].to_numpy() for name in ("set_id", "copies", "shingles"))
+    roots, lengths, (linked_sets, linked_rows) = np.arange(len(ids)), np.diff(offsets), np.zeros((2, len(ids)), np.int64)
+    loads = lengths + _SHINGLES_AT_ONCE // _SETS_AT_ONCE
+    shares = [[side[slice(*span)] for span in bounded_spans(loads[side], _SHINGLES_AT_ONCE)] for side in sides]
+    for left, right in product(*shares) if len(sides) == 2 else combinations_with_replacement(*shares, 2):
+        both = left if left is right else np.concatenate([left, right])
+        agreed = _intersections(hashes[ranges(offsets[both], lengths[both])], lengths[both], len(left), len(right))
+        differing, together = lengths[left, None] + lengths[right] - 2 * agreed, sizes[left, None] + sizes[right]
+        linked = (together - differing) / (together + differing) >= threshold
+        linked = np.triu(linked, 1) if left is right else linked
+        for own, other, matrix in ((left, right, linked), (right, left, linked.T)):
+            linked_sets[own] += matrix.sum(axis=1)
+            linked_rows[own] += matrix @ copies[other]
+        rows, columns = np.nonzero(linked)
+        unite(roots, left[rows], right[columns])
     links = pa.table({"node": ids, "root": ids[roots], "linked_sets": linked_sets, "linked_rows": linked_rows})
     return links.filter(linked_sets > 0)
 
 
-def _intersections(hashes: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The shingles common to each left and right set, by products of 0/1 matrices over those that occur twice."""
+def _intersections(hashes: np.ndarray, sizes: np.ndarray, left: int, right: int) -> np.ndarray:
+    """The shingles common to each of the first ``left`` and last ``right`` sets, by products of 0/1 matrices."""
     order = np.argsort(hashes)
     heads = run_heads(hashes[order])
-    shared = ~(heads & np.append(heads[1:], True))
+    shared = ~(heads & np.roll(heads, -1))
     rows, columns = owners(sizes)[order[shared]], np.cumsum(heads[shared]) - 1
-    common, width = np.zeros((len(left), len(right))), int(heads[shared].sum())
+    common, width = np.zeros((left, right)), int(heads[shared].sum())
     for first in range(0, width, _COLUMNS_AT_ONCE):
         span = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
         present = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, width - first)), np.float32)
         present[rows[span], columns[span] - first] = 1
-        common += present[left] @ present[right].T
+        common += present[:left] @ present[-right:].T
     return common

@@ -2,9 +2,11 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.llm import jobs
 from foresift.llm.common.components import connected_components
+from foresift.llm.common.documents import text_hash
 from foresift.llm.common.staging import Staging
 from foresift.llm.jaccard_join import drop_near_duplicates, jaccard_classes, verification
 from foresift.llm.jaccard_join.chosen_path import ChosenPaths
@@ -62,11 +64,49 @@ def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatc
     def forbidden(*_):
         raise AssertionError("a tile was compared")
 
-    monkeypatch.setattr(verification, "_compare_tile", forbidden)
+    monkeypatch.setattr(verification, "_links", forbidden)
     rows = [(n, edited(prose("crowd", 300), n, 2)) for n in range(1500)]
     assert classes_of(documents(spark, rows)) == [(n, 0, 1499) for n in range(1500)]
 
 
+def loose_crowd(size):
+    return [edited(prose(size, 150), f"{size} {n}", 1 + n % 4) for n in range(size)]
+
+
+def long_chain(size):
+    words = prose(size, 6 * size + 150).split()
+    return [" ".join(words[6 * n :][:150]) for n in range(size)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "sizes", "options"),
+    [(loose_crowd, (600, 2400, 4800, 9600), {}), (long_chain, (600, 1200, 2400, 4800), {"block_shingles": 2**13})],
+    ids=["loose-crowds", "long-chains-in-many-blocks"],
+)
+def test_no_link_is_lost_and_tiles_grow_about_linearly(spark, monkeypatch, record_property, texts, sizes, options):
+    tile_bytes, tiles = {}, verification._tiles
+
+    def measuring(*arguments):
+        copies = tiles(*arguments)
+        tile_bytes.update(copies.groupBy(F.expr("set_id DIV 10000")).agg(F.sum(F.length("delta") + 48)).collect())
+        return copies
+
+    monkeypatch.setattr(verification, "_tiles", measuring)
+    rows = [row for number, size in enumerate(sizes) for row in enumerate(texts(size), 10_000 * number)]
+    found = classes_of(documents(spark, rows), recall=0.9999, **options)
+    record_property("tile_bytes", sorted(tile_bytes.items()))
+    assert found[:600] == by_brute_force(rows[:600])
+    assert tile_bytes[2] < 2.3 * tile_bytes[1] and tile_bytes[3] < 2.3 * tile_bytes[2]
+    if texts is long_chain:
+        assert found[-4800:] == [(30_000 + n, 30_000, min(n, 2) + min(4799 - n, 2)) for n in range(4800)]
+
+
+def test_of_two_texts_under_one_id_that_of_lower_hash_counts(spark):
+    table = documents(spark, [(1, prose(1, 50)), (1, prose(2, 50)), (2, prose(1, 50)), (3, prose(2, 50))])
+    twin, other = (row.doc_id for row in table.where("doc_id > 1").orderBy(text_hash()).collect())
+    assert classes_of(table) == sorted([(1, 1, 1), (twin, 1, 1), (other, other, 0)])
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     lengths = {0: 104, 1: 84, 2: 67}
     rows = [(3 * n + kind, prose(n, words)) for n in range(400) for kind, words in lengths.items()]
