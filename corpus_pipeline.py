@@ -2,7 +2,8 @@
 
 Each stage gets all that the one before it kept, and is written as Parquet, so that it can be inspected and a lost
 executor never repeats an earlier stage. All stages but the last return unchanged rows of the documents, with any
-extra columns. A null text counts as empty, a row without ``doc_id`` goes, and an empty table stays empty.
+extra columns. A null text counts as empty, a row without ``doc_id`` goes, and an empty table stays empty. Every
+stage reads a text whole, however long.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.llm.common.documents import keep_documents
-from foresift.llm.common.staging import write_table
+from foresift.llm.common.staging import Staging, write_table
 from foresift.llm.exact_dedup import drop_exact_duplicates
 from foresift.llm.jaccard_join import drop_near_duplicates
 from foresift.llm.jobs import mixture_levels, packed_pieces, read_corpus_table, toxicity_model
@@ -36,14 +37,14 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, share: float = MIXED_SHARE) -> DataFrame:
     """Keep, whole and once, the documents that fill the target weights. A null source or language is one of its own."""
-    return keep_documents(docs, mix_sources(docs, mixture_levels(), share=MIXED_SHARE, max_epochs=1))
+    return keep_documents(docs, mix_sources(docs, mixture_levels(), share=share, max_epochs=1))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, staging: Staging | None = None) -> DataFrame:
     """Cut every row, if empty then its end token, into pieces of 4096-token sequences, with their 16-bit ids."""
-    return packed_pieces(docs)
+    return packed_pieces(docs, staging)
 
 
 STAGES = [
@@ -55,10 +56,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing one table per stage to the new folder ``output``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, mixed_share: float = MIXED_SHARE) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing one table per stage to the new folder ``output``.
+
+    The mix takes ``mixed_share`` of the tokens that reach it.
+    """
     folder = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    with Staging(spark) as staging:
+        options = {mix: {"share": mixed_share}, pack: {"staging": staging}}
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir, **options.get(stage, {})), f"{folder}/{name}")
     return docs

@@ -7,7 +7,6 @@ list of ``[name, NumPy type, count]``), and then the arrays. Every part is padde
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,9 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+from foresift.sources.storage import arrow_path
 
 
 def write_arrays(folder: str, name: str, signature: bytes, arrays: Mapping[str, np.ndarray]) -> str:
@@ -30,7 +27,7 @@ def write_arrays(folder: str, name: str, signature: bytes, arrays: Mapping[str,
     stem, _, extension = name.rpartition(".")
     name = f"{stem}-{uuid.uuid4().hex[:12]}.{extension}"
     header = json.dumps([[key, array.dtype.str, array.size] for key, array in arrays.items()]).encode()
-    system, path = _resolve(folder)
+    system, path = arrow_path(folder)
     system.create_dir(path)
     with system.open_output_stream(f"{path}/{name}", compression=None) as sink:
         for part in (signature, len(header).to_bytes(8, "little"), header, *arrays.values()):
@@ -41,7 +38,7 @@ def write_arrays(folder: str, name: str, signature: bytes, arrays: Mapping[str,
 
 def map_arrays(folder: str, name: str, signature: bytes) -> dict[str, np.ndarray]:
     """Read-only views of an array file: memory-mapped on a mounted file system, else of one fetched buffer."""
-    system, path = _resolve(f"{folder}/{name}")
+    system, path = arrow_path(f"{folder}/{name}")
     with pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path) as source:
         content = np.frombuffer(source.read_buffer(), np.uint8)
     if content[:8].tobytes() != signature:
@@ -58,7 +55,7 @@ def map_arrays(folder: str, name: str, signature: bytes) -> dict[str, np.ndarray
 @contextmanager
 def scratch_folder(parent: str) -> Iterator[FileSystem]:
     """A new folder under ``parent`` for one task attempt, removed afterwards."""
-    system, path = _resolve(f"{parent}/task-{uuid.uuid4().hex}")
+    system, path = arrow_path(f"{parent}/task-{uuid.uuid4().hex}")
     system.create_dir(path)
     try:
         yield SubTreeFileSystem(path, system)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foresift.sources.storage import hadoop_path, new_folder
+from foresift.sources.storage import as_uri, hadoop_path, new_folder
 
 # Rows can hold megabytes, so sizes are checked after every row and row groups stay small enough to read at once.
 _PARQUET_OPTIONS = {
@@ -39,12 +39,6 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI under which tasks find what Spark calls ``path``."""
-    system, location = hadoop_path(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 class Staging:
     """A new folder under ``spark.checkpoint.dir``, removed with all its tables when the ``with`` block ends."""
 

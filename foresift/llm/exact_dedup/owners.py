@@ -38,7 +38,8 @@ def exact_duplicates(documents: DataFrame, *, collapse_spaces: bool = True, trie
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the compared bytes), ``text_hash``.
 
     Null and empty texts are equal. A repeated row counts twice in ``group_size`` and gets the same answer twice.
-    Rows without an id and other columns are ignored. An empty table gives an empty result.
+    Texts are compared whole, even one longer than ``trie_bytes``. Rows without an id and other columns are ignored.
+    An empty table gives an empty result.
     """
     spark, texts = documents.sparkSession, texts_of(documents, text_hash())
     digest = partial(_digest_rows, collapse_spaces)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.llm.common.staging import Staging, write_table
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.exact_dedup import exact_duplicates
 from foresift.llm.jaccard_join import jaccard_classes
@@ -168,16 +169,23 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(build_impact_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 tokens."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+def packing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The pieces of all documents in sequences of 4096 tokens.
+
+    With ``output``, they are written there with their ids, and no other copy of the tokens is left behind.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    if output is None:
+        return packed_pieces(documents).drop("ids")
+    with Staging(spark) as staging:
+        return write_table(packed_pieces(documents, staging), output).drop("ids")
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
+def packed_pieces(documents: DataFrame, staging: Staging | None = None) -> DataFrame:
     """The pieces of ``pack_documents``, each with the checksum of its ids as 32-bit integers."""
     tokenizer = DocumentTokenizer(documents.sparkSession, "word_bpe_49k.json", end_id=2)
     checksum = _crc32_as_32_bit(F.col("ids"), tokenizer.dtype).alias("ids_crc32")
-    pieces = pack_documents(documents, tokenizer)
+    pieces = pack_documents(documents, tokenizer, staging=staging)
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 

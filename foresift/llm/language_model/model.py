@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import binary_column, bounded_batches, flat_bytes, item_sums, offsets_of, ranges
 from foresift.llm.common.files import map_arrays, write_arrays
-from foresift.llm.common.staging import Staging, as_uri, write_table
+from foresift.llm.common.staging import Staging, write_table
 from foresift.llm.language_model.parcels import destinations, pack, unpack
 from foresift.llm.language_model.routing import Routing, block_grams, plan_routing
 from foresift.llm.language_model.trie import (
@@ -40,7 +40,7 @@ from foresift.llm.language_model.vocabulary import (
     word_blocks,
 )
 from foresift.operators.joins import join_lookup
-from foresift.sources.storage import materialize, small_table
+from foresift.sources.storage import as_uri, materialize, small_table
 
 BLOCK_BYTES = 2**22
 _SETTINGS = (
@@ -75,7 +75,7 @@ class NgramModel:
         add-half unigram model alone. ``n_known`` counts the tokens that occur in training.
 
         A null or empty text is the end token alone. Repeated rows are each scored. Rows without an id and other
-        columns are ignored, and an empty table gives an empty result.
+        columns are ignored, and an empty table gives an empty result. Every token of a very long text is scored.
         """
         with Staging(documents.sparkSession) as staging:
             words = staging.store(word_blocks(documents, F.lit(False), block_bytes))

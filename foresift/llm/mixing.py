@@ -65,7 +65,9 @@ def mix_sources(
     is below ``n_tokens`` only for a leaf's last document, so that the leaf meets its budget exactly.
 
     A null or empty text has the one end token. A repeated row counts once. Rows without an id or without tokens
-    are never chosen, other columns are ignored, and an empty table gives an empty result.
+    are never chosen, other columns are ignored, and an empty table gives an empty result. A very long text counts
+    with all its tokens, and can fill a leaf alone. Equal hashes go by ``doc_id``, and a token left over by rounding
+    goes to the largest remainder, on a tie to the first name.
     """
     if not levels or max_epochs < 1 or share < 0 or (total_tokens or 0) < 0:
         raise ValueError("mixing needs a level, at least one epoch and a budget that is not negative")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import binary_column
 from foresift.llm.common.documents import text_hash, texts_of
-from foresift.llm.common.staging import write_table
+from foresift.llm.common.staging import Staging
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.packing.curve import DocumentCurve
 from foresift.operators.ordering import with_running_totals
-from foresift.sources.storage import new_folder
 
 
 def pack_documents(
@@ -25,12 +24,14 @@ def pack_documents(
     sequence_length: int = 4096,
     dimensions: int = 4,
     seed: int = 42,
+    staging: Staging | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces of sequences, of which only the last is not full.
 
     Documents are range-sorted by their Hilbert key, so a sequence holds documents with similar vocabulary. Ties go
     by ``doc_id``, which also spreads a large group of copies over many ranges. Only the lengths are sorted; the ids
-    are shuffled once, to meet their position.
+    are shuffled once, to meet their position. Until then they lie in a table as large as the corpus. It is removed
+    with ``staging``, which should end once the pieces are written; without one, it stays in the shared folder.
 
     Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence), ``curve_key`` and ``ids`` (binary, of ``tokenizer.dtype``).
@@ -42,7 +43,7 @@ def pack_documents(
         raise ValueError("sequence_length must be positive, and dimensions between 1 and 16")
     located = _tokens_on_curve(documents, tokenizer, dimensions, seed)
     located = located.withColumn("row", F.monotonically_increasing_id())
-    tokens = write_table(located, new_folder(documents.sparkSession, "tokens"))
+    tokens = (staging or Staging(documents.sparkSession)).store(located)
     along_curve = ["curve_key", "doc_id", "text_hash", "row"]
     totals = with_running_totals(tokens.drop("ids"), [], along_curve, ["doc_tokens"])
     places = totals.selectExpr("row", "running_doc_tokens - doc_tokens AS doc_from", "running_doc_tokens AS doc_to")

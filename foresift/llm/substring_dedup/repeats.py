@@ -62,7 +62,7 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segment
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. A repeated row is the same document and
     gets the same answer; different texts under one id are ordered by their hash. Rows without an id and other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is searched to its end.
     """
     if not 1 <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {LONGEST_WINDOW}")

@@ -32,11 +32,11 @@ from foresift.llm.common.arrays import (
 )
 from foresift.llm.common.documents import texts_of
 from foresift.llm.common.files import map_arrays, write_arrays
-from foresift.llm.common.staging import Staging, as_uri, write_table
+from foresift.llm.common.staging import Staging, write_table
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.token_files.huffman import HuffmanCode, limited_code_lengths
 from foresift.operators.ordering import with_running_totals
-from foresift.sources.storage import shuffle_width
+from foresift.sources.storage import as_uri, shuffle_width
 
 SIGNATURE = b"HUFFIDS1"
 _MANIFEST = "file string, first_doc_id bigint, last_doc_id bigint, start bigint, n_tokens bigint, payload_bytes bigint"

@@ -1,8 +1,11 @@
 """The corpus here, with its insults, is made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
 
 import corpus_pipeline
+from foresift.sources.storage import shared_folder
 from tests.llm.corpora import CLASHING, odd_rows, prose
 from tests.support import write_tables
 
@@ -10,10 +13,13 @@ COLUMNS = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "sou
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
-def run(spark, folder, rows, labels):
+def run(spark, folder, rows, labels, **options):
     documents = pa.Table.from_pylist([dict(zip(COLUMNS.names, row)) for row in rows], COLUMNS)
     labels = pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in labels], LABELS)
-    corpus_pipeline.run(spark, write_tables(folder / "in", documents=documents, labels=labels), str(folder / "out"))
+    shared, inputs = Path(shared_folder(spark).removeprefix("file:")), {"documents": documents, "labels": labels}
+    before = set(shared.glob("*/**/*.parquet"))
+    corpus_pipeline.run(spark, write_tables(folder / "in", **inputs), str(folder / "out"), **options)
+    assert set(shared.glob("*/**/*.parquet")) <= before
     return {name: spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES}
 
 
