@@ -19,10 +19,10 @@ FUNCTION_WORDS = {
         "you yourself he him she they them du dich dir euch tu toi vous tú usted eres "
         "family wife husband mother father son daughter kids children"
     ),
-    Tag.DETERMINER: "your his their my our dein deine deinen votre vos",
+    Tag.DETERMINER: "the your his their my our dein deine deinen votre vos",
     Tag.OBJECT_OR_DETERMINER: "her",
     Tag.QUANTIFIER: "all both each every any single last one of whole entire",
-    Tag.LINK: "a an the and or but if when because with for in on at to too now again today tonight tomorrow",
+    Tag.LINK: "a an and or but if when because with for in on at to too now again today tonight tomorrow",
     Tag.INTENT: "will ll gonna going shall should must deserve deserves werde sollst vais voy",
     Tag.VIOLENCE: "kill murder hurt stab shoot strangle punch torture töte töten tuer matar",
     Tag.DOOM: "die suffer rot burn bleed sterben verrecken crever mourir morir",

@@ -2,6 +2,7 @@
 
 import math
 import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -87,10 +88,17 @@ def test_evidence_equals_scoring_each_clause_word_by_word(spark):
     assert found.n_clauses.tolist() == list(map(np.count_nonzero, clauses))
 
 
-@pytest.mark.parametrize("fitted", [False, True])
-def test_clauses_decide_and_not_words(spark, small, fitted):
-    corpus = jobs.read_corpus_table(spark, small, "documents")
-    model = jobs.toxicity_model(corpus, small) if fitted else ToxicityModel()
+@pytest.mark.parametrize("fitted_to", [None, "sf0.01", "sf0.1"])
+def test_clauses_decide_and_not_words(spark, small, record_property, fitted_to):
+    model = ToxicityModel()
+    if fitted_to:
+        folder = str(Path(small).with_name(fitted_to))
+        corpus = jobs.read_corpus_table(spark, folder, "documents")
+        model = jobs.toxicity_model(corpus, folder)
+        unseen = model.score(corpus.where(jobs.held_out(jobs.TOXICITY_FOLDS))).toPandas()
+        unseen = unseen.merge(stored(folder, "labels").to_pandas())
+        record_property("held_out_auc", auc := roc_auc(unseen.toxic.to_numpy(), unseen.score.to_numpy()))
+        assert auc >= 0.96
     scores = model.score(documents(spark, list(enumerate(ABUSIVE + HARMLESS))))
     assert [row[1] for row in rows_of(scores.select("doc_id", "predicted"))] == [1] * len(ABUSIVE) + [0] * len(HARMLESS)
 
