@@ -5,35 +5,38 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import binary_column, bounded_batches, flat_bytes
-from foresift.llm.common.documents import keep_documents, text_hash, texts_of
+from foresift.llm.common.documents import DOCUMENT_KEY, keep_documents, text_hash, texts_of
 from foresift.llm.common.staging import Staging
 from foresift.llm.common.words import is_space
-from foresift.llm.exact_dedup.patricia import Entry, combine_all, combine_in_memory
+from foresift.llm.exact_dedup.patricia import Entry, PatriciaTrie, SpillingTrie
 from foresift.operators.joins import salted_join
-from foresift.sources.storage import materialize, shuffle_width
+from foresift.sources.storage import is_stored, materialize, shuffle_width
 
-_ENTRIES = "text binary, keep_id bigint, group_size bigint, digest binary"
-_OWNERS = "keep_id bigint, group_size bigint, digest binary"
+# One stream carries the entries of tries, and with 0 copies and no text a receipt for each row of the input.
+_RECORDS = "text binary, digest binary, doc_id bigint, copies bigint, text_hash bigint"
+_DIGEST_BYTES = 32
 _BATCH_BYTES = 2**21
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def exact_duplicates(documents: DataFrame, *, collapse_spaces: bool = True, trie_bytes: int = 2**25) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, *, collapse_spaces: bool = True, trie_bytes: int = 2**25, hot_copies: int = 8
+) -> DataFrame:
     """Name for every row the smallest ``doc_id`` that has the same text.
 
-    With ``collapse_spaces``, each run of ASCII white space first becomes one blank; nothing is trimmed. Every task
-    merges its own copies, then texts are partitioned by length and digest and inserted whole into a Patricia trie
-    of at most ``trie_bytes``, which spills subtrees to the shared folder. A text with more copies than a partition's
-    share is spread over all partitions, and the owners of its parts are merged afterwards.
+    With ``collapse_spaces``, each run of ASCII white space first becomes one blank; nothing is trimmed. Every text
+    is read, normalised and digested once. Each task merges its own copies, then texts are partitioned by length and
+    digest and inserted whole into a Patricia trie of at most ``trie_bytes``, which spills subtrees to the shared
+    folder. A text of which one task merged ``hot_copies`` is spread over all partitions, and the owners of its parts
+    are merged afterwards.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the compared bytes), ``text_hash``.
 
@@ -42,14 +45,17 @@ def exact_duplicates(documents: DataFrame, *, collapse_spaces: bool = True, trie
     An empty table gives an empty result.
     """
     spark, texts = documents.sparkSession, texts_of(documents, text_hash())
-    digest = partial(_digest_rows, collapse_spaces)
-    rows = materialize(texts.mapInArrow(digest, "doc_id bigint, text_hash bigint, digest binary"))
+    # What a task merges depends on the order of its rows, which a second attempt must therefore repeat.
+    texts = texts if is_stored(texts) else texts.sortWithinPartitions(*DOCUMENT_KEY)
+    salt = F.when(F.col("copies").between(1, hot_copies - 1), 0).otherwise(F.spark_partition_id() + 1)
     with Staging(spark) as staging:
-        local = texts.drop("text_hash").mapInArrow(partial(_merge_in_task, collapse_spaces, trie_bytes), _ENTRIES)
-        routed = local.repartition(shuffle_width(spark), F.octet_length("text"), "digest", _salt_of_hot_texts(rows))
-        parts = staging.store(routed.mapInArrow(partial(_elect_owners, trie_bytes, staging.uri), _OWNERS))
-        merged = parts.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        owners = materialize(merged)
+        local = texts.mapInArrow(partial(_merge_in_task, collapse_spaces, trie_bytes), _RECORDS)
+        routed = local.withColumn("salt", salt).repartition(shuffle_width(spark), F.length("text"), "digest", "salt")
+        elected = routed.drop("salt").mapInArrow(partial(_elect_owners, trie_bytes, staging.uri), _RECORDS)
+        records = staging.store(elected.drop("text"))
+        rows = materialize(records.where("copies = 0").drop("copies"))
+        parts = records.where("copies > 0").groupBy("digest")
+        owners = materialize(parts.agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")))
     return salted_join(rows, owners, ["digest"]).select(
         "doc_id",
         "keep_id",
@@ -65,14 +71,6 @@ def drop_exact_duplicates(documents: DataFrame, **options) -> DataFrame:
     return keep_documents(documents, exact_duplicates(documents, **options).where("kept"))
 
 
-def _salt_of_hot_texts(rows: DataFrame) -> Column:
-    """0 for ordinary texts. There are fewer hot texts than partitions, since each exceeds a partition's share."""
-    partitions = shuffle_width(rows.sparkSession)
-    hot = rows.groupBy("digest").count().where(F.col("count") > max(rows.count() / partitions, 1)).collect()
-    is_hot = F.col("digest").isin([row["digest"] for row in hot])
-    return F.when(is_hot, F.pmod(F.xxhash64("keep_id"), F.lit(partitions))).otherwise(0)
-
-
 def _compared_bytes(texts: pa.Array, collapse_spaces: bool) -> list[bytes]:
     if not collapse_spaces:
         return texts.to_pylist()
@@ -83,37 +81,39 @@ def _compared_bytes(texts: pa.Array, collapse_spaces: bool) -> list[bytes]:
     return binary_column(np.delete(blanked, surplus), offsets - np.searchsorted(surplus, offsets)).to_pylist()
 
 
-def _digests(texts: Iterable[bytes]) -> pa.Array:
-    return pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary())
-
-
-def _digest_rows(collapse_spaces: bool, batches: Batches) -> Batches:
-    for batch in bounded_batches(batches, "text"):
-        digests = _digests(_compared_bytes(batch["text"], collapse_spaces))
-        yield batch.drop_columns("text").append_column("digest", digests)
-
-
 def _merge_in_task(collapse_spaces: bool, trie_bytes: int, batches: Batches) -> Batches:
-    def entries() -> Iterator[Entry]:
-        for batch in bounded_batches(batches, "text"):
-            yield from zip(_compared_bytes(batch["text"], collapse_spaces), batch["doc_id"].to_pylist(), repeat(1))
-
-    return _as_batches(combine_in_memory(entries(), trie_bytes))
+    """Receipts for all rows, and their texts with the copies merged. A text takes its digest along as its end."""
+    trie = PatriciaTrie()
+    for batch in bounded_batches(batches, "text"):
+        texts, ids = _compared_bytes(batch["text"], collapse_spaces), batch["doc_id"].to_pylist()
+        digests = [hashlib.sha256(text).digest() for text in texts]
+        yield _records([b""] * len(ids), digests, ids, [0] * len(ids), batch["text_hash"])
+        entries = ((text + digest, doc_id, 1) for text, digest, doc_id in zip(texts, digests, ids, strict=True))
+        yield from _as_batches(trie.absorb(entries, trie_bytes))
+    yield from _as_batches(trie.drain())
 
 
 def _elect_owners(trie_bytes: int, spill_folder: str, batches: Batches) -> Batches:
-    def entries() -> Iterator[Entry]:
+    """Pass the receipts on, and add one entry for each different text, without its bytes."""
+    with SpillingTrie(trie_bytes, spill_folder) as trie:
         for batch in bounded_batches(batches, "text"):
-            yield from zip(*(batch[name].to_pylist() for name in ("text", "keep_id", "group_size")), strict=True)
+            is_receipt = batch["copies"].to_numpy() == 0
+            yield _records(*batch.filter(is_receipt).columns)
+            entries = batch.filter(~is_receipt)
+            trie.extend(zip(*(entries[name].to_pylist() for name in ("text", "doc_id", "copies")), strict=True))
+        yield from _as_batches((text[-_DIGEST_BYTES:], owner, copies) for text, owner, copies in trie.drain())
+
 
-    for batch in _as_batches(combine_all(entries(), trie_bytes, spill_folder)):
-        yield batch.drop_columns("text")
+def _records(texts: Iterable, digests: Iterable, *numbers: Iterable) -> pa.RecordBatch:
+    columns = [pa.array(texts, pa.binary()), pa.array(digests, pa.binary())]
+    columns += [pa.array(column, pa.int64()) for column in numbers]
+    return pa.record_batch(columns, ["text", "digest", "doc_id", "copies", "text_hash"])
 
 
 def _as_batches(entries: Iterable[Entry]) -> Batches:
     def batch_of(rows: list[Entry]) -> pa.RecordBatch:
-        texts, owners, copies = map(list, zip(*rows, strict=True))
-        return pa.record_batch({"text": texts, "keep_id": owners, "group_size": copies, "digest": _digests(texts)})
+        texts, owners, copies = zip(*rows, strict=True)
+        return _records(texts, [text[-_DIGEST_BYTES:] for text in texts], owners, copies, [None] * len(rows))
 
     waiting, size = [], 0
     for entry in entries:

@@ -76,35 +76,40 @@ class PatriciaTrie:
                 yield path, node.owner, node.copies
             stack.extend((path, node.children[branch]) for branch in sorted(node.children, reverse=True))
 
+    def absorb(self, entries: Iterable[Entry], memory_bytes: int) -> Iterator[Entry]:
+        """Merge equal strings as far as memory allows; a full trie passes its heaviest subtree on."""
+        for entry in entries:
+            self.insert(*entry)
+            while self.held_bytes > memory_bytes:
+                yield from self.detach(self.heaviest())
+
+    def drain(self) -> Iterator[Entry]:
+        for subtree in list(self.subtree_bytes):
+            yield from self.detach(subtree)
 
-def combine_in_memory(entries: Iterable[Entry], memory_bytes: int) -> Iterator[Entry]:
-    """Merge equal strings as far as memory allows; a full trie passes its heaviest subtree on."""
-    trie = PatriciaTrie()
-    for entry in entries:
-        trie.insert(*entry)
-        while trie.held_bytes > memory_bytes:
-            yield from trie.detach(trie.heaviest())
-    for subtree in list(trie.subtree_bytes):
-        yield from trie.detach(subtree)
 
+class SpillingTrie(ExitStack):
+    """A trie that spills its heaviest subtree as a sorted run when full. The runs go when the ``with`` block ends."""
 
-def combine_all(entries: Iterable[Entry], memory_bytes: int, spill_folder: str) -> Iterator[Entry]:
-    """Exactly one entry per distinct string, in byte order.
+    def __init__(self, memory_bytes: int, spill_folder: str):
+        super().__init__()
+        self.memory_bytes, self.spill_folder = memory_bytes, spill_folder
+        self.trie, self.runs, self.files = PatriciaTrie(), defaultdict(list), None
 
-    A full trie spills its heaviest subtree as a sorted run. At the end, each subtree is merged with its own runs.
-    """
-    trie, runs, files = PatriciaTrie(), defaultdict(list), None
-    with ExitStack() as cleanup:
+    def extend(self, entries: Iterable[Entry]) -> None:
         for entry in entries:
-            trie.insert(*entry)
-            while trie.held_bytes > memory_bytes:
-                files = files or cleanup.enter_context(scratch_folder(spill_folder))
-                subtree = trie.heaviest()
-                runs[subtree].append(f"subtree-{subtree.hex()}-{len(runs[subtree])}")
-                _write_run(files, runs[subtree][-1], trie.detach(subtree))
-        for subtree in sorted({*runs, *trie.subtree_bytes}):
-            merged = heapq.merge(trie.detach(subtree), *(_read_run(files, name) for name in runs[subtree]))
-            for string, equal in groupby(merged, itemgetter(0)):
+            self.trie.insert(*entry)
+            while self.trie.held_bytes > self.memory_bytes:
+                self.files = self.files or self.enter_context(scratch_folder(self.spill_folder))
+                subtree = self.trie.heaviest()
+                self.runs[subtree].append(f"subtree-{subtree.hex()}-{len(self.runs[subtree])}")
+                _write_run(self.files, self.runs[subtree][-1], self.trie.detach(subtree))
+
+    def drain(self) -> Iterator[Entry]:
+        """Exactly one entry per distinct string, in byte order. Each subtree is merged with its own runs."""
+        for subtree in sorted({*self.runs, *self.trie.subtree_bytes}):
+            spilled = (_read_run(self.files, name) for name in self.runs[subtree])
+            for string, equal in groupby(heapq.merge(self.trie.detach(subtree), *spilled), itemgetter(0)):
                 _, identifiers, copies = zip(*equal, strict=True)
                 yield string, min(identifiers), sum(copies)
 
