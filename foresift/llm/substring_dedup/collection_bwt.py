@@ -6,11 +6,12 @@ byte and its longest common prefix (LCP) with the row above in the rest. Each ro
 of rows from front to back and writes the next one, with one more suffix of every string inserted.
 
 Strings join in the round of their last column, so all are complete in the same round, and no byte value has to be
-set aside as an end marker.
+set aside as an end marker. No file is ever held whole, not even the last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +23,17 @@ from foresift.llm.common.arrays import offsets_of
 _ALPHABET = np.arange(256, dtype=np.uint8)
 
 
-class CollectionBwt(NamedTuple):
-    """``whole_rows`` gives the row of each whole string, where ``bwt`` holds 0 in place of an end marker."""
+class BwtPart(NamedTuple):
+    """Consecutive rows of the finished transform. Before a whole string, ``bwt`` holds 0 in place of an end marker.
+
+    The rows at ``places`` are the long suffixes, which begin in ``column`` of ``string``.
+    """
 
     bwt: np.ndarray
     lcp: np.ndarray
-    whole_rows: np.ndarray
+    places: np.ndarray
+    string: np.ndarray
+    column: np.ndarray
 
 
 class _Insertions(NamedTuple):
@@ -39,12 +45,18 @@ class _Insertions(NamedTuple):
     below: np.ndarray
 
 
-def build_bwt(data: np.ndarray, offsets: np.ndarray, files: FileSystem, buffer_rows: int = 2**18) -> CollectionBwt:
-    """Transform a non-empty collection. A round keeps ``buffer_rows`` rows of its two ``files`` in memory."""
+def build_bwt(
+    data: np.ndarray, offsets: np.ndarray, width: int, files: FileSystem, buffer_rows: int = 2**18
+) -> Iterator[BwtPart]:
+    """Transform a non-empty collection, and say where its long suffixes, those of ``width`` bytes or more, begin.
+
+    A round keeps ``buffer_rows`` rows of its two ``files`` in memory, and the result comes in parts of that size.
+    """
     longest_first = np.argsort(-np.diff(offsets), kind="stable")
     starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
     dtype = np.dtype("<u2" if lengths[0] < 256 else "<u4")
     new, size = _Insertions(*np.zeros((4, 0), np.int64)), 0
+    long_suffixes = _LongSuffixes(len(lengths), int(lengths[0]) + 1)
     files.open_output_stream(f"column-{lengths[0] + 1}").close()
     for column in range(lengths[0], -1, -1):
         # The empty suffixes of joining strings sort after those of the others, and before all non-empty suffixes.
@@ -62,11 +74,36 @@ def build_bwt(data: np.ndarray, offsets: np.ndarray, files: FileSystem, buffer_r
                 out.write(rows)
                 extension.scan(rows, new.row[inserted] - first, inserted)
         files.delete_file(previous)
+        long_suffixes.insert(new.row, longest_first[new.string], column, lengths[new.string] >= column + width)
         new = extension.insertions() if column else new
     with files.open_input_stream("column-0") as finished:
-        rows = np.frombuffer(finished.read_buffer(size * dtype.itemsize), dtype)
+        for first in range(0, size, buffer_rows):
+            rows = np.frombuffer(finished.read(min(buffer_rows, size - first) * dtype.itemsize), dtype)
+            yield BwtPart(rows.astype(np.uint8), rows >> 8, *long_suffixes.among(first, first + len(rows)))
     files.delete_file("column-0")
-    return CollectionBwt(rows.astype(np.uint8), rows >> 8, new.row[np.argsort(longest_first[new.string])])
+
+
+class _LongSuffixes:
+    """A sparse suffix array: the ascending rows of some suffixes, and for each its string and column as one number."""
+
+    def __init__(self, strings: int, columns: int):
+        self.columns, self.dtype = columns, np.min_scalar_type(strings * columns)
+        self.rows, self.origins = np.zeros((2, 0), self.dtype)
+
+    def insert(self, rows: np.ndarray, strings: np.ndarray, column: int, is_long: np.ndarray) -> None:
+        """Make room for a round's insertions, and take in the long ones."""
+        if not len(self.rows) and not is_long.any():
+            return
+        slots = np.searchsorted(self.rows, (rows - np.arange(len(rows))).astype(self.dtype))
+        between = np.diff(slots, prepend=0, append=len(self.rows))
+        self.rows += np.repeat(np.arange(len(between), dtype=self.dtype), between)
+        self.rows = np.insert(self.rows, slots[is_long], rows[is_long])
+        self.origins = np.insert(self.origins, slots[is_long], strings[is_long] * self.columns + column)
+
+    def among(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places, strings and columns of those in the rows from ``first`` to ``last``."""
+        inside = slice(*np.searchsorted(self.rows, np.array([first, last], self.dtype)))
+        return self.rows[inside].astype(np.intp) - first, *np.divmod(self.origins[inside].astype(np.intp), self.columns)
 
 
 def _merge(
@@ -135,23 +172,20 @@ def _least_lcp(rows: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.nda
     return np.minimum.reduceat(np.append(rows, rows[:1]), borders)[-2::-2] >> 8
 
 
-def first_occurrences(index: CollectionBwt, windows: np.ndarray, width: int, positions: np.ndarray) -> np.ndarray:
+def first_occurrences(parts: Iterator[BwtPart], windows: np.ndarray, width: int, positions: np.ndarray) -> np.ndarray:
     """For the ``windows[i]`` substrings of ``width`` bytes of each string i, whether no equal one comes earlier.
 
     ``positions`` says where each string begins in the corpus. Equal substrings begin suffixes in adjacent rows with
-    an LCP of at least ``width``. A string's rows are found by following the inverse of the last-to-first mapping.
+    an LCP of at least ``width``. Where such a run goes on in the next part, its earliest member so far is carried over.
     """
-    by_symbol, is_whole = np.argsort(index.bwt, kind="stable"), np.zeros(len(index.bwt), bool)
-    is_whole[index.whole_rows] = True
-    one_shorter = by_symbol[~is_whole[by_symbol]]
-    kind_of_row = np.cumsum(index.lcp < width, dtype=np.int32)
-    offsets, strings, rows = offsets_of(windows), np.arange(len(windows)), index.whole_rows
-    kind, position = np.empty((2, offsets[-1]), np.int64)
-    for shift in range(windows.max()):
-        strings, rows = strings[windows[strings] > shift], rows[windows[strings] > shift]
-        substrings = offsets[strings] + shift
-        kind[substrings], position[substrings] = kind_of_row[rows], positions[strings] + shift
-        rows = one_shorter[rows - len(windows)]
-    earliest = np.full(kind_of_row[-1] + 1, position.max())
-    np.minimum.at(earliest, kind, position)
-    return position == earliest[kind]
+    offsets = offsets_of(windows)
+    is_first, leader, leader_position = np.zeros(offsets[-1], bool), *np.zeros((2, 0), np.int64)
+    for part in parts:
+        if len(part.places):
+            heads = np.append(np.ones(len(leader), bool), part.lcp[part.places] < width)
+            substring = np.append(leader, offsets[part.string] + part.column)
+            position = np.append(leader_position, positions[part.string] + part.column)
+            wins = position == np.minimum.reduceat(position, np.flatnonzero(heads))[np.cumsum(heads) - 1]
+            is_first[substring] = wins
+            leader, leader_position = substring[wins][-1:], position[wins][-1:]
+    return is_first

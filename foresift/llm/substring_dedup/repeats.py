@@ -1,4 +1,4 @@
-"""Finding every repeated window of a corpus with many small, independent suffix indexes.
+"""Finding every repeated window of a corpus with many independent suffix indexes.
 
 Texts are cut into segments by their anchors (``segments``). A segment whose anchor occurs only once cannot hold a
 repeat. The others are routed by anchor, and each task builds the Burrows-Wheeler transform of those it gets
@@ -41,7 +41,9 @@ from foresift.sources.storage import materialize, shuffle_width
 _SIGHTING = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<u4"), ("windows", "<u2"), ("again", "?")])
 _TEXT_BYTES_PER_BUCKET = 2**24
 _SLICES_PER_PARCEL = 8
-_COLLECTION_BYTES = 2**21
+_BATCH_BYTES = 2**21
+# A task gets a little less than one index takes, so that few need a second one for a small remainder.
+_FILL = 0.9
 _LOCATION = "doc_id bigint, text_hash bigint, start bigint"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -50,12 +52,16 @@ _RESULT = (
 Batches = Iterator[pa.RecordBatch]
 
 
-def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segments: int = 1024) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, *, min_bytes: int = 100, anchor_segments: int = 1024, collection_bytes: int = 2**24
+) -> DataFrame:
     """Remove every byte of a UTF-8 text that lies in a string of ``min_bytes`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further ahead in the same text, overlaps included. Strings never cross
     documents, and are judged on the input. Where more than ``anchor_segments`` different segments share an anchor,
-    they are cut again by longer anchors, so a common passage is spread over many tasks.
+    they are cut again by longer anchors, so a common passage is spread over many tasks. One index takes
+    ``collection_bytes / min_bytes`` segments. It writes a file per column whatever its size, so larger indexes mean
+    fewer files and more memory.
 
     Returns per row ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, as byte ``start`` and
     ``end``) and ``kept`` (the remaining bytes, which may cut through a character).
@@ -74,9 +80,9 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 100, anchor_segment
         regions = staging.store(with_suspects.mapInArrow(partial(_regions, min_bytes), f"{_LOCATION}, bytes binary"))
 
         segments = distinct_segments(regions, min_bytes, anchor_lengths, anchor_segments, staging)
-        tasks = max(shuffle_width(spark), segments.count() * min_bytes // (4 * _COLLECTION_BYTES))
+        tasks = max(shuffle_width(spark), math.ceil(segments.count() * min_bytes / (_FILL * collection_bytes)))
         routed = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-        find_firsts = partial(_first_windows, min_bytes, staging.uri)
+        find_firsts = partial(_first_windows, min_bytes, collection_bytes, staging.uri)
         firsts = staging.store(routed.mapInArrow(find_firsts, f"{_LOCATION}, end bigint"))
 
         examined = regions.select(*DOCUMENT_KEY, "start", F.col("start") + F.length("bytes") - min_bytes + 1)
@@ -180,7 +186,7 @@ def _cut(window: int, anchor_bytes: int, batches: Batches) -> Batches:
     for batch in bounded_batches(batches, "bytes", 2**20 * (window - anchor_bytes + 1) // window):
         data, offsets = flat_bytes(batch["bytes"])
         whole = cut_segments(data, offsets, window, anchor_bytes)
-        rows = max(_COLLECTION_BYTES // window, 1)
+        rows = max(_BATCH_BYTES // window, 1)
         for first in range(0, len(whole.text), rows):
             text, start, windows, anchor = (column[first : first + rows] for column in whole)
             lengths = windows + window - 1
@@ -195,7 +201,7 @@ def _cut(window: int, anchor_bytes: int, batches: Batches) -> Batches:
             )
 
 
-def _first_windows(window: int, shared_folder: str, batches: Batches) -> Batches:
+def _first_windows(window: int, collection_bytes: int, shared_folder: str, batches: Batches) -> Batches:
     """The runs of windows that no equal window precedes, from segments sorted by anchor."""
 
     def runs(segments: pa.RecordBatch, first: np.ndarray | int, last: np.ndarray) -> pa.RecordBatch:
@@ -204,7 +210,7 @@ def _first_windows(window: int, shared_folder: str, batches: Batches) -> Batches
         return pa.record_batch({**located, "start": starts + first, "end": starts + last})
 
     with scratch_folder(shared_folder) as files:
-        for batch in whole_groups(batches, "anchor", max(_COLLECTION_BYTES // window, 1)):
+        for batch in whole_groups(batches, "anchor", max(collection_bytes // window, 1)):
             has_company = _repeats_among(batch["anchor"].to_numpy())[0]
             alone, collection = batch.filter(~has_company), batch.filter(has_company)
             yield runs(alone, 0, np.diff(flat_bytes(alone["bytes"])[1]) - window + 1)
@@ -213,7 +219,7 @@ def _first_windows(window: int, shared_folder: str, batches: Batches) -> Batches
                 text_rank = np.cumsum(run_heads(*(collection[name].to_numpy() for name in DOCUMENT_KEY)))
                 data, offsets = flat_bytes(collection["bytes"])
                 windows, positions = np.diff(offsets) - window + 1, text_rank << 31 | collection["start"].to_numpy()
-                is_first = first_occurrences(build_bwt(data, offsets, files), windows, window, positions)
+                is_first = first_occurrences(build_bwt(data, offsets, window, files), windows, window, positions)
                 starts, ends, by_segment = marked_spans(is_first, offsets_of(windows))
                 segment = owners(np.diff(by_segment))
                 before = offsets_of(windows)[segment]

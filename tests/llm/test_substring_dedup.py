@@ -13,7 +13,7 @@ from foresift.llm.common.arrays import flat_bytes
 from foresift.llm.common.files import scratch_folder
 from foresift.llm.common.staging import Staging
 from foresift.llm.substring_dedup import remove_repeats
-from foresift.llm.substring_dedup.collection_bwt import build_bwt
+from foresift.llm.substring_dedup.collection_bwt import BwtPart, build_bwt, first_occurrences
 from foresift.llm.substring_dedup.repeats import distinct_segments
 from foresift.llm.substring_dedup.segments import cut_segments
 from foresift.sources.storage import small_table
@@ -47,10 +47,22 @@ def test_transform_and_common_prefixes_equal_those_of_sorted_suffixes(tmp_path_f
     strings.sort(key=len, reverse=True)
     suffixes = sorted((text[start:], n, start) for n, text in enumerate(strings) for start in range(len(text) + 1))
     with scratch_folder(tmp_path_factory.getbasetemp().as_uri()) as files:
-        built = build_bwt(*flat_bytes(pa.array(strings)), files, buffer_rows)
+        parts = list(build_bwt(*flat_bytes(pa.array(strings)), 0, files, buffer_rows))
+    built = BwtPart(*map(np.concatenate, zip(*parts)))
+    assert max(len(part.bwt) for part in parts) <= buffer_rows
     assert built.bwt.tolist() == [strings[n][start - 1] if start else 0 for _, n, start in suffixes]
     assert built.lcp[1:].tolist() == [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
-    assert [suffixes[row][1:] for row in built.whole_rows] == [(n, 0) for n in range(len(strings))]
+    assert list(zip(built.string, built.column)) == [suffix[1:] for suffix in suffixes]
+
+
+@settings(deadline=None, database=None, max_examples=60)
+@given(st.lists(STRINGS.filter(lambda text: len(text) > 1), min_size=1), st.sampled_from([2, 7, 999]))
+def test_first_occurrences_are_found_across_the_parts_of_the_last_file(tmp_path_factory, strings, buffer_rows):
+    pairs = [text[start : start + 2] for text in strings for start in range(len(text) - 1)]
+    data, offsets = flat_bytes(pa.array(strings))
+    with scratch_folder(tmp_path_factory.getbasetemp().as_uri()) as files:
+        found = first_occurrences(build_bwt(data, offsets, 2, files, buffer_rows), np.diff(offsets) - 1, 2, offsets)
+    assert found.tolist() == [pair not in pairs[:n] for n, pair in enumerate(pairs)]
 
 
 @pytest.mark.parametrize(("window", "anchor_bytes"), [(100, 40), (100, 100), (6, 3)])
@@ -73,6 +85,12 @@ def test_repeats_equal_brute_force(spark, window, anchor_segments):
     assert summary(result) == by_brute_force(rows, window)
 
 
+def test_a_task_can_build_many_indexes(spark):
+    rows = [(n, f"{prose(n, 9)} {prose(n % 5, 40)[n:]} {prose(-n, 9)}") for n in range(20)]
+    result = remove_repeats(documents(spark, rows), min_bytes=30, collection_bytes=900)
+    assert summary(result) == by_brute_force(rows, 30)
+
+
 def test_a_common_passage_is_spread_over_many_anchors(spark):
     rows = [(n, 0, 0, f"{prose(n, 20)} {prose('common', 14)} {prose(-n, 20)}".encode()) for n in range(200)]
     regions = small_table(spark, rows, "doc_id bigint, text_hash bigint, start bigint, bytes binary")
