@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from foresift.llm.common.arrays import binary_column, bounded_batches, flat_bytes, item_sums, offsets_of, ranges
 from foresift.llm.common.files import map_arrays, write_arrays
 from foresift.llm.common.staging import Staging, write_table
+from foresift.llm.language_model.courier import FAN_OUT, REPLIES, Courier, Shipment
 from foresift.llm.language_model.parcels import destinations, pack, unpack
 from foresift.llm.language_model.routing import Routing, block_grams, plan_routing
 from foresift.llm.language_model.trie import (
@@ -31,16 +32,9 @@ from foresift.llm.language_model.trie import (
     build_levels,
     quantise,
 )
-from foresift.llm.language_model.vocabulary import (
-    Unigrams,
-    count_words,
-    id_blocks,
-    per_document,
-    single_rows,
-    word_blocks,
-)
+from foresift.llm.language_model.vocabulary import Unigrams, count_words, id_blocks, per_document, word_blocks
 from foresift.operators.joins import join_lookup
-from foresift.sources.storage import as_uri, materialize, small_table
+from foresift.sources.storage import as_uri, materialize, shuffle_width, small_table
 
 BLOCK_BYTES = 2**22
 _SETTINGS = (
@@ -68,7 +62,7 @@ class NgramModel:
         unigrams, smoothing = Unigrams(saved.tokens, saved.distinct_tokens), Smoothing(saved.strength, saved.growth)
         return cls(folder, unigrams, smoothing, Routing(saved.ngram_order, saved.shards, *crowded))
 
-    def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the unquantised
@@ -78,18 +72,20 @@ class NgramModel:
         columns are ignored, and an empty table gives an empty result. Every token of a very long text is scored.
         """
         with Staging(documents.sparkSession) as staging:
+            courier = Courier(staging, block_bytes, fan_out)
             words = staging.store(word_blocks(documents, F.lit(False), block_bytes))
             vocabulary = staging.spark.read.parquet(f"{self.folder}/vocabulary")
-            blocks = staging.store(id_blocks(words, vocabulary, self.unigrams))
+            blocks = staging.store(id_blocks(words, vocabulary, self.unigrams, courier))
             staging.discard(words)
-            return _score_blocks(self, blocks, staging)
+            return _score_blocks(self, blocks, courier)
 
 
 def train_ngram_model(documents: DataFrame, folder: str, **options) -> NgramModel:
     """Learn from all rows, and save the model in the new ``folder``.
 
-    The options are ``order`` (3), ``smoothing``, and ``shard_tokens`` and ``block_bytes``, which set the memory that a
-    task needs. A repeated row counts each time, and without rows every text gets probability 1.
+    The options are ``order`` (3), ``smoothing``, ``shard_tokens`` and ``block_bytes``, which set the memory that a
+    task needs, and ``fan_out``, the most shards that are reached in one shuffle instead of two. A repeated row counts
+    each time, and without rows every text gets probability 1.
     """
     with Staging(documents.sparkSession) as staging:
         return _train(documents, F.lit(True), folder, staging, **options)[0]
@@ -98,7 +94,7 @@ def train_ngram_model(documents: DataFrame, folder: str, **options) -> NgramMode
 def train_and_score(documents: DataFrame, training: Column, folder: str, **options) -> DataFrame:
     """``train_ngram_model`` on the rows where ``training`` holds, then ``score`` on all, reading each text once."""
     with Staging(documents.sparkSession) as staging:
-        return _score_blocks(*_train(documents, training, folder, staging, **options), staging)
+        return _score_blocks(*_train(documents, training, folder, staging, **options))
 
 
 def _train(
@@ -111,13 +107,15 @@ def _train(
     smoothing: Smoothing = Smoothing(),
     shard_tokens: int = 2**19,
     block_bytes: int = BLOCK_BYTES,
-) -> tuple[NgramModel, DataFrame]:
+    fan_out: int = FAN_OUT,
+) -> tuple[NgramModel, DataFrame, Courier]:
     if order < 2:
         raise ValueError("the order must be at least 2")
     spark, words = staging.spark, staging.store(word_blocks(documents, training, block_bytes))
-    vocabulary = write_table(count_words(words), f"{folder}/vocabulary")
+    courier = Courier(staging, block_bytes, fan_out)
+    vocabulary = write_table(count_words(words, courier), f"{folder}/vocabulary")
     unigrams = Unigrams(*vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
-    blocks = staging.store(id_blocks(words, vocabulary, unigrams))
+    blocks = staging.store(id_blocks(words, vocabulary, unigrams, courier))
     staging.discard(words)
     routing, uri = plan_routing(blocks, vocabulary, unigrams.tokens, order, shard_tokens), as_uri(spark, folder)
 
@@ -126,37 +124,38 @@ def _train(
         levels = build_levels(records[:-1], records[-1], smoothing, unigrams.probability, routing.corpus_counts)
         return pa.table({"shard": [shard], "file": [write_arrays(uri, f"shard-{shard:08d}.trie", SIGNATURE, levels)]})
 
-    counted = _gram_parcels(blocks, routing, for_training=True)
+    counted = _send_grams(blocks, routing, courier, for_training=True).parcels
+    # Shards are equally large, so dealing them out in turn loads the tasks evenly, which hashing would not.
+    counted = counted.withColumn("shard", F.col("shard").cast("int")).repartitionById(shuffle_width(spark), "shard")
     write_table(counted.groupBy("shard").applyInArrow(build, "shard bigint, file string"), f"{folder}/manifest")
     crowded = (array.astype("<i8").tobytes() for array in (routing.crowded, routing.crowded_counts))
     settings = (*astuple(unigrams), *astuple(smoothing), order, routing.shards, *crowded)
     write_table(small_table(spark, [settings], _SETTINGS), f"{folder}/settings")
-    return NgramModel(folder, unigrams, smoothing, routing), blocks
+    return NgramModel(folder, unigrams, smoothing, routing), blocks, courier
 
 
-def _gram_parcels(blocks: DataFrame, routing: Routing, *, for_training: bool) -> DataFrame:
-    """Per block and shard, the different n-grams; for training only those of training texts, each with its count."""
+def _send_grams(blocks: DataFrame, routing: Routing, courier: Courier, *, for_training: bool) -> Shipment:
+    """The different n-grams of each block; for training only those of training texts, each with its count."""
 
-    def send(batches: Batches) -> Batches:
-        for block in single_rows(batches):
-            grams, shards, places = routing.arrange(block_grams(block, routing.order, training_only=for_training))
-            records = np.column_stack([*grams, np.bincount(places)] if for_training else grams)
-            numbers, offsets = destinations(shards)
-            yield pa.record_batch(
-                {
-                    "shard": numbers,
-                    "block": pa.repeat(block["block"][0], len(numbers)),
-                    "n_grams": np.diff(offsets),
-                    "grams": pack(records.ravel(), offsets * records.shape[1]),
-                }
-            )
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        grams, shards, places = routing.arrange(block_grams(block, routing.order, training_only=for_training))
+        records = np.column_stack([*grams, np.bincount(places)] if for_training else grams)
+        numbers, offsets = destinations(shards)
+        return pa.record_batch(
+            {
+                "shard": numbers,
+                "block": pa.repeat(block["block"][0], len(numbers)),
+                "items": np.diff(offsets),
+                "grams": pack(records.ravel(), offsets * records.shape[1]),
+            }
+        )
 
-    needed = blocks.select("block", "tokens", "n_tokens", "training")
-    return needed.mapInArrow(send, "shard bigint, block bigint, n_grams bigint, grams binary")
+    return courier.send(blocks.select("block", "tokens", "n_tokens", "training"), cut, ["grams"], routing.shards)
 
 
-def _score_blocks(model: NgramModel, blocks: DataFrame, staging: Staging) -> DataFrame:
-    routing, uri, unknown = model.routing, as_uri(staging.spark, model.folder), model.unigrams.probability(0)
+def _score_blocks(model: NgramModel, blocks: DataFrame, courier: Courier) -> DataFrame:
+    routing, staging, width = model.routing, courier.staging, 2 * model.routing.order - 1
+    uri, unknown = as_uri(staging.spark, model.folder), model.unigrams.probability(0)
 
     def answer(batches: Batches) -> Batches:
         @lru_cache(maxsize=1)
@@ -169,21 +168,23 @@ def _score_blocks(model: NgramModel, blocks: DataFrame, staging: Staging) -> Dat
                 grams = unpack(asked["grams"]).reshape(-1, routing.order).T
                 codes = opened(asked["file"][0].as_py()).look_up(grams)
                 _fill_in_crowded(model, grams, codes)
-                replies = binary_column(codes.ravel(), codes.shape[1] * offsets_of(asked["n_grams"].to_numpy()))
-                yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "codes": replies})
+                replies = binary_column(codes.ravel(), width * offsets_of(asked["items"].to_numpy()))
+                yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "replies": replies})
 
     def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         places = routing.arrange(block_grams(block, routing.order, training_only=False))[2]
-        codes = flat_bytes(replies.sort_by("shard")["codes"])[0].reshape(-1, 2 * routing.order - 1)
+        codes = flat_bytes(replies.sort_by("shard")["replies"])[0].reshape(-1, width)
         scores = _log_probabilities(codes.take(places, axis=0), per_document(block, "n_tokens"), unknown)
         known = {name: per_document(block, name) for name in ("doc_id", "n_tokens", "n_known", "base_score")}
         return pa.table({**known, "score": scores})
 
     manifest = staging.spark.read.parquet(f"{model.folder}/manifest")
-    requests = join_lookup(_gram_parcels(blocks, routing, for_training=False), manifest, "shard", "left")
+    sent = _send_grams(blocks, routing, courier, for_training=False)
+    requests = join_lookup(sent.parcels, manifest, "shard", "left")
     # Lookups are independent, so a shard that is asked far more than it was trained may be split between tasks.
     routed = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    replies = staging.store(routed.mapInArrow(answer, "block bigint, shard bigint, codes binary"))
+    answered = routed.mapInArrow(answer, REPLIES)
+    replies = staging.store(sent.handed_back(answered, lambda codes: np.arange(0, len(codes) + 1, width)))
     scores = staging.store(blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(add_up, _SCORES))
     train_tokens = F.lit(model.unigrams.tokens).cast("bigint").alias("train_tokens")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")

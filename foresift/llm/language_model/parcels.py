@@ -34,6 +34,11 @@ def unpack(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _read_at(four_bytes, np.flatnonzero(padded[:-5] < 128))
 
 
+def value_offsets(packed: np.ndarray) -> np.ndarray:
+    """Where each integer starts in packed bytes, and where the last one ends."""
+    return np.append(0, np.flatnonzero(packed < 128) + 1)
+
+
 def _read_at(four_bytes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     words = four_bytes[starts]
     ends = ~words & 0x80808080

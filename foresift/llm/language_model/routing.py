@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.llm.common.arrays import offsets_of, ranges, row_order, run_heads, scramble
+from foresift.llm.language_model.courier import single_rows
 from foresift.llm.language_model.parcels import unpack
-from foresift.llm.language_model.vocabulary import UNKNOWN, per_document, single_rows
+from foresift.llm.language_model.vocabulary import UNKNOWN, per_document
 
 # A prefix is crowded only above this share of all tokens, which bounds the list that every task gets.
 _MOST_CROWDED = 2**20

@@ -27,7 +27,8 @@ from foresift.llm.common.arrays import (
 )
 from foresift.llm.common.documents import texts_of
 from foresift.llm.common.words import lower_ascii, span_hashes, substrings, word_spans
-from foresift.llm.language_model.parcels import destinations, pack, unpack
+from foresift.llm.language_model.courier import REPLIES, Courier, Shipment
+from foresift.llm.language_model.parcels import destinations, pack, unpack, value_offsets
 
 UNKNOWN = 0
 # No word holds white space, so one kind can name the end of a text and another can follow each word in a parcel.
@@ -52,10 +53,6 @@ class Unigrams:
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
 
-def single_rows(batches: Batches) -> Batches:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
 def per_document(block: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return block[name][0].values.to_numpy(zero_copy_only=False)
 
@@ -95,7 +92,7 @@ def word_blocks(documents: DataFrame, training: Column, block_bytes: int) -> Dat
     return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(split, _WORD_BLOCK)
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
+def count_words(blocks: DataFrame, courier: Courier) -> DataFrame:
     """The training words as ``word``, ``hash``, ``id`` and ``count``. Frequent words get small ids, which pack well."""
     shards = _shards_for(blocks, 0)
 
@@ -108,18 +105,18 @@ def count_words(blocks: DataFrame) -> DataFrame:
         ids = UNKNOWN + 1 + parcels["shard"][0].as_py() + shards * np.arange(len(ranked))
         return pa.table({"word": words, "hash": _word_hashes(words), "id": ids, "count": counts[ranked]})
 
-    by_shard = _word_parcels(blocks, shards).groupBy("shard")
+    by_shard = _send_words(blocks, shards, courier, with_counts=True).parcels.groupBy("shard")
     return by_shard.applyInArrow(number, "word binary, hash bigint, id bigint, count bigint")
 
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> DataFrame:
+def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams, courier: Courier) -> DataFrame:
     """The blocks with vocabulary ids as ``tokens``, and per document ``n_known`` and the unigram ``base_score``."""
     shards = _shards_for(blocks, unigrams.distinct)
 
     def answer(parcels: pa.Table, entries: pa.Table) -> pa.Table:
         found = pc.index_in(_split_words(parcels["words"]), entries["word"].cast(pa.binary()))
         pairs = np.column_stack([entries[name].take(found).fill_null(0).to_numpy() for name in ("id", "count")])
-        replies = pack(pairs.ravel(), 2 * offsets_of(parcels["n_words"].to_numpy()))
+        replies = pack(pairs.ravel(), 2 * offsets_of(parcels["items"].to_numpy()))
         return pa.table({"block": parcels["block"], "shard": parcels["shard"], "replies": replies})
 
     def rewrite(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -132,9 +129,10 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> D
         }
         return pa.table({name: block[name] for name in block.column_names} | added)
 
-    asked = _word_parcels(blocks, shards).drop("counts").groupBy("shard")
+    asked = _send_words(blocks, shards, courier, with_counts=False)
     known = vocabulary.select("word", "id", "count", F.shiftright(F.col("hash") * shards, 32).alias("shard"))
-    replies = asked.cogroup(known.groupBy("shard")).applyInArrow(answer, "block bigint, shard bigint, replies binary")
+    replies = asked.parcels.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(answer, REPLIES)
+    replies = asked.handed_back(replies, lambda packed: value_offsets(packed)[::2])
     waiting = blocks.drop("n_words", "words", "counts").groupBy("block")
     return waiting.cogroup(replies.groupBy("block")).applyInArrow(rewrite, _ID_BLOCK)
 
@@ -145,25 +143,24 @@ def _shards_for(blocks: DataFrame, vocabulary_size: int) -> int:
     return max(math.ceil((listed + vocabulary_size) / _WORDS_PER_SHARD), cores)
 
 
-def _word_parcels(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each block's words and counts, cut into ranges of hashes."""
-
-    def cut(batches: Batches) -> Batches:
-        for block in single_rows(batches):
-            words = _split_words(block["words"])
-            numbers, offsets = destinations(_word_hashes(words) * shards >> 32)
-            yield pa.record_batch(
-                {
-                    "shard": numbers,
-                    "block": pa.repeat(block["block"][0], len(numbers)),
-                    "n_words": np.diff(offsets),
-                    "words": _join_words(words, offsets),
-                    "counts": pack(unpack(block["counts"]), offsets),
-                }
-            )
-
-    schema = "shard bigint, block bigint, n_words bigint, words binary, counts binary"
-    return blocks.select("block", "words", "counts").mapInArrow(cut, schema)
+def _send_words(blocks: DataFrame, shards: int, courier: Courier, *, with_counts: bool) -> Shipment:
+    """Each block's words, cut into ranges of hashes."""
+
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        words = _split_words(block["words"])
+        numbers, offsets = destinations(_word_hashes(words) * shards >> 32)
+        parcels = pa.record_batch(
+            {
+                "shard": numbers,
+                "block": pa.repeat(block["block"][0], len(numbers)),
+                "items": np.diff(offsets),
+                "words": _join_words(words, offsets),
+            }
+        )
+        return parcels.append_column("counts", pack(unpack(block["counts"]), offsets)) if with_counts else parcels
+
+    contents = ["words", "counts"] if with_counts else ["words"]
+    return courier.send(blocks.select("block", *contents), cut, contents, shards)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:

@@ -3,6 +3,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from foresift.llm import jobs
 from foresift.llm.common.arrays import row_order
+from foresift.llm.common.staging import Staging
 from foresift.llm.language_model import NgramModel, train_and_score, train_ngram_model
+from foresift.llm.language_model.courier import FAN_OUT, Courier
 from foresift.llm.language_model.elias_fano import EliasFano, encode
-from foresift.llm.language_model.parcels import pack, unpack
+from foresift.llm.language_model.parcels import pack, unpack, value_offsets
 from foresift.llm.language_model.trie import PROBABILITY_OF, Smoothing, quantise
 from foresift.llm.sql import UNIGRAM_SCORES_SQL
 from tests.llm.corpora import documents, odd_rows, prose, run_sql
@@ -103,10 +106,31 @@ def test_the_smoothed_probabilities_sum_to_one():
             assert total == pytest.approx(1, abs=tolerance)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_plain_model_across_shards(spark, tmp_path, order):
+def test_bundles_take_far_fewer_rows_split_a_hot_range_and_hand_every_reply_back(spark):
+    blocks, shards = 120, 400
+    items = np.append(shards // 2, np.ones(shards - 1, int))
+
+    def cut(block):
+        values = block["block"][0].as_py() * 1000 + np.arange(items.sum())
+        numbers = pack(values, np.append(0, items.cumsum()))
+        senders = pa.repeat(block["block"][0], shards)
+        return pa.record_batch({"shard": np.arange(shards), "block": senders, "items": items, "numbers": numbers})
+
+    with Staging(spark) as staging:
+        sent = Courier(staging, 8000, fan_out=50).send(spark.range(blocks).toDF("block"), cut, ["numbers"], shards)
+        parcels = sent.parcels.toArrow().to_pandas()
+        echoes = sent.parcels.selectExpr("block", "shard", "numbers AS replies")
+        returned = sent.handed_back(echoes, value_offsets).orderBy("block", "shard").toArrow()
+    assert parcels.groupby("shard")["items"].sum().tolist() == (blocks * items).tolist()
+    assert len(parcels) + len(returned) < blocks * shards / 10
+    assert parcels["items"].max() < blocks * items[0] / 4
+    assert (unpack(returned["replies"]) == np.add.outer(np.arange(blocks) * 1000, np.arange(items.sum())).ravel()).all()
+
+
+@pytest.mark.parametrize(("order", "fan_out"), [(2, FAN_OUT), (3, FAN_OUT), (4, FAN_OUT), (3, 2)])
+def test_scores_equal_the_plain_model_across_shards(spark, tmp_path, order, fan_out):
     rows = [*odd_rows()[:-1], *skewed_rows(0, 200), *skewed_rows(20, 2), (1001, prose(0, 4000, 80))]
-    options = {"order": order, "shard_tokens": 600, "block_bytes": 9000}
+    options = {"order": order, "shard_tokens": 600, "block_bytes": 9000, "fan_out": fan_out}
     scores = train_and_score(documents(spark, rows), F.expr("pmod(doc_id, 4) != 1"), str(tmp_path), **options)
     plain = PlainModel([text for doc_id, text in rows if doc_id % 4 != 1], order)
     expected = sorted((doc_id, plain.score(text)) for doc_id, text in rows)
@@ -117,18 +141,20 @@ def test_scores_equal_the_plain_model_across_shards(spark, tmp_path, order):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-def test_a_saved_model_scores_other_texts(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 2])
+def test_a_saved_model_scores_other_texts(spark, tmp_path, fan_out):
     training, other = skewed_rows(0, 60), [*skewed_rows(500, 9), *odd_rows()]
     train_ngram_model(documents(spark, training), str(tmp_path), shard_tokens=30)
-    scores = NgramModel.load(spark, str(tmp_path)).score(documents(spark, other))
+    scores = NgramModel.load(spark, str(tmp_path)).score(documents(spark, other), fan_out=fan_out)
     plain = PlainModel([text for _, text in training], 3)
     expected = {doc_id: plain.score(text) for doc_id, text in other}
     assert dict(scores.select("doc_id", "score").collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "never trained")]], ids=["no-rows", "no-training-rows"])
-def test_nothing_to_learn_from(spark, tmp_path, rows):
-    scores = train_and_score(documents(spark, rows), F.lit(False), str(tmp_path))
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 0])
+def test_nothing_to_learn_from(spark, tmp_path, rows, fan_out):
+    scores = train_and_score(documents(spark, rows), F.lit(False), str(tmp_path), fan_out=fan_out)
     assert rows_of(scores) == [(doc_id, 3, 0, 0, 0.0, 0.0, 1.0) for doc_id, _ in rows]
 
 
