@@ -172,13 +172,11 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pieces of all documents in sequences of 4096 tokens.
 
-    With ``output``, they are written there with their ids, and no other copy of the tokens is left behind.
+    With ``output``, they are written there with their ids. No other copy of the tokens is left behind.
     """
-    documents = read_corpus_table(spark, data_dir, "documents")
-    if output is None:
-        return packed_pieces(documents).drop("ids")
     with Staging(spark) as staging:
-        return write_table(packed_pieces(documents, staging), output).drop("ids")
+        pieces = packed_pieces(read_corpus_table(spark, data_dir, "documents"), staging)
+        return write_table(pieces, output).drop("ids") if output else materialize(pieces.drop("ids"))
 
 
 def packed_pieces(documents: DataFrame, staging: Staging | None = None) -> DataFrame:

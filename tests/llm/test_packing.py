@@ -1,6 +1,7 @@
 import zlib
 from collections import defaultdict
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from foresift.llm import jobs
 from foresift.llm.common.tokenization import DocumentTokenizer
 from foresift.llm.packing import assemble_sequences, pack_documents
 from foresift.llm.packing.curve import hilbert_keys
+from foresift.sources.storage import shared_folder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_token_files import WORD_BPE, plain_tokenizer
 from tests.support import rows_of, stored
@@ -72,11 +74,14 @@ def test_empty_table(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
 
 
-def test_job_checksums_equal_the_tokenizer(spark, tiny):
+def test_job_checksums_equal_the_tokenizer_and_no_tokens_are_left_behind(spark, tiny):
     plain, rows = plain_tokenizer(WORD_BPE), stored(tiny, "documents").to_pylist()
     encoded = {row["doc_id"]: plain.encode(row["text"], add_special_tokens=False).ids for row in rows}
     ids = {doc_id: np.array([*own, 2], "<u4") for doc_id, own in encoded.items()}
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/**/*.parquet"))
     pieces = in_sequence_order(jobs.packing(spark, tiny), 4096)
+    assert set(shared.glob("*/**/*.parquet")) <= before
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         own = ids[piece.doc_id]
