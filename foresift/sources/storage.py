@@ -60,6 +60,11 @@ def is_stored(frame: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
+def rereadable(frame: DataFrame) -> DataFrame:
+    """The frame itself if it is only a scan, which is cheaper to repeat than to copy; otherwise a checkpoint."""
+    return frame if is_stored(frame) else materialize(frame)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The file system of a path as Spark sees it, and the path as that system's methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

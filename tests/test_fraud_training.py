@@ -9,7 +9,8 @@ import pytest
 from foresift.operators import classifiers
 from foresift.plans import fraud
 from foresift.plans.fraud.models import MODEL_NAMES, load_bundle
-from foresift.sources.tables import COMPONENTS
+from foresift.plans.fraud.training import split_payments
+from foresift.sources.tables import COMPONENTS, read_table
 from foresift.sources.workspace import Workspace
 from tests.support import NAN, roc_auc, stored, write_tables
 
@@ -47,6 +48,14 @@ def test_split_keeps_the_fraud_share(split):
     assert test.is_fraud.sum() == math.floor(len(test) * split.is_fraud.mean() + 0.5)
 
 
+def test_a_table_that_fills_the_cores_is_split_without_being_copied(spark, planted, split, tmp_path):
+    files = read_table(spark, planted, "card_transactions").repartition(spark.sparkContext.defaultParallelism)
+    files.write.parquet(str(tmp_path / "card_transactions.parquet"))
+    in_place, _ = split_payments(read_table(spark, str(tmp_path), "card_transactions"))
+    assert len(in_place.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert dict(in_place.select("row_id", "split_name").collect()) == dict(zip(split.row_id, split.split_name))
+
+
 @pytest.mark.usefixtures("short_boosting")
 @pytest.mark.parametrize(
     ("job", "least_auc"),
