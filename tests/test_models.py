@@ -158,6 +158,19 @@ def test_each_boosted_tree_is_a_newton_step_from_the_trees_before_it(spark, exam
         margin += model.value[node]
 
 
+def test_boosted_trees_do_not_depend_on_the_size_of_the_blocks(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(45_000, 4))
+    y = (x.sum(axis=1) > random.normal(size=len(x))).astype(int)
+    training = classifiers.training_set(frame_of(spark, x, y), FEATURES, "y")
+    whole = classifiers.FittedClassifier.fit(classifiers.boosted_trees(2, 2), training).export(spark)
+    monkeypatch.setattr("foresift.operators.boosting._BLOCK_ROWS", 1)
+    cut = classifiers.FittedClassifier.fit(classifiers.boosted_trees(2, 2), training).export(spark)
+    assert whole.cover[whole.roots].tolist() == [len(x)] * 2
+    for name in ("feature", "split_at", "cover", "value"):
+        np.testing.assert_allclose(getattr(cut, name), getattr(whole, name), atol=1e-12)
+
+
 def test_boosted_trees_split_at_the_exact_quantiles_of_all_rows(spark):
     random = np.random.default_rng(4)
     x = random.normal(size=(30_000, 4))
