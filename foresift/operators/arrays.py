@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import math
+import pickle
+import uuid
+import zlib
+from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Batches = Iterator[pa.RecordBatch]
+Term = Callable[[pa.RecordBatch], np.ndarray]
 
+_FAN_IN = 256
 _MAX_GATHERED_BYTES = 256 * 2**20
 # Up to here, scanning for one maximum after another is faster than partitioning.
 _MAX_SCANS = 24
@@ -113,30 +122,56 @@ def best_columns(merit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.
     return row, columns[row, place], (place + 1).astype(np.int32), merits[row, place]
 
 
-def sum_over_batches(
-    stored: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], fan_in: int = 256
-) -> np.ndarray:
+def sum_over_batches(stored: DataFrame, term: Term, shape: tuple[int, ...], fan_in: int = _FAN_IN) -> np.ndarray:
     """Add up one array of fixed ``shape`` per batch of a stored frame.
 
     The sums of the partitions are combined in a tree, so that no process gathers more than a few of them.
     """
+    fan_in = _gathered_at_once(shape, fan_in)
+    totals, parts = stored.mapInArrow(partial(_add_up, term, shape), "total binary"), stored.rdd.getNumPartitions()
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
+        gathered = totals.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
+        totals = gathered.mapInArrow(partial(_add_up, partial(_grand_total, shape), shape), "total binary")
+    return _grand_total(shape, totals.toArrow())
+
 
-    def summing(term: Callable[[pa.RecordBatch], np.ndarray]):
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for batch in batches:
-                total += term(batch)
-            yield pa.record_batch({"total": [total.tobytes()]})
+class RepeatedScan:
+    """:func:`sum_over_batches` for hundreds of short scans of one frame, which would spend much of their time planning.
 
-        return add_up
+    The scan is planned once. Each term reaches the tasks as a property of its job, so it must be small and picklable.
+    """
 
-    def decode(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"]), np.zeros(shape))
+    def __init__(self, stored: DataFrame, fan_in: int = _FAN_IN):
+        self.stored, self.fan_in, self._property = stored, fan_in, f"foresift.scan.{uuid.uuid4().hex}"
+        self._totals = stored.mapInArrow(partial(_add_up_for_job, self._property), "total binary")
 
-    fan_in = max(2, min(fan_in, _MAX_GATHERED_BYTES // (8 * math.prod(shape))))
-    totals, parts = stored.mapInArrow(summing(partial), "total binary"), stored.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = math.ceil(parts / fan_in)
-        gathered = totals.withColumn("part", F.spark_partition_id()).repartitionById(parts, "part")
-        totals = gathered.mapInArrow(summing(decode), "total binary")
-    return decode(totals.toArrow())
+    def sum(self, term: Term, shape: tuple[int, ...]) -> np.ndarray:
+        # A tree of sums is planned anew, or it would answer from the shuffle files of its first run.
+        if self.stored.rdd.getNumPartitions() > _gathered_at_once(shape, self.fan_in):
+            return sum_over_batches(self.stored, term, shape, self.fan_in)
+        context = self.stored.sparkSession.sparkContext
+        context.setLocalProperty(self._property, b64encode(zlib.compress(pickle.dumps((term, shape)), 1)).decode())
+        try:
+            return _grand_total(shape, self._totals.toArrow())
+        finally:
+            context.setLocalProperty(self._property, None)
+
+
+def _gathered_at_once(shape: tuple[int, ...], fan_in: int) -> int:
+    return max(2, min(fan_in, _MAX_GATHERED_BYTES // (8 * math.prod(shape))))
+
+
+def _add_up(term: Term, shape: tuple[int, ...], batches: Batches) -> Batches:
+    total = np.zeros(shape)
+    for batch in batches:
+        total += term(batch)
+    yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def _add_up_for_job(name: str, batches: Batches) -> Batches:
+    return _add_up(*pickle.loads(zlib.decompress(b64decode(TaskContext.get().getLocalProperty(name)))), batches)
+
+
+def _grand_total(shape: tuple[int, ...], totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"]), np.zeros(shape))

@@ -1,6 +1,7 @@
 """Fitting, scoring and explaining, against direct computation in NumPy."""
 
 import math
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from foresift.operators import attribution, classifiers, factors, linear, metrics, svd
-from foresift.operators.arrays import sum_over_batches, to_lists, to_matrix
+from foresift.operators.arrays import RepeatedScan, sum_over_batches, to_lists, to_matrix
 from foresift.operators.trees import LEAF
+from foresift.session import concurrently
 from foresift.sources.storage import materialize, small_table
 from tests.support import centred_svd, rows_of
 
@@ -29,6 +31,14 @@ def test_partial_sums_are_combined_in_a_tree(spark):
     assert total.tolist() == [4950, 4950]
 
 
+@pytest.mark.parametrize("fan_in", [2, 256])
+def test_a_repeated_scan_adds_up_the_term_of_each_call_even_side_by_side(spark, fan_in):
+    scan = RepeatedScan(spark.range(0, 100, 1, 3), fan_in)
+    calls = [partial(scan.sum, partial(np.sum, initial=start), (1,)) for start in range(4)]
+    totals = [calls[0](), *concurrently(spark, *calls[1:])]
+    assert [total.item() for total in totals] == [4950 + 3 * start for start in range(4)]
+
+
 @pytest.mark.parametrize("case", ["regular", "constant", "collinear", "two rows"])
 def test_least_squares_has_least_norm(spark, case):
     random = np.random.default_rng(0)
