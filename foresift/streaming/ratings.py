@@ -1,7 +1,8 @@
 """Keeping the clean ratings and each movie's statistics current while ratings arrive in any order.
 
-The state store holds, per user, the first row for each of their movies. When an earlier row turns up late, the one it
-displaces is taken back, so a batch touches only its own users. No row is ever too late, so state does not expire.
+The state store holds, per bucket of users, the first row for each of their movies. When an earlier row turns up late,
+the one it displaces is taken back, so a batch touches only the buckets of its own users. No row is ever too late, so
+state does not expire.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from foresift.streaming.runner import run_stream
 
 CHANGES, TOTALS, STATS = "rating_changes", "rating_totals", "movie_rating_stats"
 
+# Each key of the state costs a call into Python, which is far dearer than merging a user's ratings. The saved progress
+# of a stream depends on this number.
+_STATE_BUCKETS = 2**14
 _CHANGE_SCHEMA = f"{SCHEMAS['ratings']}, change int"
 _STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, rating_std double"
 _STORED_ROW = np.dtype(
@@ -74,7 +78,8 @@ def rating_changes(arrivals: DataFrame) -> DataFrame:
     )
     # Copies of a much-repeated pair collapse before the shuffle.
     thinned = claims.mapInPandas(_drop_later_copies, SCHEMAS["ratings"])
-    return thinned.groupBy("user_id").applyInPandasWithState(
+    bucketed = thinned.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(_STATE_BUCKETS)).cast("int"))
+    return bucketed.groupBy("bucket").applyInPandasWithState(
         _merge_into_state, _CHANGE_SCHEMA, "rows binary", "append", GroupStateTimeout.NoTimeout
     )
 
