@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foresift.operators.trees import LEAF, TreeEnsemble
 from foresift.sources.tables import SCHEMAS
 
 NAN = float("nan")
@@ -83,3 +84,14 @@ def centred_svd(matrix: np.ndarray, factors: int = 50) -> tuple[np.ndarray, np.n
     rank, means = min(factors, min(matrix.shape) - 1), matrix.mean(axis=1, keepdims=True)
     left, values, right = np.linalg.svd(matrix - means, full_matrices=False)
     return values[:rank], means + left[:, :rank] * values[:rank] @ right[:rank]
+
+
+def random_trees(trees: int, depth: int, features: int) -> TreeEnsemble:
+    """Full trees with random splits and leaves, in which every split halves the cover."""
+    random, size = np.random.default_rng(0), 2 ** (depth + 1) - 1
+    node = np.arange(trees * size)
+    inner = node % size < size // 2
+    left, cover = np.where(inner, node + node % size + 1, node), 2**depth >> np.log2(node % size + 1).astype(int)
+    splits = np.where(inner, random.integers(features, size=len(node)), LEAF), random.normal(size=len(node))
+    names = tuple(f"x{number}" for number in range(features))
+    return TreeEnsemble(names, node[::size], *splits, left, left + inner, cover, random.random(len(node)))
