@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import comparable
@@ -16,7 +18,7 @@ from foresift.plans.movies.evaluation import hold_out_latest
 from foresift.plans.movies.ratings import PAIR
 from foresift.plans.movies.recommendation import POOL_FACTOR
 from foresift.session import concurrently
-from foresift.sources.storage import materialize, shuffle_width, small_table
+from foresift.sources.storage import materialize, small_table, tasks_for
 from foresift.sources.workspace import Workspace
 
 BLEND_QUALITY = "blend_quality"
@@ -37,25 +39,51 @@ def judges(train: DataFrame, liked: DataFrame, master: DataFrame) -> DataFrame:
     return seeds.join(liked.groupBy("user_id").agg(F.count("*").alias("liked_movies")), "user_id")
 
 
-def candidate_pools(users: DataFrame, train: DataFrame, liked: DataFrame, content: ContentModel) -> DataFrame:
-    """The unseen movies nearest each user's seed. A pool with nothing ``is_liked`` can have no hit, and goes."""
+@dataclass(frozen=True)
+class Pools:
+    """Stored ``users`` with a ``seed`` and the ``seen`` and ``liked`` among the movies ``nearest`` to it."""
+
+    users: DataFrame
+    nearest: DataFrame
+
+    def scored(self, factors: FactorModel) -> DataFrame:
+        """One row per user and unseen candidate. Users are shuffled before they fan out, and candidates never are."""
+        tasks = tasks_for(self.users.sparkSession, self.users.count() * _POOL * (WEIGHT_STEPS + 1))
+        dealt = factors.with_taste(self.users).repartition(tasks, "user_id")
+        unseen = join_lookup(dealt, self.nearest, "seed", source=self.users).where("NOT array_contains(seen, movie_id)")
+        marked = unseen.withColumn("is_liked", F.expr("array_contains(liked, movie_id)"))
+        return factors.predict(marked.drop("seen", "liked"))
+
+
+def candidate_pools(users: DataFrame, train: DataFrame, liked: DataFrame, content: ContentModel) -> Pools:
+    """The unseen movies nearest each user's seed. A pool with nothing liked can have no hit, and goes."""
     nearest = content.neighbors_for(users.withColumn("depth", F.lit(_POOL))).where(F.col("neighbor_rank") <= _POOL)
     nearest = nearest.withColumnRenamed("movie_id", "seed").withColumnRenamed("neighbor_movie_id", "movie_id")
     users = users.withColumnRenamed("movie_id", "seed")
-    reachable = materialize(join_lookup(liked.join(users, "user_id"), nearest, ["seed", "movie_id"]).select(*PAIR))
-    hopeful = materialize(users.join(reachable, "user_id", "left_semi"))
-    unseen = join_lookup(hopeful, nearest, "seed").join(train.select(*PAIR), list(PAIR), "left_anti")
-    return unseen.join(reachable.withColumn("is_liked", F.lit(True)), list(PAIR), "left")
 
+    def within_pool(ratings: DataFrame, owners: DataFrame, name: str) -> DataFrame:
+        rated = ratings.select(*PAIR).join(owners.select("user_id", "seed"), "user_id")
+        pooled = join_lookup(rated, nearest.select("seed", "movie_id"), ["seed", "movie_id"])
+        return pooled.groupBy("user_id").agg(F.collect_list("movie_id").alias(name))
 
-def hits_per_step(pools: DataFrame, factors: FactorModel) -> DataFrame:
-    """Per ``step_no`` with any: the ``hits`` of all lists and the sum of their ``recalls``. One shuffle serves all."""
-    scored = factors.predict(pools).repartition(shuffle_width(pools.sparkSession), "user_id")
-    step = F.col("step_no")
+    hopeful = materialize(users.join(within_pool(liked, users, "liked"), "user_id"))
+    known = hopeful.join(within_pool(train, hopeful, "seen"), "user_id", "left")
+    return Pools(materialize(known.withColumn("seen", F.coalesce("seen", F.array()))), nearest)
+
+
+def _blend(step: Column) -> Column:
     taste = (WEIGHT_STEPS - step) / WEIGHT_STEPS * (F.coalesce("predicted_rating", F.lit(MIN_RATING)) - MIN_RATING)
-    blend = comparable(step / WEIGHT_STEPS * F.col("similarity") + taste / (MAX_RATING - MIN_RATING))
-    tried = scored.withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_STEPS))))
-    lists = top_k_per_group(tried, ["user_id", "step_no"], [blend.desc(), "neighbor_rank"], LIST_LENGTH, "rec_rank")
+    return comparable(step / WEIGHT_STEPS * F.col("similarity") + taste / (MAX_RATING - MIN_RATING))
+
+
+def hits_per_step(pools: Pools, factors: FactorModel) -> DataFrame:
+    """Per ``step_no`` with any: the ``hits`` of all lists and the sum of their ``recalls``. One shuffle serves all."""
+    # A candidate below every liked one cannot push any of them off the list, so it need not be ranked.
+    lowest_liked = (F.min(F.when(F.col("is_liked"), _blend(F.lit(step)))) for step in range(WEIGHT_STEPS + 1))
+    bars = F.array(*(bar.over(Window.partitionBy("user_id")) for bar in lowest_liked))
+    steps = pools.scored(factors).withColumn("bars", bars).select("*", F.posexplode("bars").alias("step_no", "bar"))
+    tried = steps.withColumn("blend", _blend(F.col("step_no"))).where("blend >= bar")
+    lists = top_k_per_group(tried, ["user_id", "step_no"], [F.desc("blend"), "neighbor_rank"], LIST_LENGTH, "rec_rank")
     hits = lists.where("is_liked").groupBy("step_no")
     return hits.agg(F.count("*").alias("hits"), F.sum(1 / F.col("liked_movies")).alias("recalls"))
 
@@ -72,14 +100,14 @@ def hybrid_weight_tuning(
     ratings = stored_ratings(spark, data_dir, models)
     train, liked = hold_out_latest(ratings)
 
-    def prepare_pools() -> tuple[int, DataFrame]:
+    def prepare_pools() -> tuple[int, Pools]:
         content = content_model(spark, data_dir, models, ratings)
         users = materialize(judges(train, liked, content.index))
-        return users.count(), materialize(candidate_pools(users, train, liked, content))
+        return users.count(), candidate_pools(users, train, liked, content)
 
     (users, pools), factors = concurrently(spark, prepare_pools, lambda: fit_truncated_svd(train))
     totals = dict.fromkeys(range(WEIGHT_STEPS + 1), (0, 0.0))
-    totals |= {step: figures for step, *figures in hits_per_step(pools, factors.for_users(pools)).collect()}
+    totals |= {step: figures for step, *figures in hits_per_step(pools, factors.for_users(pools.users)).collect()}
     best, rows = max(totals, key=lambda step: totals[step][0]), []
     for step, (hits, recalls) in totals.items():
         weights = step / WEIGHT_STEPS, (WEIGHT_STEPS - step) / WEIGHT_STEPS
