@@ -7,13 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foresift.sources import storage
 
-def dedup_keep_first(frame: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+
+def dedup_keep_first(frame: DataFrame, keys: Sequence[str], order_by: str, rows: int = 0) -> DataFrame:
     """Keep, per key, the row with the lowest value of the unique column ``order_by``.
 
     An aggregate and not a window, so the copies of a hot key collapse before the shuffle. One ``min_by`` per
     column keeps numeric tables in Spark's hash aggregate, which a ``min_by`` of a struct would not.
+
+    That aggregate holds every key of its task. So a table of more ``rows`` than one task should hold is first dealt
+    by key to enough tasks, and the copies of a key collapse as they stream into theirs.
     """
+    if rows > storage.ROWS_PER_TASK:
+        frame = frame.repartition(storage.tasks_for(frame.sparkSession, rows), *keys)
     first = {name: F.min_by(name, order_by) for name in frame.columns if name not in keys}
     first[order_by] = F.min(order_by)
     return frame.groupBy(*keys).agg(*(value.alias(name) for name, value in first.items())).select(*frame.columns)

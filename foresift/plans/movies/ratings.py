@@ -25,7 +25,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """The first row of each user and movie, if it is complete. A whole later copy does not replace a broken first."""
     # A missing time voids the rating beforehand, so that jobs which ignore times need not shuffle them.
     claims = drop_incomplete(ratings, PAIR).withColumn("rating", F.expr("if(rated_at IS NULL, NULL, rating)"))
-    whole = drop_incomplete(dedup_keep_first(claims, PAIR, "row_id"), ["rating"])
+    whole = drop_incomplete(dedup_keep_first(claims, PAIR, "row_id", ratings.count()), ["rating"])
     return whole.select(*PAIR, "row_id", "rating", epoch_to_timestamp("rated_at").alias("rated_time"))
 
 
