@@ -29,7 +29,9 @@ def test_a_forest_without_state_per_row_and_tree_is_as_good_as_mllibs(spark):
     y = (x[:, 0] ** 2 + x[:, 1] + random.normal(0, 0.5, 4000) > 2).astype(int)
     training = classifiers.training_set(frame_of(spark, x[:3000], y[:3000]), list("abcd"), "y")
     estimator, test = classifiers.random_forest(trees=40, max_depth=5), frame_of(spark, x[3000:], y[3000:])
-    own, mllibs = (classifiers.FittedClassifier.fit(one, training) for one in (estimator, estimator.on_mllib()))
+    customised = estimator.copy().setCacheNodeIds(False)
+    own, mllibs = (classifiers.FittedClassifier.fit(one, training) for one in (estimator, customised))
+    assert mllibs.model.getNumTrees == 40
     assert (len(own.trees.roots), own.trees.depth) == (40, 5)
     areas = [roc_auc(*model.score(test, "p").select("y", "p").toPandas().to_numpy().T) for model in (own, mllibs)]
     assert areas[0] == pytest.approx(areas[1], abs=0.01)
