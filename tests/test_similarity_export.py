@@ -6,6 +6,7 @@ import pyarrow as pa
 from foresift.operators.arrays import to_lists
 from foresift.operators.measures import CoRatedCosine
 from foresift.operators.neighbors import similarity_matrix
+from foresift.operators.tiles import Triangle
 
 
 def viewers(spark, count):
@@ -19,3 +20,10 @@ def test_only_one_of_the_two_ids_changes_from_cell_to_cell(spark):
     assert cells.group_by(["id", "other_id"]).aggregate([]).num_rows == cells.num_rows == 400 * 399 // 2
     changes = sum(np.count_nonzero(np.diff(cells[name].to_numpy())) for name in ("id", "other_id"))
     assert changes < 1.05 * cells.num_rows
+
+
+def test_blocks_are_as_large_as_the_measure_allows(spark, monkeypatch):
+    copies, left = [], Triangle.left
+    monkeypatch.setattr(Triangle, "left", lambda grid, *side: copies.append(grid.right_blocks) or left(grid, *side))
+    similarity_matrix(viewers(spark, 5 * CoRatedCosine.block_rows), CoRatedCosine)
+    assert copies == [5]
