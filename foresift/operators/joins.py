@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from foresift.sources.storage import is_stored, materialize, shuffle_width
+from foresift.sources.storage import is_stored, materialize, shuffle_width, tasks_for
 
 BROADCAST_LIMIT_SETTING = "spark.foresift.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -64,18 +64,34 @@ def salted_join(
 
     The count never repeats a computation. It reads ``source``, a stored table from which ``facts`` has its keys, or
     else ``facts``, which is stored first if need be.
+
+    A task sorts all its rows, so a table too large for the session's shuffle width is joined in more tasks.
     """
     if source is None or not is_stored(source):
         source = facts = facts if is_stored(facts) else materialize(facts)
-    keys, partitions = list(keys), shuffle_width(facts.sparkSession)
+    keys, width = list(keys), shuffle_width(facts.sparkSession)
     same_types = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*same_types), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    sizes = dict(source.groupBy(bucket).count().collect())
+    bucket, sizes = _counted_buckets(source, same_types, width)
+    partitions = tasks_for(facts.sparkSession, sum(sizes.values()))
+    if partitions > width:
+        bucket, sizes = _counted_buckets(source, same_types, partitions)
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions > width:
+            left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+        return left.join(right, on, how)
+
     fair_share = sum(sizes.values()) / partitions
     hot = [f"{number}L, {math.ceil(size / fair_share)}" for number, size in sizes.items() if size > fair_share]
     if not hot:
-        return facts.join(lookup, keys, how)
+        return joined(facts, lookup, keys)
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
     cut = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(cut, copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _counted_buckets(source: DataFrame, keys: Sequence[Column], partitions: int) -> tuple[Column, dict[int, int]]:
+    """A row's hash bucket, and the number of rows in each."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    return bucket, dict(source.groupBy(bucket).count().collect())
