user_neighbors: gather ratings only for the users the search reaches

Symptom: user_neighbors wrote 439 MB and read 516 MB of shuffle for 0.06 GB of ratings.
Evidence: The first pass left 326 of 700,000 users unsettled, yet every user's rating vector was built (92 MB), thinned (77 MB, read twice) and sorted (60 MB), and only the first 16,384 were then met.
Fix: Sort the user ids alone, and build vectors only for the unsettled users and for each range of ids once the search gets there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1437 -> 1132 s, shuffle 4.43 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 239 -> 160 MB; at 6 GB of input CPU 5636 -> 4865 s, shuffle 26.27 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 1111 -> 403 MB; with hot keys, at 1 GB of input CPU 1079 -> 1116 s, shuffle 3.56 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 230 -> 164 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -74,7 +74,7 @@ class CoRatedSearch:
         No similarity exceeds 1, so that number stops growing once it yields a mean of ``1 - tolerance``. Each movie's
         sparsest raters are met as well, which makes every list as long as it can be.
         """
-        size, candidates = vectors.count(), self._in_order(vectors, F.size("terms"))
+        size, candidates = vectors.count(), self._in_order(self._possible_neighbors(vectors), F.size("terms"))
         raters = candidates.select("position", F.explode("terms").alias("movie"))
         needed, sparsest = concurrently(
             vectors.sparkSession,
@@ -86,12 +86,21 @@ class CoRatedSearch:
         met = candidates.where(F.col("position") < needed).unionByName(others)
         return self._meet_all(vectors, size, met, met.count())
 
-    def growing_ranges(self, vectors: DataFrame, order: Column | str) -> Iterator[tuple[DataFrame, bool]]:
-        """All who can be a neighbour, by ``order`` and ``tie``, in ever longer ranges, and which is the last."""
-        candidates = self._in_order(vectors, order)
+    def growing_ranges(
+        self, users: DataFrame, *order: Column | str, vectors_of: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Iterator[tuple[DataFrame, bool]]:
+        """All who can be a neighbour, by ``order`` and ``tie``, in ever longer ranges, and which is the last.
+
+        ``users`` is a vector table, unless ``vectors_of`` builds the vectors for a range of its rows. Then it needs
+        only the columns to sort by, and a range that the search never reaches is never built.
+        """
+        candidates = self._in_order(users if vectors_of else self._possible_neighbors(users), *order)
         size, start, end = candidates.count(), 0, self.block_rows
         while start < size:
-            yield candidates.where(F.col("position").between(start, end - 1)).select(*_VECTOR), end >= size
+            met = candidates.where(F.col("position").between(start, end - 1))
+            if vectors_of:
+                met = materialize(self._possible_neighbors(vectors_of(met)))
+            yield met.select(*_VECTOR), end >= size
             start, end = end, _WIDENING * end
 
     def improve(self, lists: DataFrame, askers: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -111,8 +120,8 @@ class CoRatedSearch:
         profiles = vectors.withColumn("profile", F.expr("struct(xxhash64(terms, weights), xxhash64(weights, terms))"))
         return top_k_per_group(profiles, ["profile"], ["tie"], self.k + 1, "place").select(*vectors.columns)
 
-    def _in_order(self, vectors: DataFrame, order: Column | str) -> DataFrame:
-        return with_row_numbers(self._possible_neighbors(vectors), [order, "tie"], "position", start=0)
+    def _in_order(self, users: DataFrame, *order: Column | str) -> DataFrame:
+        return with_row_numbers(users, [*order, "tie"], "position", start=0)
 
     def _meet_all(self, askers: DataFrame, asked: int, candidates: DataFrame, size: int) -> DataFrame:
         tiling = Tiling.covering(askers.sparkSession, asked, size, self.block_rows)

@@ -6,7 +6,8 @@ whose audience has no bound.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
     down, and is settled on finding ``k`` at similarity 1, which nobody further down can beat. A first pass reads
     only the head of every movie's audience. Those still unsettled go through ever longer ranges of users, until they
     settle or have met everybody. A :class:`CoRatedSearch` with these ``options`` rules out most of them unscored.
+    Ratings are gathered into vectors only for the unsettled users, and for the ranges that they reach.
 
     With ``proven_share`` below 1, the search ends once that share of the rows is proven as good as the exact ones.
     Ties no longer matter then, so the users who share least with others, and most often score 1, are met first.
@@ -48,16 +50,36 @@ def corated_neighbors(ratings: DataFrame, k: int = NEIGHBORS, proven_share: floa
             return reduce(DataFrame.unionByName, (part.select(*_NEIGHBOR_COLUMNS) for part in [*finished, found]))
         finished.append(found.where("settled"))
         if ranges is None:
-            vectors = _rating_vectors(ratings, by_id=proven_share >= 1)
-            ranges = search.growing_ranges(vectors, "company")
+            vectors, ranges = _askers_and_ranges(ratings, found, search, by_id=proven_share >= 1)
         found = materialize(_improved(found.where("NOT settled"), search, vectors, *next(ranges)))
 
 
+def _askers_and_ranges(
+    ratings: DataFrame, found: DataFrame, search: CoRatedSearch, by_id: bool
+) -> tuple[DataFrame, Iterator[tuple[DataFrame, bool]]]:
+    """Vectors for at least those whom the first pass ``found`` unsettled, and the ranges of users for them to meet."""
+    if not by_id:
+        vectors = _rating_vectors(ratings, by_id)
+        return vectors, search.growing_ranges(vectors, "company")
+    # Whoever has no first neighbour shares no movie with anybody, and so is nobody's neighbour.
+    users = found.where("neighbor_rank = 1")
+    asking = join_lookup(ratings, users.where("NOT settled").select("user_id"), "user_id", "left_semi")
+    ranges = search.growing_ranges(users.selectExpr("~user_id AS tie"), vectors_of=partial(_range_vectors, ratings))
+    return _rating_vectors(asking, by_id), ranges
+
+
+def _range_vectors(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """The vectors of ``users`` who follow one another by ``tie``, so that a filter finds their ratings."""
+    lowest, highest = users.selectExpr("min(~tie)", "max(~tie)").first()
+    return _rating_vectors(ratings.where(F.col("user_id").between(lowest, highest)), by_id=True)
+
+
 def _rating_vectors(ratings: DataFrame, by_id: bool) -> DataFrame:
     """Each user's ratings, and unless they are to be met ``by_id``, how many others rated the same movies."""
     rated = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS rated")
     if by_id:
-        lists = ratings.groupBy("user_id").agg(rated, F.lit(0).alias("company"))
+        # Partial lists take more room in a shuffle than the rows that they are made of.
+        lists = ratings.repartition("user_id").groupBy("user_id").agg(rated, F.lit(0).alias("company"))
     else:
         audiences = materialize(ratings.groupBy("movie_id").count())
         company = F.sum("count").alias("company")
