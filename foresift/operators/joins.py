user_cf_recommend: shuffle neighbour lists before they fan out into votes

Symptom: user_cf_recommend wrote 862 MB and read 939 MB of shuffle for 0.06 GB of ratings, and one scoring task held 1,108 MB.
Evidence: 2.8 million neighbour rows were joined into 42.6 million votes first, and then shuffled by user with the users' own ratings: 422 MB into 12 tasks.
Fix: Partition the neighbour lists by user and join afterwards, in as many tasks as the counted votes need. No broadcast is added; neighbours' ratings beyond the broadcast limit are still joined first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1943 -> 1813 s, shuffle 7.50 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1813 -> 314 MB; at 6 GB of input CPU 10670 -> 8229 s, shuffle 44.26 -> 18.54 GB, spill 35.01 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 2652 -> 403 MB; with hot keys, at 1 GB of input CPU 1562 -> 1456 s, shuffle 6.13 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 1578 -> 282 MB.

@@ -54,6 +54,18 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how, source)
 
 
+def partitioned_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str, partitions: int
+) -> DataFrame:
+    """:func:`join_lookup`, with the result hashed into ``partitions`` ``by`` a column of ``facts``.
+
+    A broadcast join keeps the partitioning. So there the shuffle comes first, and carries nothing that the join adds.
+    """
+    if fits_broadcast(lookup):
+        return join_lookup(facts.repartition(partitions, by), lookup, on, how)
+    return join_lookup(facts, lookup, on, how).repartition(partitions, by)
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", source: DataFrame | None = None
 ) -> DataFrame:

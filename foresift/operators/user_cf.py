@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numeric import COMPARISON_PLACES, comparable, rounded
 from foresift.operators.corated import CoRatedSearch
-from foresift.operators.joins import join_lookup
+from foresift.operators.joins import join_lookup, partitioned_lookup
 from foresift.operators.ordering import top_k_per_group
-from foresift.sources.storage import materialize, shuffle_width
+from foresift.sources.storage import materialize, shuffle_width, tasks_for
 
 NEIGHBORS = 4
 SCORE_PLACES = 3
@@ -138,13 +138,20 @@ def predict_from_neighbors(ratings: DataFrame, neighbors: DataFrame) -> DataFram
 
     ``neighbors`` has ``user_id``, ``neighbor_id`` and a positive ``similarity``. A few users tend to be everybody's
     neighbours, so their ratings are fetched by a join that is safe under skew.
+
+    Votes far outnumber the neighbours who cast them. They are counted beforehand to size the tasks, and are made in
+    those tasks if the neighbours' ratings are few enough to broadcast.
     """
     neighbors = materialize(neighbors.select("user_id", "neighbor_id", "similarity"))
-    chosen = materialize(neighbors.select("neighbor_id").distinct())
-    opinions = materialize(join_lookup(_as_neighbors(ratings), chosen, "neighbor_id", "left_semi"))
-    votes = join_lookup(neighbors, opinions, "neighbor_id").drop("neighbor_id")
-    # A user's own ratings take part as rows without a vote, so that one shuffle serves to score, exclude and rank.
-    ballots = votes.unionByName(ratings.select("user_id", "movie_id"), allowMissingColumns=True).repartition("user_id")
+    chosen = materialize(neighbors.groupBy("neighbor_id").agg(F.count("*").alias("votes")))
+    opinions = materialize(join_lookup(_as_neighbors(ratings), chosen, "neighbor_id"))
+    (vote_count,) = opinions.selectExpr("coalesce(sum(votes), 0)").first()
+    tasks = tasks_for(ratings.sparkSession, vote_count + ratings.count())
+    votes = partitioned_lookup(neighbors, opinions.drop("votes"), "neighbor_id", by="user_id", partitions=tasks)
+    # A user's own ratings take part as rows without a vote. Partitioned like the votes, they need no further shuffle
+    # to score, exclude and rank.
+    own = ratings.select("user_id", "movie_id").repartition(tasks, "user_id")
+    ballots = votes.unionByName(own, allowMissingColumns=True)
     scores = ballots.groupBy("user_id", "movie_id").agg(
         F.count("similarity").cast("int").alias("voters"),
         rounded(F.expr("try_divide(sum(similarity * neighbor_rating), sum(similarity))"), SCORE_PLACES).alias("score"),

@@ -53,6 +53,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows the shuffles of a frame's plan wrote when it was collected or materialised."""
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.longMetric("shuffleRecordsWritten").value()
+        nodes.extend(node.children().apply(number) for number in range(node.children().size()))
+    return total
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 2e-9) -> None:
     """The same columns and rows, in any order, with doubles equal within ``tolerance``."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
