movie_eda_report: count the panels from per-user and per-movie summaries

Symptom: movie_eda_report wrote and read 669 MB of shuffle for 0.07 GB of input, and broadcast a 45 MB table that grows with the users.
Evidence: Each of the five rating panels doubled its rows for two distinct counts and shuffled 54 to 168 MB, 478 MB in all; counting each user's ratings took another 31 MB.
Fix: Sum the ratings up once per movie and once per user, with the user's distinct buckets, and count those rows. The per-user broadcast is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 902 s, shuffle 6.95 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 738 -> 118 MB; at 6 GB of input CPU 6299 -> 3976 s, shuffle 40.72 -> 16.66 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 504 -> 436 MB; with hot keys, at 1 GB of input CPU 1061 -> 769 s, shuffle 5.52 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 118 MB.

@@ -1,4 +1,8 @@
-"""A first look at the raw movie data: how ratings and tags are distributed."""
+"""A first look at the raw movie data: how ratings and tags are distributed.
+
+Counting distinct users would shuffle nearly all ratings once per panel. So the ratings are summed up once per user and
+once per movie, and the panels count the rows of those summaries.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +12,91 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.text import normalize_text
-from foresift.operators.joins import join_lookup
+from foresift.operators.joins import partitioned_lookup
 from foresift.plans.movies.preparation import parse_catalog
 from foresift.plans.movies.ratings import PAIR, read_clean_ratings
 from foresift.session import concurrently
-from foresift.sources.storage import materialize
+from foresift.sources.storage import materialize, tasks_for
 from foresift.sources.tables import read_table
 from foresift.sources.workspace import Workspace
 
+# With its movie's genres and its share of the user's lists, a rating takes the memory of this many narrow rows.
+_ROWS_PER_RATING = 4
 
-def _panel(rows: DataFrame, bucket: Column) -> DataFrame:
-    """Distinct ids are counted by way of groups per id, so a bucket with most of the rows is shared among tasks."""
-    return rows.groupBy(bucket.alias("bucket")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.count_distinct("movie_id").alias("movie_count"),
-        F.avg("rating").alias("avg_rating"),
+
+def _stars() -> Column:
+    return F.bround("rating", 1)
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("n"), F.sum("rating").alias("total")]
+
+
+def _per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rated movie's totals and its distinct ``genres``, which are null if it is not in the catalogue."""
+    genres = parse_catalog(movies).select("movie_id", F.array_distinct("genre_list").alias("genres"))
+    return materialize(ratings.groupBy("movie_id").agg(*_totals()).join(genres, "movie_id", "left"))
+
+
+def _per_user(ratings: DataFrame, per_movie: DataFrame) -> DataFrame:
+    """Each user's totals, movies and distinct buckets. No list is longer than there are movies or genres."""
+    (rows,) = per_movie.selectExpr("coalesce(sum(n), 0)").first()
+    tasks = tasks_for(ratings.sparkSession, _ROWS_PER_RATING * rows)
+    traits = per_movie.selectExpr("movie_id", "genres", "n AS popularity")
+    rated = partitioned_lookup(ratings, traits, "movie_id", by="user_id", partitions=tasks)
+    return materialize(
+        rated.groupBy("user_id").agg(
+            *_totals(),
+            F.collect_list("movie_id").alias("movies"),
+            F.collect_set(_stars()).alias("stars"),
+            F.collect_set("year").alias("years"),
+            F.array_distinct(F.flatten(F.collect_set("genres"))).alias("genres"),
+            F.collect_set("popularity").alias("popularities"),
+        )
     )
 
 
-def _by_rating(ratings: DataFrame) -> DataFrame:
-    return _panel(ratings, F.bround("rating", 1)).withColumn("bucket", F.format_string("%.1f", "bucket"))
+def _panel(totals: DataFrame, others: DataFrame) -> DataFrame:
+    """``totals`` has one row per ``bucket`` and movie, and ``others`` one per ``bucket`` and user, or vice versa."""
+    rows = totals.unionByName(others, allowMissingColumns=True)
+    return rows.groupBy("bucket").agg(
+        F.sum("n").alias("row_count"),
+        F.count("user_id").alias("user_count"),
+        F.count("movie_id").alias("movie_count"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+    )
+
+
+def _movies_in(ratings: DataFrame, bucket: Column) -> DataFrame:
+    return ratings.groupBy(bucket.alias("bucket"), "movie_id").agg(*_totals())
+
+
+def _users_in(per_user: DataFrame, buckets: str) -> DataFrame:
+    return per_user.select(F.explode(buckets).alias("bucket"), "user_id")
+
 
+def _by_rating(ratings: DataFrame, per_user: DataFrame) -> DataFrame:
+    panel = _panel(_movies_in(ratings, _stars()), _users_in(per_user, "stars"))
+    return panel.withColumn("bucket", F.format_string("%.1f", "bucket"))
 
-def _by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    genres = parse_catalog(movies).select("movie_id", F.explode(F.array_distinct("genre_list")).alias("genre"))
-    return _panel(join_lookup(ratings, materialize(genres), "movie_id"), F.col("genre"))
 
+def _by_genre(per_movie: DataFrame, per_user: DataFrame) -> DataFrame:
+    return _panel(per_movie.withColumn("bucket", F.explode("genres")), _users_in(per_user, "genres"))
 
-def _by_ratings_of(ratings: DataFrame, key: str) -> DataFrame:
-    return _panel(join_lookup(ratings, materialize(ratings.groupBy(key).count()), key), F.col("count"))
+
+def _by_ratings_of(summary: DataFrame, others: DataFrame) -> DataFrame:
+    return _panel(summary.withColumn("bucket", F.col("n")), others)
 
 
 def _by_tag(tags: DataFrame) -> DataFrame:
-    return _panel(tags.where("tag IS NOT NULL").withColumn("rating", F.expr("double(NULL)")), normalize_text("tag"))
+    """Distinct ids are counted by way of groups per id, so a tag with most of the rows is shared among tasks."""
+    uses = tags.where("tag IS NOT NULL")
+    return uses.groupBy(normalize_text("tag").alias("bucket")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.count_distinct("movie_id").alias("movie_count"),
+        F.expr("double(NULL)").alias("avg_rating"),
+    )
 
 
 def movie_eda_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,12 +108,15 @@ def movie_eda_report(spark: SparkSession, data_dir: str, output: str | None = No
     clean = read_clean_ratings(spark, data_dir)
     ratings = materialize(clean.select(*PAIR, "rating", F.year("rated_time").alias("year")))
     workspace = Workspace.at(spark, output)
+    per_movie = _per_movie(ratings, movies)
+    per_user = _per_user(ratings, per_movie)
+    movies_by_activity = per_user.selectExpr("n AS bucket", "explode(movies) AS movie_id").distinct()
     panels = {
-        "rating": partial(_by_rating, ratings),
-        "year": partial(_panel, ratings, F.col("year")),
-        "genre": partial(_by_genre, ratings, movies),
-        "user_activity": partial(_by_ratings_of, ratings, "user_id"),
-        "movie_popularity": partial(_by_ratings_of, ratings, "movie_id"),
+        "rating": partial(_by_rating, ratings, per_user),
+        "year": partial(_panel, _movies_in(ratings, F.col("year")), _users_in(per_user, "years")),
+        "genre": partial(_by_genre, per_movie, per_user),
+        "user_activity": partial(_by_ratings_of, per_user, movies_by_activity),
+        "movie_popularity": partial(_by_ratings_of, per_movie, _users_in(per_user, "popularities")),
         "tag": partial(_by_tag, tags),
     }
 
