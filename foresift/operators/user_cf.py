user_neighbors: partition the ratings by user before the first pass joins them

Symptom: user_neighbors still shuffled 219 MB for 0.06 GB of ratings, and a task of its first pass held 323 MB.
Evidence: That pass attached each movie's cut-off to every rating and then shuffled 92 MB by user, into 12 tasks however many ratings there were.
Fix: Partition the bare ratings by user and join afterwards, in as many tasks as the rows need. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1437 -> 1132 s, shuffle 4.43 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 239 -> 160 MB; at 6 GB of input CPU 5636 -> 4865 s, shuffle 26.27 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 1111 -> 403 MB; with hot keys, at 1 GB of input CPU 1079 -> 1116 s, shuffle 3.56 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 230 -> 164 MB.

@@ -16,7 +16,7 @@ from foresift.functions.numeric import COMPARISON_PLACES, comparable, rounded
 from foresift.operators.corated import CoRatedSearch
 from foresift.operators.joins import join_lookup, partitioned_lookup
 from foresift.operators.ordering import top_k_per_group
-from foresift.sources.storage import materialize, shuffle_width, tasks_for
+from foresift.sources.storage import materialize, tasks_for
 
 NEIGHBORS = 4
 SCORE_PLACES = 3
@@ -122,7 +122,9 @@ def _search_heads(ratings: DataFrame, k: int, depth: int) -> DataFrame:
     heads = materialize(top_k_per_group(ratings, ["movie_id"], [F.desc("user_id")], depth, "place"))
     cuts = heads.where(F.col("place") == depth).selectExpr("movie_id", "user_id AS horizon")
     user = Window.partitionBy("user_id")
-    own = join_lookup(ratings, cuts, "movie_id", "left").repartition(shuffle_width(ratings.sparkSession), "user_id")
+    # In its user's task, a rating meets up to a whole head.
+    tasks = tasks_for(ratings.sparkSession, depth * ratings.count())
+    own = partitioned_lookup(ratings, cuts, "movie_id", "left", by="user_id", partitions=tasks)
     own = own.withColumn("horizon", F.max("horizon").over(user))
     meetings = join_lookup(own, _as_neighbors(heads), "movie_id", source=ratings)
     pairs = meetings.where("user_id != neighbor_id AND (horizon IS NULL OR neighbor_id >= horizon)")

@@ -1,4 +1,6 @@
-"""The exact neighbour search gathers the ratings of only those users whom it reaches."""
+"""The exact neighbour search shuffles bare ratings, and gathers those of only the users whom it reaches."""
+
+import re
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from foresift.operators import user_cf
 from foresift.plans.movies.neighborhood import _positive_ratings
 from foresift.plans.movies.sql import USER_NEIGHBORS_SQL
+from foresift.sources.storage import materialize
 from tests.support import NAN, assert_same, run_sql, write_tables
 
 
@@ -15,6 +18,15 @@ def assert_exact_neighbors(spark, folder, ratings, block_rows):
     assert_same(found.withColumnRenamed("neighbor_id", "neighbor_user_id"), run_sql(USER_NEIGHBORS_SQL, data))
 
 
+def test_the_first_pass_shuffles_bare_ratings_to_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr("foresift.sources.storage.ROWS_PER_TASK", 1000)
+    ratings = materialize(spark.range(900).selectExpr("id DIV 3 AS user_id", "id % 7 AS movie_id", "3D AS rating"))
+    found = user_cf._search_heads(ratings, k=4, depth=10)
+    found.explain("formatted")
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["3"]
+    assert found.rdd.getNumPartitions() == 9
+
+
 def test_users_beyond_the_range_that_settles_everybody_get_no_vector(spark, tmp_path, monkeypatch):
     built, build = [], user_cf._rating_vectors
 
